@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dewlake.sources.scratch import SHARED_FOLDER_SETTING
 from dewlake.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward, write_empty
 
@@ -25,8 +24,6 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
     return session
 
 
@@ -45,6 +42,11 @@ def data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward(tmp_path_factory.mktemp("awkward"))
