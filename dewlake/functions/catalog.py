@@ -66,6 +66,11 @@ def price_amount(text: Column) -> Column:
     return whole_number(clean_price(text))
 
 
+def review_count(text: Column) -> Column:
+    """The site's own count of a product's reviews, as a number."""
+    return whole_number(clean_review_count(text))
+
+
 def listed_rating(text: Column) -> Column:
     """The site's own mean rating, such as `4.6`, as an exact decimal."""
     return F.when(text.rlike(RATING_NUMBER), text.try_cast(LISTED_RATING))

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewlake.functions.reviews import REVIEW_KEY, THUMB_DOWN, THUMB_UP, rating_polarity
 from dewlake.functions.text import words
 from dewlake.operators.groups import first_per_key
 from dewlake.reports.history import distinct_reviews
+from dewlake.session import spread
 from dewlake.sources.scratch import materialize, new_folder
 
 
@@ -24,13 +25,9 @@ def review_sentiment(bronze_reviews: DataFrame, cutoff: date) -> DataFrame:
     Earlier reviews teach the model through their stars, and copies count once. Word pairs are among the tokens so that
     `not greasy` can differ from `greasy`. `label` is what the stars say, for checking; it has no part in the score.
     """
-    reviews = distinct_reviews(bronze_reviews).select(
-        "review_id",
-        rating_polarity(F.col("rating")).alias("label"),
-        _seen_before(cutoff).alias("past"),
-        words(F.col("review_text")).alias("words"),
-    )
-    tokenized = NGram(n=2, inputCol="words", outputCol="pairs").transform(materialize(reviews))
+    label = rating_polarity(F.col("rating"))
+    reviews = _examples(distinct_reviews(bronze_reviews).withColumn("label", label), cutoff)
+    tokenized = NGram(n=2, inputCol="words", outputCol="pairs").transform(reviews)
     tokenized = tokenized.withColumn("tokens", F.concat("words", "pairs"))
     lessons = tokenized.where(F.col("past") & F.col("label").isNotNull())
     return _learn_and_score(lessons, tokenized.where(~F.col("past")), "score")
@@ -42,21 +39,19 @@ def missing_thumb_prediction(bronze_reviews: DataFrame, cutoff: date) -> DataFra
     Cleaning counts a missing thumb as a no, which understates every product. The model learns from the stars and
     words of earlier reviews that have a thumb.
     """
-    copies = bronze_reviews.select("id", *REVIEW_KEY, "thumb", "created_at")
-    thumb = F.col("thumb")
-    reviews = first_per_key(copies, REVIEW_KEY, ["id"], first_seen=F.min("created_at")).select(
-        F.col("id").alias("review_id"),
-        F.when(thumb == THUMB_UP, 1).when(thumb == THUMB_DOWN, 0).alias("label"),
-        _seen_before(cutoff).alias("past"),
-        F.array_append(words(F.col("review_text")), F.concat_ws("=", F.lit("stars"), "rating")).alias("tokens"),
-    )
-    reviews = materialize(reviews)
+    label = F.when(F.col("thumb") == THUMB_UP, 1).when(F.col("thumb") == THUMB_DOWN, 0).alias("label")
+    copies = bronze_reviews.select(F.col("id").alias("review_id"), *REVIEW_KEY, label, "created_at")
+    reviews = _examples(first_per_key(copies, REVIEW_KEY, ["review_id"], first_seen=F.min("created_at")), cutoff)
+    reviews = reviews.withColumn("tokens", F.array_append("words", F.concat_ws("=", F.lit("stars"), "rating")))
     teaches = F.col("past") & F.col("label").isNotNull()
     return _learn_and_score(reviews.where(teaches), reviews.where(~teaches), "probability")
 
 
-def _seen_before(cutoff: date) -> Column:
-    return (F.col("first_seen") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")).eqNullSafe(True)
+def _examples(reviews: DataFrame, cutoff: date) -> DataFrame:
+    """Distinct, labelled reviews with their `words`, and whether they were first seen in the `past` before `cutoff`."""
+    past = (F.col("first_seen") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")).eqNullSafe(True).alias("past")
+    stored = materialize(reviews.select("review_id", "label", "rating", "review_text", past))
+    return spread(stored, "review_id").withColumn("words", words(F.col("review_text")))
 
 
 def _learn_and_score(lessons: DataFrame, others: DataFrame, name: str) -> DataFrame:

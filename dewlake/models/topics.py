@@ -1,6 +1,8 @@
 """The themes that reviews talk about, found by latent Dirichlet allocation, and each category's mix of them."""
 
-from pyspark.ml.clustering import LDA
+from functools import partial
+
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,63 +12,87 @@ from dewlake.functions.reviews import REVIEW_KEY
 from dewlake.functions.text import words
 from dewlake.layer import Layer
 from dewlake.operators.joins import lookup
-from dewlake.plans.gold import wide_reviews
+from dewlake.plans.gold import shelved_products
 from dewlake.schemas import DOUBLE, INT, LONG, TEXT, columns
+from dewlake.session import run_together, spread
 from dewlake.sources.scratch import materialize
 
-TOPIC_MIX = columns(category_id=LONG, category_name=TEXT, topic=INT, top_terms=TEXT, share=DOUBLE, review_count=LONG)
+TOPIC_MIX = columns(category_id=LONG, category_name=TEXT, topic=INT, top_terms=TEXT, share=DOUBLE, product_count=LONG)
 
 
-def review_topics(silver: Layer, topics: int = 8, max_terms: int = 5000, seed: int = 7) -> DataFrame:
+def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> DataFrame:
     """One row per category and topic: the topic's leading words and its `share` of what the category's reviews say.
 
-    `review_count` counts the reviews whose main topic it is. Copies of a review count once, and a review with no word
-    of the vocabulary has no topic. The model holds `topics` times at most `max_terms` numbers, whatever the data size.
+    A single review is too short to show which words go together, so a product's reviews form one document, with
+    copies counted once; `product_count` counts the products whose main topic it is. Documents are built from word
+    counts, so neither they nor the model outgrow the vocabulary of at most `max_terms` words.
     """
-    spark = silver.reviews.sparkSession
-    reviews = wide_reviews(silver).select("category_id", *REVIEW_KEY).distinct()
-    documents = materialize(reviews.select("category_id", F.array_distinct(words(F.col("review_text"))).alias("words")))
-    vocabulary = _telling_words(documents, max_terms)
+    reviews = silver.reviews.select(*REVIEW_KEY).distinct()
+    mentions = reviews.select("product_id", F.explode(F.array_distinct(words(F.col("review_text")))).alias("word"))
+    counts = mentions.where(F.length("word") > 2).groupBy("product_id", "word").count()
+    uses = materialize(counts.join(shelved_products(silver).select("product_id", "category_id"), "product_id"))
+    vocabulary = _telling_words(uses, max_terms)
     if not vocabulary:
-        return spark.createDataFrame([], TOPIC_MIX)
+        return uses.sparkSession.createDataFrame([], TOPIC_MIX)
 
+    # Counts enter by their logarithm, so that one much-reviewed product cannot claim several topics for itself.
+    damped = F.array_repeat("word", F.floor(1 + F.log2("count")).cast("int"))
+    documents = (
+        uses.where(F.col("word").isin(vocabulary))
+        .groupBy("product_id", "category_id")
+        .agg(F.flatten(F.collect_list(damped)).alias("words"), F.sum("count").alias("weight"))
+    )
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors = counter.transform(documents)
-    learner = LDA(k=topics, seed=seed, maxIter=12, subsamplingRate=0.25, learningOffset=1.0, optimizeDocConcentration=False)
-    model = learner.fit(vectors)
+    vectors = spread(materialize(counter.transform(documents).drop("words")), "product_id")
+    model = _fit(vectors, topics)
     labels = [", ".join(vocabulary[i] for i in row.termIndices) for row in sorted(model.describeTopics(8).collect())]
 
-    mixes = model.transform(vectors).select("category_id", vector_to_array("topicDistribution").alias("mix"))
-    main_topic = F.when(F.array_max("mix") > 0, F.expr("array_position(mix, array_max(mix)) - 1"))
+    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    main_topic = F.expr("array_position(mix, array_max(mix)) - 1").alias("main")
     shares = (
-        mixes.select("category_id", main_topic.alias("main"), F.posexplode("mix").alias("topic", "weight"))
+        mixes.select("category_id", "weight", main_topic, F.posexplode("mix").alias("topic", "part"))
         .groupBy("category_id", "topic")
-        .agg(
-            F.coalesce(F.try_divide(F.sum("weight"), F.count("main")), F.lit(1 / topics)).alias("share"),
-            F.count_if(F.col("main") == F.col("topic")).alias("review_count"),
-        )
+        .agg(F.expr("sum(part * weight) / sum(weight) AS share"), F.expr("count_if(main = topic) AS product_count"))
     )
     named = shares.join(silver.categories.withColumnRenamed("id", "category_id"), "category_id")
     return named.withColumn("top_terms", F.lit(labels)[F.col("topic")]).select(*TOPIC_MIX.names)
 
 
-def _telling_words(documents: DataFrame, max_terms: int, min_reviews: int = 3, min_bias: float = 0.2) -> list[str]:
+def _fit(vectors: DataFrame, topics: int, steps: int = 20, starts: int = 3) -> LDAModel:
+    """The likeliest of several models, since a single start often merges two themes and splits another.
+
+    The steps add up to one pass over a large corpus, and to more over a small one.
+    """
+    rate = min(1.0, max(1 / steps, 1000 / vectors.count()))
+    settings = {"k": topics, "maxIter": steps, "subsamplingRate": rate, "learningOffset": 1.0}
+
+    def attempt(seed: int) -> tuple[float, LDAModel]:
+        model = LDA(seed=seed, **settings).fit(vectors)
+        return model.logLikelihood(vectors), model
+
+    attempts = run_together(vectors.sparkSession, *(partial(attempt, seed) for seed in range(starts)))
+    return max(attempts, key=lambda scored: scored[0])[1]
+
+
+def _telling_words(uses: DataFrame, max_terms: int, min_reviews: int = 3, min_bias: float = 0.5) -> list[str]:
     """The most frequent words whose use depends on the category; or, if there are none, the most frequent of all.
 
     Filler and plain praise are used alike everywhere and would swamp the themes. This finds them in any language with
     no list of stop words: a word's bias is the divergence of its spread over categories from that of all words, less
-    what chance alone gives at its frequency.
+    what chance alone gives for the number of products it occurs with.
     """
-    uses = materialize(documents.select("category_id", F.explode("words").alias("word")).groupBy("category_id", "word").count())
-    sizes = uses.groupBy("category_id").agg(F.sum("count").alias("size"))
-    expected_share = F.col("size") / uses.agg(F.sum("count")).scalar()
-    reviews = F.sum("count")
-    divergence = F.sum(F.col("count") * F.log(F.col("count") / F.col("expected_share"))) / reviews - F.log(reviews)
+    per_category = uses.groupBy("category_id", "word").agg(F.sum("count").alias("n"), F.count("*").alias("products"))
+    per_category = materialize(per_category)
+    sizes = per_category.groupBy("category_id").agg(F.sum("n").alias("size"))
+    sizes = sizes.withColumn("expected", F.col("size") / per_category.agg(F.sum("n")).scalar())
+    divergence = F.expr("sum(n * ln(n / expected)) / sum(n) - ln(sum(n))")
+    chance = sizes.agg(F.count("*")).scalar() / F.col("products")
     ranked = (
-        lookup(uses, sizes.withColumn("expected_share", expected_share), "category_id")
+        lookup(per_category, sizes, "category_id")
         .groupBy("word")
-        .agg(reviews.alias("reviews"), (divergence - F.count("*") / reviews >= min_bias).alias("telling"))
-        .where((F.col("reviews") >= min_reviews) & (F.length("word") > 2))
+        .agg(F.sum("n").alias("reviews"), F.sum("products").alias("products"), divergence.alias("divergence"))
+        .where(F.col("reviews") >= min_reviews)
+        .withColumn("telling", F.col("divergence") - chance >= min_bias)
         .orderBy(F.desc("telling"), F.desc("reviews"), "word")
         .limit(max_terms)
         .collect()

@@ -23,7 +23,7 @@ from dewlake.sources.scratch import materialize
 MIN_SHARED = 2
 
 
-def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 256) -> DataFrame:
+def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 128) -> DataFrame:
     """For each item of the distinct `user` and `item` pairs, the `k` most similar that share at least two users.
 
     Returns `item`, `place`, `other`, `shared`, `size` (the item's users) and `similarity`. Ties go to more shared

@@ -29,6 +29,7 @@ def _target(warehouse: Warehouse, kind: str) -> Table:
 
 def import_bronze(warehouse: Warehouse, **tables: DataFrame) -> None:
     """Fill a warehouse with bronze tables from elsewhere, given as `category`, `product` or `review`."""
+    _refuse_daily_catalog(warehouse)
     for kind, rows in tables.items():
         if warehouse.holds_files_of(rows):
             raise ValueError(f"the {kind} rows are read from {warehouse.root}; import them into another warehouse")
@@ -44,6 +45,7 @@ def replace_categories(warehouse: Warehouse, scraped_categories: DataFrame) -> N
 
     Every version is also kept in `history/category`. All batches are screened and numbered in one pass.
     """
+    _refuse_daily_catalog(warehouse)
     screened = records.screen_categories(records.unique_records(scraped_categories))
     first = records.first_per_url(screened, "category_url", "batch_ts")
     judged = assign_surrogate_ids(first, records.RECORD_ORDER, where=records.is_accepted())
@@ -60,6 +62,7 @@ def replace_categories(warehouse: Warehouse, scraped_categories: DataFrame) -> N
 
 def insert_products(warehouse: Warehouse, scraped_products: DataFrame) -> None:
     """Add the products whose URL is not stored yet. The first record of a URL wins, and with it its category."""
+    _refuse_daily_catalog(warehouse)
     stored = warehouse.layer("bronze")
     screened = records.screen_products(_unseen(warehouse, "product", scraped_products), stored.categories)
     new = records.skip_existing_products(records.first_per_url(screened, "product_url"), stored.products)
@@ -96,6 +99,12 @@ def loaded_rows(warehouse: Warehouse, kind: str) -> DataFrame:
     return rows.where(F.col("seq").isNotNull()).withColumn("batch_ts", F.col("created_at"))
 
 
+def _refuse_daily_catalog(warehouse: Warehouse) -> None:
+    """Catalogue ids from here would collide with those that the daily load has issued."""
+    if warehouse.table("bronze/category_ids").exists():
+        raise ValueError(f"the catalogue of {warehouse.root} is kept by the daily load; only reviews can be added")
+
+
 def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
     """The delivered records that are neither stored nor set aside. Files of older batches are skipped unread."""
     taken = stack([loaded_rows(warehouse, kind), warehouse.table(f"rejected/{kind}").read()])

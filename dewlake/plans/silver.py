@@ -14,20 +14,28 @@ from dewlake.operators.joins import stack
 from dewlake.session import run_together
 from dewlake.sources.warehouse import Warehouse
 
+# Rows that are equal in these cleaned values, nulls included, are repeats of the one with the lowest id.
+CATEGORY_KEY = ("category_url", "category_name")
+PRODUCT_KEY = ("product_url", "brand_name", "product_name", "price")
+
+
+def comparable_categories(bronze_categories: DataFrame) -> DataFrame:
+    """Categories with the values of `CATEGORY_KEY` cleaned: a missing name comes from the URL."""
+    name = catalog.fill_category_name(F.col("category_name"), F.col("category_url"))
+    return bronze_categories.withColumn("category_name", name)
+
 
 def dedup_categories(categories: DataFrame) -> DataFrame:
-    """One row per name and URL, under its lowest id."""
-    kept = categories.groupBy("category_name", "category_url").agg(F.min("id").alias("id"))
-    return kept.select(*schemas.SILVER_CATEGORY.names)
+    return categories.groupBy(*CATEGORY_KEY).agg(F.min("id").alias("id"))
 
 
 def clean_categories(bronze_categories: DataFrame) -> DataFrame:
-    """The silver categories: missing names come from the URL, and what is then equal is kept once."""
-    name = catalog.fill_category_name(F.col("category_name"), F.col("category_url"))
-    return dedup_categories(bronze_categories.withColumn("category_name", name))
+    """The silver categories: names filled and repeats dropped. One URL under two names stays twice."""
+    return dedup_categories(comparable_categories(bronze_categories)).select(*schemas.SILVER_CATEGORY.names)
 
 
 def fill_product_names(products: DataFrame) -> DataFrame:
+    """Take missing brands and product names from the URL."""
     url = F.col("product_url")
     return products.withColumns(
         {
@@ -37,9 +45,13 @@ def fill_product_names(products: DataFrame) -> DataFrame:
     )
 
 
+def comparable_products(bronze_products: DataFrame) -> DataFrame:
+    """Products with the values of `PRODUCT_KEY` cleaned. The price is still text, so unreadable ones stay apart."""
+    return fill_product_names(bronze_products).withColumn("price", catalog.clean_price(F.col("price")))
+
+
 def dedup_products(products: DataFrame) -> DataFrame:
-    """One row per brand, name, price and URL: the one with the lowest id."""
-    return first_per_key(products, ["product_url", "brand_name", "product_name", "price"], ["id"])
+    return first_per_key(products, PRODUCT_KEY, ["id"])
 
 
 def type_product_measures(products: DataFrame) -> DataFrame:
@@ -47,21 +59,17 @@ def type_product_measures(products: DataFrame) -> DataFrame:
     return products.withColumns(
         {
             "rating": catalog.listed_rating(F.col("rating")),
-            "reviews": catalog.whole_number(catalog.clean_review_count(F.col("reviews"))),
+            "reviews": catalog.review_count(F.col("reviews")),
             "price": catalog.whole_number(F.col("price")),
         }
     )
 
 
 def clean_products(bronze_products: DataFrame) -> DataFrame:
-    """The silver products. Repeats are judged on the price text, so two different unreadable prices stay apart."""
-    return (
-        fill_product_names(bronze_products.select(*schemas.SILVER_PRODUCT.names))
-        .withColumn("price", catalog.clean_price(F.col("price")))
-        .transform(dedup_products)
-        .transform(type_product_measures)
-        .select(*schemas.SILVER_PRODUCT.names)
-    )
+    """The silver products: names filled, repeats dropped, and price, rating and review count as numbers."""
+    names = schemas.SILVER_PRODUCT.names
+    kept = dedup_products(comparable_products(bronze_products.select(*names)))
+    return type_product_measures(kept).select(*names)
 
 
 def load_date() -> Column:

@@ -37,3 +37,18 @@ def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that no platform rule catches, with their weight."""
     return quality.unmapped_purchase_points(read_input(spark, data_dir, "bronze_review"))
+
+
+def unreadable_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of price, rating, count and date texts that cleaning cannot read, with their weight."""
+    return quality.unreadable_value_shapes(read_bronze(spark, data_dir))
+
+
+def dropped_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories and products dropped as repeats, their kept twins, and the rows that this strands."""
+    return quality.dropped_repeats(read_bronze(spark, data_dir))
+
+
+def rejection_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scraped records of each batch would be set aside if they were added to bronze, and why."""
+    return quality.rejection_preview(read_scraped(spark, data_dir), read_bronze(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Backfills: each replays a stored table through a streaming job in several instalments and returns the final table."""
+"""Backfills: each replays a stored table through a streaming job in instalments and returns the final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +10,21 @@ from dewlake.streaming import catalog, pages, reviews
 from dewlake.streaming.runner import drain, replay_input
 
 
+def _replay_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay_input(spark, data_dir, "crawl_pages", min_tasks=spark.sparkContext.defaultParallelism)
+
+
 def stream_review_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the well-formed reviews as fetched pages arrive."""
     warehouse = Warehouse.temporary(spark)
-    drain(spark, pages.review_cards(replay_input(spark, data_dir, "crawl_pages"), warehouse))
+    drain(spark, pages.review_cards(_replay_pages(spark, data_dir), warehouse))
     return warehouse.table("live/review_cards").read()
 
 
 def stream_card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair product cards with their prices as listing and product pages arrive in either order."""
     warehouse = Warehouse.temporary(spark)
-    drain(spark, pages.card_prices(replay_input(spark, data_dir, "crawl_pages"), warehouse))
+    drain(spark, pages.card_prices(_replay_pages(spark, data_dir), warehouse))
     return warehouse.table("live/priced_cards").read()
 
 

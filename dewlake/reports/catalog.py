@@ -3,28 +3,33 @@
 Records are first reduced to one per product and batch, so a window over a product has one row per day at most.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewlake.functions.catalog import price_amount
 from dewlake.operators.joins import lookup
 from dewlake.plans.maintenance import daily_catalogs
+from dewlake.plans.records import batch_times
+from dewlake.schemas import TIME, columns
+
+
+def _run_calendar(scraped: DataFrame) -> DataFrame:
+    """One row per daily run: its `batch_ts`, and those of the runs before and after it."""
+    runs = pa.array([None, *batch_times(scraped), None], pa.timestamp("us"))
+    calendar = pa.table({"batch_ts": runs[1:-1], "run_before": runs[:-2], "run_after": runs[2:]})
+    return scraped.sparkSession.createDataFrame(calendar, columns(**dict.fromkeys(calendar.column_names, TIME)))
 
 
 def catalog_changes(scraped_products: DataFrame) -> DataFrame:
     """The products that each batch added, removed, or shows with another raw price or rating than the batch before."""
-    runs = Window.orderBy("batch_ts")
-    calendar = (
-        scraped_products.select("batch_ts")
-        .distinct()
-        .withColumns({"run_before": F.lag("batch_ts").over(runs), "run_after": F.lead("batch_ts").over(runs)})
-    )
     catalogs = daily_catalogs(scraped_products.select("product_url", "batch_ts", "seq", "price", "rating"))
     sightings = Window.partitionBy("product_url").orderBy("batch_ts")
     shown = F.struct("price", "rating")
-    compared = lookup(catalogs, calendar, "batch_ts").withColumns(
+    was_there = F.lag("batch_ts").over(sightings) == F.col("run_before")
+    compared = lookup(catalogs, _run_calendar(scraped_products), "batch_ts").withColumns(
         {
-            "shown_before": F.when(F.lag("batch_ts").over(sightings) == F.col("run_before"), F.lag(shown).over(sightings)),
+            "shown_before": F.when(was_there, F.lag(shown).over(sightings)),
             "stays": F.lead("batch_ts").over(sightings).eqNullSafe(F.col("run_after")),
         }
     )
@@ -36,12 +41,9 @@ def catalog_changes(scraped_products: DataFrame) -> DataFrame:
         ~F.col("stays"), F.struct(F.col("run_after").alias("batch_ts"), shown.alias("old"), F.lit(None).alias("new"))
     )
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    return compared.select("product_url", F.inline(F.array_compact(F.array(arrival, departure)))).select(
-        "batch_ts",
-        "product_url",
-        kind.alias("change_kind"),
-        *(F.col(f"{side}.{value}").alias(f"{side}_{value}") for value in ("price", "rating") for side in ("old", "new")),
-    )
+    values = (F.col(side)[name].alias(f"{side}_{name}") for name in ("price", "rating") for side in ("old", "new"))
+    changes = compared.select("product_url", F.inline(F.array_compact(F.array(arrival, departure))))
+    return changes.select("batch_ts", "product_url", kind.alias("change_kind"), *values)
 
 
 def product_price_history(scraped_products: DataFrame) -> DataFrame:

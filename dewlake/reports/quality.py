@@ -5,12 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewlake.functions import reviews
+from dewlake.functions import catalog, reviews
 from dewlake.layer import Layer
 from dewlake.operators.integrity import orphans, overlong_values, repeated_keys
-from dewlake.operators.joins import stack
+from dewlake.operators.joins import lookup, stack
+from dewlake.plans import records
 from dewlake.plans.gold import shelved_products
-from dewlake.plans.silver import clean_review_fields, load_date
+from dewlake.plans.silver import (
+    CATEGORY_KEY,
+    PRODUCT_KEY,
+    clean_review_fields,
+    comparable_categories,
+    comparable_products,
+    load_date,
+)
 from dewlake.schemas import LENGTH_LIMITS
 
 REVIEW_FATES = ("null_product", "unknown_product", "repeated_product", "lost_category", "fact_reviews")
@@ -98,13 +106,72 @@ def unmapped_purchase_points(bronze_reviews: DataFrame) -> DataFrame:
     Reviews are counted per spelling first, so the rules run once per spelling and not once per review.
     """
     all_reviews = bronze_reviews.agg(F.count("*")).scalar()
+    is_unmapped = reviews.classify_platform(F.col("store")) == reviews.OTHER_PLATFORM
     return (
         bronze_reviews.groupBy("purchase_point")
         .count()
         .withColumn("store", reviews.normalize_purchase_point(F.col("purchase_point")))
-        .withColumn("unmapped", F.when(reviews.classify_platform(F.col("store")) == reviews.OTHER_PLATFORM, F.col("count")))
+        .withColumn("unmapped", F.when(is_unmapped, F.col("count")))
         .where(F.col("unmapped").isNotNull())
         .groupBy(F.lower(F.trim("store")).alias("store"))
         .agg(F.sum("unmapped").alias("review_count"), F.count("purchase_point").alias("spellings"))
         .withColumn("review_share", F.col("review_count") / all_reviews)
     )
+
+
+def unreadable_value_shapes(bronze: Layer) -> DataFrame:
+    """The forms of raw text that cleaning turns into null, to show which formats are worth a rule.
+
+    A value's `shape` has a 9 for each run of digits, so `Rp 9.500` and `Rp 125.000` are both `Rp 9.9`.
+    """
+    any_day = F.to_date(F.lit("2000-01-01"))
+    rules = {
+        "product": {"price": catalog.price_amount, "rating": catalog.listed_rating, "reviews": catalog.review_count},
+        "review": {"review_date": lambda text: reviews.resolve_review_date(text, any_day)},
+    }
+    unreadable = []
+    for kind, readers in rules.items():
+        lost = (F.when(read(F.col(name)).isNull(), F.col(name)).alias(name) for name, read in readers.items())
+        values = bronze.by_kind()[kind].select(*lost).unpivot([], None, "column_name", "value")
+        unreadable.append(_labelled(values.dropna(), table_name=kind))
+    shape = F.regexp_replace("value", r"\d+", "9").alias("shape")
+    groups = stack(unreadable).groupBy("table_name", "column_name", shape)
+    return groups.agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+
+
+def dropped_repeats(bronze: Layer) -> DataFrame:
+    """The categories and products that cleaning drops as repeats, with the twin it keeps.
+
+    Children do not move to the twin, so `stranded_rows` counts the products or reviews that gold loses with each.
+    """
+    families = {
+        "category": (comparable_categories(bronze.categories), CATEGORY_KEY, bronze.products),
+        "product": (comparable_products(bronze.products), PRODUCT_KEY, bronze.reviews),
+    }
+    found = []
+    for kind, (named, key, children) in families.items():
+        keyed = named.select("id", F.struct(*key).alias("key"))
+        twins = keyed.groupBy("key").agg(F.min("id").alias("kept_id"), F.count("*").alias("rows")).where("rows > 1")
+        dropped = lookup(keyed, twins, "key").where(F.col("id") != F.col("kept_id"))
+        stranded = children.groupBy(F.col(f"{kind}_id").alias("id")).agg(F.count("*").alias("stranded_rows"))
+        listed = dropped.join(stranded, "id", "left").select("id", "kept_id", "stranded_rows").fillna(0)
+        found.append(_labelled(listed, table_name=kind))
+    return stack(found)
+
+
+def rejection_preview(scraped: Layer, bronze: Layer) -> DataFrame:
+    """Per batch, table and reason, the records that would be set aside if they were added to `bronze`.
+
+    Nothing is written, so a delivery can be inspected before it is loaded. `first_seq` names a record to look at.
+    """
+    screened = Layer(
+        records.screen_categories(scraped.categories),
+        records.screen_products(scraped.products, bronze.categories),
+        records.screen_reviews(scraped.reviews, bronze.products),
+    )
+    faults = stack(
+        _labelled(records.rejected(rows).select("batch_ts", "reason", "seq"), table_name=kind)
+        for kind, rows in screened.by_kind().items()
+    )
+    groups = faults.groupBy("batch_ts", "table_name", "reason")
+    return groups.agg(F.count_distinct("seq").alias("record_count"), F.min("seq").alias("first_seq"))

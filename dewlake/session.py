@@ -1,23 +1,44 @@
-"""Starting a session, and keeping it busy with several jobs at once."""
+"""Starting a session, and keeping all its cores busy."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Joins rely on adaptive execution to split hot keys. A run repeats several hundred plan fragments per batch, which the
+# larger cache compiles once, and recording each column's call site would double the time spent building them.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str = "dewlake") -> SparkSession:
     """The session of the command line. Master, memory and parallelism are left to `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    master = spark.conf.get("spark.master")
+    return master == "local" or master.startswith("local[")
+
+
+def spread(stored: DataFrame, unique_key: str) -> DataFrame:
+    """A table read from files, spread over all cores for work that costs far more than its bytes suggest.
+
+    A well-compressed file worth one scan task can hold minutes of parsing or model fitting. A table with no more
+    splits than cores is therefore redistributed; a larger one stays where it is read, without a shuffle.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() > cores else stored.repartition(cores, unique_key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -27,5 +48,21 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     have ended, so nothing is still writing when the caller sees it.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [_submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
+
+
+def one_ahead(spark: SparkSession, prepare: Callable[[Any], Any], items: Iterable[Any]) -> Iterator[Any]:
+    """Yield `prepare(item)` for each item in order, preparing the next while the caller works on this one."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        queue = []
+        for item in items:
+            queue.append(_submit(pool, spark, partial(prepare, item)))
+            if len(queue) > 1:
+                yield queue.pop(0).result()
+        yield from (last.result() for last in queue)
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Run `action` in a thread that keeps the caller's job group, scheduler pool and scratch folder."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -3,41 +3,35 @@
 import re
 from pathlib import PurePosixPath
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as Hadoop sees it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute address of `path` with its scheme, so that two spellings of one place compare equal."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
     """Everything below `folder` that a glob pattern matches, in order of name."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    store, location = _locate(spark, f"{literal_folder}/{pattern}")
+    store, location = locate(spark, f"{literal_folder}/{pattern}")
     return sorted(PurePosixPath(status.getPath().toString()) for status in store.globStatus(location) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.create(location).close()
-
-
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. A folder that already exists is refused."""
-    store, location = _locate(spark, path)
-    if store.exists(location) or not store.mkdirs(location):
-        raise OSError(f"cannot create a new folder at {path}")
-    store.deleteOnExit(location)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewlake import schemas
 from dewlake.layer import KINDS, Layer
+from dewlake.session import spread
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -16,14 +17,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetched pages, spread over all cores.
-
-    Markup compresses so well that a file worth one scan task can hold minutes of parsing. An input with no more
-    splits than cores is therefore redistributed; a larger one is parsed where it is read, without a shuffle.
-    """
-    pages = read_input(spark, data_dir, "crawl_pages")
-    cores = spark.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() > cores else pages.repartition(cores, "seq")
+    """Fetched pages, ready to be parsed on all cores."""
+    return spread(read_input(spark, data_dir, "crawl_pages"), "seq")
 
 
 def read_scraped(spark: SparkSession, data_dir: str) -> Layer:

@@ -1,33 +1,55 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor.
+
+Every folder here is made by this process under a random name, and those are the only ones the library ever removes.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewlake.session import is_local
 from dewlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a local session may do without the setting."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if folder:
-        return folder
-    master = spark.conf.get("spark.master")
-    if master != "local" and not master.startswith("local["):
+    if not folder and not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.gettempdir()
+    return folder or tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder in the shared folder, removed again when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/dewlake-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    parent = _enclosing_folder.get() or shared_folder(spark).rstrip("/")
+    path = f"{parent}/dewlake-{uuid.uuid4().hex}"
+    store, location = files.locate(spark, path)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made in this block at its end, so that a job over many batches does not pile them up."""
+    own_folder = new_folder(spark)
+    token = _enclosing_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        store, location = files.locate(spark, own_folder)
+        store.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from shared storage.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewlake import schemas
+from dewlake.session import is_local
 from dewlake.sources import scratch
 from dewlake.sources.inputs import input_path, read_input
 from dewlake.sources.warehouse import Warehouse
@@ -27,15 +28,16 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
-def replay_input(spark: SparkSession, data_dir: str, name: str, instalments: int = 3) -> DataFrame:
+def replay_input(spark: SparkSession, data_dir: str, name: str, instalments: int = 3, min_tasks: int = 1) -> DataFrame:
     """A stored input table as a stream of a few micro-batches, to backfill a streaming job.
 
-    A table of enough files is read where it lies. One of fewer is first copied, unchanged, into more files.
+    A table of enough files is read where it lies. One of fewer is first copied, unchanged, into enough files to give
+    each micro-batch `min_tasks` tasks.
     """
     table = read_input(spark, data_dir, name)
     folder, file_count = input_path(data_dir, name), len(table.inputFiles())
     if file_count < instalments:
-        folder, file_count = scratch.new_folder(spark), instalments * max(table.rdd.getNumPartitions(), 1)
+        folder, file_count = scratch.new_folder(spark), instalments * max(table.rdd.getNumPartitions(), min_tasks)
         table.repartition(file_count).write.mode("append").parquet(folder)
     return watch_folder(spark, folder, name, math.ceil(file_count / instalments))
 
@@ -48,10 +50,16 @@ def each_batch(
 
 
 def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job with those `STATE_SETTINGS` that the session does not set itself. The session is left as it was."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    """Start a job with those `STATE_SETTINGS` that the session does not set itself. The session is left as it was.
+
+    State partitions are never coalesced, so a local session gets one per core instead of Spark's 200.
+    """
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         return job.start()
     finally:

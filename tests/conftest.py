@@ -6,19 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dewlake.session import SETTINGS
 from dewlake.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward, write_empty
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    """A local session that is tuned for many short jobs."""
+    derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby') / 'derby.log'}"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_log}")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()

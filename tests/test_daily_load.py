@@ -102,6 +102,22 @@ def test_reviews_delivered_after_their_batch_can_be_appended(spark, warehouse):
     assert warehouse.table("rejected/review").read().count() == 1
 
 
+def test_the_daily_load_continues_from_imported_tables_and_then_owns_the_catalogue(spark, warehouse):
+    inserts.import_bronze(
+        warehouse,
+        category=table(spark, "bronze_category", {"id": 40, "category_url": "toner"}),
+        product=table(spark, "bronze_product", {"id": 8, "product_url": "gel"}, {"id": 7, "product_url": "gel"}),
+        review=table(spark, "bronze_review", {"id": 500, "product_id": 90}),
+    )
+    batch = scraped(spark, days=[3])
+    bronze.load_scraped(warehouse, batch)
+    stored = warehouse.layer("bronze")
+    assert values(stored.products, "id", "product_url", "category_id") == [(7, "gel", 40), (91, "new", 40)]
+    assert values(stored.reviews, "id", "product_id") == [(500, 90), (501, 7), (502, 91)]
+    with pytest.raises(ValueError, match="daily load"):
+        inserts.insert_products(warehouse, batch.products)
+
+
 def test_a_failed_layer_stops_the_later_ones_and_a_rerun_completes_them(spark, warehouse, small_data, monkeypatch):
     def fail(*arguments):
         raise OSError("stopped")
