@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dewlake.functions.reviews import REVIEW_KEY, THUMB_DOWN, THUMB_UP, rating_polarity
 from dewlake.functions.text import words
+from dewlake.functions.times import time_literal
 from dewlake.operators.groups import first_per_key
 from dewlake.reports.history import distinct_reviews
 from dewlake.session import spread
@@ -49,7 +50,7 @@ def missing_thumb_prediction(bronze_reviews: DataFrame, cutoff: date) -> DataFra
 
 def _examples(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Distinct, labelled reviews with their `words`, and whether they were first seen in the `past` before `cutoff`."""
-    past = (F.col("first_seen") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")).eqNullSafe(True).alias("past")
+    past = (F.col("first_seen") < time_literal(cutoff)).eqNullSafe(True).alias("past")
     stored = materialize(reviews.select("review_id", "label", "rating", "review_text", past))
     return spread(stored, "review_id").withColumn("words", words(F.col("review_text")))
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewlake.functions.times import time_literal
 from dewlake.operators.groups import top_per_group
 from dewlake.operators.joins import lookup, stack
 from dewlake.operators.neighbours import nearest_neighbours
@@ -14,17 +15,16 @@ from dewlake.sources.scratch import materialize
 
 # Imaginary further reviewers of each product, which keep a rarely reviewed one from vouching too loudly.
 SMOOTHING = 5
+# Shares are added as whole millionths, so that the order of the terms never changes how a tie breaks.
+_WHOLE = 1_000_000
 _RANKS_PER_ROW = 4096
 
 
-def reviewed_pairs(silver_products: DataFrame, bronze_reviews: DataFrame) -> DataFrame:
-    """Each reviewer and known product they reviewed, with the time of the first load that shows it."""
-    pairs = (
-        bronze_reviews.where(has_reviewer() & F.col("created_at").isNotNull())
-        .groupBy("reviewer_name", "product_id")
-        .agg(F.min("created_at").alias("first_seen"))
-    )
-    return lookup(pairs, silver_products.select(F.col("id").alias("product_id")), "product_id", how="left_semi")
+def _reviewed_before(silver_products: DataFrame, bronze_reviews: DataFrame, cutoff: date) -> DataFrame:
+    """Each reviewer (`user`) and known product (`item`) that a load before `cutoff` shows together."""
+    earlier = bronze_reviews.where(has_reviewer() & (F.col("created_at") < time_literal(cutoff)))
+    pairs = earlier.select("reviewer_name", "product_id").distinct().toDF("user", "item")
+    return lookup(pairs, silver_products.select(F.col("id").alias("item")), "item", how="left_semi")
 
 
 def product_recommendations(
@@ -37,26 +37,26 @@ def product_recommendations(
     who did. Every product so has a score, and the top `k` are exact without scoring them all: one that no neighbour
     vouches for can only win on popularity, so it is among the most popular `k` plus as many as the reviewer has had.
     """
-    earlier = bronze_reviews.where(F.col("created_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
-    seen = reviewed_pairs(silver_products, earlier).select("reviewer_name", "product_id").toDF("user", "item")
-    seen = materialize(seen)
+    seen = materialize(_reviewed_before(silver_products, bronze_reviews, cutoff))
     users = seen.groupBy("user").agg((F.count("*") + k).alias("depth"))
-    chart = number_rows(seen.groupBy("item").count(), [F.desc("count"), "item"], "rank")
+    audiences = seen.groupBy("item").agg(F.count("*").alias("audience"))
+    chart = number_rows(audiences, [F.desc("audience"), "item"], "rank")
 
-    similar = nearest_neighbours(seen, neighbours)
-    vouching = similar.select("item", "other", (F.col("shared") / (F.col("size") + SMOOTHING)).alias("evidence"))
-    offers = stack(
-        [
-            lookup(seen, vouching, "item").select("user", F.col("other").alias("item"), "evidence"),
-            lookup(_ranks_up_to_depth(users), chart, "rank").select("user", "item"),
-            seen.withColumn("had", F.lit(True)),
-        ]
+    evidence = F.floor(_WHOLE * F.col("shared") / (F.col("size") + SMOOTHING)).alias("evidence")
+    vouching = nearest_neighbours(seen, neighbours).select("item", "other", "other_size", evidence)
+    vouched = lookup(seen, vouching, "item").select("user", "other", "other_size", "evidence")
+    offers = [
+        vouched.toDF("user", "item", "audience", "evidence"),
+        lookup(_ranks_up_to_depth(users), chart, "rank").drop("rank"),
+        seen.withColumn("had", F.lit(True)),
+    ]
+    summed = stack(offers).groupBy("user", "item").agg(
+        F.coalesce(F.sum("evidence"), F.lit(0)).alias("evidence"),
+        F.max("audience").alias("audience"),
+        F.count("had").alias("had"),
     )
-    # Decimal sums do not depend on the order of their terms, so ties break the same way on every run.
-    evidence = F.coalesce(F.sum(F.col("evidence").cast("decimal(8,7)")).cast("double"), F.lit(0.0))
-    new = offers.groupBy("user", "item").agg(evidence.alias("evidence"), F.count("had").alias("had")).where("had = 0")
-    score = F.col("evidence") + F.col("count") / users.agg(F.count("*")).scalar()
-    scored = lookup(new, chart, "item").withColumn("score", score)
+    score = F.col("evidence") / _WHOLE + F.col("audience") / users.agg(F.count("*")).scalar()
+    scored = summed.where(F.col("had") == 0).withColumn("score", score)
     best = top_per_group(scored, ["user"], [F.desc("score"), "item"], k)
     return best.select("user", "place", "item", "score").toDF("reviewer_name", "place", "product_id", "score")
 

@@ -58,17 +58,18 @@ def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> Dat
     return named.withColumn("top_terms", F.lit(labels)[F.col("topic")]).select(*TOPIC_MIX.names)
 
 
-def _fit(vectors: DataFrame, topics: int, steps: int = 20, starts: int = 3) -> LDAModel:
+def _fit(vectors: DataFrame, topics: int, steps: int = 20, starts: int = 3, batch: int = 1000) -> LDAModel:
     """The likeliest of several models, since a single start often merges two themes and splits another.
 
-    The steps add up to one pass over a large corpus, and to more over a small one.
+    A step sees at least `batch` documents, so the steps add up to one pass over a large corpus and to more over a
+    small one. The finished models are compared on one further batch.
     """
-    rate = min(1.0, max(1 / steps, 1000 / vectors.count()))
-    settings = {"k": topics, "maxIter": steps, "subsamplingRate": rate, "learningOffset": 1.0}
+    batch_share = min(1.0, batch / vectors.count())
+    settings = {"k": topics, "maxIter": steps, "subsamplingRate": max(1 / steps, batch_share), "learningOffset": 1.0}
 
     def attempt(seed: int) -> tuple[float, LDAModel]:
         model = LDA(seed=seed, **settings).fit(vectors)
-        return model.logLikelihood(vectors), model
+        return model.logLikelihood(vectors.sample(batch_share, seed=0)), model
 
     attempts = run_together(vectors.sparkSession, *(partial(attempt, seed) for seed in range(starts)))
     return max(attempts, key=lambda scored: scored[0])[1]

@@ -30,7 +30,10 @@ def links_by_key(rows: DataFrame, node: str, *keys: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node`, `component` (its lowest node) and `size` for every node of `edges`, whose `parent` is below its `node`."""
+    """Each `node` of `edges` with its `component`, named after the lowest node, and that component's `size`.
+
+    Every edge must point from a `node` to a lower `parent`, as those of `links_by_key` do.
+    """
     stars = _contract(edges)
     while not _is_forest_of_stars(stars):
         stars = _contract(_lift_children(stars))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewlake.operators.joins import lookup
+from dewlake.operators.joins import salted_lookup
 
 
 class IntegrityError(ValueError):
@@ -28,9 +28,9 @@ def repeated_keys(rows: DataFrame, key: str, nullable: bool = True) -> DataFrame
 
 def orphans(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     """`id` and `missing_id` of the rows whose non-null `key` is the id of no parent."""
-    references = children.where(F.col(key).isNotNull()).select("id", F.col(key).alias("missing_id"))
+    claims = children.where(F.col(key).isNotNull()).select("id", F.col(key).alias("missing_id"))
     parent_ids = parents.select(F.col("id").alias("missing_id"))
-    return lookup(references, parent_ids, "missing_id", how="left_anti").select("id", "missing_id")
+    return salted_lookup(claims, parent_ids, "missing_id", "id", how="left_anti").select("id", "missing_id")
 
 
 def overlong_values(rows: DataFrame, row_id: str, limits: Mapping[str, int]) -> DataFrame:

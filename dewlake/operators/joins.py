@@ -20,6 +20,32 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return joined.drop("_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner", hot_share: float = 0.01
+) -> DataFrame:
+    """A `lookup` that also deals out, by `row_id`, the rows of null keys and of keys with over `hot_share` of `rows`.
+
+    Spark judges a partition by its compressed bytes, and so overlooks a hot key whose rows are much alike. Here the
+    hot keys (at most `1 / hot_share`) are found by a pass over the key column, and only their rows of `table` are
+    copied to every partition. That pass is cheap only if `rows` comes straight from files; it is skipped if `table` is
+    small enough to be broadcast, and for streams.
+    """
+    if rows.isStreaming or fits_broadcast(table):
+        return lookup(rows, table, key, how=how)
+    frequent = rows.freqItems([key], hot_share).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(frequent) | F.col(key).isNull(), partitions).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, key, "_salt", how=how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size estimate for `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name. A column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -26,9 +26,9 @@ MIN_SHARED = 2
 def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 128) -> DataFrame:
     """For each item of the distinct `user` and `item` pairs, the `k` most similar that share at least two users.
 
-    Returns `item`, `place`, `other`, `shared`, `size` (the item's users) and `similarity`. Ties go to more shared
-    users, then to the lower `other`. `busy_above` steers the cost only and never changes the result. `pairs` is read
-    three times, so materialize it.
+    Returns `item`, `place`, `other`, `shared`, `similarity`, and the two items' numbers of users as `size` and
+    `other_size`. Ties go to more shared users, then to the lower `other`. `busy_above` steers the cost only and never
+    changes the result. `pairs` is read three times, so materialize it.
     """
     sizes = pairs.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_SHARED)
     loads = pairs.groupBy("user").agg(F.count("*").alias("load")).where(F.col("load") > 1)
@@ -47,7 +47,7 @@ def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 128) -> DataF
     either = F.col("size") + F.col("other_size") - F.col("shared")
     scored = overlaps.where(F.col("shared") >= MIN_SHARED).withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), "other"], k)
-    return best.select("item", "place", "other", "shared", "size", "similarity")
+    return best.select("item", "place", "other", "shared", "similarity", "size", "other_size")
 
 
 def _sum_shared(meetings: DataFrame) -> DataFrame:

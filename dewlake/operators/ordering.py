@@ -29,11 +29,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranged.withColumn(name, F.expr(f"_slot + array({shift_list})[_range]")).drop("_range", "_slot")
 
 
-def assign_surrogate_ids(rows: DataFrame, order: Sequence[str], start: int = 1, where: Column | None = None) -> DataFrame:
+def assign_surrogate_ids(
+    rows: DataFrame, order: Sequence[str], start: int = 1, where: Column | None = None
+) -> DataFrame:
     """Add an `id` that counts from `start` in `order`. Rows that fail `where` stay, with a null id."""
     if where is None:
         return number_rows(rows, order, "id", start)
-    return number_rows(rows, [where.desc_nulls_last(), *order], "id", start).withColumn("id", F.when(where, F.col("id")))
+    chosen_first = number_rows(rows, [where.desc_nulls_last(), *order], "id", start)
+    return chosen_first.withColumn("id", F.when(where, F.col("id")))
 
 
 def highest_id(rows: DataFrame) -> int:

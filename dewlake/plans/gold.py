@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dewlake import schemas
-from dewlake.layer import Layer
-from dewlake.operators.joins import lookup
+from dewlake.layer import KINDS, Layer
+from dewlake.operators.joins import lookup, salted_lookup
 from dewlake.session import run_together
 from dewlake.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def shelved_products(silver: Layer) -> DataFrame:
 
 def shelved_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Silver reviews with every column of their row in `shelved_products`. Orphans drop out."""
-    return lookup(reviews.withColumnRenamed("id", "review_id"), products, "product_id")
+    return salted_lookup(reviews.withColumnRenamed("id", "review_id"), products, "product_id", "review_id")
 
 
 def wide_reviews(silver: Layer) -> DataFrame:
@@ -91,8 +91,8 @@ def rebuild_gold(warehouse: Warehouse, database: str = "gold") -> None:
 
 def read_star(spark: SparkSession, database: str = "gold") -> DataFrame:
     """The published fact table completed from its three dimensions. The texts join last, so they move only once."""
-    star = spark.table(f"{database}.fact_product_review")
-    for kind in ("category", "product", "review"):
-        dimension = spark.table(f"{database}.dim_{kind}").drop("rating", "review_date")
-        star = lookup(star, dimension.withColumnRenamed("id", f"{kind}_id"), f"{kind}_id")
-    return star
+    categories, products, reviews = (
+        spark.table(f"{database}.dim_{kind}").withColumnRenamed("id", f"{kind}_id") for kind in KINDS
+    )
+    star = salted_lookup(spark.table(f"{database}.fact_product_review"), products, "product_id", "review_id")
+    return lookup(star, categories, "category_id").join(reviews.select("review_id", "review_text"), "review_id")

@@ -48,9 +48,9 @@ def replace_categories(warehouse: Warehouse, scraped_categories: DataFrame) -> N
     _refuse_daily_catalog(warehouse)
     screened = records.screen_categories(records.unique_records(scraped_categories))
     first = records.first_per_url(screened, "category_url", "batch_ts")
-    judged = assign_surrogate_ids(first, records.RECORD_ORDER, where=records.is_accepted())
-    for batch_ts, first_id in sorted(judged.groupBy("batch_ts").agg(F.min("id")).collect()):
-        batch, name = records.in_batch(judged, batch_ts), records.batch_name(batch_ts)
+    prepared = assign_surrogate_ids(first, records.RECORD_ORDER, where=records.is_accepted())
+    for batch_ts, first_id in sorted(prepared.groupBy("batch_ts").agg(F.min("id")).collect()):
+        batch, name = records.in_batch(prepared, batch_ts), records.batch_name(batch_ts)
         version = records.accepted(batch).withColumn("id", F.col("id") - F.lit(first_id) + 1)
         run_together(
             warehouse.spark,
@@ -115,9 +115,9 @@ def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
 def _add(warehouse: Warehouse, kind: str, screened: DataFrame) -> None:
     """Append the accepted records under the next free ids, and the others to the rejected ones."""
     next_id = highest_id(warehouse.table(f"bronze/{kind}").read()) + 1
-    judged = assign_surrogate_ids(screened, records.RECORD_ORDER, next_id, records.is_accepted())
+    prepared = assign_surrogate_ids(screened, records.RECORD_ORDER, next_id, records.is_accepted())
     run_together(
         warehouse.spark,
-        partial(_target(warehouse, kind).append, records.accepted(judged)),
-        partial(warehouse.table(f"rejected/{kind}").part(ADDED_PART).append, records.rejected(judged)),
+        partial(_target(warehouse, kind).append, records.accepted(prepared)),
+        partial(warehouse.table(f"rejected/{kind}").part(ADDED_PART).append, records.rejected(prepared)),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dewlake.layer import Layer
 from dewlake.operators.groups import first_per_key
-from dewlake.operators.joins import lookup, stack
+from dewlake.operators.joins import lookup, salted_lookup, stack
 from dewlake.operators.ordering import assign_surrogate_ids, highest_id
 from dewlake.plans import records
 from dewlake.plans.inserts import import_bronze
@@ -23,10 +23,11 @@ def without_categories(layer: Layer, doomed: Column) -> Layer:
     """
     gone_categories = layer.categories.where(doomed).select(F.col("id").alias("category_id"))
     gone_products = lookup(layer.products, gone_categories, "category_id", how="left_semi")
+    gone_ids = gone_products.select(F.col("id").alias("product_id"))
     return Layer(
         layer.categories.where(~doomed.eqNullSafe(True)),
         lookup(layer.products, gone_categories, "category_id", how="left_anti"),
-        lookup(layer.reviews, gone_products.select(F.col("id").alias("product_id")), "product_id", how="left_anti"),
+        salted_lookup(layer.reviews, gone_ids, "product_id", "id", how="left_anti"),
     )
 
 

@@ -111,9 +111,8 @@ def rebuild_silver(warehouse: Warehouse, bronze: Layer) -> None:
 
     Null or repeated ids would multiply rows in every later join, so they stop the job before anything is replaced.
     """
-    silver = clean(bronze)
-    require_sound_ids(silver)
-    store(warehouse, silver)
+    require_sound_ids(bronze)
+    store(warehouse, clean(bronze))
     warehouse.table("audit/silver_findings").replace(findings(warehouse.layer("silver")))
 
 

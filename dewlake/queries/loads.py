@@ -59,7 +59,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, url_part: str = "/product
     """Delete the categories whose URL contains `url_part` with all that is under them, and list the survivors."""
     warehouse = Warehouse.temporary(spark)
     maintenance.cascade_delete(read_bronze(spark, data_dir), url_part, warehouse)
-    survivors = stack(rows.withColumn("table_name", F.lit(kind)) for kind, rows in warehouse.layer("bronze").by_kind().items())
+    written = warehouse.layer("bronze").by_kind()
+    survivors = stack(rows.withColumn("table_name", F.lit(kind)) for kind, rows in written.items())
     return survivors.select("table_name", "id", F.coalesce("category_id", "product_id").alias("parent_id"))
 
 

@@ -68,5 +68,5 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze.BatchLoad(warehouse, scraped, batch_ts).run()
     if batches:
         unfinished = bronze.BatchLoad(warehouse, scraped, batches[-1])
-        unfinished.write(unfinished.judge_catalog())
+        unfinished.write(unfinished.prepare_catalog())
     return bronze.load_scraped(warehouse, scraped)

@@ -7,7 +7,7 @@ import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_SELECTED_TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def names() -> list[str]:
@@ -20,7 +20,7 @@ def statement(name: str) -> str:
 
     def include(part: str) -> None:
         text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-        for used in _TABLE_REFERENCE.findall(text):
+        for used in _SELECTED_TABLE.findall(text):
             if used in known and used not in parts:
                 include(used)
         parts[part] = f"{part} AS (\n{text})"

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewlake.functions.times import date_literal
 from dewlake.layer import Layer
 from dewlake.operators.joins import stack
 from dewlake.plans.gold import wide_reviews
@@ -41,9 +42,9 @@ class ReviewFilter:
             if chosen is not None:
                 passes &= F.col(name).isin([chosen] if isinstance(chosen, str) else list(chosen))
         if self.start is not None:
-            passes &= F.col("review_date") >= F.to_date(F.lit(self.start.isoformat()))
+            passes &= F.col("review_date") >= date_literal(self.start)
         if self.end is not None:
-            passes &= F.col("review_date") <= F.to_date(F.lit(self.end.isoformat()))
+            passes &= F.col("review_date") <= date_literal(self.end)
         return passes
 
     def apply(self, silver: Layer) -> Layer:

@@ -17,8 +17,8 @@ from dewlake.sources.scratch import materialize
 def co_reviewed_products(silver: Layer, k: int = 5) -> DataFrame:
     """For each product, the `k` others whose reviewers overlap most with its own, in at least two people."""
     reviewed = wide_reviews(silver).where(has_reviewer()).select("reviewer_name", "product_id").distinct()
-    neighbours = nearest_neighbours(materialize(reviewed.toDF("user", "item")), k)
-    return neighbours.drop("size").toDF("product_id", "place", "other_id", "shared_reviewers", "similarity")
+    neighbours = nearest_neighbours(materialize(reviewed.toDF("user", "item")), k).drop("size", "other_size")
+    return neighbours.toDF("product_id", "place", "other_id", "shared_reviewers", "similarity")
 
 
 def copied_review_rings(bronze_reviews: DataFrame, min_length: int = 100) -> DataFrame:
@@ -27,7 +27,7 @@ def copied_review_rings(bronze_reviews: DataFrame, min_length: int = 100) -> Dat
     Texts under `min_length` characters are equal by chance too often to link anyone.
     """
     long_reviews = bronze_reviews.where(has_reviewer() & (F.length("review_text") >= min_length))
-    postings = materialize(long_reviews.select("reviewer_name", digest(F.col("review_text")).alias("text")))
+    postings = materialize(long_reviews.select("reviewer_name", digest(F.col("review_text")).alias("text")).distinct())
     rings = connected_components(links_by_key(postings, "reviewer_name", "text"))
     return rings.toDF("reviewer_name", "ring_name", "ring_size")
 

@@ -16,7 +16,7 @@ _EVERY_REVIEW = ""
 
 
 def complaint_terms(silver: Layer, k: int = 10) -> DataFrame:
-    """The `k` words per category whose share of one- and two-star reviews most exceeds that of four- and five-star ones.
+    """The `k` words per category whose share of bad reviews (1 or 2 stars) most exceeds that of good ones (4 or 5).
 
     Words are ranked on the cross-multiplied counts, so rounding never decides a place.
     """

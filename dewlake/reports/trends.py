@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewlake.functions.times import date_literal
 from dewlake.layer import Layer
 from dewlake.operators.groups import top_per_group
 from dewlake.plans.gold import shelved_products, wide_reviews
@@ -43,7 +44,7 @@ def category_monthly_trend(silver: Layer) -> DataFrame:
 
 def trending_products(silver: Layer, as_of: date | None, days: int = 30, k: int = 10) -> DataFrame:
     """The `k` products per category whose reviews grew most in the `days` up to `as_of`, against the `days` before."""
-    age = F.datediff(F.lit(as_of and as_of.isoformat()).cast("date"), "review_date")
+    age = F.datediff(date_literal(as_of), "review_date")
     growing = (
         silver.reviews.select("product_id", age.alias("age"))
         .where(F.col("age").between(0, 2 * days - 1))

@@ -8,23 +8,32 @@ from dewlake.functions.catalog import listed_rating, price_amount
 from dewlake.operators.groups import last_per_key
 from dewlake.operators.joins import stack
 from dewlake.plans.silver import fill_product_names
+from dewlake.sources import scratch
 from dewlake.sources.tables import conform_columns
 from dewlake.sources.warehouse import Warehouse
 from dewlake.streaming.runner import each_batch
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per URL, the row of the latest batch with the lowest `seq`, and the earliest sighting of all."""
+    return last_per_key(rows, ["product_url"], ["batch_ts", F.bitwise_not("seq")], first_seen=F.min("first_seen"))
+
+
 def latest_catalog(scraped_products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep one cleaned row per product URL in `live/catalog`: the first record of the newest batch that lists it.
 
     The stored catalogue is the only state. The merge picks by batch and not by arrival, so a late or repeated record,
-    or a whole micro-batch run again, cannot overwrite a newer one.
+    or a whole micro-batch run again, cannot overwrite a newer one. Rows that a small micro-batch does not touch are
+    copied over without a shuffle.
     """
     catalog = warehouse.swapped_table("live/catalog")
-    recency = ["batch_ts", F.bitwise_not("seq")]
 
     def merge(arrivals: DataFrame, number: int) -> None:
-        rows = stack([catalog.read(), arrivals])
-        catalog.replace(last_per_key(rows, ["product_url"], recency, first_seen=F.min("first_seen")))
+        with scratch.short_lived(warehouse.spark):
+            current, news = catalog.read(), scratch.materialize(_newest(arrivals))
+            touched = current.join(news, "product_url", "left_semi")
+            untouched = current.join(news, "product_url", "left_anti")
+            catalog.replace(stack([untouched, _newest(stack([touched, news]))]))
 
     cleaned = fill_product_names(scraped_products.dropna(subset="product_url")).withColumns(
         {

@@ -48,7 +48,8 @@ def write_awkward(folder, seed=0):
         records = [make(rng) | {"seq": seq, "batch_ts": rng.choice(BATCHES)} for seq in _sparse_ids(rng, count)]
         return rng.sample(records + rng.choices(records, k=count // 5), count + count // 5)
 
-    products = [row | {"category_id": rng.choice([None, 99, *category_ids[:8]])} for row in stored(product_ids, _product)]
+    shelves = [None, 99, *category_ids[:8]]
+    products = [row | {"category_id": rng.choice(shelves)} for row in stored(product_ids, _product)]
     for twin in rng.sample(products, 8):
         twin |= {name: products[0][name] for name in ("brand_name", "product_name", "price", "product_url")}
     parents = [None, 999, *product_ids[:50], *[product_ids[1]] * 25]
@@ -128,7 +129,8 @@ def _page(rng):
         html = pages.product_page(rng.choice(PRICES))
     else:
         url = f"{parent or SITE}{REVIEWS_QUERY}{page_no}"
-        faults = rng.choices([None, "profile-age", "recommend", "card-profile-wrapper"], [16, 1, 2, 1], k=rng.randrange(6))
+        missing = [None, "profile-age", "recommend", "card-profile-wrapper"]
+        faults = rng.choices(missing, [16, 1, 2, 1], k=rng.randrange(6))
         html = "".join(pages.review_card(_review(rng), without=fault) for fault in faults)
     batch_ts = rng.choice(BATCHES)
     return {

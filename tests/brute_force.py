@@ -71,7 +71,8 @@ def last_fetches(pages, kind):
 
 
 def links(page):
-    columns = [c for group in _all(_tree(page), "category-landing-list") for c in _all(group, "category-landing-column")]
+    groups = _all(_tree(page), "category-landing-list")
+    columns = [column for group in groups for column in _all(group, "category-landing-column")]
     return [
         {"seq": page["seq"], "link_pos": pos, "batch_ts": page["batch_ts"]}
         | {"category_name": _text([a]), "category_url": _link(page, [a])}
@@ -179,7 +180,8 @@ def bronze_from_pages(pages):
             fits = all(len(record[name] or "") <= limit for name, limit in LENGTH_LIMITS[kind].items())
             url = record.get(f"{kind}_url")
             is_first = url is None or all(row[f"{kind}_url"] != url for row in rows)
-            if record["batch_ts"] == batch_ts and fits and is_first and (not parent or record[f"{parent}_url"] in known):
+            has_parent = not parent or record[f"{parent}_url"] in known
+            if record["batch_ts"] == batch_ts and fits and is_first and has_parent:
                 rows.append(record)
         return rows
 

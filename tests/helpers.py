@@ -47,7 +47,7 @@ def assert_same_rows(actual, expected):
         Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
     )
     extra, missing = (sorted(rows.elements(), key=_order) for rows in (actual - expected, expected - actual))
-    assert len(extra) == len(missing), f"{len(extra)} unexpected, e.g. {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    assert len(extra) == len(missing), f"{len(extra)} unexpected: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
     for found, wanted in zip(extra, missing):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} instead of {wanted}"
 

@@ -30,7 +30,12 @@ CASES = {
     catalog.fill_product_name: [(None, "/p/acme/gel-2?x", "GEL-2?X"), ("", "/p/acme/gel/", ""), ("", None, None)],
     catalog.url_segments: [("a//b/", ["a", "", "b", ""]), (None, None)],
     catalog.clean_review_count: [("(87)", "87"), ("(1.2k) (4)", "4"), ("(1.234)", ""), ("87", ""), (None, None)],
-    catalog.clean_price: [("Rp. 1.250.000", "1250000"), ("Rp.  9.5", " 95"), ("Rp 9.500", "Rp 9500"), ("rp. 1", "rp 1")],
+    catalog.clean_price: [
+        ("Rp. 1.250.000", "1250000"),
+        ("Rp.  9.5", " 95"),
+        ("Rp 9.500", "Rp 9500"),
+        ("rp. 1", "rp 1"),
+    ],
     catalog.price_amount: [
         ("Rp.9.500", 9500),
         ("Rp. 0", 0),

@@ -46,7 +46,8 @@ def test_adjusted_ratings_equal_the_direct_solution(spark, request, data_set):
 
 def test_sentiment_ranks_held_out_reviews(spark, data):
     scored = models.review_sentiment(spark, data).collect()
-    newer = "SELECT review_id, coalesce(review_text, '') FROM {reviews} WHERE coalesce(first_seen >= '2025-03-10', true)"
+    newer = """SELECT review_id, coalesce(review_text, '') FROM {reviews}
+        WHERE coalesce(first_seen >= '2025-03-10', true)"""
     texts = dict(select(data, newer, reviews="distinct_reviews"))
     assert sorted(row.review_id for row in scored) == sorted(texts)
     assert len({(texts[row.review_id], row.score) for row in scored}) == len(set(texts.values()))

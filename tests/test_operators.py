@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dewlake.operators.components import connected_components, links_by_key
 from dewlake.operators.groups import first_per_key, last_per_key
 from dewlake.operators.integrity import repeated_keys
+from dewlake.operators.joins import salted_lookup
 from dewlake.operators.neighbours import nearest_neighbours
 from dewlake.operators.ordering import accumulate, assign_surrogate_ids, number_rows, with_previous_row
 from dewlake.sources.scratch import materialize
@@ -33,6 +34,21 @@ def test_a_single_null_breaks_only_a_key_that_is_not_nullable(spark):
     assert values(repeated_keys(rows, "url")) == []
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, how):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(4000).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    shuffled_as_planned = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, shuffled_as_planned):
+        joined = salted_lookup(rows, table, "key", "id", how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(table, "key", how))
+    assert max(Counter(row.task for row in joined).values()) < 0.15 * len(joined)
+
+
 def test_rows_are_numbered_without_gaps_however_keys_are_spread(spark, many_partitions):
     keys = random.Random(1).sample([*range(-50, 900), -(2**62), 2**62], 700)
     numbered = number_rows(spark.createDataFrame(zip(keys), "key bigint"), ["key"], "n", start=2**40)
@@ -94,7 +110,8 @@ def brute_force_neighbours(pairs, k):
     for item, own in users.items():
         scored = [(len(own & theirs) / len(own | theirs), len(own & theirs), -other) for other, theirs in users.items()]
         best = sorted((entry for entry in scored if entry[1] >= 2 and -entry[2] != item), reverse=True)[:k]
-        rows += [(item, place, -other, shared, len(own), score) for place, (score, shared, other) in enumerate(best, 1)]
+        for place, (score, shared, other) in enumerate(best, 1):
+            rows.append((item, place, -other, shared, score, len(own), len(users[-other])))
     return rows
 
 

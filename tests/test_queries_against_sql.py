@@ -3,7 +3,7 @@
 import pytest
 
 from dewlake.queries import all_queries, sql
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, settings
 
 STATED = [name for name in all_queries() if name in sql.names()]
 
@@ -16,3 +16,11 @@ def test_query_matches_its_statement(spark, request, name, data_set):
     result = all_queries()[name](spark, data_dir)
     assert result.columns == list(expected.columns)
     assert_same_rows(result, expected.fetchall())
+
+
+@pytest.mark.parametrize("data_set", ["awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", ["silver_to_gold", "check_foreign_keys", "cascade_delete", "complaint_terms"])
+def test_results_do_not_depend_on_broadcasts(spark, request, name, data_set):
+    data_dir = request.getfixturevalue(data_set)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(all_queries()[name](spark, data_dir), duck(data_dir).sql(sql.statement(name)).fetchall())

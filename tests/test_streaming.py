@@ -61,10 +61,10 @@ def expected_cards(spark, data_dir, malformed=False):
 def expected_pairs(spark, data_dir):
     prices = crawl.extract_product_price(spark, data_dir).collect()
     return [
-        (card.seq, card.card_pos, page.seq, card.batch_ts, card.product_url, card.brand_name, card.product_name, page.price)
-        for card in crawl.extract_product_cards(spark, data_dir).where("product_url IS NOT NULL").collect()
+        (c.seq, c.card_pos, page.seq, c.batch_ts, c.product_url, c.brand_name, c.product_name, page.price)
+        for c in crawl.extract_product_cards(spark, data_dir).where("product_url IS NOT NULL").collect()
         for page in prices
-        if (page.batch_ts, page.product_url) == (card.batch_ts, card.product_url)
+        if (page.batch_ts, page.product_url) == (c.batch_ts, c.product_url)
     ]
 
 
