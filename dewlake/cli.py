@@ -43,13 +43,15 @@ SHARED_OPTIONS = {
     "data": {"required": True, "help": "folder with the input tables"},
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "database": {"default": "gold", "help": "catalog name under which the gold tables are published"},
+    "new-reviews-only": {"action": "store_true", "help": "keep the reviews that are already cleaned"},
     "output": {"help": "new folder for the whole result as Parquet; without it, the first rows are printed"},
 }
 
 
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new crawls, then rebuild silver and gold."""
-    daily.run_daily(Warehouse(spark, args.warehouse), read_pages(spark, args.data), args.database)
+    warehouse = Warehouse(spark, args.warehouse)
+    daily.run_daily(warehouse, read_pages(spark, args.data), args.database, args.new_reviews_only)
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,13 +73,13 @@ def run_silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild silver from stored bronze."""
     warehouse = Warehouse(spark, args.warehouse)
     source = warehouse.layer("bronze")
-    silver.rebuild_silver(warehouse, source)
+    silver.rebuild_silver(warehouse, source, args.new_reviews_only)
     return silver.rebuild_summary(warehouse, source)
 
 
 def run_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild gold from stored silver."""
-    gold.rebuild_gold(Warehouse(spark, args.warehouse), args.database)
+    gold.rebuild_gold(Warehouse(spark, args.warehouse), args.database, args.new_reviews_only)
 
 
 def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -119,12 +121,12 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **SHARED_OPTIONS[option])
         return added
 
-    command(run_daily, "data", "warehouse", "database")
+    command(run_daily, "data", "warehouse", "database", "new-reviews-only")
     command(run_ingest, "data", "warehouse")
     command(run_load, "data", "warehouse", "output")
     command(run_import, "data", "warehouse")
-    command(run_silver, "warehouse", "output")
-    command(run_gold, "warehouse", "database")
+    command(run_silver, "warehouse", "output", "new-reviews-only")
+    command(run_gold, "warehouse", "database", "new-reviews-only")
 
     dashboard = command(run_dashboard, "warehouse", "output")
     for name in CHOICE_FILTERS:

@@ -34,11 +34,12 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> None:
             BatchLoad(warehouse, scraped, batch_ts).run()
 
 
-def run_daily(warehouse: Warehouse, pages: DataFrame, database: str = "gold") -> None:
+def run_daily(warehouse: Warehouse, pages: DataFrame, database: str = "gold", new_reviews_only: bool = False) -> None:
     """Bring all three layers up to date, each from the stored tables of the one before.
 
-    A layer that fails raises and leaves the later ones untouched. Running again completes the work.
+    A layer that fails raises and leaves the later ones untouched. Running again completes the work. With
+    `new_reviews_only`, the texts of earlier days are not cleaned and written again; see `rebuild_silver`.
     """
     ingest_pages(warehouse, pages)
-    rebuild_silver(warehouse, warehouse.layer("bronze"))
-    rebuild_gold(warehouse, database)
+    rebuild_silver(warehouse, warehouse.layer("bronze"), new_reviews_only)
+    rebuild_gold(warehouse, database, new_reviews_only)

@@ -70,8 +70,12 @@ def review_mart(silver: Layer) -> DataFrame:
     return wide_reviews(silver).select(*MART_COLUMNS)
 
 
-def rebuild_gold(warehouse: Warehouse, database: str = "gold") -> None:
-    """Replace the four gold tables from stored silver and publish them in the catalog as `<database>.<table>`."""
+def rebuild_gold(warehouse: Warehouse, database: str = "gold", new_reviews_only: bool = False) -> None:
+    """Replace the four gold tables from stored silver and publish them in the catalog as `<database>.<table>`.
+
+    With `new_reviews_only`, the review dimension is extended instead. The fact is always rebuilt, since any of its rows
+    may have gained or lost its product, but it reads no text.
+    """
     silver = warehouse.layer("silver")
     star = {
         "dim_category": dim_category(silver.categories),
@@ -79,14 +83,18 @@ def rebuild_gold(warehouse: Warehouse, database: str = "gold") -> None:
         "dim_review": dim_review(silver.reviews),
         "fact_product_review": fact_product_review(silver),
     }
+
+    def rebuild(name: str) -> None:
+        table = warehouse.table(f"gold/{name}")
+        write = table.catch_up if new_reviews_only and name == "dim_review" else table.replace
+        write(star[name])
+        table.publish(f"{database}.{name}")
+
     warehouse.spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
         args={"name": database, "location": f"{warehouse.root}/gold"},
     )
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse.table(f"gold/{name}").publish, rows, f"{database}.{name}") for name, rows in star.items()),
-    )
+    run_together(warehouse.spark, *(partial(rebuild, name) for name in star))
 
 
 def read_star(spark: SparkSession, database: str = "gold") -> DataFrame:

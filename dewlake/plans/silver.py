@@ -106,20 +106,28 @@ def clean(bronze: Layer) -> Layer:
     return Layer(clean_categories(bronze.categories), clean_products(bronze.products), clean_reviews(bronze.reviews))
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: Layer) -> None:
+def rebuild_silver(warehouse: Warehouse, bronze: Layer, new_reviews_only: bool = False) -> None:
     """Replace the three silver tables and their list of findings, `audit/silver_findings`.
 
     Null or repeated ids would multiply rows in every later join, so they stop the job before anything is replaced.
+
+    A silver review depends on its bronze row alone. As long as bronze was only added to and no cleaning rule changed,
+    `new_reviews_only` therefore gives the same table without cleaning and rewriting the whole history.
     """
     require_sound_ids(bronze)
-    store(warehouse, clean(bronze))
+    store(warehouse, clean(bronze), new_reviews_only)
     warehouse.table("audit/silver_findings").replace(findings(warehouse.layer("silver")))
 
 
-def store(warehouse: Warehouse, silver: Layer) -> None:
+def store(warehouse: Warehouse, silver: Layer, new_reviews_only: bool = False) -> None:
     """Replace the three silver tables, creating missing ones."""
-    writes = (partial(warehouse.table(f"silver/{kind}").replace, rows) for kind, rows in silver.by_kind().items())
-    run_together(warehouse.spark, *writes)
+    history = warehouse.table("silver/review")
+    run_together(
+        warehouse.spark,
+        partial(warehouse.table("silver/category").replace, silver.categories),
+        partial(warehouse.table("silver/product").replace, silver.products),
+        partial(history.catch_up if new_reviews_only else history.replace, silver.reviews),
+    )
 
 
 def require_sound_ids(layer: Layer) -> None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewlake.sources import files
@@ -45,10 +48,28 @@ class Table:
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
         conform_columns(rows, self.schema).write.parquet(self.path, mode="append", partitionBy=partition_by)
 
-    def publish(self, rows: DataFrame, name: str) -> None:
-        """Replace all rows and enter the table in the session's catalog, so that SQL can read it by name."""
-        writer = conform_columns(rows, self.schema).write.format("parquet").option("path", self.path)
-        writer.mode("overwrite").saveAsTable(name)
+    def catch_up(self, rows: DataFrame) -> None:
+        """Like `replace`, for `rows` that have only gained higher ids since the last write: just those are written.
+
+        If the stored rows are not all those up to their highest id, as after a stopped write, all are written anew.
+        """
+        stored, last_id = self.read().agg(F.count("*"), F.max("id")).collect()[0]
+        if stored and rows.where(F.col("id") <= last_id).count() == stored:
+            self.append(rows.where(F.col("id") > last_id))
+        else:
+            self.replace(rows)
+
+    def publish(self, name: str) -> None:
+        """Enter the table in the session's catalog, so that SQL reads its current files by name."""
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, self.path, "parquet", self.schema)
+            return
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).collect()[0][0]
+        location = json.loads(details).get("location", "")
+        if self.path not in (location, unquote(location)):
+            raise ValueError(f"{name} is already the name of the table at {location}")
+        catalog.refreshTable(name)
 
     def part(self, name: str | int) -> Table:
         return Table(self.spark, f"{self.path}/part={name}", self.schema)

@@ -165,3 +165,27 @@ def test_silver_reports_faults_and_gold_replaces_its_rows(spark, warehouse, smal
         ("review", "too long", "reviewer_age", 2, "51"),
     ]
     assert values(gold.read_star(spark, database), "review_id") == [2]
+
+
+def test_cleaning_only_new_reviews_gives_the_same_tables_and_keeps_old_files(spark, warehouse, awkward_data):
+    source, database = read_bronze(spark, awkward_data), temporary_database()
+    texts = [warehouse.table("silver/review"), warehouse.table("gold/dim_review")]
+    file_sets = []
+    for reviews in (source.reviews.where("id < 900"), source.reviews):
+        silver.rebuild_silver(warehouse, source._replace(reviews=reviews), new_reviews_only=True)
+        gold.rebuild_gold(warehouse, database, new_reviews_only=True)
+        assert spark.table(f"{database}.dim_review").count() == reviews.count()
+        file_sets.append({path for stored in texts for path in stored.read().inputFiles()})
+
+    assert file_sets[0] < file_sets[1]
+    cleaned = silver.clean(source)
+    assert_same_rows(texts[0].read(), cleaned.reviews)
+    assert_same_rows(texts[1].read(), gold.dim_review(cleaned.reviews))
+    assert_same_rows(spark.table(f"{database}.fact_product_review"), gold.fact_product_review(cleaned))
+
+
+def test_gold_does_not_take_over_the_names_of_another_warehouse(spark, warehouse):
+    database = temporary_database()
+    gold.rebuild_gold(warehouse, database)
+    with pytest.raises(ValueError, match="already the name"):
+        gold.rebuild_gold(Warehouse.temporary(spark), database)
