@@ -27,10 +27,12 @@ def salted_lookup(
 
     Spark judges a partition by its compressed bytes, and so overlooks a hot key whose rows are much alike. Here the
     hot keys (at most `1 / hot_share`) are found by a pass over the key column, and only their rows of `table` are
-    copied to every partition. That pass is cheap only if `rows` comes straight from files; it is skipped if `table` is
-    small enough to be broadcast, and for streams.
+    copied to every partition. That pass is cheap only if `rows` comes straight from files. It is skipped for streams,
+    and when `table` is small enough to be broadcast instead.
     """
-    if rows.isStreaming or fits_broadcast(table):
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    if rows.isStreaming:
         return lookup(rows, table, key, how=how)
     frequent = rows.freqItems([key], hot_share).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewlake import schemas
 from dewlake.layer import KINDS, Layer
@@ -48,7 +49,12 @@ def shelved_products(silver: Layer) -> DataFrame:
     products = silver.products.withColumnsRenamed(
         {"id": "product_id", "rating": "listed_rating", "reviews": "listed_reviews"}
     )
-    return lookup(products, silver.categories.withColumnRenamed("id", "category_id"), "category_id")
+    # Unless the planner can see that ids are unique, it takes the join for as large as the product of both sides' sizes
+    # and shuffles the reviews even to a catalogue that it could broadcast.
+    categories = silver.categories.groupBy(F.col("id").alias("category_id")).agg(
+        F.any_value("category_name").alias("category_name")
+    )
+    return lookup(products, categories, "category_id")
 
 
 def shelved_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:

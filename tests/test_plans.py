@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewlake.operators.joins import lookup
-from dewlake.plans import silver
+from dewlake.plans import gold, silver
 from dewlake.queries import all_queries, dashboard, products, quality, reviews
 from dewlake.reports.dashboard import ReviewFilter, overall_totals
 from dewlake.sources.inputs import read_bronze
@@ -68,3 +68,10 @@ def test_dashboard_filters_reach_the_scan_of_stored_silver(spark, small_data, wa
     filtered = ReviewFilter(skin_type=["Dry"], start=date(2025, 1, 1)).apply(warehouse.layer("silver"))
     plan = plan_of(overall_totals(filtered), "formatted")
     assert "EqualTo(skin_type,Dry)" in plan and "GreaterThanOrEqual(review_date,2025-01-01)" in plan
+
+
+def test_a_small_catalogue_is_broadcast_and_a_large_one_is_salted(spark, large_data, plan_of):
+    cleaned = silver.clean(read_bronze(spark, large_data))
+    assert re.search(r"BroadcastHashJoin \[product_id.*BuildRight", plan_of(gold.review_mart(cleaned)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert re.search(r"SortMergeJoin \[product_id\S+ _salt", plan_of(gold.review_mart(cleaned)))
