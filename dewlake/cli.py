@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dewlake.layer import KINDS
-from dewlake.plans import bronze, daily, gold, inserts, silver
+from dewlake.plans import bronze, daily, gold, inserts, maintenance, silver
 from dewlake.plans.database import transform_table
 from dewlake.queries import all_queries
 from dewlake.reports.dashboard import CHOICE_FILTERS, ReviewFilter, tiles
 from dewlake.session import build_session
-from dewlake.sources.inputs import read_bronze, read_pages, read_scraped
+from dewlake.sources.inputs import read_bronze, read_input, read_pages, read_scraped
 from dewlake.sources.jdbc import Database
 from dewlake.sources.warehouse import Warehouse
 from dewlake.streaming import catalog, pages, reviews, runner
@@ -24,7 +24,7 @@ def _stored_products(warehouse: Warehouse) -> DataFrame:
 
 
 def _shelved_products(warehouse: Warehouse) -> DataFrame:
-    return gold.shelved_products(warehouse.layer("silver"))
+    return gold.shelved_products(silver.read_silver(warehouse))
 
 
 # For each streaming job: its function, the input table that lands for it, and the stored tables that it needs.
@@ -39,6 +39,16 @@ STREAMS = {
     "latest_catalog": (catalog.latest_catalog, "scraped_products"),
 }
 
+# For each load of a single table: its function, and the input tables that it takes after the warehouse.
+ADDITIONS = {
+    "categories": (inserts.replace_categories, "scraped_categories"),
+    "products": (inserts.insert_products, "scraped_products"),
+    "reviews": (inserts.append_reviews, "scraped_reviews"),
+    "new_reviews": (inserts.merge_new_reviews, "scraped_reviews"),
+    "prices": (maintenance.upsert_catalog, "bronze_product", "scraped_products"),
+    "history": (maintenance.append_review_history, "bronze_review"),
+}
+
 SHARED_OPTIONS = {
     "data": {"required": True, "help": "folder with the input tables"},
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
@@ -69,6 +79,18 @@ def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
     inserts.import_bronze(Warehouse(spark, args.warehouse), **read_bronze(spark, args.data).by_kind())
 
 
+def run_add(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load or merge one kind of record, without the rest of the daily load."""
+    add, *input_names = ADDITIONS[args.what]
+    add(Warehouse(spark, args.warehouse), *(read_input(spark, args.data, name) for name in input_names))
+
+
+def run_prune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy bronze to another warehouse without some categories, their products and their reviews."""
+    source = Warehouse(spark, args.warehouse).layer("bronze")
+    maintenance.cascade_delete(source, args.url_part, Warehouse(spark, args.target))
+
+
 def run_silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild silver from stored bronze."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -85,7 +107,7 @@ def run_gold(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute the dashboard's tiles from stored silver."""
     filters = ReviewFilter(**{field.name: getattr(args, field.name) for field in fields(ReviewFilter)})
-    return tiles(Warehouse(spark, args.warehouse).layer("silver"), filters)
+    return tiles(silver.read_silver(Warehouse(spark, args.warehouse)), filters)
 
 
 def run_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +150,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_silver, "warehouse", "output", "new-reviews-only")
     command(run_gold, "warehouse", "database", "new-reviews-only")
 
+    command(run_add, "data", "warehouse").add_argument("what", choices=ADDITIONS)
+
+    prune = command(run_prune, "warehouse")
+    prune.add_argument("url_part", help="text in the URLs of the categories to leave out")
+    prune.add_argument("--target", required=True, help="root folder of the warehouse to write")
+
     dashboard = command(run_dashboard, "warehouse", "output")
     for name in CHOICE_FILTERS:
         dashboard.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="VALUE")

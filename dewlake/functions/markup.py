@@ -73,7 +73,7 @@ class Element:
         while pending:
             node = pending.pop()
             found.append(node)
-            if type(node) is Element:
+            if type(node) is Element and node.children:
                 pending += node.children[::-1]
         return found
 
@@ -85,6 +85,8 @@ class Element:
 
     def text(self) -> str:
         """The text as displayed: white space collapsed, a line per `br`, and every line trimmed."""
+        if len(self.children) == 1 and type(self.children[0]) is str:
+            return _SPACES.sub(" ", unescape(self.children[0])).strip(" ")
         lines = [""]
         for node in self.contents():
             if type(node) is str:

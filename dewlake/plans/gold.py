@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dewlake import schemas
 from dewlake.layer import KINDS, Layer
 from dewlake.operators.joins import lookup, salted_lookup
+from dewlake.plans.silver import read_silver
 from dewlake.session import run_together
 from dewlake.sources.warehouse import Warehouse
 
@@ -82,7 +83,7 @@ def rebuild_gold(warehouse: Warehouse, database: str = "gold", new_reviews_only:
     With `new_reviews_only`, the review dimension is extended instead. The fact is always rebuilt, since any of its rows
     may have gained or lost its product, but it reads no text.
     """
-    silver = warehouse.layer("silver")
+    silver = read_silver(warehouse)
     star = {
         "dim_category": dim_category(silver.categories),
         "dim_product": dim_product(silver.products),

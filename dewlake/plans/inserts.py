@@ -14,6 +14,7 @@ from dewlake.operators.groups import first_per_key
 from dewlake.operators.joins import lookup, stack
 from dewlake.operators.ordering import assign_surrogate_ids, highest_id
 from dewlake.plans import records
+from dewlake.plans.bronze import finished_batches, is_loaded_daily
 from dewlake.session import run_together
 from dewlake.sources.tables import Table
 from dewlake.sources.warehouse import Warehouse
@@ -101,12 +102,18 @@ def loaded_rows(warehouse: Warehouse, kind: str) -> DataFrame:
 
 def _refuse_daily_catalog(warehouse: Warehouse) -> None:
     """Catalogue ids from here would collide with those that the daily load has issued."""
-    if warehouse.table("bronze/category_ids").exists():
+    if is_loaded_daily(warehouse):
         raise ValueError(f"the catalogue of {warehouse.root} is kept by the daily load; only reviews can be added")
 
 
 def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
-    """The delivered records that are neither stored nor set aside. Files of older batches are skipped unread."""
+    """The delivered records that are neither stored nor set aside. Files of older batches are skipped unread.
+
+    Where the daily load is at work, the batches that it has not finished are left to it.
+    """
+    if is_loaded_daily(warehouse):
+        finished = warehouse.table("audit/loads").read_parts(finished_batches(warehouse))
+        delivered = lookup(delivered, finished.select("batch_ts"), "batch_ts", how="left_semi")
     taken = stack([loaded_rows(warehouse, kind), warehouse.table(f"rejected/{kind}").read()])
     recent = taken.where(F.col("batch_ts") >= delivered.agg(F.min("batch_ts")).scalar()).select(*records.RECORD_ORDER)
     return records.unique_records(delivered).join(recent, list(records.RECORD_ORDER), "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewlake import schemas
 from dewlake.functions import catalog, reviews
-from dewlake.layer import Layer
+from dewlake.layer import KINDS, Layer
 from dewlake.operators.groups import first_per_key
 from dewlake.operators.integrity import IntegrityError, orphans, overlong_values, repeated_keys
 from dewlake.operators.joins import stack
@@ -116,7 +116,7 @@ def rebuild_silver(warehouse: Warehouse, bronze: Layer, new_reviews_only: bool =
     """
     require_sound_ids(bronze)
     store(warehouse, clean(bronze), new_reviews_only)
-    warehouse.table("audit/silver_findings").replace(findings(warehouse.layer("silver")))
+    warehouse.table("audit/silver_findings").replace(findings(read_silver(warehouse)))
 
 
 def store(warehouse: Warehouse, silver: Layer, new_reviews_only: bool = False) -> None:
@@ -128,6 +128,15 @@ def store(warehouse: Warehouse, silver: Layer, new_reviews_only: bool = False) -
         partial(warehouse.table("silver/product").replace, silver.products),
         partial(history.catch_up if new_reviews_only else history.replace, silver.reviews),
     )
+    for kind in KINDS:
+        warehouse.table(f"silver/{kind}").mark_finished()
+
+
+def read_silver(warehouse: Warehouse) -> Layer:
+    """The stored silver layer. One that was never built, or whose rebuild stopped midway, is an error and not empty."""
+    if not all(warehouse.table(f"silver/{kind}").is_finished() for kind in KINDS):
+        raise IntegrityError(f"the silver layer of {warehouse.root} is missing or incomplete; rebuild it first")
+    return warehouse.layer("silver")
 
 
 def require_sound_ids(layer: Layer) -> None:
@@ -171,7 +180,7 @@ def rebuild_summary(warehouse: Warehouse, bronze: Layer) -> DataFrame:
         "product": F.col("price").isNull(),
         "review": F.col("review_date").isNull(),
     }
-    stored = warehouse.layer("silver").by_kind()
+    stored = read_silver(warehouse).by_kind()
     found = warehouse.table("audit/silver_findings").read()
     counts = [found.where(F.col("finding") == "orphan").groupBy("table_name").agg(F.count("*").alias("orphan_rows"))]
     for kind, rows in bronze.by_kind().items():

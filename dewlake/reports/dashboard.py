@@ -12,7 +12,7 @@ from dewlake.layer import Layer
 from dewlake.operators.joins import stack
 from dewlake.plans.gold import wide_reviews
 from dewlake.reports import products
-from dewlake.reports.totals import avg_rating, review_totals, summed, with_means
+from dewlake.reports.totals import MEASURES, avg_rating, review_totals, summed, with_means
 from dewlake.sources.scratch import materialize
 
 CHOICE_FILTERS = ("platform", "skin_type", "skin_tone", "undertone")
@@ -108,8 +108,8 @@ def tiles(silver: Layer, filters: ReviewFilter = ReviewFilter()) -> DataFrame:
     """
     kept = ("product_id", "category_id", "price")
     cells = review_totals(filters.apply(silver), *BREAKDOWNS)
-    cells = materialize(cells.select(*kept, *BREAKDOWNS, "review_count", "rating_sum", "thumbs_up"))
-    rated = with_means(cells.groupBy(*kept).agg(*summed()))
+    cells = materialize(cells.select(*kept, *BREAKDOWNS, *MEASURES))
+    rated = with_means(materialize(cells.groupBy(*kept).agg(*summed())))
 
     headline = _headline(rated).unpivot([], None, "tile", "amount")
     breakdowns = (

@@ -75,10 +75,14 @@ class Table:
         return Table(self.spark, f"{self.path}/part={name}", self.schema)
 
     def mark_finished(self) -> None:
+        """Note that this table or part is complete. Replacing its rows clears the note."""
         files.touch(self.spark, f"{self.path}/_finished")
 
+    def is_finished(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_finished")
+
     def finished_parts(self) -> list[str]:
-        """The parts on which `mark_finished` was called since they were last written, in order of name."""
+        """The names of the parts that are marked as finished, in order."""
         markers = files.matching(self.spark, self.path, "part=*/_finished")
         return [marker.parent.name.removeprefix("part=") for marker in markers]
 

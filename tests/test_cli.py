@@ -5,8 +5,10 @@ import shutil
 import pytest
 
 from dewlake import cli
+from dewlake.plans.inserts import loaded_rows
 from dewlake.queries import all_queries, sql
 from dewlake.queries.common import temporary_database
+from dewlake.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, duck, values
 
 
@@ -46,6 +48,15 @@ def test_an_imported_warehouse_serves_gold_the_dashboard_and_a_stream(spark, dat
     assert_same_rows(warehouse.table("live/fact_product_review").read(), facts)
 
 
+def test_reviews_are_added_and_categories_pruned(spark, small_data, warehouse):
+    where, pruned = ["--warehouse", warehouse.root], Warehouse.temporary(spark)
+    cli.main(["import", "--data", small_data, *where])
+    cli.main(["prune", "/products/mask/", "--target", pruned.root, *where])
+    cli.main(["add", "reviews", "--data", small_data, *where])
+    assert sum(rows.count() for rows in pruned.layer("bronze")) == len(stated(small_data, "cascade_delete"))
+    assert loaded_rows(warehouse, "review").count() == len(stated(small_data, "load_bronze_review"))
+
+
 def test_the_daily_command_fills_an_empty_warehouse(small_data, warehouse):
     cli.main(["daily", "--data", small_data, "--warehouse", warehouse.root, "--database", temporary_database()])
     assert values(warehouse.table("gold/fact_product_review").read())

@@ -97,7 +97,8 @@ def test_reviews_delivered_after_their_batch_can_be_appended(spark, warehouse):
     on_time = scraped(spark, days=[1])
     bronze.load_scraped(warehouse, on_time)
     late = table(spark, "scraped_reviews", {"seq": 99, "batch_ts": day(1), "product_url": "oil"})
-    inserts.append_reviews(warehouse, on_time.reviews.union(late))
+    not_loaded_yet = scraped(spark, days=[2]).reviews
+    inserts.append_reviews(warehouse, on_time.reviews.union(late).union(not_loaded_yet))
     assert values(warehouse.layer("bronze").reviews, "id", "seq") == [(1, 0), (2, 1), (3, 99)]
     assert warehouse.table("rejected/review").read().count() == 1
 
@@ -184,8 +185,12 @@ def test_cleaning_only_new_reviews_gives_the_same_tables_and_keeps_old_files(spa
     assert_same_rows(spark.table(f"{database}.fact_product_review"), gold.fact_product_review(cleaned))
 
 
-def test_gold_does_not_take_over_the_names_of_another_warehouse(spark, warehouse):
-    database = temporary_database()
+def test_gold_needs_a_complete_silver_and_names_of_its_own(spark, warehouse, empty_data):
+    database, other = temporary_database(), Warehouse.temporary(spark)
+    with pytest.raises(IntegrityError, match="missing or incomplete"):
+        gold.rebuild_gold(warehouse, database)
+    for each in (warehouse, other):
+        silver.store(each, silver.clean(read_bronze(spark, empty_data)))
     gold.rebuild_gold(warehouse, database)
     with pytest.raises(ValueError, match="already the name"):
-        gold.rebuild_gold(Warehouse.temporary(spark), database)
+        gold.rebuild_gold(other, database)
