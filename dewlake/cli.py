@@ -157,8 +157,8 @@ def build_parser() -> argparse.ArgumentParser:
     prune.add_argument("--target", required=True, help="root folder of the warehouse to write")
 
     dashboard = command(run_dashboard, "warehouse", "output")
-    for name in CHOICE_FILTERS:
-        dashboard.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="VALUE")
+    for name, choices in CHOICE_FILTERS.items():
+        dashboard.add_argument(f"--{name.replace('_', '-')}", nargs="+", choices=choices)
     for name in ("start", "end"):
         dashboard.add_argument(f"--{name}", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
@@ -182,7 +182,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(f"{name}: {query.__doc__}" for name, query in all_queries().items()))
         return
-    result = args.run(build_session(), args)
+    try:
+        result = args.run(build_session(), args)
+    except ValueError as refusal:
+        raise SystemExit(f"dewlake {args.command}: {refusal}") from refusal
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -8,9 +8,11 @@ from dewlake.layer import Layer
 from dewlake.operators.joins import lookup
 from dewlake.plans.gold import wide_reviews
 from dewlake.reports.history import has_reviewer
+from dewlake.schemas import DOUBLE, LONG, columns
 from dewlake.sources.scratch import materialize
+from dewlake.sources.tables import no_rows
 
-_COLUMNS = ("product_id", "reviewer_count", "adjusted_rating")
+ADJUSTED_RATINGS = columns(product_id=LONG, reviewer_count=LONG, adjusted_rating=DOUBLE)
 
 
 def reviewer_adjusted_rating(silver: Layer, penalty: float = 5.0, tolerance: float = 1e-7) -> DataFrame:
@@ -30,7 +32,7 @@ def reviewer_adjusted_rating(silver: Layer, penalty: float = 5.0, tolerance: flo
     )
     mean = observations.agg(F.avg("rating")).collect()[0][0]
     if mean is None:
-        return observations.select("product_id", F.lit(0).cast("bigint"), "rating").toDF(*_COLUMNS)
+        return no_rows(observations.sparkSession, ADJUSTED_RATINGS)
 
     deviation = F.col("rating") - mean
     reviewers = observations.groupBy("reviewer_name").agg(
@@ -47,7 +49,7 @@ def reviewer_adjusted_rating(silver: Layer, penalty: float = 5.0, tolerance: flo
         )
     )
     solved = _conjugate_gradients(equations, observations.select("reviewer_name", "product_id"), penalty, tolerance)
-    return solved.select("product_id", "reviewer_count", F.col("effect") + mean).toDF(*_COLUMNS)
+    return solved.select("product_id", "reviewer_count", F.col("effect") + mean).toDF(*ADJUSTED_RATINGS.names)
 
 
 def _with_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:

@@ -16,6 +16,7 @@ from dewlake.plans.gold import shelved_products
 from dewlake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from dewlake.session import run_together, spread
 from dewlake.sources.scratch import materialize
+from dewlake.sources.tables import no_rows
 
 TOPIC_MIX = columns(category_id=LONG, category_name=TEXT, topic=INT, top_terms=TEXT, share=DOUBLE, product_count=LONG)
 
@@ -33,7 +34,7 @@ def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> Dat
     uses = materialize(counts.join(shelved_products(silver).select("product_id", "category_id"), "product_id"))
     vocabulary = _telling_words(uses, max_terms)
     if not vocabulary:
-        return uses.sparkSession.createDataFrame([], TOPIC_MIX)
+        return no_rows(uses.sparkSession, TOPIC_MIX)
 
     # Counts enter by their logarithm, so that one much-reviewed product cannot claim several topics for itself.
     damped = F.array_repeat("word", F.floor(1 + F.log2("count")).cast("int"))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewlake.functions.reviews import OTHER_PLATFORM, PLATFORM_STORES, SKIN_TONES, SKIN_TYPES, UNDERTONES, UNKNOWN
 from dewlake.functions.times import date_literal
 from dewlake.layer import Layer
 from dewlake.operators.joins import stack
@@ -15,7 +16,13 @@ from dewlake.reports import products
 from dewlake.reports.totals import MEASURES, avg_rating, review_totals, summed, with_means
 from dewlake.sources.scratch import materialize
 
-CHOICE_FILTERS = ("platform", "skin_type", "skin_tone", "undertone")
+# The filters that pick from a list, with the values that cleaning can produce for each.
+CHOICE_FILTERS = {
+    "platform": (*PLATFORM_STORES, OTHER_PLATFORM),
+    "skin_type": (*SKIN_TYPES, UNKNOWN),
+    "skin_tone": (*SKIN_TONES, UNKNOWN),
+    "undertone": (*UNDERTONES, UNKNOWN),
+}
 BREAKDOWNS = ("undertone", "skin_tone", "skin_type", "usage_period", "rating", "reviewer_age")
 NO_CHOICE = "All"
 

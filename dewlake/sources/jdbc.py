@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dewlake.sources.tables import conform_columns
+from dewlake.sources.tables import conform_columns, no_rows
 
 SETTINGS_PREFIX = "spark.dewlake.jdbc."
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true", "numPartitions": "8"}
@@ -45,8 +45,7 @@ class Database:
 
     def empty(self, table: str, schema: StructType) -> None:
         """Leave the table without rows, creating it if it is missing. Its indexes stay where TRUNCATE is supported."""
-        nothing = self.spark.createDataFrame([], schema).limit(0)
-        nothing.write.jdbc(self.url, table, "overwrite", self._options() | {"truncate": "true"})
+        no_rows(self.spark, schema).write.jdbc(self.url, table, "overwrite", self._options() | {"truncate": "true"})
 
     def append(self, rows: DataFrame, table: str, schema: StructType) -> None:
         """Append the columns of `schema`. Each task is one transaction."""

@@ -19,6 +19,11 @@ def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the planner knows to be empty, so that joins with it cost nothing."""
+    return conform_columns(spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)), schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder. A table that was never written reads as empty.
@@ -90,8 +95,7 @@ class Table:
         return self._scan([self.part(name).path for name in names]).drop("part")
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
 
 @dataclass(frozen=True)

@@ -63,5 +63,5 @@ def test_the_daily_command_fills_an_empty_warehouse(small_data, warehouse):
 
 
 def test_the_database_command_needs_a_connection(spark):
-    with pytest.raises(ValueError, match="no database is configured"):
+    with pytest.raises(SystemExit, match="no database is configured"):
         cli.main(["database", "review", "bronze.review", "silver.review"])
