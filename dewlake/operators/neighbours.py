@@ -7,7 +7,7 @@ paired up; three facts cover them exactly instead:
 1. Items with the same set of busy users form a *class*. Seen through busy users alone, the members of a class differ
    only in size, and smaller is more similar, so only a class's `k + 1` smallest members can win a place that way.
 2. Two sets that share two users also share one that is the busiest of neither (prefix filtering; Chaudhuri et al.,
-   2006). So classes meet without their busiest user, and one enormous account produces no pair at all.
+   2006). So classes need not meet at their busiest user, and one enormous account produces no pair at all.
 3. Among the candidates that share equally many busy users with a class, again only the `k + 1` smallest can win.
 
 A candidate that these rules leave out is beaten by `k` that they keep, and every kept pair is then counted in full.
@@ -92,17 +92,38 @@ def _stand_ins(busy: DataFrame, busy_sets: DataFrame, k: int) -> DataFrame:
     members = busy_sets.where(F.col("busy_users") >= MIN_SHARED)
     smallest = materialize(top_per_group(members, ["class"], ["size", "item"], k + 1))
 
-    leaders = smallest.where(F.col("place") == 1).select("item", "class", "busiest")
-    prefixes = lookup(busy, leaders, "item").where(F.col("user") != F.col("busiest")).select("user", "item", "class")
-    touching = lookup(prefixes, prefixes.toDF("user", "other", "other_class"), "user").drop("user").distinct()
-    class_overlaps = (
-        _busy_meetings(touching, busy, busy_sets)
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("overlap"))
-        .where(F.col("overlap") >= MIN_SHARED)
-    )
+    def smallest_per_overlap(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["class", "overlap"], ["other_size", "other"], k + 1)
 
+    near_classes = smallest_per_overlap(_class_overlaps(busy, smallest.where(F.col("place") == 1)))
     contenders = smallest.select("class", "item", "size").toDF("other_class", "other", "other_size")
-    reachable = lookup(class_overlaps, contenders, "other_class")
-    winners = top_per_group(reachable, ["class", "overlap"], ["other_size", "other"], k + 1)
+    winners = smallest_per_overlap(lookup(near_classes.drop("other", "other_size"), contenders, "other_class"))
     return lookup(members, winners, "class").select("item", "size", "other", "other_size", F.lit(0).alias("shared"))
+
+
+def _class_overlaps(busy: DataFrame, leaders: DataFrame, block_rows: int = 256) -> DataFrame:
+    """The pairs of classes that share at least two busy users, each class standing in as its smallest item.
+
+    Two classes meet at every shared user except one that is the busiest of both, which is counted by comparing names.
+    This is the one step that can grow faster than the data: when many very busy users overlap in many different ways.
+    Each user's meetings are therefore cut into blocks, which keeps them spread over the cluster.
+    """
+    listed = lookup(busy, leaders.select("item", "class", "busiest"), "item")
+    lesser = F.col("user") != F.col("busiest")
+    blocks = listed.where(lesser).groupBy("user").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    listed = materialize(lookup(listed, blocks, "user"))
+
+    described = F.struct("class", "item", "size", "busiest")
+    dealt = listed.where(lesser).select("user", F.pmod(F.hash("class"), "blocks").alias("block"), described.alias("a"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    copied = listed.select("user", every_block, described.alias("b"), lesser.alias("b_is_dealt"))
+    partitions = int(busy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = dealt.repartition(partitions, "user", "block").join(copied, ["user", "block"])
+
+    # A class is not dealt at its busiest user, so the meetings that it has there are mirrored for it.
+    mirrored = F.when(~F.col("b_is_dealt"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    directed = met.select(F.inline(F.array(F.struct("a", "b"), mirrored))).dropna()
+    pair = ("a.class", "b.class AS other_class", "b.item AS other", "b.size AS other_size")
+    flat = directed.selectExpr(*pair, "int(a.busiest = b.busiest) AS same_busiest")
+    counted = flat.groupBy(*flat.columns).agg((F.count("*") + F.col("same_busiest")).alias("overlap"))
+    return counted.where(F.col("overlap") >= MIN_SHARED)

@@ -124,6 +124,13 @@ def test_neighbours_are_exact_wherever_busy_users_begin(spark, busy_above):
     assert_same_rows(found, brute_force_neighbours(pairs, 3))
 
 
+def test_neighbours_are_exact_when_busy_users_overlap_in_hundreds_of_ways(spark):
+    rng = random.Random(6)
+    pairs = [(f"user {user}", item) for user in range(14) for item in rng.sample(range(900), 600 - 40 * user)]
+    found = nearest_neighbours(spark.createDataFrame(pairs, "user string, item bigint"), 5)
+    assert_same_rows(found, brute_force_neighbours(pairs, 5))
+
+
 def test_users_who_have_every_item_cause_no_quadratic_work(spark):
     items = 100_000
     pairs = spark.range(items).select(F.explode(F.lit(["a", "b", "c"])).alias("user"), F.col("id").alias("item"))
