@@ -1,7 +1,9 @@
 """Reading input folders as streams, and running streaming jobs."""
 
 import math
+import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of the input table `name`."""
@@ -57,14 +61,12 @@ def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
     defaults = dict(STATE_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
+    with _starting, ExitStack() as undo:
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                undo.callback(spark.conf.unset, key)
         return job.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def drain(spark: SparkSession, job: DataStreamWriter) -> None:

@@ -1,26 +1,38 @@
 """Every query that SQL can state returns what its statement returns, on real-looking, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from dewlake.queries import all_queries, sql
+from dewlake.session import run_together
 from tests.helpers import assert_same_rows, duck, settings
 
 STATED = [name for name in all_queries() if name in sql.names()]
 
 
-@pytest.mark.parametrize("data_set", ["data", "awkward_data", "empty_data"])
+def assert_matches_statement(spark, name, *data_dirs):
+    """Compare on several data sets side by side, since each leaves most cores idle."""
+
+    def compare(data_dir):
+        expected = duck(data_dir).sql(sql.statement(name))
+        result = all_queries()[name](spark, data_dir)
+        assert result.columns == list(expected.columns)
+        try:
+            assert_same_rows(result, expected.fetchall())
+        except AssertionError as mismatch:
+            mismatch.add_note(f"on {data_dir}")
+            raise
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, data_set):
-    data_dir = request.getfixturevalue(data_set)
-    expected = duck(data_dir).sql(sql.statement(name))
-    result = all_queries()[name](spark, data_dir)
-    assert result.columns == list(expected.columns)
-    assert_same_rows(result, expected.fetchall())
+def test_query_matches_its_statement(spark, data, awkward_data, empty_data, name):
+    assert_matches_statement(spark, name, data, awkward_data, empty_data)
 
 
-@pytest.mark.parametrize("data_set", ["awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", ["silver_to_gold", "check_foreign_keys", "cascade_delete", "complaint_terms"])
-def test_results_do_not_depend_on_broadcasts(spark, request, name, data_set):
-    data_dir = request.getfixturevalue(data_set)
+def test_results_do_not_depend_on_broadcasts(spark, awkward_data, empty_data, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(all_queries()[name](spark, data_dir), duck(data_dir).sql(sql.statement(name)).fetchall())
+        assert_matches_statement(spark, name, awkward_data, empty_data)
