@@ -5,6 +5,8 @@ classes, link and text. Pages are cut up by one regular expression, since this i
 """
 
 import re
+from collections import Counter
+from collections.abc import Container
 from html import unescape
 from urllib.parse import urljoin
 
@@ -20,6 +22,11 @@ _CELLS = frozenset("caption object table td th".split())
 _STRUCTURE = _BLOCKS | _CELLS | {"button", "tbody", "tfoot", "thead", "tr"}
 _FRAME = frozenset(("html", "head", "body"))
 
+# As in browsers, elements beyond this depth become siblings, and only so many alike formatting elements carry on. Both
+# keep a page of unclosed tags from taking quadratic time, and neither loses text.
+_MAX_DEPTH = 512
+_MAX_ALIKE = 3
+
 # A start tag ends an open element of the first set, unless one of the second set was opened since.
 _ITEM_FENCE = _STRUCTURE - {"address", "div", "p"}
 _IMPLIED_ENDS = {
@@ -87,13 +94,13 @@ class Element:
         """The text as displayed: white space collapsed, a line per `br`, and every line trimmed."""
         if len(self.children) == 1 and type(self.children[0]) is str:
             return _SPACES.sub(" ", unescape(self.children[0])).strip(" ")
-        lines = [""]
+        lines = [[]]
         for node in self.contents():
             if type(node) is str:
-                lines[-1] += unescape(node)
+                lines[-1].append(unescape(node))
             elif node.tag == "br":
-                lines.append("")
-        return "\n".join([_SPACES.sub(" ", line).strip(" ") for line in lines]).strip("\n")
+                lines.append([])
+        return "\n".join([_SPACES.sub(" ", "".join(line)).strip(" ") for line in lines]).strip("\n")
 
     def link(self, page_url: str) -> str | None:
         """The absolute target of `href`. A target that is no valid URL stays as it was written."""
@@ -122,15 +129,18 @@ class _Tree:
 
     def add(self, element: Element) -> None:
         self.open[-1].children.append(element)
-        if element.tag not in _VOID:
+        if element.tag not in _VOID and len(self.open) < _MAX_DEPTH:
             self.open.append(element)
 
     def resume_formatting(self) -> None:
+        alike = Counter()
         for element in self.carried:
-            self.add(element.empty_copy())
+            alike[element.tag, element.class_text] += 1
+            if alike[element.tag, element.class_text] <= _MAX_ALIKE:
+                self.add(element.empty_copy())
         self.carried.clear()
 
-    def depth_of(self, tags, fence) -> int:
+    def depth_of(self, tags: Container[str], fence: Container[str]) -> int:
         """Where the innermost open element of `tags` is, or 0 if there is none this side of `fence`."""
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.open[depth].tag
@@ -140,7 +150,8 @@ class _Tree:
                 break
         return 0
 
-    def close(self, tags, fence) -> bool:
+    def close(self, tags: Container[str], fence: Container[str]) -> bool:
+        """End the element that `depth_of` finds and all inside it; tell whether there was one."""
         depth = self.depth_of(tags, fence)
         if depth:
             if not any(element.tag in _CELLS for element in self.open[depth:]):

@@ -20,6 +20,10 @@ from dewlake.sources.tables import no_rows
 
 TOPIC_MIX = columns(category_id=LONG, category_name=TEXT, topic=INT, top_terms=TEXT, share=DOUBLE, product_count=LONG)
 
+# A word can name a theme if this many reviews use it, and its bias towards some categories is this many nats.
+MIN_REVIEWS = 3
+MIN_BIAS = 0.5
+
 
 def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> DataFrame:
     """One row per category and topic: the topic's leading words and its `share` of what the category's reviews say.
@@ -32,7 +36,7 @@ def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> Dat
     mentions = reviews.select("product_id", F.explode(F.array_distinct(words(F.col("review_text")))).alias("word"))
     counts = mentions.where(F.length("word") > 2).groupBy("product_id", "word").count()
     uses = materialize(counts.join(shelved_products(silver).select("product_id", "category_id"), "product_id"))
-    vocabulary = _telling_words(uses, max_terms)
+    vocabulary = _telling_words(uses, topics, max_terms)
     if not vocabulary:
         return no_rows(uses.sparkSession, TOPIC_MIX)
 
@@ -45,7 +49,7 @@ def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> Dat
     )
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     vectors = spread(materialize(counter.transform(documents).drop("words")), "product_id")
-    model = _fit(vectors, topics)
+    model = _fit(vectors.sortWithinPartitions("product_id"), topics)
     labels = [", ".join(vocabulary[i] for i in row.termIndices) for row in sorted(model.describeTopics(8).collect())]
 
     mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
@@ -76,8 +80,8 @@ def _fit(vectors: DataFrame, topics: int, steps: int = 20, starts: int = 3, batc
     return max(attempts, key=lambda scored: scored[0])[1]
 
 
-def _telling_words(uses: DataFrame, max_terms: int, min_reviews: int = 3, min_bias: float = 0.5) -> list[str]:
-    """The most frequent words whose use depends on the category; or, if there are none, the most frequent of all.
+def _telling_words(uses: DataFrame, min_terms: int, max_terms: int) -> list[str]:
+    """The most frequent words whose use depends on the category; or, if those are too few, the most frequent of all.
 
     Filler and plain praise are used alike everywhere and would swamp the themes. This finds them in any language with
     no list of stop words: a word's bias is the divergence of its spread over categories from that of all words, less
@@ -93,10 +97,11 @@ def _telling_words(uses: DataFrame, max_terms: int, min_reviews: int = 3, min_bi
         lookup(per_category, sizes, "category_id")
         .groupBy("word")
         .agg(F.sum("n").alias("reviews"), F.sum("products").alias("products"), divergence.alias("divergence"))
-        .where(F.col("reviews") >= min_reviews)
-        .withColumn("telling", F.col("divergence") - chance >= min_bias)
+        .where(F.col("reviews") >= MIN_REVIEWS)
+        .withColumn("telling", F.col("divergence") - chance >= MIN_BIAS)
         .orderBy(F.desc("telling"), F.desc("reviews"), "word")
         .limit(max_terms)
         .collect()
     )
-    return [row.word for row in ranked if row.telling == ranked[0].telling]
+    telling = [row.word for row in ranked if row.telling]
+    return telling if len(telling) >= min_terms else [row.word for row in ranked]

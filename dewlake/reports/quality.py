@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewlake.functions import catalog, reviews
 from dewlake.layer import Layer
 from dewlake.operators.integrity import orphans, overlong_values, repeated_keys
-from dewlake.operators.joins import lookup, stack
+from dewlake.operators.joins import salted_lookup, stack
 from dewlake.plans import records
 from dewlake.plans.gold import shelved_products
 from dewlake.plans.silver import (
@@ -21,8 +21,6 @@ from dewlake.plans.silver import (
 )
 from dewlake.schemas import LENGTH_LIMITS
 
-REVIEW_FATES = ("null_product", "unknown_product", "repeated_product", "lost_category", "fact_reviews")
-
 
 def _labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
@@ -66,19 +64,29 @@ def check_string_lengths(scraped: Layer, bronze: Layer) -> DataFrame:
 
 
 def layer_reconciliation(bronze: Layer, silver: Layer) -> DataFrame:
-    """Per load date, the loaded reviews and how many met each of `REVIEW_FATES`. The first fate that fits counts."""
-    stages = [bronze.products.select("id"), silver.products.select("id"), shelved_products(silver).select("product_id")]
-    reached = (
-        stack(ids.toDF("product_id").withColumn("stage", F.lit(stage)) for stage, ids in enumerate(stages, start=2))
+    """Per load date, how many reviews reach the fact table, and at which step each of the others is lost."""
+    stages = {
+        "in_bronze": bronze.products.select("id"),
+        "in_silver": silver.products.select("id"),
+        "in_category": shelved_products(silver).select("product_id"),
+    }
+    products = (
+        stack(ids.toDF("product_id").withColumn(stage, F.lit(True)) for stage, ids in stages.items())
         .groupBy("product_id")
-        .agg(F.max("stage").alias("stage"))
+        .agg(*(F.bool_or(stage).alias(stage) for stage in stages))
     )
-    fate = F.when(F.col("product_id").isNull(), 0).otherwise(F.coalesce("stage", F.lit(1)))
-    counts = (F.sum(F.when(fate == n, F.col("count")).otherwise(0)).alias(name) for n, name in enumerate(REVIEW_FATES))
+    fates = {
+        "null_product": F.col("product_id").isNull(),
+        "unknown_product": F.col("product_id").isNotNull() & F.col("in_bronze").isNull(),
+        "repeated_product": F.col("in_bronze") & F.col("in_silver").isNull(),
+        "lost_category": F.col("in_silver") & F.col("in_category").isNull(),
+        "fact_reviews": F.col("in_category"),
+    }
+    counts = (F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(fate) for fate, applies in fates.items())
     return (
         bronze.reviews.groupBy(load_date(), "product_id")
         .count()
-        .join(reached, "product_id", "left")
+        .join(products, "product_id", "left")
         .groupBy("load_date")
         .agg(F.sum("count").alias("bronze_reviews"), *counts)
     )
@@ -103,7 +111,8 @@ def load_quality_profile(bronze_reviews: DataFrame) -> DataFrame:
 def unmapped_purchase_points(bronze_reviews: DataFrame) -> DataFrame:
     """The stores that no platform rule catches, with their share of all reviews, to show which rules to add.
 
-    Reviews are counted per spelling first, so the rules run once per spelling and not once per review.
+    Reviews are counted per spelling first, so the rules run once per spelling and not once per review. They are tied
+    to the count because a plain filter would be pushed back below the aggregation.
     """
     all_reviews = bronze_reviews.agg(F.count("*")).scalar()
     is_unmapped = reviews.classify_platform(F.col("store")) == reviews.OTHER_PLATFORM
@@ -150,9 +159,9 @@ def dropped_repeats(bronze: Layer) -> DataFrame:
     }
     found = []
     for kind, (named, key, children) in families.items():
-        keyed = named.select("id", F.struct(*key).alias("key"))
+        keyed = named.select("id", F.sha2(F.to_json(F.struct(*key)), 256).alias("key"))
         twins = keyed.groupBy("key").agg(F.min("id").alias("kept_id"), F.count("*").alias("rows")).where("rows > 1")
-        dropped = lookup(keyed, twins, "key").where(F.col("id") != F.col("kept_id"))
+        dropped = salted_lookup(keyed, twins, "key", "id").where(F.col("id") != F.col("kept_id"))
         stranded = children.groupBy(F.col(f"{kind}_id").alias("id")).agg(F.count("*").alias("stranded_rows"))
         listed = dropped.join(stranded, "id", "left").select("id", "kept_id", "stranded_rows").fillna(0)
         found.append(_labelled(listed, table_name=kind))
