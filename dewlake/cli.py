@@ -19,6 +19,10 @@ from dewlake.sources.warehouse import Warehouse
 from dewlake.streaming import catalog, pages, reviews, runner
 
 
+def _load_counts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table("audit/loads").read().orderBy("batch_ts", "table_name", ascending=[False, True])
+
+
 def _stored_products(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("bronze/product").read()
 
@@ -45,8 +49,8 @@ ADDITIONS = {
     "products": (inserts.insert_products, "scraped_products"),
     "reviews": (inserts.append_reviews, "scraped_reviews"),
     "new_reviews": (inserts.merge_new_reviews, "scraped_reviews"),
-    "prices": (maintenance.upsert_catalog, "bronze_product", "scraped_products"),
-    "history": (maintenance.append_review_history, "bronze_review"),
+    "catalog_history": (maintenance.upsert_catalog, "bronze_product", "scraped_products"),
+    "review_history": (maintenance.append_review_history, "bronze_review"),
 }
 
 SHARED_OPTIONS = {
@@ -58,20 +62,25 @@ SHARED_OPTIONS = {
 }
 
 
-def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest new crawls, then rebuild silver and gold."""
     warehouse = Warehouse(spark, args.warehouse)
     daily.run_daily(warehouse, read_pages(spark, args.data), args.database, args.new_reviews_only)
+    return _load_counts(warehouse)
 
 
-def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new crawls of fetched pages into bronze."""
-    daily.ingest_pages(Warehouse(spark, args.warehouse), read_pages(spark, args.data))
+    warehouse = Warehouse(spark, args.warehouse)
+    daily.ingest_pages(warehouse, read_pages(spark, args.data))
+    return _load_counts(warehouse)
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new batches of scraped records into bronze."""
-    return bronze.load_scraped(Warehouse(spark, args.warehouse), read_scraped(spark, args.data))
+    warehouse = Warehouse(spark, args.warehouse)
+    bronze.load_scraped(warehouse, read_scraped(spark, args.data))
+    return _load_counts(warehouse)
 
 
 def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,8 +96,9 @@ def run_add(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_prune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy bronze to another warehouse without some categories, their products and their reviews."""
-    source = Warehouse(spark, args.warehouse).layer("bronze")
-    maintenance.cascade_delete(source, args.url_part, Warehouse(spark, args.target))
+    source, target = Warehouse(spark, args.warehouse), Warehouse(spark, args.target)
+    maintenance.cascade_delete(source.layer("bronze"), args.url_part, target)
+    bronze.hand_over(source, target)
 
 
 def run_silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -143,8 +153,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **SHARED_OPTIONS[option])
         return added
 
-    command(run_daily, "data", "warehouse", "database", "new-reviews-only")
-    command(run_ingest, "data", "warehouse")
+    command(run_daily, "data", "warehouse", "database", "output", "new-reviews-only")
+    command(run_ingest, "data", "warehouse", "output")
     command(run_load, "data", "warehouse", "output")
     command(run_import, "data", "warehouse")
     command(run_silver, "warehouse", "output", "new-reviews-only")

@@ -84,10 +84,10 @@ def _review_card(card: Element, url: str) -> dict:
 
 def _bold_facts(boxes: Iterable[Element]) -> dict[int, str]:
     """The first bold text in a paragraph of `boxes`, by that paragraph's place among its parent's elements."""
-    facts = {}
+    facts, places, visited = {}, {}, set()
     for box in boxes:
-        places = {}
-        for element in (box, *box.descendants()):
+        for element in () if box in visited else (box, *box.descendants()):
+            visited.add(element)
             children = [child for child in element.children if type(child) is Element]
             places.update(zip(children, (1, 2)))
             if element.tag == "p" and element in places and facts.get(places[element]) is None:

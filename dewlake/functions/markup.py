@@ -22,9 +22,9 @@ _CELLS = frozenset("caption object table td th".split())
 _STRUCTURE = _BLOCKS | _CELLS | {"button", "tbody", "tfoot", "thead", "tr"}
 _FRAME = frozenset(("html", "head", "body"))
 
-# As in browsers, elements beyond this depth become siblings, and only so many alike formatting elements carry on. Both
-# keep a page of unclosed tags from taking quadratic time, and neither loses text.
-_MAX_DEPTH = 512
+# A tag ends only elements among this many innermost open ones, and only so many alike formatting elements carry on.
+# Browsers have similar limits; they keep a page of unclosed tags from taking quadratic time, and lose no text.
+_MAX_REACH = 512
 _MAX_ALIKE = 3
 
 # A start tag ends an open element of the first set, unless one of the second set was opened since.
@@ -129,7 +129,7 @@ class _Tree:
 
     def add(self, element: Element) -> None:
         self.open[-1].children.append(element)
-        if element.tag not in _VOID and len(self.open) < _MAX_DEPTH:
+        if element.tag not in _VOID:
             self.open.append(element)
 
     def resume_formatting(self) -> None:
@@ -142,7 +142,8 @@ class _Tree:
 
     def depth_of(self, tags: Container[str], fence: Container[str]) -> int:
         """Where the innermost open element of `tags` is, or 0 if there is none this side of `fence`."""
-        for depth in range(len(self.open) - 1, 0, -1):
+        innermost = len(self.open) - 1
+        for depth in range(innermost, max(innermost - _MAX_REACH, 0), -1):
             tag = self.open[depth].tag
             if tag in tags:
                 return depth

@@ -14,13 +14,11 @@ from dewlake.operators.groups import first_per_key
 from dewlake.operators.joins import lookup, stack
 from dewlake.operators.ordering import assign_surrogate_ids, highest_id
 from dewlake.plans import records
-from dewlake.plans.bronze import finished_batches, is_loaded_daily
+from dewlake.plans.bronze import ADDED_PART, finished_batches, is_loaded_daily
 from dewlake.session import run_together
 from dewlake.sources.tables import Table
 from dewlake.sources.warehouse import Warehouse
 
-ADDED_PART = "added"
-
 
 def _target(warehouse: Warehouse, kind: str) -> Table:
     """Where rows of a kind are added. Reviews share their table with the daily load, which writes other parts."""
@@ -29,11 +27,11 @@ def _target(warehouse: Warehouse, kind: str) -> Table:
 
 
 def import_bronze(warehouse: Warehouse, **tables: DataFrame) -> None:
-    """Fill a warehouse with bronze tables from elsewhere, given as `category`, `product` or `review`."""
+    """Start bronze tables from rows given as `category`, `product` or `review`. No stored table is overwritten."""
     _refuse_daily_catalog(warehouse)
-    for kind, rows in tables.items():
-        if warehouse.holds_files_of(rows):
-            raise ValueError(f"the {kind} rows are read from {warehouse.root}; import them into another warehouse")
+    for kind in tables:
+        if warehouse.table(f"bronze/{kind}").exists():
+            raise ValueError(f"{warehouse.root} has a bronze {kind} table already; use another warehouse")
     writes = []
     for kind, rows in tables.items():
         no_origin = {name: F.lit(None) for name in ("seq", "pos") if name not in rows.columns}
@@ -44,9 +42,12 @@ def import_bronze(warehouse: Warehouse, **tables: DataFrame) -> None:
 def replace_categories(warehouse: Warehouse, scraped_categories: DataFrame) -> None:
     """Replace the category table with each batch in turn, numbered afresh from 1.
 
-    Every version is also kept in `history/category`. All batches are screened and numbered in one pass.
+    Every version is also kept in `history/category`. All batches are screened and numbered in one pass. New numbers
+    would move stored products to other categories, so once there are products only the daily load may do this.
     """
     _refuse_daily_catalog(warehouse)
+    if warehouse.table("bronze/product").exists():
+        raise ValueError(f"the products of {warehouse.root} refer to its categories; renumbering would misplace them")
     screened = records.screen_categories(records.unique_records(scraped_categories))
     first = records.first_per_url(screened, "category_url", "batch_ts")
     prepared = assign_surrogate_ids(first, records.RECORD_ORDER, where=records.is_accepted())

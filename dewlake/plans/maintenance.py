@@ -34,7 +34,8 @@ def without_categories(layer: Layer, doomed: Column) -> Layer:
 def cascade_delete(bronze: Layer, url_part: str, target: Warehouse) -> None:
     """Write bronze to `target` without the categories whose URL contains `url_part` and everything under them.
 
-    The source is left alone, so the delete can be inspected, repeated or abandoned before anyone switches over.
+    The source is left alone, so the delete can be inspected or abandoned before anyone switches over. If the daily
+    load keeps the source, `bronze.hand_over` lets it go on in `target`.
     """
     import_bronze(target, **without_categories(bronze, F.col("category_url").contains(url_part)).by_kind())
 
@@ -60,12 +61,13 @@ def daily_catalogs(scraped_products: DataFrame) -> DataFrame:
 
 
 def upsert_catalog(warehouse: Warehouse, bronze_products: DataFrame, scraped_products: DataFrame) -> None:
-    """Merge scraped ratings, review counts and prices into `bronze/catalog`, batch by batch.
+    """Merge scraped ratings, review counts and prices into `history/catalog`, batch by batch.
 
-    The catalogue has one row per URL and starts from `bronze_products`. A URL keeps its id, so old reviews still point
-    to it, and new URLs get ids that no bronze product has. Merging a batch again, or late, undoes no newer one.
+    That table stands beside the layers and keeps the last known values of every URL ever listed, starting from
+    `bronze_products`. A URL keeps its id, so old reviews still point to it, and new URLs get ids above those of
+    `bronze_products`. Merging a batch again, or late, undoes no newer one.
     """
-    catalog = warehouse.swapped_table("bronze/catalog")
+    catalog = warehouse.swapped_table("history/catalog")
     if not catalog.exists():
         stored = first_per_key(bronze_products.where(F.col("product_url").isNotNull()), ["product_url"], ["id"])
         catalog.replace(

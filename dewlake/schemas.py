@@ -172,7 +172,7 @@ TABLES = {
 
 # Tables that are rewritten while in use, often from their own content.
 SWAPPED_TABLES = {
-    "bronze/catalog": columns(
+    "history/catalog": columns(
         product_url=TEXT, id=LONG, stored_id=LONG, status=TEXT, rating=TEXT, reviews=TEXT, price=TEXT, updated_at=TIME
     ),
     "live/daily_review_counts": columns(

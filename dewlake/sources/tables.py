@@ -86,6 +86,9 @@ class Table:
     def is_finished(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_finished")
 
+    def part_names(self) -> list[str]:
+        return [folder.name.removeprefix("part=") for folder in files.matching(self.spark, self.path, "part=*")]
+
     def finished_parts(self) -> list[str]:
         """The names of the parts that are marked as finished, in order."""
         markers = files.matching(self.spark, self.path, "part=*/_finished")

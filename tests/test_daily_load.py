@@ -3,9 +3,10 @@
 import pytest
 
 from dewlake import schemas
+from dewlake.functions.times import time_literal
 from dewlake.layer import Layer
 from dewlake.operators.integrity import IntegrityError
-from dewlake.plans import bronze, daily, gold, inserts, silver
+from dewlake.plans import bronze, daily, gold, inserts, maintenance, silver
 from dewlake.queries.common import temporary_database
 from dewlake.sources.inputs import read_bronze, read_pages
 from dewlake.sources.tables import Table
@@ -85,6 +86,30 @@ def test_a_run_that_stops_halfway_through_a_write_is_resumed(spark, warehouse, l
     assert contents(warehouse) == contents(loaded)
 
 
+def test_no_batch_is_loaded_past_a_half_written_one(spark, warehouse):
+    stopped = bronze.BatchLoad(warehouse, scraped(spark), day(2))
+    stopped.write(stopped.prepare_reviews(stopped.prepare_catalog()["product"]))
+    with pytest.raises(IntegrityError, match="half written"):
+        bronze.load_scraped(warehouse, scraped(spark, days=[3]))
+    assert bronze.pending_batches(warehouse, *scraped(spark)) == [day(2), day(1), day(3)]
+
+
+def test_a_record_without_a_batch_is_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="no batch_ts"):
+        bronze.pending_batches(warehouse, table(spark, "scraped_reviews", {"batch_ts": day(1)}, {}))
+
+
+def test_a_pruned_copy_keeps_the_ids_and_finished_batches(spark, warehouse, loaded):
+    maintenance.cascade_delete(loaded.layer("bronze"), "toner", warehouse)
+    bronze.hand_over(loaded, warehouse)
+    assert bronze.pending_batches(warehouse, *scraped(spark)) == []
+    next_day = (rows.withColumn("batch_ts", time_literal(day(4))) for rows in scraped(spark, days=[2]))
+    bronze.load_scraped(warehouse, Layer(*next_day))
+    stored = warehouse.layer("bronze")
+    assert values(stored.products, "id", "product_url") == [(2, "oil"), (6, None)]
+    assert values(stored.reviews, "product_id") == [2, 2]
+
+
 def test_a_batch_that_comes_late_adds_its_reviews_but_leaves_the_newer_catalogue(spark, warehouse):
     bronze.load_scraped(warehouse, scraped(spark, days=[3]))
     bronze.load_scraped(warehouse, scraped(spark, days=[1, 3]))

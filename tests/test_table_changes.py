@@ -54,8 +54,16 @@ def test_the_category_table_is_that_of_the_last_batch_even_if_all_of_it_is_rejec
     assert values(warehouse.table("rejected/category").read(), "reason") == ["category_name too long"]
 
 
+def test_stored_tables_are_neither_imported_over_nor_renumbered(warehouse, bronze, scraped):
+    inserts.import_bronze(warehouse, **bronze.by_kind())
+    with pytest.raises(ValueError, match="already"):
+        inserts.import_bronze(warehouse, review=bronze.reviews)
+    with pytest.raises(ValueError, match="renumbering"):
+        inserts.replace_categories(warehouse, scraped.categories)
+
+
 def test_merging_batches_again_or_out_of_order_changes_no_value_and_no_id(warehouse, awkward_data, bronze, scraped):
-    catalog = warehouse.swapped_table("bronze/catalog")
+    catalog = warehouse.swapped_table("history/catalog")
     maintenance.upsert_catalog(warehouse, bronze.products, records.in_batch(scraped.products, BATCHES[-1]))
     first_ids = set(values(catalog.read(), "product_url", "id"))
     maintenance.upsert_catalog(warehouse, bronze.products, scraped.products)
