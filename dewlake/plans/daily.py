@@ -6,29 +6,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from dewlake.layer import Layer
-from dewlake.plans import records
 from dewlake.plans.bronze import BatchLoad, pending_batches
 from dewlake.plans.gold import rebuild_gold
 from dewlake.plans.scrape import scrape
 from dewlake.plans.silver import rebuild_silver
 from dewlake.session import one_ahead
 from dewlake.sources import scratch
+from dewlake.sources.batches import Batches, batch_name
 from dewlake.sources.warehouse import Warehouse
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Load each crawl of `pages` that is not loaded yet, oldest first. Finished crawls are not even parsed.
+    """Load each crawl of `pages` that is not loaded yet, oldest first. Finished crawls are not read again.
 
     The next crawl is parsed while this one is loaded. Where the reading of a product's reviews ended at a fault is
     kept in `audit/review_stops`.
     """
+    batches = Batches(pages)
 
     def read_crawl(batch_ts: datetime) -> Layer:
-        scraped, stops = scrape(records.in_batch(pages, batch_ts))
-        warehouse.table("audit/review_stops").part(records.batch_name(batch_ts)).replace(stops)
+        scraped, stops = scrape(*batches.rows(batch_ts))
+        warehouse.table("audit/review_stops").part(batch_name(batch_ts)).replace(stops)
         return scraped
 
-    pending = pending_batches(warehouse, pages)
+    pending = pending_batches(warehouse, batches)
     with scratch.short_lived(warehouse.spark), closing(one_ahead(warehouse.spark, read_crawl, pending)) as crawls:
         for batch_ts, scraped in zip(pending, crawls):
             BatchLoad(warehouse, scraped, batch_ts).run()

@@ -16,6 +16,7 @@ from dewlake.operators.ordering import assign_surrogate_ids, highest_id
 from dewlake.plans import records
 from dewlake.plans.bronze import ADDED_PART, finished_batches, is_loaded_daily
 from dewlake.session import run_together
+from dewlake.sources.batches import batch_name, in_batch
 from dewlake.sources.tables import Table
 from dewlake.sources.warehouse import Warehouse
 
@@ -52,7 +53,7 @@ def replace_categories(warehouse: Warehouse, scraped_categories: DataFrame) -> N
     first = records.first_per_url(screened, "category_url", "batch_ts")
     prepared = assign_surrogate_ids(first, records.RECORD_ORDER, where=records.is_accepted())
     for batch_ts, first_id in sorted(prepared.groupBy("batch_ts").agg(F.min("id")).collect()):
-        batch, name = records.in_batch(prepared, batch_ts), records.batch_name(batch_ts)
+        batch, name = in_batch(prepared, batch_ts), batch_name(batch_ts)
         version = records.accepted(batch).withColumn("id", F.col("id") - F.lit(first_id) + 1)
         run_together(
             warehouse.spark,
@@ -108,7 +109,7 @@ def _refuse_daily_catalog(warehouse: Warehouse) -> None:
 
 
 def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
-    """The delivered records that are neither stored nor set aside. Files of older batches are skipped unread.
+    """The delivered records that are neither stored nor set aside. Row groups of older records are skipped.
 
     Where the daily load is at work, the batches that it has not finished are left to it.
     """
@@ -116,7 +117,7 @@ def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
         finished = warehouse.table("audit/loads").read_parts(finished_batches(warehouse))
         delivered = lookup(delivered, finished.select("batch_ts"), "batch_ts", how="left_semi")
     taken = stack([loaded_rows(warehouse, kind), warehouse.table(f"rejected/{kind}").read()])
-    recent = taken.where(F.col("batch_ts") >= delivered.agg(F.min("batch_ts")).scalar()).select(*records.RECORD_ORDER)
+    recent = taken.where(F.col("seq") >= delivered.agg(F.min("seq")).scalar()).select(*records.RECORD_ORDER)
     return records.unique_records(delivered).join(recent, list(records.RECORD_ORDER), "left_anti")
 
 

@@ -7,9 +7,9 @@ from dewlake.layer import Layer
 from dewlake.operators.groups import first_per_key
 from dewlake.operators.joins import lookup, salted_lookup, stack
 from dewlake.operators.ordering import assign_surrogate_ids, highest_id
-from dewlake.plans import records
 from dewlake.plans.inserts import import_bronze
 from dewlake.plans.silver import load_date
+from dewlake.sources.batches import Batches
 from dewlake.sources.tables import SwappedTable
 from dewlake.sources.warehouse import Warehouse
 
@@ -76,9 +76,9 @@ def upsert_catalog(warehouse: Warehouse, bronze_products: DataFrame, scraped_pro
             )
         )
     last_bronze_id = highest_id(bronze_products)
-    sightings = scraped_products.select("product_url", "batch_ts", "seq", *MERGED_VALUES)
-    for batch_ts in records.batch_times(sightings):
-        _merge_batch(catalog, daily_catalogs(records.in_batch(sightings, batch_ts)), last_bronze_id)
+    batches = Batches(scraped_products.select("product_url", "batch_ts", "seq", *MERGED_VALUES))
+    for batch_ts in batches.times:
+        _merge_batch(catalog, daily_catalogs(*batches.rows(batch_ts)), last_bronze_id)
 
 
 def _merge_batch(catalog: SwappedTable, batch: DataFrame, last_bronze_id: int) -> None:

@@ -63,10 +63,9 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scraped batches in a run that stops before the last one's reviews, resume it, and return the counts."""
     warehouse, scraped = Warehouse.temporary(spark), read_scraped(spark, data_dir)
-    batches = bronze.pending_batches(warehouse, *scraped)
-    for batch_ts in batches[:-1]:
-        bronze.BatchLoad(warehouse, scraped, batch_ts).run()
-    if batches:
-        unfinished = bronze.BatchLoad(warehouse, scraped, batches[-1])
-        unfinished.write(unfinished.prepare_catalog())
+    loads = bronze.pending_loads(warehouse, scraped)
+    for load in loads[:-1]:
+        load.run()
+    if loads:
+        loads[-1].write(loads[-1].prepare_catalog())
     return bronze.load_scraped(warehouse, scraped)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from dewlake.functions.catalog import price_amount
 from dewlake.operators.joins import lookup
 from dewlake.plans.maintenance import daily_catalogs
-from dewlake.plans.records import batch_times
 from dewlake.schemas import TIME, columns
+from dewlake.sources.batches import Batches
 
 
 def _run_calendar(scraped: DataFrame) -> DataFrame:
     """One row per daily run: its `batch_ts`, and those of the runs before and after it."""
-    runs = pa.array([None, *batch_times(scraped), None], pa.timestamp("us"))
+    runs = pa.array([None, *Batches(scraped).times, None], pa.timestamp("us"))
     calendar = pa.table({"batch_ts": runs[1:-1], "run_before": runs[:-2], "run_after": runs[2:]})
     return scraped.sparkSession.createDataFrame(calendar, columns(**dict.fromkeys(calendar.column_names, TIME)))
 

@@ -120,6 +120,8 @@ _REJECTION = columns(pos=INT, reason=TEXT)
 _REVIEW_CARD = columns(
     columns(seq=LONG, card_pos=INT, batch_ts=TIME, product_url=TEXT, reviewer_url=TEXT), REVIEW_FIELDS
 )
+# `crawl_day` repeats the date of `batch_ts`, because Spark skips row groups by a date but not by a zoneless timestamp.
+_CRAWLED_URL = columns(batch_ts=TIME, crawl_day=DATE, product_url=TEXT)
 
 # The tables of a warehouse, by their folder under its root.
 TABLES = {
@@ -149,10 +151,8 @@ TABLES = {
     "audit/silver_findings": columns(table_name=TEXT, finding=TEXT, column_name=TEXT, id=LONG, detail=TEXT),
     "live/review_cards": _REVIEW_CARD,
     "live/malformed_cards": _REVIEW_CARD,
-    "live/cards": columns(
-        listing_seq=LONG, card_pos=INT, batch_ts=TIME, product_url=TEXT, brand_name=TEXT, product_name=TEXT
-    ),
-    "live/prices": columns(price_seq=LONG, batch_ts=TIME, product_url=TEXT, price=TEXT),
+    "live/cards": columns(_CRAWLED_URL, listing_seq=LONG, card_pos=INT, brand_name=TEXT, product_name=TEXT),
+    "live/prices": columns(_CRAWLED_URL, price_seq=LONG, price=TEXT),
     "live/priced_cards": columns(
         listing_seq=LONG,
         card_pos=INT,

@@ -40,7 +40,7 @@ def card_prices(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     Either page may come first, however late, so both sides are kept for good. They wait in tables and not in a
     stream-stream join, which would pin each URL to one task: a join of tables splits a much-fetched URL, and skips the
-    files of crawls that a micro-batch does not touch. A pair is written with whichever half arrives last.
+    rows of crawls older than any in the micro-batch. A pair is written with whichever half arrives last.
     """
     cards, prices = warehouse.table("live/cards"), warehouse.table("live/prices")
 
@@ -49,14 +49,13 @@ def card_prices(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             "live/cards": extract.product_cards(parsed).withColumnRenamed("seq", "listing_seq"),
             "live/prices": extract.product_prices(parsed).withColumnRenamed("seq", "price_seq"),
         }
-        _store_parts(warehouse, number, parsed, arrivals)
+        dated = {name: rows.withColumn("crawl_day", F.to_date("batch_ts")) for name, rows in arrivals.items()}
+        _store_parts(warehouse, number, parsed, dated)
         new_cards, new_prices = cards.part(number).read(), prices.part(number).read()
-        touched = F.col("batch_ts") >= stack([new_cards, new_prices]).agg(F.min("batch_ts")).scalar()
+        touched = F.col("crawl_day") >= stack([new_cards, new_prices]).agg(F.min("crawl_day")).scalar()
         earlier_cards = cards.read(without_part=number).where(touched)
-        pairs = [
-            lookup(new_cards, prices.read().where(touched), "batch_ts", "product_url"),
-            lookup(earlier_cards, new_prices, "batch_ts", "product_url"),
-        ]
+        keys = ("crawl_day", "batch_ts", "product_url")
+        pairs = [lookup(new_cards, prices.read().where(touched), *keys), lookup(earlier_cards, new_prices, *keys)]
         warehouse.table("live/priced_cards").part(number).replace(stack(pairs))
 
     return each_batch(extract.parse_pages(pages, "listing", "product"), warehouse, "card_prices", pair)

@@ -8,6 +8,7 @@ from dewlake.layer import Layer
 from dewlake.operators.integrity import IntegrityError
 from dewlake.plans import bronze, daily, gold, inserts, maintenance, silver
 from dewlake.queries.common import temporary_database
+from dewlake.sources.batches import Batches
 from dewlake.sources.inputs import read_bronze, read_pages
 from dewlake.sources.tables import Table
 from dewlake.sources.warehouse import Warehouse
@@ -80,7 +81,7 @@ def test_a_run_that_stops_halfway_through_a_write_is_resumed(spark, warehouse, l
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Table, "replace", stop_after_one_row)
         bronze.load_scraped(warehouse, scraped(spark))
-    assert bronze.pending_batches(warehouse, *scraped(spark)) == [day(3)]
+    assert bronze.pending_batches(warehouse, Batches(*scraped(spark))) == [day(3)]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Jakarta"}):
         bronze.load_scraped(warehouse, scraped(spark))
     assert contents(warehouse) == contents(loaded)
@@ -91,18 +92,18 @@ def test_no_batch_is_loaded_past_a_half_written_one(spark, warehouse):
     stopped.write(stopped.prepare_reviews(stopped.prepare_catalog()["product"]))
     with pytest.raises(IntegrityError, match="half written"):
         bronze.load_scraped(warehouse, scraped(spark, days=[3]))
-    assert bronze.pending_batches(warehouse, *scraped(spark)) == [day(2), day(1), day(3)]
+    assert bronze.pending_batches(warehouse, Batches(*scraped(spark))) == [day(2), day(1), day(3)]
 
 
-def test_a_record_without_a_batch_is_refused(spark, warehouse):
+def test_a_record_without_a_batch_is_refused(spark):
     with pytest.raises(ValueError, match="no batch_ts"):
-        bronze.pending_batches(warehouse, table(spark, "scraped_reviews", {"batch_ts": day(1)}, {}))
+        Batches(table(spark, "scraped_reviews", {"batch_ts": day(1)}, {}))
 
 
 def test_a_pruned_copy_keeps_the_ids_and_finished_batches(spark, warehouse, loaded):
     maintenance.cascade_delete(loaded.layer("bronze"), "toner", warehouse)
     bronze.hand_over(loaded, warehouse)
-    assert bronze.pending_batches(warehouse, *scraped(spark)) == []
+    assert bronze.pending_batches(warehouse, Batches(*scraped(spark))) == []
     next_day = (rows.withColumn("batch_ts", time_literal(day(4))) for rows in scraped(spark, days=[2]))
     bronze.load_scraped(warehouse, Layer(*next_day))
     stored = warehouse.layer("bronze")

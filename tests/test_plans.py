@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from dewlake.operators.joins import lookup
 from dewlake.plans import gold, silver
 from dewlake.queries import all_queries, dashboard, products, quality, reviews
 from dewlake.reports.dashboard import ReviewFilter, overall_totals
-from dewlake.sources.inputs import read_bronze
-from tests.helpers import settings
+from dewlake.sources.batches import Batches
+from dewlake.sources.inputs import read_bronze, read_pages
+from tests.helpers import arrow_table, day, settings
 
 REPORTS = [
     name
@@ -75,3 +77,13 @@ def test_a_small_catalogue_is_broadcast_and_a_large_one_is_salted(spark, large_d
     assert re.search(r"BroadcastHashJoin \[product_id.*BuildRight", plan_of(gold.review_mart(cleaned)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert re.search(r"SortMergeJoin \[product_id\S+ _salt", plan_of(gold.review_mart(cleaned)))
+
+
+def test_one_crawl_is_read_without_the_pages_of_the_others(spark, tmp_path):
+    fetches = ({"seq": seq, "batch_ts": day(1 + seq // 100)} for seq in range(500))
+    pq.write_table(arrow_table("crawl_pages", fetches), tmp_path / "crawl_pages.parquet", row_group_size=50)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        (crawl,) = Batches(read_pages(spark, tmp_path)).rows(day(3))
+        assert len(crawl.collect()) == 100
+    scan = crawl._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100

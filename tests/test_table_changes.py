@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewlake import schemas
-from dewlake.plans import inserts, maintenance, records
+from dewlake.plans import inserts, maintenance
 from dewlake.queries import sql
+from dewlake.sources.batches import in_batch
 from dewlake.sources.inputs import read_bronze, read_scraped
 from dewlake.sources.warehouse import Warehouse
 from tests.awkward_data import BATCHES
@@ -35,7 +36,7 @@ def test_loading_in_overlapping_deliveries_equals_loading_once(
 ):
     inserts.import_bronze(warehouse, **bronze.by_kind())
     delivered = scraped.by_kind()[kind]
-    for delivery in (records.in_batch(delivered, BATCHES[0]), delivered, delivered):
+    for delivery in (in_batch(delivered, BATCHES[0]), delivered, delivered):
         load(warehouse, delivery)
 
     expected = duck(awkward_data).sql(sql.statement(statement))
@@ -64,7 +65,7 @@ def test_stored_tables_are_neither_imported_over_nor_renumbered(warehouse, bronz
 
 def test_merging_batches_again_or_out_of_order_changes_no_value_and_no_id(warehouse, awkward_data, bronze, scraped):
     catalog = warehouse.swapped_table("history/catalog")
-    maintenance.upsert_catalog(warehouse, bronze.products, records.in_batch(scraped.products, BATCHES[-1]))
+    maintenance.upsert_catalog(warehouse, bronze.products, in_batch(scraped.products, BATCHES[-1]))
     first_ids = set(values(catalog.read(), "product_url", "id"))
     maintenance.upsert_catalog(warehouse, bronze.products, scraped.products)
 
