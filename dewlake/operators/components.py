@@ -2,8 +2,8 @@
 
 Follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): every step re-points edges towards
 lower nodes without changing what is connected, until each component is a star around its lowest node. A chain shrinks
-by a constant factor per step. Their small-star step is strengthened here: each task contracts all the edges it holds,
-which subsumes that step and settles components that lie within one partition at once.
+by a constant factor per step. Their small-star step is strengthened here: each task contracts its edges a million at a
+time, which subsumes that step and settles the components that lie within such a chunk at once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewlake.operators.joins import lookup, stack
-from dewlake.sources.scratch import materialize
+from dewlake.operators.joins import HOT_KEYS, salted_lookup, stack
+from dewlake.sources.scratch import Succession, materialize
 
 
 def links_by_key(rows: DataFrame, node: str, *keys: str) -> DataFrame:
@@ -24,28 +24,34 @@ def links_by_key(rows: DataFrame, node: str, *keys: str) -> DataFrame:
     A key shared by n nodes so costs n edges instead of n squared. A null in any key links nothing.
     """
     members = rows.select(F.col(node).alias("node"), *keys).dropna()
-    spans = members.groupBy(*keys).agg(F.min("node").alias("parent"), F.max("node").alias("last"))
-    shared = spans.where(F.col("parent") != F.col("last"))
-    return lookup(members, shared, *keys).where(F.col("node") != F.col("parent")).select("node", "parent")
+    spans = members.groupBy(*keys).agg(
+        F.min("node").alias("parent"), F.max("node").alias("last"), F.count("*").alias("members")
+    )
+    shared = materialize(spans.where(F.col("parent") != F.col("last")))
+    largest = shared.orderBy(F.desc("members")).limit(HOT_KEYS).select(F.hash(*keys)).collect()
+    linked = salted_lookup(members, shared.select(*keys, "parent"), keys, "node", hot=[row[0] for row in largest])
+    return linked.where(F.col("node") != F.col("parent")).select("node", "parent")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """Each `node` of `edges` with its `component`, named after the lowest node, and that component's `size`.
 
-    Every edge must point from a `node` to a lower `parent`, as those of `links_by_key` do.
+    Every edge must point from a `node` to a lower `parent`, as those of `links_by_key` do. A task holds about
+    `chunk_edges` edges in memory, however large its partition is.
     """
-    stars = _contract(edges)
+    steps = Succession()
+    stars = steps.advance(_contract(edges, chunk_edges))
     while not _is_forest_of_stars(stars):
-        stars = _contract(_lift_children(stars))
+        stars = steps.advance(_contract(_lift_children(stars), chunk_edges))
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    members = stack([lookup(stars, sizes, "parent"), sizes.withColumn("node", F.col("parent"))])
+    members = stack([salted_lookup(stars, sizes, "parent", "node"), sizes.withColumn("node", F.col("parent"))])
     return members.select("node", F.col("parent").alias("component"), "size")
 
 
 def _lift_children(edges: DataFrame) -> DataFrame:
     """The large-star step: point every edge at its parent's lowest parent."""
     lowest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    lifted = lookup(edges, lowest, "parent", how="left")
+    lifted = salted_lookup(edges, lowest, "parent", "node", how="left")
     return lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
@@ -56,17 +62,14 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return roles.where((F.col("parents") > 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Contract each task's edges, bring every node's edges together, and contract again.
 
-    The first pass leaves a node at most one edge per task, so a node with very many edges cannot flood the shuffle.
+    The first pass leaves a node at most one edge per chunk, so a node with very many edges cannot flood the shuffle.
     """
 
-    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    def stars_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(chunk)
         names = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
         ends = [pc.index_in(table[end], names).to_numpy() for end in ("node", "parent")]
         root = np.arange(len(names))
@@ -76,7 +79,20 @@ def _contract(edges: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         children = np.flatnonzero(root != np.arange(len(names)))
-        yield pa.record_batch([names.take(children), names.take(root[children])], schema=table.schema)
+        return pa.record_batch([names.take(children), names.take(root[children])], schema=table.schema)
+
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                # The highest node may have more edges to come, so its one remaining edge joins the next chunk.
+                stars = stars_of(chunk)
+                yield stars[:-1]
+                chunk = [stars[-1:]]
+        if chunk:
+            yield stars_of(chunk)
 
     edges = edges.select("node", "parent")
-    return materialize(edges.mapInArrow(to_stars, edges.schema).repartition("node").mapInArrow(to_stars, edges.schema))
+    gathered = edges.mapInArrow(to_stars, edges.schema).repartition("node").sortWithinPartitions("node")
+    return gathered.mapInArrow(to_stars, edges.schema)

@@ -1,11 +1,22 @@
 """Joins and unions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it may hold over one row in this many, so that a table has no more hot keys than that.
+HOT_KEYS = 100
+
+
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish = f"_{wish}"
+    return wish
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An equi-join in which one key may hold a large share of `rows`.
@@ -15,31 +26,41 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     with an aggregation on the same keys before or after it. Joining on the keys' hash as well rules such sharing out
     and changes no match.
     """
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), [*keys, "_hash"], how)
-    return joined.drop("_hash")
+    name, key_hash = unused_name(rows, "_hash"), F.hash(*keys)
+    return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [*keys, name], how).drop(name)
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner", hot_share: float = 0.01
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """A `lookup` that also deals out, by `row_id`, the rows of null keys and of keys with over `hot_share` of `rows`.
+    """A `lookup` that also deals out, by `row_id`, the rows of hot keys. A null key can be hot like any other.
 
-    Spark judges a partition by its compressed bytes, and so overlooks a hot key whose rows are much alike. Here the
-    hot keys (at most `1 / hot_share`) are found by a pass over the key column, and only their rows of `table` are
-    copied to every partition. That pass is cheap only if `rows` comes straight from files. It is skipped for streams,
-    and when `table` is small enough to be broadcast instead.
+    Spark judges a partition by its compressed bytes, and so overlooks a hot key whose rows are much alike. Here only
+    the hot keys' rows of `table` are copied to every partition. A caller who knows those keys passes their `F.hash` as
+    `hot`. Otherwise they are found by a pass over the key columns, which is cheap only if `rows` comes straight from
+    files. That pass is skipped for streams, and when `table` is small enough to be broadcast instead.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        return lookup(rows, table, key, how=how)
-    frequent = rows.freqItems([key], hot_share).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(frequent) | F.col(key).isNull(), partitions).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, key, "_salt", how=how).drop("_salt")
+        return lookup(rows, table, *keys, how=how)
+    if hot is None:
+        hot = rows.select(F.hash(*keys).alias("key")).freqItems(["key"], 1 / HOT_KEYS).first()[0]
+    salt, partitions = unused_name(rows, "_salt"), shuffle_partitions(rows)
+    salts = F.when(F.hash(*keys).isin(list(hot)), partitions).otherwise(1)
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(row_id), salts).cast("int"))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, *keys, salt, how=how).drop(salt)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

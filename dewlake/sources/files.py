@@ -35,3 +35,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     store, location = locate(spark, path)
     store.create(location).close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    store, location = locate(spark, path)
+    return store.getContentSummary(location).getLength()

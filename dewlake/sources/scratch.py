@@ -46,8 +46,7 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _enclosing_folder.reset(token)
-        store, location = files.locate(spark, own_folder)
-        store.delete(location, True)
+        _free(spark, own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,7 +55,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that a recomputation might change, and tells the planner the true size of the
     result, on which its choice to broadcast rests. Later readers prune columns as with any Parquet table.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, new_folder(rows.sparkSession))
+
+
+class Succession:
+    """The steps of an iteration, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next step and free the one before, which can no longer be read."""
+        earlier, self._folder = self._folder, new_folder(rows.sparkSession)
+        written = _write(rows, self._folder)
+        if earlier:
+            _free(rows.sparkSession, earlier)
+        return written
+
+
+def _write(rows: DataFrame, own_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(own_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    store, location = files.locate(spark, own_folder)
+    store.delete(location, True)
+    store.cancelDeleteOnExit(location)
