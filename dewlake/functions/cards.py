@@ -38,23 +38,26 @@ def _first_text(elements: Iterable[Element]) -> str | None:
     return next((element.text() for element in elements), None)
 
 
-def read_landing(page: Element, url: str) -> dict:
+def category_links(page: Element, url: str) -> list[dict]:
     columns = [column for group in page.of_class(CATEGORY_LIST) for column in group.of_class(CATEGORY_COLUMN)]
     links = dict.fromkeys(link for column in columns for link in column.descendants() if link.tag == "a")
-    return {"links": [{"category_name": link.text(), "category_url": link.link(url)} for link in links]}
+    return [{"category_name": link.text(), "category_url": link.link(url)} for link in links]
 
 
-def read_listing(page: Element, url: str) -> dict:
-    cards = [_product_card(card, url) for card in page.of_class(PRODUCT_CARD)]
-    return {"product_cards": cards, "has_more": bool(page.of_class(LOAD_MORE))}
+def product_cards(page: Element, url: str) -> list[dict]:
+    return [_product_card(card, url) for card in page.of_class(PRODUCT_CARD)]
 
 
-def read_product(page: Element, url: str) -> dict:
-    return {"price": _first_text(page.of_class(PRICE))}
+def has_more(page: Element, url: str) -> bool:
+    return bool(page.of_class(LOAD_MORE))
 
 
-def read_reviews(page: Element, url: str) -> dict:
-    return {"review_cards": [_review_card(card, url) for card in page.of_class(REVIEW_CARD)]}
+def price(page: Element, url: str) -> str | None:
+    return _first_text(page.of_class(PRICE))
+
+
+def review_cards(page: Element, url: str) -> list[dict]:
+    return [_review_card(card, url) for card in page.of_class(REVIEW_CARD)]
 
 
 def _product_card(card: Element, url: str) -> dict:
@@ -95,12 +98,24 @@ def _bold_facts(boxes: Iterable[Element]) -> dict[int, str]:
     return facts
 
 
-READERS = {"landing": read_landing, "listing": read_listing, "product": read_product, "reviews": read_reviews}
+# For each field of a page's content, the kind of page that has it and its reader.
+READERS = {
+    "links": ("landing", category_links),
+    "product_cards": ("listing", product_cards),
+    "has_more": ("listing", has_more),
+    "price": ("product", price),
+    "review_cards": ("reviews", review_cards),
+}
 
 
 def read_batches(content_type: pa.StructType, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's `html` by its `content`. Pages of an unknown kind have none."""
+    """Replace each page's `html` by its `content`, reading only the fields of `content_type` that its kind has."""
+    wanted = [(field.name, *READERS[field.name]) for field in content_type]
+
+    def read(kind: str, url: str, html: pa.StringScalar) -> dict:
+        page = parse(html.as_py())
+        return {name: reader(page, url) for name, own_kind, reader in wanted if own_kind == kind}
+
     for batch in batches:
-        pages = zip(batch["page_kind"].to_pylist(), batch["url"].to_pylist(), batch["html"])
-        content = [READERS[kind](parse(html.as_py()), url) if kind in READERS else {} for kind, url, html in pages]
+        content = list(map(read, batch["page_kind"].to_pylist(), batch["url"].to_pylist(), batch["html"]))
         yield batch.drop_columns(["html"]).append_column("content", pa.array(content, content_type))

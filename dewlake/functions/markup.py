@@ -5,9 +5,11 @@ classes, link and text. Pages are cut up by one regular expression, since this i
 """
 
 import re
-from collections import Counter
-from collections.abc import Container
+from bisect import bisect_left, insort
+from collections import defaultdict, deque
+from collections.abc import Iterable
 from html import unescape
+from operator import attrgetter
 from urllib.parse import urljoin
 
 # Element kinds of the HTML standard.
@@ -18,61 +20,77 @@ _BLOCKS = _HEADINGS.union(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form header "
     "hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_CELLS = frozenset("caption object table td th".split())
-_STRUCTURE = _BLOCKS | _CELLS | {"button", "tbody", "tfoot", "thead", "tr"}
+_TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 _FRAME = frozenset(("html", "head", "body"))
-
-# A tag ends only elements among this many innermost open ones, and only so many alike formatting elements carry on.
-# Browsers have similar limits; they keep a page of unclosed tags from taking quadratic time, and lose no text.
-_MAX_REACH = 512
-_MAX_ALIKE = 3
+# Drawings and formulas follow XML rules, except within islands of HTML. Common HTML tags break out of them.
+_FOREIGN = frozenset(("svg", "math"))
+_ISLANDS = frozenset("desc foreignobject mi mn mo ms mtext title".split())
+_BREAKING_OUT = _HEADINGS.union(
+    _FORMATTING - {"a", "font"}, "blockquote br center dd div dl dt hr img li menu ol p pre span sub sup table ul".split()
+)
+_CELLS = frozenset("caption foreignobject object table td template th".split())
+_STRUCTURE = _BLOCKS | _CELLS | {"button", "tbody", "tfoot", "thead", "tr"}
+_NOT_SHOWN = frozenset(("script", "style", "template"))
+# Elements whose content is not markup, and the end tag of each.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.ASCII | re.IGNORECASE)
+    for tag in "iframe noscript script style textarea title".split()
+}
+# Two numbers of the standard's tree construction: the equal formatting elements that stay active (its "Noah's Ark
+# clause"), and the blocks that one misplaced end tag moves (the outer loop of its "adoption agency algorithm").
+_EQUAL_ACTIVE = 3
+_ADOPTION_ROUNDS = 8
 
 # A start tag ends an open element of the first set, unless one of the second set was opened since.
 _ITEM_FENCE = _STRUCTURE - {"address", "div", "p"}
+_TABLE_FENCE = {"table", "template"}
 _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_FENCE),
     "dd": ({"dd", "dt"}, _ITEM_FENCE),
     "dt": ({"dd", "dt"}, _ITEM_FENCE),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, _TABLE_FENCE),
+    "th": ({"td", "th"}, _TABLE_FENCE),
+    "tr": ({"tr"}, _TABLE_FENCE),
     "option": ({"option"}, _STRUCTURE),
     "button": ({"button"}, _CELLS),
 }
 # An end tag is ignored if one of these elements was opened since its start tag.
 _END_FENCES = {
     **dict.fromkeys(_STRUCTURE, _CELLS),
-    **dict.fromkeys(("table", "tbody", "tfoot", "thead", "tr"), {"table"}),
+    **dict.fromkeys(("table", "tbody", "tfoot", "thead", "tr"), _TABLE_FENCE),
+    "template": (),
     "li": _CELLS | {"ol", "ul"},
     "p": _CELLS | {"button"},
 }
 
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
-_TOKEN = re.compile(
-    rf"""(?P<text>[^<]+|<(?![a-z/!?]))
-    | <(?P<opaque>script|style|title|textarea|template|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}>
-      (?P<content>.*?)(?:</(?P=opaque)(?=[\s/>])[^>]*>|\Z)
-    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-    | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <[^>]*>?""",
+_TEXT_AND_TAG = re.compile(
+    r"""(?P<text>(?:[^<]+|<(?![a-z/!?]))*+)
+    (?: <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>
+      | <!--(?:-?>|.*?(?:--!?>|\Z))
+      | <[^>]*>?
+      | \Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&\w+;")
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
 _SPACES = re.compile("[\t\n\f\r\xa0][ \t\n\f\r\xa0]*| [ \t\n\f\r\xa0]+")
+_DEPTH = attrgetter("depth")
 
 
 class Element:
     """An element; `children` holds elements and text in document order."""
 
-    __slots__ = ("tag", "class_text", "classes", "href", "children")
+    __slots__ = ("tag", "class_text", "classes", "href", "attributes", "children", "depth")
 
-    def __init__(self, tag: str, class_text: str = "", classes: frozenset = frozenset(), href: str | None = None):
-        self.tag, self.class_text, self.classes, self.href, self.children = tag, class_text, classes, href, []
+    def __init__(
+        self, tag: str, class_text: str = "", classes: frozenset = frozenset(), href: str | None = None, attributes=()
+    ):
+        self.tag, self.class_text, self.classes, self.href = tag, class_text, classes, href
+        self.attributes, self.children, self.depth = attributes, [], 0
 
     def empty_copy(self) -> "Element":
-        return Element(self.tag, self.class_text, self.classes, self.href)
+        return Element(self.tag, self.class_text, self.classes, self.href, self.attributes)
 
     def contents(self) -> list:
         """All elements and texts inside this element, in document order."""
@@ -112,111 +130,163 @@ class Element:
             return self.href
 
 
-def _read_attributes(source: str) -> tuple[str, frozenset, str | None]:
+def _read_attributes(source: str) -> tuple[str, frozenset, str | None, frozenset]:
     values = {}
     for name, *quotings in _ATTRIBUTE.findall(source):
         values.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings)))
     class_text = values.get("class", "")
-    return class_text, frozenset(_CLASS_TOKEN.findall(class_text)), values.get("href")
+    return class_text, frozenset(_CLASS_TOKEN.findall(class_text)), values.get("href"), frozenset(values.items())
 
 
 class _Tree:
-    """A page under construction: the open elements, and formatting that a block's end cut short and that carries on."""
+    """A page under construction.
+
+    Open elements are also listed by tag, so that no tag has to search through them. `active` holds the formatting
+    elements of the current table cell that have not been ended, and `carried` those of them that a block's end cut
+    short, which go on with the next text. An element's `depth` only orders it among the open ones.
+    """
 
     def __init__(self) -> None:
-        self.open = [Element("")]
-        self.carried = []
+        self.open, self.by_tag = [Element("")], defaultdict(list)
+        self.active, self.carried, self.outer_cells = defaultdict(list), {}, []
 
-    def add(self, element: Element) -> None:
-        self.open[-1].children.append(element)
-        if element.tag not in _VOID:
+    def add(self, element: Element, is_empty: bool = False) -> None:
+        tag, parent = element.tag, self.open[-1]
+        if tag not in _NOT_SHOWN:
+            parent.children.append(element)
+        if not is_empty:
+            element.depth = parent.depth + 1
             self.open.append(element)
+            self.by_tag[tag].append(element)
+            if tag in _CELLS:
+                self.outer_cells.append((self.active, self.carried))
+                self.active, self.carried = defaultdict(list), {}
+
+    def hand_on(self, element: Element, *successor: Element) -> None:
+        """Give a formatting element's place among the active ones to its copy, or to nothing."""
+        equals = self.active[element.tag, element.attributes]
+        if element in equals:
+            at = equals.index(element)
+            equals[at : at + 1] = successor
 
     def resume_formatting(self) -> None:
-        alike = Counter()
-        for element in self.carried:
-            alike[element.tag, element.class_text] += 1
-            if alike[element.tag, element.class_text] <= _MAX_ALIKE:
-                self.add(element.empty_copy())
+        for element in sorted((element for waiting in self.carried.values() for element in waiting), key=_DEPTH):
+            self.add(element.empty_copy())
+            self.hand_on(element, self.open[-1])
         self.carried.clear()
 
-    def depth_of(self, tags: Container[str], fence: Container[str]) -> int:
-        """Where the innermost open element of `tags` is, or 0 if there is none this side of `fence`."""
-        innermost = len(self.open) - 1
-        for depth in range(innermost, max(innermost - _MAX_REACH, 0), -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in fence:
-                break
-        return 0
-
-    def close(self, tags: Container[str], fence: Container[str]) -> bool:
-        """End the element that `depth_of` finds and all inside it; tell whether there was one."""
-        depth = self.depth_of(tags, fence)
-        if depth:
-            if not any(element.tag in _CELLS for element in self.open[depth:]):
-                self.carried[:0] = [element for element in self.open[depth + 1 :] if element.tag in _FORMATTING]
-            del self.open[depth:]
-        return depth > 0
+    def innermost(self, tags: Iterable[str], fence: Iterable[str]) -> Element | None:
+        """The innermost open element of `tags`, unless one of `fence` was opened since."""
+        found = None
+        for tag in tags:
+            if (same := self.by_tag.get(tag)) and not (found and found.depth > same[-1].depth):
+                found = same[-1]
+        if found and found is not self.open[-1]:
+            if any(same[-1].depth > found.depth for same in map(self.by_tag.get, fence) if same):
+                return None
+        return found
+
+    def close(self, element: Element | None) -> None:
+        """End an open element and all inside it."""
+        while element:
+            inner = self.open.pop()
+            self.by_tag[inner.tag].pop()
+            if inner.tag in _CELLS:
+                self.active, self.carried = self.outer_cells.pop()
+            if inner is element:
+                return
+            if inner.tag in _FORMATTING and inner in self.active[inner.tag, inner.attributes]:
+                self.carried.setdefault(inner.tag, deque()).appendleft(inner)
 
     def end_formatting(self, tag: str) -> None:
         """End a formatting element. Blocks still open inside it move out of it and stay open."""
-        for element in reversed(self.carried):
-            if element.tag == tag:
-                self.carried.remove(element)
+        if self.carried.get(tag):
+            return self.hand_on(self.carried[tag].pop())
+        for _ in range(_ADOPTION_ROUNDS):
+            if not (element := self.innermost((tag,), _CELLS)):
                 return
-        while depth := self.depth_of((tag,), _CELLS):
-            inner = next((i for i in range(depth + 1, len(self.open)) if self.open[i].tag in _STRUCTURE), None)
+            outer = bisect_left(self.open, element.depth, key=_DEPTH)
+            inner = next((i for i in range(outer + 1, len(self.open)) if self.open[i].tag in _STRUCTURE), None)
             if inner is None:
-                self.close((tag,), _CELLS)
-                return
-            block, wrapper = self.open[inner - 1].children.pop(), self.open[depth].empty_copy()
+                self.hand_on(element)
+                return self.close(element)
+            for moved in self.open[outer : inner + 1]:
+                del self.by_tag[moved.tag][bisect_left(self.by_tag[moved.tag], moved.depth, key=_DEPTH)]
+            block, wrapper = self.open[inner - 1].children.pop(), element.empty_copy()
             wrapper.children, block.children = block.children, [wrapper]
-            self.open[depth - 1].children.append(block)
-            self.open[depth : inner + 1] = [block, wrapper]
+            wrapper.depth, block.depth = block.depth, element.depth
+            self.open[outer - 1].children.append(block)
+            self.open[outer : inner + 1] = [block, wrapper]
+            self.hand_on(element, wrapper)
+            for moved in (block, wrapper):
+                insort(self.by_tag[moved.tag], moved, key=_DEPTH)
 
-    def start(self, element: Element) -> None:
+    def start(self, element: Element, source: str) -> bool:
+        """Take a start tag whose attributes are written as `source`; tell whether raw text follows it."""
+        tag, by_tag = element.tag, self.by_tag
+        drawing = (by_tag["svg"] or by_tag["math"]) and self.innermost(_FOREIGN, _ISLANDS)
+        while drawing and tag in _BREAKING_OUT:
+            self.close(drawing)
+            drawing = self.innermost(_FOREIGN, _ISLANDS)
+        if drawing or tag in _FOREIGN:
+            self.resume_formatting()
+            self.add(element, is_empty=_ATTRIBUTE.sub("=", source).endswith("/"))
+        elif tag in _RAW_TEXT_ENDS:
+            return True
+        elif tag not in _FRAME and (tag not in _TABLE_PARTS or by_tag["table"]):
+            self._start_html(element)
+        return False
+
+    def _start_html(self, element: Element) -> None:
         tag = element.tag
         if tag in _IMPLIED_ENDS:
-            self.close(*_IMPLIED_ENDS[tag])
+            self.close(self.innermost(*_IMPLIED_ENDS[tag]))
         elif tag == "a":
             self.end_formatting("a")
         if tag in _BLOCKS:
-            self.close(("p",), _END_FENCES["p"])
+            if self.by_tag["p"]:
+                self.close(self.innermost(("p",), _END_FENCES["p"]))
             if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-                self.open.pop()
+                self.close(self.open[-1])
         elif self.carried:
             self.resume_formatting()
-        self.add(element)
+        self.add(element, tag in _VOID)
+        if tag in _FORMATTING:
+            equals = self.active[tag, element.attributes]
+            equals.append(element)
+            del equals[:-_EQUAL_ACTIVE]
 
     def end(self, tag: str) -> None:
-        if tag in _FORMATTING:
+        if self.open[-1].tag == tag and not self.carried:
+            if tag in _FORMATTING:
+                self.hand_on(self.open[-1])
+            self.close(self.open[-1])
+        elif tag in _FORMATTING:
             self.end_formatting(tag)
-        elif not self.close(_HEADINGS if tag in _HEADINGS else (tag,), _END_FENCES.get(tag, _STRUCTURE)):
-            if tag in ("p", "br"):
-                self.open[-1].children.append(Element(tag))
+        elif element := self.innermost(_HEADINGS if tag in _HEADINGS else (tag,), _END_FENCES.get(tag, _STRUCTURE)):
+            self.close(element)
+        elif tag in ("p", "br"):
+            self.add(Element(tag), is_empty=True)
 
 
 def parse(html: str | None) -> Element:
-    """The root of a page. Scripts, styles and comments hold nothing, and neither does a page that is null."""
-    tree, seen = _Tree(), {}
-    open_elements, carried = tree.open, tree.carried
-    for text, opaque, content, closing, tag, attributes in _TOKEN.findall(html or ""):
-        if tag:
-            tag = tag.lower()
-            if tag in _FRAME:
-                continue
-            if not closing:
-                if attributes not in seen:
-                    seen[attributes] = _read_attributes(attributes)
-                tree.start(Element(tag, *seen[attributes]))
-            elif open_elements[-1].tag == tag and not carried:
-                open_elements.pop()
-            else:
-                tree.end(tag)
-        elif text or opaque.lower() == "textarea":
-            if carried:
+    """The root of a page. Scripts, styles, templates and comments hold nothing, and neither does a null page."""
+    tree, seen, html = _Tree(), {}, html or ""
+    tokens = _TEXT_AND_TAG.finditer(html)
+    while token := next(tokens, None):
+        text, closing, tag, source = token.groups()
+        if text:
+            if tree.carried:
                 tree.resume_formatting()
-            open_elements[-1].children.append(text or content)
-    return open_elements[0]
+            tree.open[-1].children.append(text)
+        if closing:
+            tree.end(tag.lower())
+        elif tag:
+            if source not in seen:
+                seen[source] = _read_attributes(source)
+            if tree.start(Element(tag := tag.lower(), *seen[source]), source):
+                end = _RAW_TEXT_ENDS[tag].search(html, token.end())
+                if tag == "textarea":
+                    tree.open[-1].children.append(html[token.end() : end.start()])
+                tokens = _TEXT_AND_TAG.finditer(html, end.end())
+    return tree.open[0]

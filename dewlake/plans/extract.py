@@ -4,39 +4,24 @@
 on streams as well. `plans.scrape` adds the rules that span several fetches.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import StructType
 
 from dewlake.functions import cards, markup
 from dewlake.functions.catalog import NO_PRICE
 from dewlake.functions.reviews import classify_recommendation
-from dewlake.schemas import INT, REVIEW_FIELDS, TEXT, columns
+from dewlake.schemas import PAGE_CONTENT, REVIEW_FIELDS, columns
 
 # The page readers travel with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(cards)
 cloudpickle.register_pickle_by_value(markup)
 
-PAGE_CONTENT = columns(
-    links=ArrayType(columns(category_name=TEXT, category_url=TEXT)),
-    product_cards=ArrayType(columns(**dict.fromkeys(cards.PRODUCT_TEXTS, TEXT), product_url=TEXT)),
-    has_more=BooleanType(),
-    price=TEXT,
-    review_cards=ArrayType(
-        columns(
-            **dict.fromkeys(cards.REVIEW_TEXTS, TEXT),
-            has_profile=BooleanType(),
-            reviewer_url=TEXT,
-            rating=INT,
-            usage_period=TEXT,
-            purchase_point=TEXT,
-        )
-    ),
-)
 REQUIRED_REVIEW_FIELDS = (
     "reviewer_name",
     "reviewer_age",
@@ -47,17 +32,19 @@ REQUIRED_REVIEW_FIELDS = (
 )
 
 
-def parse_pages(pages: DataFrame, *kinds: str, **carried: Column) -> DataFrame:
+def parse_pages(pages: DataFrame, *kinds: str, fields: Sequence[str] = (), **carried: Column) -> DataFrame:
     """One row per fetch of the given kinds (all by default), with the fields of `PAGE_CONTENT` instead of its markup.
 
     Each kind of page fills its own fields and leaves the others null. Filters do not pass through this step, so
-    narrow `pages` down before it. `carried` are further columns to compute from the page and keep.
+    narrow `pages` down before it, and name the `fields` if not all are needed. `carried` are further columns to compute
+    from the page and keep.
     """
     chosen = pages.where(F.col("page_kind").isin(*kinds)) if kinds else pages
     extra = (value.alias(name) for name, value in carried.items())
     chosen = chosen.select("seq", "batch_ts", "url", "page_kind", "parent_url", "page_no", "html", *extra)
-    schema = columns(chosen.drop("html").schema, content=PAGE_CONTENT)
-    parsed = chosen.mapInArrow(partial(cards.read_batches, to_arrow_type(PAGE_CONTENT)), schema)
+    content = StructType([PAGE_CONTENT[name] for name in fields or PAGE_CONTENT.names])
+    schema = columns(chosen.drop("html").schema, content=content)
+    parsed = chosen.mapInArrow(partial(cards.read_batches, to_arrow_type(content)), schema)
     return parsed.select("*", "content.*").drop("content")
 
 

@@ -42,7 +42,7 @@ def review_page_urls(spark: SparkSession, data_dir: str, max_page: int = 1) -> D
 
 def detect_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the listing continues after each fetched listing page."""
-    return extract.listing_continues(extract.parse_pages(read_pages(spark, data_dir), "listing"))
+    return extract.listing_continues(extract.parse_pages(read_pages(spark, data_dir), "listing", fields=["has_more"]))
 
 
 def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:

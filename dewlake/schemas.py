@@ -1,6 +1,8 @@
 """Declared schemas of every input and stored table. Nothing in the library infers a schema from files."""
 
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -71,6 +74,22 @@ SCRAPED_PRODUCTS = columns(
 )
 SCRAPED_REVIEWS = columns(DELIVERY, columns(product_url=TEXT, reviewer_url=TEXT), REVIEW_FIELDS)
 
+# What is read from a page. Each kind of page fills its own fields.
+PAGE_CONTENT = columns(
+    links=ArrayType(columns(category_name=TEXT, category_url=TEXT)),
+    product_cards=ArrayType(columns(brand_name=TEXT, product_name=TEXT, rating=TEXT, reviews=TEXT, product_url=TEXT)),
+    has_more=FLAG,
+    price=TEXT,
+    review_cards=ArrayType(
+        columns(
+            StructType([field for field in REVIEW_FIELDS if field.name != "thumb"]),
+            recommendation=TEXT,
+            has_profile=FLAG,
+            reviewer_url=TEXT,
+        )
+    ),
+)
+
 BRONZE_CATEGORY = columns(id=LONG, category_name=TEXT, category_url=TEXT, created_at=TIME)
 BRONZE_PRODUCT = columns(
     id=LONG,

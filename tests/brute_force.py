@@ -8,7 +8,12 @@ from xml.etree.ElementTree import Element, SubElement
 
 import pyarrow.parquet as pq
 
-from dewlake.schemas import LENGTH_LIMITS
+LENGTH_LIMITS = {
+    "category": {"category_name": 255},
+    "product": {"product_name": 255, "brand_name": 255, "rating": 50, "reviews": 50, "price": 50},
+    "review": {"reviewer_name": 255, "reviewer_age": 50, "thumb": 50}
+    | dict.fromkeys(("usage_period", "purchase_point", "review_date"), 100),
+}
 
 
 class _Builder(HTMLParser):

@@ -5,12 +5,15 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from dewlake.functions.urls import REVIEWS_QUERY
 from dewlake.plans import scrape
 from dewlake.queries import crawl, runs, sql
 from tests import brute_force, pages
 from tests.helpers import arrow_table, assert_same_rows, day, table, values
 
+REVIEWS_QUERY = (
+    "?cat=&cat_id=0&age_range=&skin_type=&skin_tone=&skin_undertone=&hair_texture=&hair_type=&order=newest&page="
+)
+
 
 @pytest.fixture(params=["data", "awkward_data", "empty_data"])
 def data_dir(request):
