@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dewlake.functions.reviews import REVIEW_KEY
 from dewlake.functions.text import words
 from dewlake.layer import Layer
-from dewlake.operators.joins import lookup
 from dewlake.plans.gold import shelved_products
 from dewlake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from dewlake.session import run_together, spread
@@ -19,89 +18,75 @@ from dewlake.sources.scratch import materialize
 from dewlake.sources.tables import no_rows
 
 TOPIC_MIX = columns(category_id=LONG, category_name=TEXT, topic=INT, top_terms=TEXT, share=DOUBLE, product_count=LONG)
+LABEL_WORDS = 8
 
-# A word can name a theme if this many reviews use it, and its bias towards some categories is this many nats.
-MIN_REVIEWS = 3
-MIN_BIAS = 0.5
 
-
-def review_topics(silver: Layer, topics: int = 10, max_terms: int = 5000) -> DataFrame:
+def review_topics(silver: Layer, topics: int = 10, features: int = 1 << 15) -> DataFrame:
     """One row per category and topic: the topic's leading words and its `share` of what the category's reviews say.
 
-    A single review is too short to show which words go together, so a product's reviews form one document, with
-    copies counted once; `product_count` counts the products whose main topic it is. Documents are built from word
-    counts, so neither they nor the model outgrow the vocabulary of at most `max_terms` words.
+    A single review is too short to show which words go together, so a product's reviews form one document, with copies
+    counted once. `product_count` counts the products whose main topic it is. Reviewed products with no word to tell
+    them by are counted in a row whose topic is null.
+
+    Every word takes part. Words are hashed into a fixed number of `features`, which bounds the documents and the model,
+    and those that most products share are weighted down by their inverse document frequency.
     """
     reviews = silver.reviews.select(*REVIEW_KEY).distinct()
-    mentions = reviews.select("product_id", F.explode(F.array_distinct(words(F.col("review_text")))).alias("word"))
-    counts = mentions.where(F.length("word") > 2).groupBy("product_id", "word").count()
-    uses = materialize(counts.join(shelved_products(silver).select("product_id", "category_id"), "product_id"))
-    vocabulary = _telling_words(uses, topics, max_terms)
-    if not vocabulary:
+    mentions = reviews.withColumn("word", F.explode_outer(F.array_distinct(words(F.col("review_text")))))
+    shelves = shelved_products(silver).select("product_id", "category_id")
+    uses = materialize(mentions.groupBy("product_id", "word").count().join(shelves, "product_id"))
+    if uses.isEmpty():
         return no_rows(uses.sparkSession, TOPIC_MIX)
+    # `HashingTF` places a whole number where `F.hash` does, so a word's feature is known outside the model too.
+    uses = uses.withColumn("term", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
+    uses = uses.withColumn("feature", F.when(F.col("word").isNotNull(), F.pmod(F.hash("term"), F.lit(features))))
 
-    # Counts enter by their logarithm, so that one much-reviewed product cannot claim several topics for itself.
-    damped = F.array_repeat("word", F.floor(1 + F.log2("count")).cast("int"))
-    documents = (
-        uses.where(F.col("word").isin(vocabulary))
-        .groupBy("product_id", "category_id")
-        .agg(F.flatten(F.collect_list(damped)).alias("words"), F.sum("count").alias("weight"))
-    )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors = spread(materialize(counter.transform(documents).drop("words")), "product_id")
+    vectors = _documents(uses, features)
     model = _fit(vectors.sortWithinPartitions("product_id"), topics)
-    labels = [", ".join(vocabulary[i] for i in row.termIndices) for row in sorted(model.describeTopics(8).collect())]
-
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    mix = vector_to_array("topicDistribution")
+    mixes = model.transform(vectors).withColumn("mix", F.when(F.array_max(mix) > 0, mix))
     main_topic = F.expr("array_position(mix, array_max(mix)) - 1").alias("main")
     shares = (
-        mixes.select("category_id", "weight", main_topic, F.posexplode("mix").alias("topic", "part"))
+        mixes.select("category_id", "weight", main_topic, F.posexplode_outer("mix").alias("topic", "part"))
         .groupBy("category_id", "topic")
-        .agg(F.expr("sum(part * weight) / sum(weight) AS share"), F.expr("count_if(main = topic) AS product_count"))
+        .agg(F.expr("sum(part * weight) / sum(weight) AS share"), F.expr("count_if(main <=> topic) AS product_count"))
     )
     named = shares.join(silver.categories.withColumnRenamed("id", "category_id"), "category_id")
-    return named.withColumn("top_terms", F.lit(labels)[F.col("topic")]).select(*TOPIC_MIX.names)
+    return named.join(_labels(model, uses), "topic", "left").select(*TOPIC_MIX.names)
+
+
+def _documents(uses: DataFrame, features: int) -> DataFrame:
+    """Each product's weighted `features`. Counts enter by their logarithm, so that no product claims several topics."""
+    counts = uses.groupBy("product_id", "category_id", "feature").agg(
+        F.min("term").alias("term"), F.sum("count").alias("n")
+    )
+    damped = F.array_repeat("term", F.floor(1 + F.log2("n")).cast("int"))
+    terms = F.array_compact(F.flatten(F.collect_list(damped))).alias("terms")
+    listed = counts.groupBy("product_id", "category_id").agg(terms, F.sum("n").alias("weight"))
+    hashed = HashingTF(inputCol="terms", outputCol="counts", numFeatures=features).transform(listed)
+    hashed = spread(materialize(hashed.drop("terms")), "product_id")
+    return IDF(inputCol="counts", outputCol="features").fit(hashed).transform(hashed)
 
 
-def _fit(vectors: DataFrame, topics: int, steps: int = 20, starts: int = 3, batch: int = 1000) -> LDAModel:
-    """The likeliest of several models, since a single start often merges two themes and splits another.
+def _fit(vectors: DataFrame, topics: int, steps: int = 15, starts: int = 2) -> LDAModel:
+    """The likelier of several models, since a single start often merges two themes and splits another.
 
-    A step sees at least `batch` documents, so the steps add up to one pass over a large corpus and to more over a
-    small one. The finished models are compared on one further batch.
+    Every step reads all documents and all but replaces the model, and the starts are compared on all documents.
     """
-    batch_share = min(1.0, batch / vectors.count())
-    settings = {"k": topics, "maxIter": steps, "subsamplingRate": max(1 / steps, batch_share), "learningOffset": 1.0}
+    settings = {"k": topics, "maxIter": steps, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
 
     def attempt(seed: int) -> tuple[float, LDAModel]:
         model = LDA(seed=seed, **settings).fit(vectors)
-        return model.logLikelihood(vectors.sample(batch_share, seed=0)), model
+        return model.logLikelihood(vectors), model
 
     attempts = run_together(vectors.sparkSession, *(partial(attempt, seed) for seed in range(starts)))
     return max(attempts, key=lambda scored: scored[0])[1]
 
 
-def _telling_words(uses: DataFrame, min_terms: int, max_terms: int) -> list[str]:
-    """The most frequent words whose use depends on the category; or, if those are too few, the most frequent of all.
-
-    Filler and plain praise are used alike everywhere and would swamp the themes. This finds them in any language with
-    no list of stop words: a word's bias is the divergence of its spread over categories from that of all words, less
-    what chance alone gives for the number of products it occurs with.
-    """
-    per_category = uses.groupBy("category_id", "word").agg(F.sum("count").alias("n"), F.count("*").alias("products"))
-    per_category = materialize(per_category)
-    sizes = per_category.groupBy("category_id").agg(F.sum("n").alias("size"))
-    sizes = sizes.withColumn("expected", F.col("size") / per_category.agg(F.sum("n")).scalar())
-    divergence = F.expr("sum(n * ln(n / expected)) / sum(n) - ln(sum(n))")
-    chance = sizes.agg(F.count("*")).scalar() / F.col("products")
-    ranked = (
-        lookup(per_category, sizes, "category_id")
-        .groupBy("word")
-        .agg(F.sum("n").alias("reviews"), F.sum("products").alias("products"), divergence.alias("divergence"))
-        .where(F.col("reviews") >= MIN_REVIEWS)
-        .withColumn("telling", F.col("divergence") - chance >= MIN_BIAS)
-        .orderBy(F.desc("telling"), F.desc("reviews"), "word")
-        .limit(max_terms)
-        .collect()
-    )
-    telling = [row.word for row in ranked if row.telling]
-    return telling if len(telling) >= min_terms else [row.word for row in ranked]
+def _labels(model: LDAModel, uses: DataFrame) -> DataFrame:
+    """Each topic's `top_terms`: its heaviest features, each spelled as its most used word."""
+    totals = uses.groupBy("feature", "word").agg(F.sum("count").alias("n"))
+    spellings = totals.groupBy("feature").agg(F.max_by("word", F.struct("n", "word")).alias("word"))
+    leading = model.describeTopics(LABEL_WORDS).select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.join(spellings, "feature").groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))

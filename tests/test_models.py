@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dewlake.models import classifiers
+from dewlake.models import classifiers, topics
 from dewlake.queries import models, sql
+from dewlake.queries.common import silver_view
+from dewlake.reports.totals import rated_products
 from dewlake.sources.inputs import read_input
 from tests.helpers import assert_same_rows, duck, table, values
 
@@ -140,7 +142,7 @@ def test_segments_are_tight_and_settled(spark, request, data_set):
 
 def test_topics_set_departments_apart(spark, data):
     mixes = defaultdict(dict)
-    for row in models.review_topics(spark, data).collect():
+    for row in models.review_topics(spark, data).dropna(subset="topic").collect():
         mixes[row.category_id][row.topic] = row.share
         assert row.top_terms
     assert all(sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
@@ -154,6 +156,19 @@ def test_topics_set_departments_apart(spark, data):
     assert np.mean(distances[True]) < 0.4 * np.mean(distances[False])
 
 
+def test_a_theme_of_all_categories_is_found_and_every_reviewed_product_is_counted(spark, data):
+    silver, theme = silver_view(spark, data), ["courier", "parcel", "dented", "refund", "delayed"]
+    # The theme is made up for the test, and added to a quarter of the products in whatever category.
+    themed = F.concat_ws(" ", "review_text", F.when(F.col("product_id") % 4 == 0, F.lit(theme)))
+    some_without_text = F.when(F.col("product_id") % 25 > 0, themed)
+    silver = silver._replace(reviews=silver.reviews.withColumn("review_text", some_without_text))
+    rows = topics.review_topics(silver, topics=14).collect()
+    assert any(set(theme) <= set(row.top_terms.split(", ")) for row in rows if row.topic is not None)
+    counted = Counter(category for row in rows for category in [row.category_id] * row.product_count)
+    assert counted == Counter(values(rated_products(silver), "category_id"))
+    assert any(row.topic is None for row in rows)
+
+
 @pytest.mark.parametrize("query", [models.product_segments, models.review_topics])
 def test_unsupervised_models_cope_with_awkward_rows(spark, awkward_data, query):
     assert query(spark, awkward_data).collect()
