@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewlake.layer import KINDS
 from dewlake.plans import bronze, daily, gold, inserts, maintenance, silver
-from dewlake.plans.database import transform_table
+from dewlake.plans.database import load_bronze, rebuild_layers, transform_table
 from dewlake.queries import all_queries
 from dewlake.reports.dashboard import CHOICE_FILTERS, ReviewFilter, tiles
 from dewlake.session import build_session
@@ -20,7 +20,7 @@ from dewlake.streaming import catalog, pages, reviews, runner
 
 
 def _load_counts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table("audit/loads").read().orderBy("batch_ts", "table_name", ascending=[False, True])
+    return bronze.load_counts(warehouse).orderBy("batch_ts", "table_name", ascending=[False, True])
 
 
 def _stored_products(warehouse: Warehouse) -> DataFrame:
@@ -58,6 +58,7 @@ SHARED_OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "database": {"default": "gold", "help": "catalog name under which the gold tables are published"},
     "new-reviews-only": {"action": "store_true", "help": "keep the reviews that are already cleaned"},
+    "prefix": {"default": "", "help": "what the names of the database's tables start with, such as 'reviews.'"},
     "output": {"help": "new folder for the whole result as Parquet; without it, the first rows are printed"},
 }
 
@@ -70,19 +71,26 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load new crawls of fetched pages into bronze."""
+    """Load new crawls, and late pages of loaded ones, into bronze."""
     warehouse = Warehouse(spark, args.warehouse)
     daily.ingest_pages(warehouse, read_pages(spark, args.data))
     return _load_counts(warehouse)
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load new batches of scraped records into bronze."""
+    """Load new batches of scraped records, and late records of loaded ones, into bronze."""
     warehouse = Warehouse(spark, args.warehouse)
     bronze.load_scraped(warehouse, read_scraped(spark, args.data))
     return _load_counts(warehouse)
 
 
+def run_refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry new batches of scraped records through to gold one by one, logging how each changes the fact table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    daily.refresh_by_batch(warehouse, read_scraped(spark, args.data), args.database)
+    return _load_counts(warehouse)
+
+
 def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from existing bronze tables."""
     inserts.import_bronze(Warehouse(spark, args.warehouse), **read_bronze(spark, args.data).by_kind())
@@ -105,7 +113,10 @@ def run_silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild silver from stored bronze."""
     warehouse = Warehouse(spark, args.warehouse)
     source = warehouse.layer("bronze")
-    silver.rebuild_silver(warehouse, source, args.new_reviews_only)
+    if args.new_reviews_only:
+        silver.update_silver(warehouse)
+    else:
+        silver.rebuild_silver(warehouse, source)
     return silver.rebuild_summary(warehouse, source)
 
 
@@ -125,6 +136,17 @@ def run_database(spark: SparkSession, args: argparse.Namespace) -> None:
     transform_table(Database.from_settings(spark), args.kind, args.source, args.target)
 
 
+def run_database_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new batches of scraped records into the bronze tables of the configured relational database."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_bronze(Database.from_settings(spark), warehouse, read_scraped(spark, args.data), args.prefix)
+
+
+def run_database_rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild silver and gold inside the configured relational database."""
+    rebuild_layers(Database.from_settings(spark), args.prefix)
+
+
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from the files that land in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -147,7 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *options: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.removeprefix("run_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in options:
             added.add_argument(f"--{option}", **SHARED_OPTIONS[option])
@@ -156,6 +179,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_daily, "data", "warehouse", "database", "output", "new-reviews-only")
     command(run_ingest, "data", "warehouse", "output")
     command(run_load, "data", "warehouse", "output")
+    command(run_refresh, "data", "warehouse", "database", "output")
+    command(run_database_load, "data", "warehouse", "prefix")
+    command(run_database_rebuild, "prefix")
     command(run_import, "data", "warehouse")
     command(run_silver, "warehouse", "output", "new-reviews-only")
     command(run_gold, "warehouse", "database", "new-reviews-only")

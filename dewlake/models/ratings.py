@@ -9,7 +9,7 @@ from dewlake.operators.joins import lookup
 from dewlake.plans.gold import wide_reviews
 from dewlake.reports.history import has_reviewer
 from dewlake.schemas import DOUBLE, LONG, columns
-from dewlake.sources.scratch import materialize
+from dewlake.sources.scratch import Succession, materialize
 from dewlake.sources.tables import no_rows
 
 ADJUSTED_RATINGS = columns(product_id=LONG, reviewer_count=LONG, adjusted_rating=DOUBLE)
@@ -74,9 +74,9 @@ def _conjugate_gradients(
     largest ratio of a residual to its row's sum.
     """
     state = materialize(equations).withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
-    last_energy = last_step = None
+    steps, last_energy, last_step = Succession(), None, None
     for _ in range(max_steps):
-        state = materialize(_with_image(state.withColumn("scaled", F.expr("residual / diagonal")), pairs, penalty))
+        state = steps.advance(_with_image(state.withColumn("scaled", F.expr("residual / diagonal")), pairs, penalty))
         energy, curvature, error_bound = state.selectExpr(
             "sum(residual * scaled)", "sum(image * scaled)", "max(abs(residual) / row_sum)"
         ).collect()[0]

@@ -28,8 +28,8 @@ def links_by_key(rows: DataFrame, node: str, *keys: str) -> DataFrame:
         F.min("node").alias("parent"), F.max("node").alias("last"), F.count("*").alias("members")
     )
     shared = materialize(spans.where(F.col("parent") != F.col("last")))
-    largest = shared.orderBy(F.desc("members")).limit(HOT_KEYS).select(F.hash(*keys)).collect()
-    linked = salted_lookup(members, shared.select(*keys, "parent"), keys, "node", hot=[row[0] for row in largest])
+    largest = shared.orderBy(F.desc("members")).limit(HOT_KEYS)
+    linked = salted_lookup(members, shared.select(*keys, "parent"), keys, "node", hot_in=largest)
     return linked.where(F.col("node") != F.col("parent")).select("node", "parent")
 
 

@@ -36,24 +36,23 @@ def salted_lookup(
     key: str | Sequence[str],
     row_id: str,
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """A `lookup` that also deals out, by `row_id`, the rows of hot keys. A null key can be hot like any other.
 
     Spark judges a partition by its compressed bytes, and so overlooks a hot key whose rows are much alike. Here only
-    the hot keys' rows of `table` are copied to every partition. A caller who knows those keys passes their `F.hash` as
-    `hot`. Otherwise they are found by a pass over the key columns, which is cheap only if `rows` comes straight from
-    files. That pass is skipped for streams, and when `table` is small enough to be broadcast instead.
+    the hot keys' rows of `table` are copied to every partition. They are found by a pass over the key columns of
+    `rows`, or of `hot_in` if that has the same hot keys and is cheaper to read. The pass is skipped for streams, and
+    when `table` is small enough to be broadcast instead.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         return lookup(rows, table, *keys, how=how)
-    if hot is None:
-        hot = rows.select(F.hash(*keys).alias("key")).freqItems(["key"], 1 / HOT_KEYS).first()[0]
+    hot = (hot_in or rows).select(F.hash(*keys).alias("key")).freqItems(["key"], 1 / HOT_KEYS).first()[0]
     salt, partitions = unused_name(rows, "_salt"), shuffle_partitions(rows)
-    salts = F.when(F.hash(*keys).isin(list(hot)), partitions).otherwise(1)
+    salts = F.when(F.hash(*keys).isin(hot), partitions).otherwise(1)
     dealt = rows.withColumn(salt, F.pmod(F.xxhash64(row_id), salts).cast("int"))
     copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, *keys, salt, how=how).drop(salt)

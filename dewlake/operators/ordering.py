@@ -1,6 +1,7 @@
 """Order-dependent operators that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate as running_totals
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,24 +10,30 @@ from dewlake.operators.joins import stack
 from dewlake.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, taking: Column | None = None
+) -> DataFrame:
     """Number all rows from `start` without gaps. `order` must leave no ties.
 
+    With `taking`, a row takes that many numbers, at least one, and gets the first of them.
+
     The rows are sorted into ranges of similar size and counted within each; adding the sizes of the earlier ranges
     gives the number. The ranges are written out first, because their bounds come from a sample and could move if they
     were computed again after the loss of an executor. Only one count per range is collected.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
-    shifts = {}
-    for range_no, first_slot, size in sorted(ranged.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()):
-        shifts[range_no] = start - first_slot
-        start += size
-    shift_list = ", ".join(f"{shifts.get(range_no, 0)}L" for range_no in range(max(shifts, default=0) + 1))
-    return ranged.withColumn(name, F.expr(f"_slot + array({shift_list})[_range]")).drop("_range", "_slot")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id() % (1 << 33)}
+    if taking is None:
+        ranged = materialize(ordered.withColumns(slots))
+    else:
+        copies = ordered.withColumn("_copy", F.explode(F.sequence(F.lit(1), taking)))
+        ranged = materialize(copies.withColumns(slots).where(F.col("_copy") == 1).drop("_copy"))
+    if len(ranged.inputFiles()) == 1:
+        return ranged.withColumn(name, F.col("_slot") + start).drop(*slots)
+    sizes = dict(ranged.groupBy("_range").agg(F.count("*") if taking is None else F.sum(taking)).collect())
+    firsts = running_totals((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    listed = ", ".join(f"{first}L" for first in firsts)
+    return ranged.withColumn(name, F.expr(f"_slot + array({listed})[_range]")).drop(*slots)
 
 
 def assign_surrogate_ids(

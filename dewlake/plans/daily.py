@@ -1,46 +1,84 @@
-"""The daily run: fetched pages become bronze, silver and gold."""
+"""The daily run: fetched pages or scraped records become bronze, silver and gold."""
 
-from contextlib import closing
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from dewlake.functions.times import time_literal
 from dewlake.layer import Layer
-from dewlake.plans.bronze import BatchLoad, pending_batches
-from dewlake.plans.gold import rebuild_gold
+from dewlake.operators.joins import salted_lookup
+from dewlake.plans import bronze
+from dewlake.plans.extract import parse_pages
+from dewlake.plans.gold import fact_changes, rebuild_gold
 from dewlake.plans.scrape import scrape
-from dewlake.plans.silver import rebuild_silver
-from dewlake.session import one_ahead
+from dewlake.plans.silver import rebuild_silver, update_silver
+from dewlake.session import run_together
 from dewlake.sources import scratch
-from dewlake.sources.batches import Batches, batch_name
+from dewlake.sources.batches import batch_name, batch_time, in_batch
+from dewlake.sources.inbox import PAGES, Inbox
+from dewlake.sources.tables import Table
 from dewlake.sources.warehouse import Warehouse
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Load each crawl of `pages` that is not loaded yet, oldest first. Finished crawls are not read again.
+    """Load the new crawls of `pages`, oldest first, and repair the loaded ones that have more pages now.
 
-    The next crawl is parsed while this one is loaded. Where the reading of a product's reviews ended at a fault is
-    kept in `audit/review_stops`.
+    No page is parsed twice: what was read from it stays in `received/pages`. Where the reading of a product's reviews
+    ended at a fault is kept in `audit/review_stops`.
     """
-    batches = Batches(pages)
+    inbox, audit = Inbox(warehouse, PAGES), warehouse.table("audit/review_stops")
+    inbox.receive([pages], parse_pages)
 
-    def read_crawl(batch_ts: datetime) -> Layer:
-        scraped, stops = scrape(*batches.rows(batch_ts))
-        warehouse.table("audit/review_stops").part(batch_name(batch_ts)).replace(stops)
+    def read_crawls(*deliveries: str) -> Layer:
+        scraped, stops = scrape(*inbox.rows(*deliveries))
+        times = map(batch_time, deliveries)
+        run_together(warehouse.spark, *(partial(audit.part(batch_name(t)).replace, in_batch(stops, t)) for t in times))
         return scraped
 
-    pending = pending_batches(warehouse, batches)
-    with scratch.short_lived(warehouse.spark), closing(one_ahead(warehouse.spark, read_crawl, pending)) as crawls:
-        for batch_ts, scraped in zip(pending, crawls):
-            BatchLoad(warehouse, scraped, batch_ts).run()
+    bronze.load_deliveries(warehouse, inbox.deliveries(), read_crawls)
 
 
 def run_daily(warehouse: Warehouse, pages: DataFrame, database: str = "gold", new_reviews_only: bool = False) -> None:
     """Bring all three layers up to date, each from the stored tables of the one before.
 
     A layer that fails raises and leaves the later ones untouched. Running again completes the work. With
-    `new_reviews_only`, the texts of earlier days are not cleaned and written again; see `rebuild_silver`.
+    `new_reviews_only`, the texts of unchanged days are not cleaned and written again; see `update_silver`.
     """
     ingest_pages(warehouse, pages)
-    rebuild_silver(warehouse, warehouse.layer("bronze"), new_reviews_only)
+    if new_reviews_only:
+        update_silver(warehouse)
+    else:
+        rebuild_silver(warehouse, warehouse.layer("bronze"))
     rebuild_gold(warehouse, database, new_reviews_only)
+
+
+def refresh_by_batch(warehouse: Warehouse, scraped: Layer, database: str = "gold") -> None:
+    """Carry each new batch of `scraped` through all three layers, and log in `audit/fact_changes` what it did.
+
+    A batch's changes are logged before its star is published and never again, so a restart neither loses nor repeats
+    them. Loads that reached bronze by another way are logged together, under the newest of them.
+    """
+    log = warehouse.table("audit/fact_changes")
+
+    def refresh() -> None:
+        due = [name for name in bronze.finished_loads(warehouse) if name not in log.notes("published_")]
+        if due:
+            update_silver(warehouse)
+            rebuild_gold(warehouse, database, True, partial(_log_changes, warehouse, log.part(due[-1]), due[-1]))
+        for name in due:
+            log.part(due[-1]).note(f"published_{name}")
+
+    refresh()
+    bronze.load_scraped(warehouse, scraped, after_each=refresh)
+
+
+def _log_changes(warehouse: Warehouse, entry: Table, delivery: str, old_fact: DataFrame, new_fact: DataFrame) -> None:
+    if entry.is_finished():
+        return
+    with scratch.short_lived(warehouse.spark):
+        changes = stored = scratch.materialize(fact_changes(old_fact, new_fact))
+        for kind in bronze.CHILD_KINDS:
+            urls = bronze.issued_ids(warehouse, kind).withColumnRenamed("id", f"{kind}_id")
+            changes = salted_lookup(changes, urls, f"{kind}_id", "review_id", how="left", hot_in=stored)
+        entry.replace(changes.withColumn("batch_ts", time_literal(batch_time(delivery))))
+    entry.mark_finished()

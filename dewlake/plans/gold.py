@@ -1,5 +1,6 @@
 """Silver to gold: a star schema with one fact row per review, and the wide mart that dashboards filter."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from dewlake import schemas
 from dewlake.layer import KINDS, Layer
-from dewlake.operators.joins import lookup, salted_lookup
-from dewlake.plans.silver import read_silver
+from dewlake.operators.joins import salted_lookup, stack
+from dewlake.plans.silver import by_date, read_silver
 from dewlake.session import run_together
+from dewlake.sources.scratch import materialize
 from dewlake.sources.warehouse import Warehouse
 
 MART_COLUMNS = (
@@ -55,7 +57,7 @@ def shelved_products(silver: Layer) -> DataFrame:
     categories = silver.categories.groupBy(F.col("id").alias("category_id")).agg(
         F.any_value("category_name").alias("category_name")
     )
-    return lookup(products, categories, "category_id")
+    return salted_lookup(products, categories, "category_id", "product_id")
 
 
 def shelved_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -77,31 +79,75 @@ def review_mart(silver: Layer) -> DataFrame:
     return wide_reviews(silver).select(*MART_COLUMNS)
 
 
-def rebuild_gold(warehouse: Warehouse, database: str = "gold", new_reviews_only: bool = False) -> None:
-    """Replace the four gold tables from stored silver and publish them in the catalog as `<database>.<table>`.
-
-    With `new_reviews_only`, the review dimension is extended instead. The fact is always rebuilt, since any of its rows
-    may have gained or lost its product, but it reads no text.
-    """
-    silver = read_silver(warehouse)
-    star = {
+def star_tables(silver: Layer) -> dict[str, DataFrame]:
+    return {
         "dim_category": dim_category(silver.categories),
         "dim_product": dim_product(silver.products),
         "dim_review": dim_review(silver.reviews),
-        "fact_product_review": fact_product_review(silver),
+        "fact_product_review": by_date(fact_product_review(silver)),
     }
 
-    def rebuild(name: str) -> None:
-        table = warehouse.table(f"gold/{name}")
-        write = table.catch_up if new_reviews_only and name == "dim_review" else table.replace
-        write(star[name])
-        table.publish(f"{database}.{name}")
 
-    warehouse.spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-        args={"name": database, "location": f"{warehouse.root}/gold"},
-    )
-    run_together(warehouse.spark, *(partial(rebuild, name) for name in star))
+def rebuild_gold(
+    warehouse: Warehouse,
+    database: str = "gold",
+    new_reviews_only: bool = False,
+    before_switch: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> None:
+    """Replace the four gold tables from stored silver and publish them in the catalog as `<database>.<table>`.
+
+    The new star is built beside the old one, which stays readable until all four are complete, and after a crash.
+    `before_switch` is called at that point with the old and the new fact table.
+
+    With `new_reviews_only`, the review dimension takes over only the loads that silver has gained or changed. The fact
+    is always rebuilt, since any of its rows may have gained or lost its product, but it reads no text.
+    """
+    contents, history = star_tables(read_silver(warehouse)), warehouse.table("silver/review")
+    star = warehouse.star()
+    old, new = star.current(), star.idle()
+    if star.exists():
+        # A run that stopped just after its switch has left the names on the folders that are about to be written.
+        _publish(warehouse, database)
+    writes = {name: partial(new[name].replace, rows) for name, rows in contents.items()}
+    if new_reviews_only:
+        if old["dim_review"].only_grows_with(history):
+            new["dim_review"] = old["dim_review"]
+        writes["dim_review"] = partial(new["dim_review"].catch_up, history, dim_review)
+    run_together(warehouse.spark, *writes.values())
+    if before_switch:
+        before_switch(old["fact_product_review"].read(), new["fact_product_review"].read())
+    star.switch_to(new)
+    _publish(warehouse, database)
+
+
+def _publish(warehouse: Warehouse, database: str) -> None:
+    spark, tables = warehouse.spark, warehouse.star().current()
+    place = {"name": database, "location": f"{warehouse.root}/gold"}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", args=place)
+    run_together(spark, *(partial(table.publish, f"{database}.{name}") for name, table in tables.items()))
+
+
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The fact rows that were `inserted`, `deleted` or `moved` to another category, as `change_kind` says.
+
+    A checksum per product shows where earlier reviews changed, and only those products are compared row by row.
+    """
+    last_id = old.agg(F.max("review_id")).first()[0]
+    is_earlier = (F.col("review_id") <= F.lit(last_id)).eqNullSafe(True)
+    difference = F.bit_xor(F.xxhash64("review_id", "category_id")).alias("difference")
+    checksums = stack([old, new.where(is_earlier)]).groupBy("product_id").agg(difference)
+    touched = materialize(checksums.where(F.col("difference") != 0).select("product_id"))
+    before = salted_lookup(old, touched, "product_id", "review_id", how="left_semi")
+    after = salted_lookup(new.where(is_earlier), touched, "product_id", "review_id", how="left_semi")
+
+    def as_struct(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("review_id", F.struct(*schemas.FACT.names).alias(name))
+
+    both = as_struct(before, "old").join(as_struct(stack([after, new.where(~is_earlier)]), "new"), "review_id", "full")
+    kind = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
+    kind = kind.when(F.col("old.category_id") != F.col("new.category_id"), "moved")
+    changes = both.select(kind.alias("change_kind"), F.coalesce("new", "old").alias("row"))
+    return changes.dropna().select("change_kind", "row.*")
 
 
 def read_star(spark: SparkSession, database: str = "gold") -> DataFrame:
@@ -109,5 +155,7 @@ def read_star(spark: SparkSession, database: str = "gold") -> DataFrame:
     categories, products, reviews = (
         spark.table(f"{database}.dim_{kind}").withColumnRenamed("id", f"{kind}_id") for kind in KINDS
     )
-    star = salted_lookup(spark.table(f"{database}.fact_product_review"), products, "product_id", "review_id")
-    return lookup(star, categories, "category_id").join(reviews.select("review_id", "review_text"), "review_id")
+    fact = spark.table(f"{database}.fact_product_review")
+    star = salted_lookup(fact, products, "product_id", "review_id")
+    star = salted_lookup(star, categories, "category_id", "review_id", hot_in=fact)
+    return star.join(reviews.select("review_id", "review_text"), "review_id")

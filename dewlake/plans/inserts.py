@@ -14,7 +14,7 @@ from dewlake.operators.groups import first_per_key
 from dewlake.operators.joins import lookup, stack
 from dewlake.operators.ordering import assign_surrogate_ids, highest_id
 from dewlake.plans import records
-from dewlake.plans.bronze import ADDED_PART, finished_batches, is_loaded_daily
+from dewlake.plans.bronze import ADDED_PART, is_loaded_daily, load_counts, next_review_id
 from dewlake.session import run_together
 from dewlake.sources.batches import batch_name, in_batch
 from dewlake.sources.tables import Table
@@ -67,15 +67,16 @@ def insert_products(warehouse: Warehouse, scraped_products: DataFrame) -> None:
     """Add the products whose URL is not stored yet. The first record of a URL wins, and with it its category."""
     _refuse_daily_catalog(warehouse)
     stored = warehouse.layer("bronze")
-    screened = records.screen_products(_unseen(warehouse, "product", scraped_products), stored.categories)
-    new = records.skip_existing_products(records.first_per_url(screened, "product_url"), stored.products)
-    _add(warehouse, "product", new)
+    unseen = _unseen(warehouse, "product", records.with_position(scraped_products))
+    screened = records.screen_products(unseen, stored.categories, hot_in=scraped_products)
+    new = records.skip_existing_products(screened, stored.products, hot_in=scraped_products)
+    _add(warehouse, "product", records.first_per_url(new, "product_url"))
 
 
 def append_reviews(warehouse: Warehouse, scraped_reviews: DataFrame) -> None:
     """Add every review of a stored product to the history, even if an equal review is there."""
-    products = warehouse.table("bronze/product").read()
-    _add(warehouse, "review", records.screen_reviews(_unseen(warehouse, "review", scraped_reviews), products))
+    products, unseen = warehouse.table("bronze/product").read(), _unseen(warehouse, "review", scraped_reviews)
+    _add(warehouse, "review", records.screen_reviews(unseen, products, hot_in=scraped_reviews))
 
 
 def merge_new_reviews(warehouse: Warehouse, scraped_reviews: DataFrame) -> None:
@@ -84,7 +85,8 @@ def merge_new_reviews(warehouse: Warehouse, scraped_reviews: DataFrame) -> None:
     The history takes part through its distinct review identities, so none of its texts is shuffled.
     """
     stored = warehouse.layer("bronze")
-    resolved = records.resolve_product_id(_unseen(warehouse, "review", scraped_reviews), stored.products)
+    unseen = _unseen(warehouse, "review", scraped_reviews)
+    resolved = records.resolve_product_id(unseen, stored.products, hot_in=scraped_reviews)
     keyed = resolved.withColumn("reason", records.lacks_parent("product")).withColumns(
         {
             "identity": F.when(records.is_accepted(), F.struct(*review_identity())),
@@ -114,8 +116,7 @@ def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
     Where the daily load is at work, the batches that it has not finished are left to it.
     """
     if is_loaded_daily(warehouse):
-        finished = warehouse.table("audit/loads").read_parts(finished_batches(warehouse))
-        delivered = lookup(delivered, finished.select("batch_ts"), "batch_ts", how="left_semi")
+        delivered = lookup(delivered, load_counts(warehouse).select("batch_ts"), "batch_ts", how="left_semi")
     taken = stack([loaded_rows(warehouse, kind), warehouse.table(f"rejected/{kind}").read()])
     recent = taken.where(F.col("seq") >= delivered.agg(F.min("seq")).scalar()).select(*records.RECORD_ORDER)
     return records.unique_records(delivered).join(recent, list(records.RECORD_ORDER), "left_anti")
@@ -123,7 +124,7 @@ def _unseen(warehouse: Warehouse, kind: str, delivered: DataFrame) -> DataFrame:
 
 def _add(warehouse: Warehouse, kind: str, screened: DataFrame) -> None:
     """Append the accepted records under the next free ids, and the others to the rejected ones."""
-    next_id = highest_id(warehouse.table(f"bronze/{kind}").read()) + 1
+    next_id = next_review_id(warehouse) if kind == "review" else highest_id(_target(warehouse, kind).read()) + 1
     prepared = assign_surrogate_ids(screened, records.RECORD_ORDER, next_id, records.is_accepted())
     run_together(
         warehouse.spark,

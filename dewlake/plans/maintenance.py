@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewlake.layer import Layer
-from dewlake.operators.groups import first_per_key
-from dewlake.operators.joins import lookup, salted_lookup, stack
+from dewlake.operators.groups import first_per_key, last_per_key
+from dewlake.operators.joins import lookup, salted_lookup
 from dewlake.operators.ordering import assign_surrogate_ids, highest_id
 from dewlake.plans.inserts import import_bronze
 from dewlake.plans.silver import load_date
+from dewlake.sources import scratch
 from dewlake.sources.batches import Batches
-from dewlake.sources.tables import SwappedTable
+from dewlake.sources.tables import MergedTable
 from dewlake.sources.warehouse import Warehouse
 
 MERGED_VALUES = ("rating", "reviews", "price")
@@ -60,41 +61,46 @@ def daily_catalogs(scraped_products: DataFrame) -> DataFrame:
     return first_per_key(scraped_products.where(F.col("product_url").isNotNull()), ["product_url", "batch_ts"], ["seq"])
 
 
+def catalog_history(warehouse: Warehouse) -> MergedTable:
+    """The last known values of every URL ever listed, which `upsert_catalog` keeps beside the layers."""
+    versions = warehouse.swapped_table("history/catalog")
+    return MergedTable(versions, lambda rows: last_per_key(rows, ["product_url"], [_recency("updated_at")]))
+
+
 def upsert_catalog(warehouse: Warehouse, bronze_products: DataFrame, scraped_products: DataFrame) -> None:
-    """Merge scraped ratings, review counts and prices into `history/catalog`, batch by batch.
+    """Merge scraped ratings, review counts and prices into `catalog_history`, which starts as `bronze_products`.
 
-    That table stands beside the layers and keeps the last known values of every URL ever listed, starting from
-    `bronze_products`. A URL keeps its id, so old reviews still point to it, and new URLs get ids above those of
-    `bronze_products`. Merging a batch again, or late, undoes no newer one.
+    A URL keeps its id, so old reviews still point to it, and new URLs get ids above those of `bronze_products`. The
+    stored ids are looked up once for all batches, and each batch then appends just the rows that it changes. The record
+    of the newest batch with the lowest `seq` wins, whenever it comes and however often.
     """
-    catalog = warehouse.swapped_table("history/catalog")
-    if not catalog.exists():
+    catalog = catalog_history(warehouse)
+    if not catalog.versions.exists():
         stored = first_per_key(bronze_products.where(F.col("product_url").isNotNull()), ["product_url"], ["id"])
-        catalog.replace(
-            stored.withColumns(
-                {"stored_id": F.col("id"), "status": F.lit("untouched"), "updated_at": F.col("created_at")}
-            )
-        )
-    last_bronze_id = highest_id(bronze_products)
-    batches = Batches(scraped_products.select("product_url", "batch_ts", "seq", *MERGED_VALUES))
-    for batch_ts in batches.times:
-        _merge_batch(catalog, daily_catalogs(*batches.rows(batch_ts)), last_bronze_id)
-
-
-def _merge_batch(catalog: SwappedTable, batch: DataFrame, last_bronze_id: int) -> None:
-    current = catalog.read()
-    merged_at = F.when(F.col("status") != "untouched", F.col("updated_at")).alias("merged_at")
-    known = current.select("product_url", F.col("id").alias("known_id"), "stored_id", merged_at)
-    changes = batch.join(known, "product_url", "left").where(
-        F.col("merged_at").isNull() | (F.col("batch_ts") > F.col("merged_at"))
-    )
-    next_id = max(highest_id(current), last_bronze_id) + 1
-    changes = assign_surrogate_ids(changes, ["seq"], next_id, F.col("known_id").isNull()).select(
-        "product_url",
-        F.coalesce("known_id", "id").alias("id"),
-        "stored_id",
-        F.when(F.col("stored_id").isNull(), "inserted").otherwise("matched").alias("status"),
-        *MERGED_VALUES,
-        F.col("batch_ts").alias("updated_at"),
+        untouched = ("id AS stored_id", "'untouched' AS status", "created_at AS updated_at", "NULL AS seq")
+        catalog.add(stored.selectExpr("*", *untouched))
+    with scratch.short_lived(warehouse.spark):
+        news = daily_catalogs(scraped_products.select("product_url", "batch_ts", "seq", *MERGED_VALUES))
+        changes = Batches(_changes(catalog.versions.read(), scratch.materialize(news), highest_id(bronze_products)))
+        for batch_ts in changes.times:
+            catalog.add(*changes.rows(batch_ts))
+
+
+def _recency(time: str) -> Column:
+    """What orders the versions of a catalogue row: any scraped one beats the stored one, which has no `seq`."""
+    return F.expr(f"struct(seq IS NOT NULL AS scraped, {time} AS batch, ~seq AS turn)")
+
+
+def _changes(versions: DataFrame, news: DataFrame, last_bronze_id: int) -> DataFrame:
+    """Those of `news` that beat the stored version of their URL, as rows of the catalogue."""
+    known = versions.join(news, "product_url", "left_semi").groupBy("product_url", "id", "stored_id")
+    known = known.agg(F.max(_recency("updated_at")).alias("held")).withColumnRenamed("id", "known_id")
+    urls = news.groupBy("product_url").agg(F.min(F.struct("batch_ts", "seq")).alias("debut"))
+    urls = urls.join(known, "product_url", "left")
+    next_id = max(highest_id(versions), last_bronze_id) + 1
+    numbered = assign_surrogate_ids(urls, ["debut"], next_id, F.col("known_id").isNull())
+    winners = news.join(numbered, "product_url").where(F.col("held").isNull() | (_recency("batch_ts") > F.col("held")))
+    status = F.when(F.col("stored_id").isNull(), "inserted").otherwise("matched")
+    return scratch.materialize(
+        winners.withColumns({"id": F.coalesce("known_id", "id"), "status": status, "updated_at": F.col("batch_ts")})
     )
-    catalog.replace(stack([current.join(changes, "product_url", "left_anti"), changes]))

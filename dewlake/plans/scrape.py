@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from dewlake.functions import urls
 from dewlake.functions.catalog import NO_PRICE
 from dewlake.layer import Layer
-from dewlake.operators.groups import first_per_key, last_per_key
+from dewlake.operators.groups import last_per_key
 from dewlake.operators.joins import lookup
 from dewlake.plans import extract
+from dewlake.schemas import PAGE_CONTENT
 from dewlake.sources.scratch import materialize
 
 
-def last_fetches(pages: DataFrame, *kinds: str) -> DataFrame:
-    """The parsed pages of the given kinds. Of a crawl's fetches of one URL only the last counts, even if it failed."""
-    return last_per_key(extract.parse_pages(pages, *kinds), ["url", "batch_ts", "page_kind"], ["seq"])
+def last_fetches(parsed: DataFrame, kind: str) -> DataFrame:
+    """The parsed pages of a kind. Of a crawl's fetches of one URL only the last counts, even if it failed."""
+    return last_per_key(extract.of_kind(parsed, kind), ["url", "batch_ts", "page_kind"], ["seq"])
 
 
 def attach_price(cards: DataFrame, prices: DataFrame) -> DataFrame:
@@ -37,69 +38,71 @@ class ReadReviews(NamedTuple):
     stops: DataFrame
 
 
-def truncate_at_first_error(fetches: DataFrame) -> ReadReviews:
+def truncate_at_first_error(parsed: DataFrame) -> ReadReviews:
     """Read each product's review pages in order, up to its first malformed card or page without cards.
 
     The stop is the minimum over a product's faulty pages, joined back to all of them. Unlike a running window, this
-    spreads a product with any number of pages over many tasks. `fetches` is read twice, so materialize it.
+    spreads a product with any number of pages over many tasks. All of it is settled on an outline of the pages, which
+    the texts join once at the end. `parsed` is so read twice; it should be a stored table.
     """
     first_malformed = F.array_position(F.transform("review_cards", extract.is_malformed), True).cast("int")
-    pages = extract.of_kind(fetches, "reviews").withColumns(
-        {
-            "product": F.struct("batch_ts", "parent_url"),
-            "turn": F.struct(F.col("page_no").isNull().alias("unnumbered"), "page_no", "seq"),
-            "bad_card": F.nullif(first_malformed, F.lit(0)),
-        }
+    outline = parsed.withColumn("card_pos", F.nullif(first_malformed, F.lit(0))).select(
+        *("seq", "batch_ts", "url", "page_kind", "parent_url", "page_no", "card_pos"),
+        F.coalesce(F.col("card_pos") - 1, F.size("review_cards")).alias("sound_cards"),
     )
-    faults = pages.where(F.col("bad_card").isNotNull() | (F.size("review_cards") == 0))
-    stops = first_per_key(faults.select("product", "turn", "url", "bad_card"), ["product"], ["turn"])
-    reached = lookup(pages, stops.select("product", F.col("turn").alias("last_turn")), "product", how="left").where(
-        F.col("last_turn").isNull() | (F.col("turn") <= F.col("last_turn"))
-    )
-    sound_cards = F.slice("review_cards", 1, F.coalesce(F.col("bad_card") - 1, F.size("review_cards")))
+    turn = F.struct(F.col("page_no").isNull().alias("unnumbered"), "page_no", "seq")
+    pages = last_fetches(outline, "reviews").withColumns({"product": F.struct("batch_ts", "parent_url"), "turn": turn})
+    faults = pages.where(F.col("card_pos").isNotNull() | (F.col("sound_cards") == 0))
+    last_turns = faults.groupBy("product").agg(F.min("turn").alias("last_turn"))
+    is_reached = F.col("last_turn").isNull() | (F.col("turn") <= F.col("last_turn"))
+    reached = lookup(pages, last_turns, "product", how="left").where(is_reached).drop("product")
+    reached = materialize(reached.withColumn("is_stop", F.expr("turn = last_turn")).drop("turn", "last_turn"))
+
+    kept = parsed.join(reached.select("seq", "batch_ts", "sound_cards"), ["seq", "batch_ts"])
+    reviews = extract.review_cards(kept.withColumn("review_cards", F.slice("review_cards", 1, F.col("sound_cards"))))
+    reason = F.when(F.col("card_pos").isNull(), "page without cards").otherwise("malformed card").alias("reason")
+    stops = reached.where("is_stop").withColumnRenamed("parent_url", "product_url")
     return ReadReviews(
-        reviews=extract.review_cards(reached.withColumn("review_cards", sound_cards)).drop("malformed"),
-        stops=stops.select(
-            "product.batch_ts",
-            F.col("product.parent_url").alias("product_url"),
-            "turn.page_no",
-            "turn.seq",
-            F.col("bad_card").alias("card_pos"),
-            "url",
-            F.when(F.col("bad_card").isNull(), "page without cards").otherwise("malformed card").alias("reason"),
-        ),
+        reviews.drop("malformed"), stops.select("batch_ts", "product_url", "page_no", "seq", "card_pos", "url", reason)
     )
 
 
 def scrape_categories(pages: DataFrame) -> DataFrame:
     """Each crawl's category links, repeated ones included."""
-    return extract.category_links(last_fetches(pages, "landing"))
+    return extract.category_links(last_fetches(extract.parse_pages(pages, "landing"), "landing"))
 
 
 def scrape_products(pages: DataFrame) -> DataFrame:
     """Each crawl's product cards with their prices, all as raw text."""
-    cards = extract.product_cards(last_fetches(pages, "listing"))
-    return attach_price(cards, extract.product_prices(last_fetches(pages, "product")))
+    listings = extract.parse_pages(pages, "listing", fields=["product_cards"])
+    return _priced_cards(listings, extract.parse_pages(pages, "product", fields=["price"]))
 
 
 def scrape_reviews(pages: DataFrame) -> ReadReviews:
     """Each crawl's reviews. A fault affects only its own product in its own crawl."""
-    return truncate_at_first_error(materialize(last_fetches(pages, "reviews")))
+    return truncate_at_first_error(materialize(extract.parse_pages(pages, "reviews", fields=["review_cards"])))
+
+
+def scrape(parsed: DataFrame) -> tuple[Layer, DataFrame]:
+    """All records of the stored `parsed` pages, each with its place `pos` on its page, and the review stops."""
 
+    def with_only(field: str) -> DataFrame:
+        return parsed.drop(*(name for name in PAGE_CONTENT.names if name != field))
 
-def scrape(pages: DataFrame) -> tuple[Layer, DataFrame]:
-    """All records of `pages` from one parse, each with its place `pos` on its page, and the review stops."""
-    fetches = materialize(last_fetches(pages))
-    reviews, stops = truncate_at_first_error(fetches)
-    products = attach_price(extract.product_cards(fetches), extract.product_prices(fetches))
+    reviews, stops = truncate_at_first_error(parsed)
     records = Layer(
-        extract.category_links(fetches).withColumnRenamed("link_pos", "pos"),
-        products.withColumnRenamed("card_pos", "pos"),
+        extract.category_links(last_fetches(with_only("links"), "landing")).withColumnRenamed("link_pos", "pos"),
+        _priced_cards(with_only("product_cards"), with_only("price")).withColumnRenamed("card_pos", "pos"),
         reviews.withColumnRenamed("card_pos", "pos").drop("page_no"),
     )
     return records, stops
 
 
+def _priced_cards(listings: DataFrame, product_pages: DataFrame) -> DataFrame:
+    cards = extract.product_cards(last_fetches(listings, "listing"))
+    return attach_price(cards, extract.product_prices(last_fetches(product_pages, "product")))
+
+
 def _page_urls(rows: DataFrame, link: str, address: Callable[[Column, Column], Column], max_page: int) -> DataFrame:
     if max_page < 1:
         raise ValueError(f"max_page must be at least 1, not {max_page}")

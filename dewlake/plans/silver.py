@@ -1,5 +1,6 @@
 """Bronze to silver: fill names, drop repeats and give raw text its proper types."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -106,27 +107,45 @@ def clean(bronze: Layer) -> Layer:
     return Layer(clean_categories(bronze.categories), clean_products(bronze.products), clean_reviews(bronze.reviews))
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: Layer, new_reviews_only: bool = False) -> None:
+def rebuild_silver(warehouse: Warehouse, bronze: Layer) -> None:
     """Replace the three silver tables and their list of findings, `audit/silver_findings`.
 
     Null or repeated ids would multiply rows in every later join, so they stop the job before anything is replaced.
-
-    A silver review depends on its bronze row alone. As long as bronze was only added to and no cleaning rule changed,
-    `new_reviews_only` therefore gives the same table without cleaning and rewriting the whole history.
     """
     require_sound_ids(bronze)
-    store(warehouse, clean(bronze), new_reviews_only)
-    warehouse.table("audit/silver_findings").replace(findings(read_silver(warehouse)))
+    store(warehouse, clean(bronze))
+    silver = read_silver(warehouse)
+    warehouse.table("audit/silver_findings").replace(findings(silver, _overlong("review", silver.reviews)))
+
+
+def update_silver(warehouse: Warehouse) -> None:
+    """Like `rebuild_silver` from stored bronze, but clean and check only the loads of reviews that are new or changed.
+
+    A silver review depends on its bronze row alone, so the tables are the same as long as no cleaning rule changed.
+    Of the other reviews only `product_id` is read, since a new catalogue can make any of them an orphan.
+    """
+    bronze, raw, history = warehouse.layer("bronze"), warehouse.table("bronze/review"), warehouse.table("silver/review")
+    low, high = raw.read_parts(history.lagging_parts(raw)).agg(F.min("id"), F.max("id")).first()
+    at_risk = F.col("id").between(F.lit(low), F.lit(high)) | F.col("id").isNull()
+    require_sound_ids(bronze._replace(reviews=bronze.reviews.where(at_risk)))
+    store(warehouse, clean(bronze), partial(history.catch_up, raw, lambda rows: by_date(clean_reviews(rows))))
+    overlong = warehouse.table("audit/overlong_reviews")
+    overlong.catch_up(history, partial(_overlong, "review"))
+    warehouse.table("audit/silver_findings").replace(findings(read_silver(warehouse), overlong.read()))
+
+
+def by_date(rows: DataFrame) -> DataFrame:
+    """Order each file's reviews by date, without a shuffle, so that a date filter skips most of its pages."""
+    return rows.sortWithinPartitions("review_date")
 
 
-def store(warehouse: Warehouse, silver: Layer, new_reviews_only: bool = False) -> None:
-    """Replace the three silver tables, creating missing ones."""
-    history = warehouse.table("silver/review")
+def store(warehouse: Warehouse, silver: Layer, write_reviews: Callable[[], None] | None = None) -> None:
+    """Replace the three silver tables, creating missing ones. `write_reviews` may take over the largest."""
     run_together(
         warehouse.spark,
         partial(warehouse.table("silver/category").replace, silver.categories),
         partial(warehouse.table("silver/product").replace, silver.products),
-        partial(history.catch_up if new_reviews_only else history.replace, silver.reviews),
+        write_reviews or partial(warehouse.table("silver/review").replace, by_date(silver.reviews)),
     )
     for kind in KINDS:
         warehouse.table(f"silver/{kind}").mark_finished()
@@ -150,27 +169,31 @@ def require_sound_ids(layer: Layer) -> None:
         raise IntegrityError("null or repeated ids: " + ", ".join(f"{rows} {kind} rows" for kind, rows in counts))
 
 
-def findings(silver: Layer) -> DataFrame:
+def findings(silver: Layer, overlong_reviews: DataFrame) -> DataFrame:
     """Faults that are reported but stay in silver: orphans, repeated product URLs and over-long values."""
-
-    def listed(rows: DataFrame, kind: str, finding: str, column: Column, row_id: str, detail: str) -> DataFrame:
-        values = [F.lit(kind), F.lit(finding), column, row_id, F.col(detail).cast("string")]
-        return rows.select(*values).toDF("table_name", "finding", "column_name", "id", "detail")
-
     homeless_products = orphans(silver.products, "category_id", silver.categories)
     homeless_reviews = orphans(silver.reviews, "product_id", silver.products)
     shared_urls = repeated_keys(silver.products, "product_url")
     found = [
-        listed(homeless_products, "product", "orphan", F.lit("category_id"), "id", "missing_id"),
-        listed(homeless_reviews, "review", "orphan", F.lit("product_id"), "id", "missing_id"),
-        listed(shared_urls, "product", "repeated", F.lit("product_url"), "first_id", "key_value"),
+        _listed(homeless_products, "product", "orphan", F.lit("category_id"), "id", "missing_id"),
+        _listed(homeless_reviews, "review", "orphan", F.lit("product_id"), "id", "missing_id"),
+        _listed(shared_urls, "product", "repeated", F.lit("product_url"), "first_id", "key_value"),
+        _overlong("category", silver.categories),
+        _overlong("product", silver.products),
     ]
-    for kind, rows in silver.by_kind().items():
-        types = dict(rows.dtypes)
-        limits = {name: limit for name, limit in schemas.LENGTH_LIMITS[kind].items() if types[name] == "string"}
-        too_long = overlong_values(rows, "id", limits)
-        found.append(listed(too_long, kind, "too long", F.col("column_name"), "row_id", "actual_length"))
-    return stack(found)
+    return stack([*found, overlong_reviews])
+
+
+def _overlong(kind: str, rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    limits = {name: limit for name, limit in schemas.LENGTH_LIMITS[kind].items() if types[name] == "string"}
+    too_long = overlong_values(rows, "id", limits)
+    return _listed(too_long, kind, "too long", F.col("column_name"), "row_id", "actual_length")
+
+
+def _listed(rows: DataFrame, kind: str, finding: str, column: Column, row_id: str, detail: str) -> DataFrame:
+    values = [F.lit(kind), F.lit(finding), column, row_id, F.col(detail).cast("string")]
+    return rows.select(*values).toDF("table_name", "finding", "column_name", "id", "detail")
 
 
 def rebuild_summary(warehouse: Warehouse, bronze: Layer) -> DataFrame:

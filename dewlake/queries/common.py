@@ -3,8 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewlake.layer import Layer
+from dewlake.operators.joins import salted_lookup, stack
 from dewlake.plans.silver import clean
 from dewlake.sources.inputs import read_bronze
 from dewlake.sources.warehouse import Warehouse
@@ -22,6 +24,30 @@ def rebuilt(table_name: str, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def bronze_listing(stored: Layer, product_ids: DataFrame) -> DataFrame:
+    """Every row of the bronze tables in one list, with the URL that its parent's id stands for."""
+
+    def with_parent_url(rows: DataFrame, parent: str, ids: DataFrame) -> DataFrame:
+        urls = ids.select("id", f"{parent}_url").toDF(f"{parent}_id", "parent_url")
+        return salted_lookup(rows, urls, f"{parent}_id", "id", how="left")
+
+    shown = {
+        "category": (stored.categories, {"category_name": "name", "category_url": "url"}),
+        "product": (
+            with_parent_url(stored.products, "category", stored.categories),
+            {"product_name": "name", "price": "detail", "product_url": "url"},
+        ),
+        "review": (
+            with_parent_url(stored.reviews, "product", product_ids),
+            {"id": "review_id", "reviewer_name": "name", "review_text": "detail"},
+        ),
+    }
+    listing = stack(
+        rows.withColumnsRenamed(names).withColumn("table_name", F.lit(kind)) for kind, (rows, names) in shown.items()
+    )
+    return listing.select("table_name", "review_id", "name", "detail", "url", "parent_url", "created_at")
+
+
 def temporary_database() -> str:
     """A catalog name for the gold tables of a temporary warehouse, so that they replace nobody's real ones."""
     return f"gold_{uuid.uuid4().hex}"

@@ -52,7 +52,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     stored, scraped = (read_input(spark, data_dir, name) for name in ("bronze_product", "scraped_products"))
     maintenance.upsert_catalog(warehouse, stored, scraped)
-    return warehouse.swapped_table("history/catalog").read()
+    return maintenance.catalog_history(warehouse).read().drop("seq")
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, url_part: str = "/products/mask/") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dewlake.plans.silver import clean, load_date
 from dewlake.queries.common import silver_view
 from dewlake.reports import catalog, links, prices, products, trends
-from dewlake.sources.inputs import read_bronze, read_input
+from dewlake.sources.inputs import read_bronze, read_input, read_scraped
 
 
 def product_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,12 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.product_price_history(read_input(spark, data_dir, "scraped_products"))
 
 
+def price_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scraped review with the price that its product had on the review's date."""
+    scraped = read_scraped(spark, data_dir)
+    return catalog.price_at_review(scraped.products, scraped.reviews)
+
+
 def product_category_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories under which each product was listed."""
     return catalog.product_category_bridge(read_input(spark, data_dir, "scraped_products"))

@@ -50,5 +50,5 @@ def dropped_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many scraped records of each batch would be set aside if they were added to bronze, and why."""
-    return quality.rejection_preview(read_scraped(spark, data_dir), read_bronze(spark, data_dir))
+    """How many scraped records of each batch the daily load would set aside, and why."""
+    return quality.rejection_preview(read_scraped(spark, data_dir))

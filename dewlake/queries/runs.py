@@ -1,11 +1,16 @@
 """Whole runs, each from an empty warehouse."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewlake.operators.joins import lookup, stack
+from dewlake.functions.times import time_literal
+from dewlake.layer import Layer
+from dewlake.operators.joins import salted_lookup, stack
 from dewlake.plans import bronze, daily, gold, silver
-from dewlake.queries.common import temporary_database
+from dewlake.queries.common import bronze_listing, temporary_database
+from dewlake.sources.batches import Batches
 from dewlake.sources.inputs import read_bronze, read_pages, read_scraped
 from dewlake.sources.warehouse import Warehouse
 
@@ -23,24 +28,28 @@ def pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every crawl, and list each stored row with the URL that its parent's id stands for."""
     warehouse = Warehouse.temporary(spark)
     daily.ingest_pages(warehouse, read_pages(spark, data_dir))
-    stored = warehouse.layer("bronze")
+    return bronze_listing(warehouse.layer("bronze"), bronze.issued_ids(warehouse, "product")).drop("review_id")
+
+
+def late_page_backfill(spark: SparkSession, data_dir: str, on_time_hours: int = 18) -> DataFrame:
+    """Ingest the pages fetched within `on_time_hours`, then the rest, and tell what became of each stored review."""
+    warehouse, pages = Warehouse.temporary(spark), read_pages(spark, data_dir)
+    is_on_time = F.col("fetched_at") <= F.col("batch_ts") + timedelta(hours=on_time_hours)
+    daily.ingest_pages(warehouse, pages.where(is_on_time))
+    first_late_id = bronze.next_review_id(warehouse)
+    daily.ingest_pages(warehouse, pages.where(~is_on_time))
 
-    def with_parent_url(rows: DataFrame, parent: str) -> DataFrame:
-        urls = warehouse.table(f"bronze/{parent}_ids").read().toDF(f"{parent}_id", "parent_url")
-        return lookup(rows, urls, f"{parent}_id", how="left")
-
-    shown = {
-        "category": (stored.categories, {"category_name": "name", "category_url": "url"}),
-        "product": (
-            with_parent_url(stored.products, "category"),
-            {"product_name": "name", "price": "detail", "product_url": "url"},
-        ),
-        "review": (with_parent_url(stored.reviews, "product"), {"reviewer_name": "name", "review_text": "detail"}),
-    }
-    listing = stack(
-        rows.withColumnsRenamed(names).withColumn("table_name", F.lit(kind)) for kind, (rows, names) in shown.items()
+    stored = warehouse.layer("bronze")
+    products = bronze.issued_ids(warehouse, "product").join(stored.products.select("id", "price"), "id", "left")
+    reviews = stack([stored.reviews, warehouse.table("withdrawn/review").read()])
+    status = F.when(F.col("reason").isNotNull(), "withdrawn").when(F.col("id") < first_late_id, "kept")
+    shown = ("batch_ts", "product_url", "reviewer_name", "review_text", "price")
+    return (
+        salted_lookup(reviews, products.withColumnRenamed("id", "product_id"), "product_id", "id")
+        .withColumn("status", status.otherwise("added"))
+        .withColumnsRenamed({"pos": "card_pos", "id": "review_id", "created_at": "batch_ts"})
+        .select("seq", "card_pos", "review_id", "status", *shown)
     )
-    return listing.select("table_name", "name", "detail", "url", "parent_url", "created_at")
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +72,17 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scraped batches in a run that stops before the last one's reviews, resume it, and return the counts."""
     warehouse, scraped = Warehouse.temporary(spark), read_scraped(spark, data_dir)
-    loads = bronze.pending_loads(warehouse, scraped)
-    for load in loads[:-1]:
-        load.run()
-    if loads:
-        loads[-1].write(loads[-1].prepare_catalog())
+    times = Batches(*scraped).times
+    if times:
+        is_earlier = F.col("batch_ts") < time_literal(times[-1])
+        bronze.load_scraped(warehouse, Layer(*(rows.where(is_earlier) for rows in scraped)))
+        stopped = bronze.BatchLoad(warehouse, scraped, times[-1])
+        stopped.write(stopped.prepare_catalog(), times[-1])
     return bronze.load_scraped(warehouse, scraped)
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each scraped batch through all three layers, and return the log of what it changed in the fact table."""
+    warehouse = Warehouse.temporary(spark)
+    daily.refresh_by_batch(warehouse, read_scraped(spark, data_dir), temporary_database())
+    return warehouse.table("audit/fact_changes").read()

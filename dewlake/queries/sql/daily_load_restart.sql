@@ -1,5 +1,5 @@
 WITH categories AS (
-    SELECT DISTINCT * FROM scraped_categories WHERE coalesce(length(category_name), 0) <= 255
+    SELECT * FROM fitting_categories
 ), products AS (
     SELECT * FROM fitting_products SEMI JOIN categories USING (batch_ts, category_url)
 ), accepted (table_name, seq, url, passed) AS (

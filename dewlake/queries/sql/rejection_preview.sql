@@ -2,12 +2,14 @@ WITH delivered (table_name, input_name, seq, batch_ts, parent_fault) AS (
     SELECT 'category', 'scraped_categories', seq, batch_ts, NULL FROM scraped_categories
     UNION
     SELECT 'product', 'scraped_products', seq, batch_ts, CASE WHEN category_url IS NULL THEN 'no category link'
-        WHEN (category_url IN (SELECT category_url FROM bronze_category)) IS NOT TRUE THEN 'unknown category' END
-    FROM scraped_products
+        WHEN NOT EXISTS (FROM fitting_categories c WHERE c.batch_ts = p.batch_ts AND c.category_url = p.category_url)
+        THEN 'unknown category' END
+    FROM scraped_products p
     UNION
     SELECT 'review', 'scraped_reviews', seq, batch_ts, CASE WHEN product_url IS NULL THEN 'no product link'
-        WHEN (product_url IN (SELECT product_url FROM bronze_product)) IS NOT TRUE THEN 'unknown product' END
-    FROM scraped_reviews
+        WHEN NOT EXISTS (FROM loaded_products p WHERE p.batch_ts = r.batch_ts AND p.product_url = r.product_url)
+        THEN 'unknown product' END
+    FROM scraped_reviews r
 ), overlong AS (
     SELECT table_name AS input_name, row_id AS seq, min_by(column_name, list_position([
         'category_name', 'product_name', 'brand_name', 'rating', 'reviews', 'price',

@@ -67,4 +67,4 @@ def stream_latest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per product while scraped product records arrive out of order."""
     warehouse = Warehouse.temporary(spark)
     drain(spark, catalog.latest_catalog(replay_input(spark, data_dir, "scraped_products"), warehouse))
-    return warehouse.swapped_table("live/catalog").read()
+    return catalog.live_catalog(warehouse).read()

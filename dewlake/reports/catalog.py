@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewlake.functions.catalog import price_amount
-from dewlake.operators.joins import lookup
+from dewlake.operators.joins import lookup, salted_lookup
 from dewlake.plans.maintenance import daily_catalogs
+from dewlake.plans.records import stamp_batch
+from dewlake.plans.silver import clean_review_fields
 from dewlake.schemas import TIME, columns
 from dewlake.sources.batches import Batches
+from dewlake.sources.scratch import materialize
 
 
 def _run_calendar(scraped: DataFrame) -> DataFrame:
@@ -68,6 +71,24 @@ def product_price_history(scraped_products: DataFrame) -> DataFrame:
     )
 
 
+def price_at_review(scraped_products: DataFrame, scraped_reviews: DataFrame) -> DataFrame:
+    """Each scraped review with the price in force on its date, since when that held, and the product's latest price.
+
+    This is an as-of join. A product has at most one period per daily run, so its periods travel as one short array,
+    and a review picks from it without being paired with each or sorted among the product's other reviews.
+    """
+    periods = F.sort_array(F.collect_list(F.struct("valid_from", "price")), asc=False).alias("periods")
+    timelines = materialize(product_price_history(scraped_products).groupBy("product_url").agg(periods))
+    reviews = clean_review_fields(stamp_batch(scraped_reviews)).select("seq", "product_url", "rating", "review_date")
+    in_force = F.get(F.filter("periods", lambda period: F.to_date(period["valid_from"]) <= F.col("review_date")), 0)
+    return salted_lookup(reviews.distinct(), timelines, "product_url", "seq", "left", hot_in=scraped_reviews).select(
+        *reviews.columns,
+        in_force["price"].alias("price"),
+        in_force["valid_from"].alias("price_since"),
+        F.get("periods", 0)["price"].alias("latest_price"),
+    )
+
+
 def product_category_bridge(scraped_products: DataFrame) -> DataFrame:
     """Every category under which a product was listed. The primary one came first, and is the one a load stores."""
     listings = scraped_products.dropna(subset=["product_url", "category_url"])

@@ -20,7 +20,8 @@ def crawl_frontier(pages: DataFrame) -> DataFrame:
     """
     first = F.lit(1)
     categories = scrape.scrape_categories(pages)
-    cards = extract.product_cards(scrape.last_fetches(pages, "listing"))
+    listings = extract.parse_pages(pages, "listing", fields=["product_cards"])
+    cards = extract.product_cards(scrape.last_fetches(listings, "listing"))
     linked = [
         categories.select("batch_ts", urls.listing_url(F.col("category_url"), first).alias("listing")),
         cards.select(

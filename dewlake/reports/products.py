@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewlake.functions.reviews import UNKNOWN
 from dewlake.layer import Layer
 from dewlake.operators.groups import top_per_group
-from dewlake.operators.joins import lookup, stack
+from dewlake.operators.joins import salted_lookup, stack
 from dewlake.operators.ordering import accumulate
 from dewlake.plans.gold import shelved_products
 from dewlake.reports.totals import rated_products
@@ -93,7 +93,7 @@ def cheaper_alternative(silver: Layer) -> DataFrame:
     rungs = rated.groupBy("category_id", "price").agg(F.min(best_first).alias("best"))
     ladder = accumulate(rungs, "category_id", "price", "best", F.min).select("category_id", "price", "below")
     alternative = F.when(F.col("below.avg_rating") > F.col("avg_rating"), F.col("below"))
-    return lookup(rated, ladder, "category_id", "price").select(
+    return salted_lookup(rated, ladder, ["category_id", "price"], "product_id").select(
         *rated.columns,
         alternative["product_id"].alias("alternative_id"),
         alternative["price"].alias("alternative_price"),

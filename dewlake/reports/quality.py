@@ -168,16 +168,16 @@ def dropped_repeats(bronze: Layer) -> DataFrame:
     return stack(found)
 
 
-def rejection_preview(scraped: Layer, bronze: Layer) -> DataFrame:
-    """Per batch, table and reason, the records that would be set aside if they were added to `bronze`.
+def rejection_preview(scraped: Layer) -> DataFrame:
+    """Per batch, table and reason, the records that the daily load of `scraped` would set aside.
 
-    Nothing is written, so a delivery can be inspected before it is loaded. `first_seq` names a record to look at.
+    As in that load, a product needs an accepted category of its own batch, and a review an accepted product. Nothing
+    is written, so a delivery can be inspected before it is loaded. `first_seq` names a record to look at.
     """
-    screened = Layer(
-        records.screen_categories(scraped.categories),
-        records.screen_products(scraped.products, bronze.categories),
-        records.screen_reviews(scraped.reviews, bronze.products),
-    )
+    categories = records.screen_categories(scraped.categories)
+    products = records.screen_batch_products(scraped.products, categories)
+    placed_reviews = records.screen_batch_reviews(scraped.reviews, records.unnumbered(products, "product"))
+    screened = Layer(categories, products, placed_reviews)
     faults = stack(
         _labelled(records.rejected(rows).select("batch_ts", "reason", "seq"), table_name=kind)
         for kind, rows in screened.by_kind().items()

@@ -121,6 +121,7 @@ DIM_CATEGORY = SILVER_CATEGORY
 DIM_PRODUCT = columns(id=LONG, product_name=TEXT, brand_name=TEXT, price=LONG, product_url=TEXT)
 DIM_REVIEW = columns(id=LONG, review_text=TEXT, rating=INT, review_date=DATE)
 FACT = columns(product_id=LONG, review_id=LONG, category_id=LONG, rating=INT, thumb=INT, review_date=DATE)
+STAR = {"dim_category": DIM_CATEGORY, "dim_product": DIM_PRODUCT, "dim_review": DIM_REVIEW, "fact_product_review": FACT}
 
 INPUTS = {
     "crawl_pages": CRAWL_PAGES,
@@ -136,38 +137,54 @@ INPUTS = {
 # a load recognises what it has already taken. Both are null for imported rows.
 _ORIGIN = columns(seq=LONG, pos=INT)
 _REJECTION = columns(pos=INT, reason=TEXT)
+_FINDING = columns(table_name=TEXT, finding=TEXT, column_name=TEXT, id=LONG, detail=TEXT)
+_STANDING = columns(category_id=LONG, product_id=LONG, avg_rating=DOUBLE, review_count=LONG)
 _REVIEW_CARD = columns(
     columns(seq=LONG, card_pos=INT, batch_ts=TIME, product_url=TEXT, reviewer_url=TEXT), REVIEW_FIELDS
 )
-# `crawl_day` repeats the date of `batch_ts`, because Spark skips row groups by a date but not by a zoneless timestamp.
+# `crawl_day`, the date of `batch_ts`, names the folder that a row lies in.
 _CRAWLED_URL = columns(batch_ts=TIME, crawl_day=DATE, product_url=TEXT)
 
 # The tables of a warehouse, by their folder under its root.
 TABLES = {
+    "received/pages": columns(DELIVERY, columns(url=TEXT, page_kind=TEXT, parent_url=TEXT, page_no=INT), PAGE_CONTENT),
+    "received/categories": columns(SCRAPED_CATEGORIES, pos=INT),
+    "received/products": columns(SCRAPED_PRODUCTS, pos=INT),
+    "received/reviews": columns(SCRAPED_REVIEWS, pos=INT),
     "bronze/category": BRONZE_CATEGORY,
     "bronze/product": columns(BRONZE_PRODUCT, _ORIGIN),
     "bronze/review": columns(BRONZE_REVIEW, _ORIGIN),
-    "bronze/category_ids": columns(id=LONG, category_url=TEXT),
-    "bronze/product_ids": columns(id=LONG, product_url=TEXT),
+    "bronze/category_ids": columns(id=LONG, category_url=TEXT, record=TEXT),
+    "bronze/product_ids": columns(id=LONG, product_url=TEXT, record=TEXT),
     "silver/category": SILVER_CATEGORY,
     "silver/product": SILVER_PRODUCT,
     "silver/review": SILVER_REVIEW,
-    "gold/dim_category": DIM_CATEGORY,
-    "gold/dim_product": DIM_PRODUCT,
-    "gold/dim_review": DIM_REVIEW,
-    "gold/fact_product_review": FACT,
+    **{f"gold/{name}": schema for name, schema in STAR.items()},
     "history/category": BRONZE_CATEGORY,
     "history/review": columns(BRONZE_REVIEW, load_date=DATE),
     "rejected/category": columns(SCRAPED_CATEGORIES, _REJECTION),
     "rejected/product": columns(SCRAPED_PRODUCTS, _REJECTION),
     "rejected/review": columns(SCRAPED_REVIEWS, _REJECTION),
+    "repairs/review_ids": columns(_ORIGIN, id=LONG),
+    "withdrawn/review": columns(BRONZE_REVIEW, _ORIGIN, reason=TEXT),
     "audit/loads": columns(
         batch_ts=TIME, table_name=TEXT, received=LONG, rejected=LONG, skipped=LONG, stored=LONG, table_rows=LONG
     ),
     "audit/review_stops": columns(
         batch_ts=TIME, product_url=TEXT, page_no=INT, seq=LONG, card_pos=INT, url=TEXT, reason=TEXT
     ),
-    "audit/silver_findings": columns(table_name=TEXT, finding=TEXT, column_name=TEXT, id=LONG, detail=TEXT),
+    "audit/silver_findings": _FINDING,
+    "audit/overlong_reviews": _FINDING,
+    "audit/fact_changes": columns(
+        batch_ts=TIME,
+        review_id=LONG,
+        change_kind=TEXT,
+        product_url=TEXT,
+        category_url=TEXT,
+        rating=INT,
+        thumb=INT,
+        review_date=DATE,
+    ),
     "live/review_cards": _REVIEW_CARD,
     "live/malformed_cards": _REVIEW_CARD,
     "live/cards": columns(_CRAWLED_URL, listing_seq=LONG, card_pos=INT, brand_name=TEXT, product_name=TEXT),
@@ -192,11 +209,14 @@ TABLES = {
 # Tables that are rewritten while in use, often from their own content.
 SWAPPED_TABLES = {
     "history/catalog": columns(
-        product_url=TEXT, id=LONG, stored_id=LONG, status=TEXT, rating=TEXT, reviews=TEXT, price=TEXT, updated_at=TIME
+        columns(product_url=TEXT, id=LONG, stored_id=LONG, status=TEXT),
+        columns(rating=TEXT, reviews=TEXT, price=TEXT, updated_at=TIME, seq=LONG),
     ),
     "live/daily_review_counts": columns(
         review_date=DATE, platform=TEXT, review_count=LONG, thumbs_up=LONG, avg_rating=DOUBLE
     ),
+    "live/product_standings": _STANDING,
+    "live/shortlists": columns(_STANDING, is_bar=FLAG, place=INT),
     "live/top_products": columns(category_id=LONG, place=INT, product_id=LONG, avg_rating=DOUBLE, review_count=LONG),
     "live/catalog": columns(
         product_url=TEXT,

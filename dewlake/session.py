@@ -1,9 +1,8 @@
 """Starting a session, and keeping all its cores busy."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +17,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ACTIONS_AT_ONCE = 8
 
 
 def build_session(app_name: str = "dewlake") -> SparkSession:
@@ -47,22 +47,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A small table then uses the cores that a large one leaves idle. If an action fails, its error is raised once all
     have ended, so nothing is still writing when the caller sees it.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [_submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
 
 
-def one_ahead(spark: SparkSession, prepare: Callable[[Any], Any], items: Iterable[Any]) -> Iterator[Any]:
-    """Yield `prepare(item)` for each item in order, preparing the next while the caller works on this one."""
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        queue = []
-        for item in items:
-            queue.append(_submit(pool, spark, partial(prepare, item)))
-            if len(queue) > 1:
-                yield queue.pop(0).result()
-        yield from (last.result() for last in queue)
-
-
 def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any]) -> Future:
     """Run `action` in a thread that keeps the caller's job group, scheduler pool and scratch folder."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -2,18 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dewlake.operators.integrity import IntegrityError
 from dewlake.sources.tables import conform_columns, no_rows
 
 SETTINGS_PREFIX = "spark.dewlake.jdbc."
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true", "numPartitions": "8"}
+EVERY_ROW, NO_ROW = "1 = 1", "1 = 0"
 _SLICES_PER_PROBE = 256
 
 
+@dataclass(frozen=True)
+class Change:
+    """New `rows` for a table, in place of those that meet the SQL condition `replacing`.
+
+    If the table is missing, it is created with the primary `key`, and a foreign key from each column of `parents` to
+    the table named there.
+    """
+
+    table: str
+    rows: DataFrame
+    schema: StructType
+    key: str | None = "id"
+    parents: Mapping[str, str] = field(default_factory=dict)
+    replacing: str = EVERY_ROW
+
+    def creation(self) -> list[str]:
+        keys = [f'ALTER COLUMN "{self.key}" SET NOT NULL', f'ADD PRIMARY KEY ("{self.key}")'] if self.key else []
+        keys += [f'ADD FOREIGN KEY ("{column}") REFERENCES {parent}' for column, parent in self.parents.items()]
+        created = f"CREATE TABLE {self.table} AS SELECT * FROM {staging_name(self.table)} WITH NO DATA"
+        return [created, *(f"ALTER TABLE {self.table} {key}" for key in keys)]
+
+    def insertion(self) -> str:
+        names = ", ".join(f'"{name}"' for name in self.schema.names)
+        return f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging_name(self.table)}"
+
+
+def staging_name(table: str) -> str:
+    return f"{table}_staging"
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. `options` are Spark's JDBC options; `numPartitions` limits the concurrent connections."""
@@ -35,12 +70,13 @@ class Database:
             raise ValueError(f"no database is configured: set {SETTINGS_PREFIX}url, and .user and .password if needed")
         return cls(spark, url, settings)
 
-    def scan(self, table: str, schema: StructType) -> DataFrame:
-        """A whole table, read in parallel over id ranges that hold similar numbers of rows."""
-        bounds = self.id_bounds(table)
-        ranges = [f'"id" >= {low} AND "id" < {high}' for low, high in zip(bounds, bounds[1:])]
-        predicates = [f'"id" < {bounds[0]} OR "id" IS NULL', *ranges, f'"id" >= {bounds[-1]}'] if bounds else None
-        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
+    def scan(self, table: str, schema: StructType, key: str = "id") -> DataFrame:
+        """A whole table, read in parallel over ranges of the whole number `key` that hold similar numbers of rows."""
+        bounds = self.id_bounds(table, key)
+        ranges = [f'"{key}" >= {low} AND "{key}" < {high}' for low, high in zip(bounds, bounds[1:])]
+        if bounds:
+            ranges += [f'"{key}" < {bounds[0]} OR "{key}" IS NULL', f'"{key}" >= {bounds[-1]}']
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges or None, properties=self._options())
         return conform_columns(rows, schema)
 
     def empty(self, table: str, schema: StructType) -> None:
@@ -51,25 +87,78 @@ class Database:
         """Append the columns of `schema`. Each task is one transaction."""
         conform_columns(rows, schema).write.jdbc(self.url, table, "append", self._options())
 
+    def fill(self, rows: DataFrame, table: str, schema: StructType, attempts: int = 3) -> None:
+        """Empty or create a table and append `rows`, which should be cheap to read again.
+
+        A task whose executor is lost just after its transaction is run again and doubles its rows. The final count
+        reveals that, and the table is then filled anew.
+        """
+        expected = rows.count()
+        for _ in range(attempts):
+            self.empty(table, schema)
+            self.append(rows, table, schema)
+            if self.row_count(table) == expected:
+                return
+        raise IntegrityError(f"{table} does not hold the expected {expected} rows after {attempts} attempts")
+
+    def apply(self, changes: Iterable[Change]) -> None:
+        """Make all `changes`, given parents first, or none.
+
+        Executors fill a staging table for each. One transaction inside the database then deletes, children first, and
+        copies the staged rows over, so neither a reader nor a crash ever sees part of it.
+        """
+        changes = list(changes)
+        for change in changes:
+            self.fill(change.rows, staging_name(change.table), change.schema)
+        self.execute(
+            *(statement for change in changes if not self.has_table(change.table) for statement in change.creation()),
+            *(f"DELETE FROM {c.table} WHERE {c.replacing}" for c in reversed(changes) if c.replacing != NO_ROW),
+            *(change.insertion() for change in changes),
+        )
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def has_table(self, table: str) -> bool:
+        try:
+            self.spark.read.jdbc(self.url, table, properties=self._options())
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def row_count(self, table: str) -> int:
-        return self._ask(f'SELECT COUNT(*) AS "n" FROM {table}')[0][0]
+        return self.ask(f'SELECT COUNT(*) AS "n" FROM {table}')[0][0]
 
-    def id_bounds(self, table: str) -> list[int]:
+    def id_bounds(self, table: str, key: str = "id") -> list[int]:
         """The ids at which to cut a table into `numPartitions` ranges of similar size, however its ids are spread.
 
         The database counts rows per slice of the id range, and slices that hold too many are sliced again. Equal
         strides between the lowest and highest id would put nearly all rows in one task if a few ids lie far out.
         """
-        measures = 'MIN("id") AS "low", MAX("id") AS "high", COUNT("id") AS "n"'
-        pending = self._ask(f"SELECT {measures} FROM {table}")
+        measures = f'MIN("{key}") AS "low", MAX("{key}") AS "high", COUNT("{key}") AS "n"'
+        pending = self.ask(f"SELECT {measures} FROM {table}")
         share = pending[0][2] / int(self._options()["numPartitions"])
         bounds, passed = [], 0
         while pending and share:
             low, high, size = pending.pop()
             if size > max(share / 2, 1) and high > low:
                 width = (high - low) // _SLICES_PER_PROBE + 1
-                sliced = f'SELECT "id", "id" / {width} AS "slice" FROM {table} WHERE "id" BETWEEN {low} AND {high}'
-                pending += sorted(self._ask(f'SELECT {measures} FROM ({sliced}) s GROUP BY "slice"'), reverse=True)
+                within = f'{table} WHERE "{key}" BETWEEN {low} AND {high}'
+                sliced = f'SELECT "{key}", "{key}" / {width} AS "slice" FROM {within}'
+                pending += sorted(self.ask(f'SELECT {measures} FROM ({sliced}) s GROUP BY "slice"'), reverse=True)
                 continue
             if passed >= share * (len(bounds) + 1):
                 bounds.append(low)
@@ -79,6 +168,6 @@ class Database:
     def _options(self) -> dict[str, str]:
         return DEFAULT_OPTIONS | self.options
 
-    def _ask(self, query: str) -> list[tuple]:
-        """The few rows of an aggregate query that runs inside the database."""
+    def ask(self, query: str) -> list[tuple]:
+        """The few rows of a query that runs inside the database."""
         return self.spark.read.jdbc(self.url, f"({query}) answer", properties=self._options()).collect()

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dewlake.session import run_together
 from dewlake.sources import files
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types. A missing column is an error, not a null."""
@@ -53,27 +60,59 @@ class Table:
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
         conform_columns(rows, self.schema).write.parquet(self.path, mode="append", partitionBy=partition_by)
 
-    def catch_up(self, rows: DataFrame) -> None:
-        """Like `replace`, for `rows` that have only gained higher ids since the last write: just those are written.
+    def replace_partitioned_part(self, name: int, rows: DataFrame, column: str) -> None:
+        """Write a part into the folder of each of its values of `column`. Writing the same rows again doubles none."""
+        writer = conform_columns(rows, self.schema).withColumn("part", F.lit(name)).write.partitionBy(column, "part")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read_partitions(self, column: str, values: Iterable) -> DataFrame:
+        """The rows of such a table with these values, and their `part`. No other folder is even listed."""
+        schema = StructType([*self.schema]).add("part", "long")
+        paths = [path for value in values if files.exists(self.spark, path := f"{self.path}/{column}={value}")]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
 
-        If the stored rows are not all those up to their highest id, as after a stopped write, all are written anew.
+    def catch_up(self, source: Table, transform: Transform) -> None:
+        """Hold `transform` of the rows of `source`, redoing only the parts of it that were written since last time.
+
+        `transform` must work row by row. Each part here notes which files it was made from.
         """
-        stored, last_id = self.read().agg(F.count("*"), F.max("id")).collect()[0]
-        if stored and rows.where(F.col("id") <= last_id).count() == stored:
-            self.append(rows.where(F.col("id") > last_id))
-        else:
-            self.replace(rows)
+        if source._has_loose_files():
+            return self.replace(transform(source.read()))
+        if not self._mirrors(source):
+            nothing = no_rows(self.spark, self.schema).withColumn("part", F.lit(""))
+            nothing.write.parquet(self.path, mode="overwrite", partitionBy="part")
+
+        def copy(name: str, version: str) -> None:
+            self.part(name).replace(transform(source.part(name).read()))
+            self.part(name).note(f"from_{version}")
+
+        run_together(self.spark, *(partial(copy, *due) for due in self.lagging_parts(source).items()))
+
+    def lagging_parts(self, source: Table) -> dict[str, str]:
+        """The parts that `catch_up` would redo, each with a digest of its file names, which no two writes share."""
+        names = defaultdict(str)
+        for path in files.matching(self.spark, source.path, "part=*/part-*"):
+            names[path.parent.name.removeprefix("part=")] += path.name
+        copied = self.notes("from_") if self._mirrors(source) else {}
+        versions = {part: hashlib.sha256(listed.encode()).hexdigest()[:24] for part, listed in names.items()}
+        return {part: version for part, version in versions.items() if version not in copied}
+
+    def only_grows_with(self, source: Table) -> bool:
+        """Whether `catch_up` would just add parts, and leave every stored row as it is."""
+        return self._mirrors(source) and not self.lagging_parts(source).keys() & set(self.part_names())
 
     def publish(self, name: str) -> None:
-        """Enter the table in the session's catalog, so that SQL reads its current files by name."""
+        """Let SQL read the table's current files by `name`, which must be free or that of a folder beside this one."""
         catalog = self.spark.catalog
         if not catalog.tableExists(name):
-            catalog.createTable(name, self.path, "parquet", self.schema)
+            catalog.createTable(name, self.path, "parquet", self.schema, recursiveFileLookup="true")
             return
         details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).collect()[0][0]
         location = json.loads(details).get("location", "")
-        if self.path not in (location, unquote(location)):
+        if dirname(self.path) not in (dirname(location), dirname(unquote(location))):
             raise ValueError(f"{name} is already the name of the table at {location}")
+        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": name, "path": self.path})
         catalog.refreshTable(name)
 
     def part(self, name: str | int) -> Table:
@@ -81,7 +120,15 @@ class Table:
 
     def mark_finished(self) -> None:
         """Note that this table or part is complete. Replacing its rows clears the note."""
-        files.touch(self.spark, f"{self.path}/_finished")
+        self.note("finished")
+
+    def note(self, text: str) -> None:
+        """Leave a marker file beside the rows, until they are replaced."""
+        files.touch(self.spark, f"{self.path}/_{text}")
+
+    def notes(self, prefix: str) -> set[str]:
+        """What follows `prefix` in the notes of all parts."""
+        return {path.name[len(prefix) + 1 :] for path in files.matching(self.spark, self.path, f"part=*/_{prefix}*")}
 
     def is_finished(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_finished")
@@ -97,6 +144,13 @@ class Table:
     def read_parts(self, names: Iterable[str]) -> DataFrame:
         return self._scan([self.part(name).path for name in names]).drop("part")
 
+    def _has_loose_files(self) -> bool:
+        return bool(files.matching(self.spark, self.path, "part-*"))
+
+    def _mirrors(self, source: Table) -> bool:
+        in_parts = not (self._has_loose_files() or source._has_loose_files())
+        return in_parts and set(self.part_names()) <= set(source.part_names())
+
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
@@ -125,11 +179,74 @@ class SwappedTable:
         version = self._version() + 1
         idle = self._sides().part(version % 2)
         idle.replace(rows)
-        files.touch(self.spark, f"{idle.path}/_version_{version}")
+        idle.note(f"version_{version}")
+
+    def current(self) -> Table:
+        return self._sides().part(self._version() % 2)
 
     def _sides(self) -> Table:
         return Table(self.spark, self.path, self.schema)
 
     def _version(self) -> int:
-        markers = files.matching(self.spark, self.path, "part=*/_version_*")
-        return max((int(marker.name.removeprefix("_version_")) for marker in markers), default=0)
+        return max(map(int, self._sides().notes("version_")), default=0)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A keyed table that is changed by appending new `versions` of rows, which `resolve` reduces to one per key.
+
+    `resolve` must give the same however often a row is repeated, which makes every write safe to retry. The versions
+    are reduced on disk when they have doubled, and grown by `slack_bytes`, so rewriting costs no more than appending.
+    """
+
+    versions: SwappedTable
+    resolve: Transform
+    slack_bytes: int = 4 << 20
+
+    def read(self) -> DataFrame:
+        return conform_columns(self.resolve(self.versions.read()), self.versions.schema)
+
+    def add(self, rows: DataFrame) -> None:
+        if not self.versions.exists():
+            return self._rewrite(rows)
+        spark, current = self.versions.spark, self.versions.current()
+        current.append(rows)
+        reduced = (int(note.name.removeprefix("_bytes_")) for note in files.matching(spark, current.path, "_bytes_*"))
+        if files.size(spark, current.path) > 2 * next(reduced, 0) + self.slack_bytes:
+            self._rewrite(self.read())
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        self.versions.replace(rows)
+        current = self.versions.current()
+        current.note(f"bytes_{files.size(current.spark, current.path)}")
+
+
+@dataclass(frozen=True)
+class SwappedTables:
+    """Tables that change together. Each has two folders, and the newest of some marker files names those in force."""
+
+    spark: SparkSession
+    path: str
+    schemas: Mapping[str, StructType]
+
+    def exists(self) -> bool:
+        return self._marker()[0] > 0
+
+    def current(self) -> dict[str, Table]:
+        return self._tables(self._marker()[1])
+
+    def idle(self) -> dict[str, Table]:
+        return self._tables(self._marker()[1].translate(str.maketrans("ab", "ba")))
+
+    def switch_to(self, tables: Mapping[str, Table]) -> None:
+        sides = "".join(tables[name].path[-1] for name in self.schemas)
+        files.touch(self.spark, f"{self.path}/_versions/{self._marker()[0] + 1:09}_{sides}")
+
+    def _tables(self, sides: str) -> dict[str, Table]:
+        placed = zip(self.schemas.items(), sides)
+        return {name: Table(self.spark, f"{self.path}/{name}/{side}", schema) for (name, schema), side in placed}
+
+    def _marker(self) -> tuple[int, str]:
+        markers = files.matching(self.spark, self.path, "_versions/[0-9]*")
+        number, sides = markers[-1].name.split("_") if markers else (0, "a" * len(self.schemas))
+        return int(number), sides

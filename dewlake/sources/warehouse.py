@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from dewlake import schemas
 from dewlake.layer import KINDS, Layer
 from dewlake.sources import files, scratch
-from dewlake.sources.tables import SwappedTable, Table
+from dewlake.sources.tables import SwappedTable, SwappedTables, Table
 
 
 class Warehouse:
@@ -23,8 +23,14 @@ class Warehouse:
         return cls(spark, scratch.new_folder(spark))
 
     def table(self, name: str) -> Table:
+        if name.startswith("gold/"):
+            return self.star().current()[name.removeprefix("gold/")]
         return Table(self.spark, f"{self.root}/{name}", schemas.TABLES[name])
 
+    def star(self) -> SwappedTables:
+        """The gold tables, which are replaced as one."""
+        return SwappedTables(self.spark, f"{self.root}/gold", schemas.STAR)
+
     def swapped_table(self, name: str) -> SwappedTable:
         return SwappedTable(self.spark, f"{self.root}/{name}", schemas.SWAPPED_TABLES[name])
 

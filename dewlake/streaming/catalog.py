@@ -6,10 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dewlake.functions.catalog import listed_rating, price_amount
 from dewlake.operators.groups import last_per_key
-from dewlake.operators.joins import stack
 from dewlake.plans.silver import fill_product_names
-from dewlake.sources import scratch
-from dewlake.sources.tables import conform_columns
+from dewlake.sources.tables import MergedTable, conform_columns
 from dewlake.sources.warehouse import Warehouse
 from dewlake.streaming.runner import each_batch
 
@@ -19,22 +17,18 @@ def _newest(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["product_url"], ["batch_ts", F.bitwise_not("seq")], first_seen=F.min("first_seen"))
 
 
-def latest_catalog(scraped_products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep one cleaned row per product URL in `live/catalog`: the first record of the newest batch that lists it.
+def live_catalog(warehouse: Warehouse) -> MergedTable:
+    """The table that `latest_catalog` keeps."""
+    return MergedTable(warehouse.swapped_table("live/catalog"), _newest)
 
-    The stored catalogue is the only state. The merge picks by batch and not by arrival, so a late or repeated record,
-    or a whole micro-batch run again, cannot overwrite a newer one. Rows that a small micro-batch does not touch are
-    copied over without a shuffle.
-    """
-    catalog = warehouse.swapped_table("live/catalog")
 
-    def merge(arrivals: DataFrame, number: int) -> None:
-        with scratch.short_lived(warehouse.spark):
-            current, news = catalog.read(), scratch.materialize(_newest(arrivals))
-            touched = current.join(news, "product_url", "left_semi")
-            untouched = current.join(news, "product_url", "left_anti")
-            catalog.replace(stack([untouched, _newest(stack([touched, news]))]))
+def latest_catalog(scraped_products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep one cleaned row per product URL in `live_catalog`: the first record of the newest batch that lists it.
 
+    A micro-batch only appends its own rows. They are merged by batch and not by arrival, so a late or repeated record,
+    or a whole micro-batch run again, cannot overwrite a newer one.
+    """
+    catalog = live_catalog(warehouse)
     cleaned = fill_product_names(scraped_products.dropna(subset="product_url")).withColumns(
         {
             "rating": listed_rating(F.col("rating")),
@@ -42,4 +36,5 @@ def latest_catalog(scraped_products: DataFrame, warehouse: Warehouse) -> DataStr
             "first_seen": F.col("batch_ts"),
         }
     )
-    return each_batch(conform_columns(cleaned, catalog.schema), warehouse, "latest_catalog", merge)
+    arrivals = conform_columns(cleaned, catalog.versions.schema)
+    return each_batch(arrivals, warehouse, "latest_catalog", lambda rows, number: catalog.add(_newest(rows)))

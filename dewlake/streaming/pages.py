@@ -1,36 +1,31 @@
 """Streaming jobs over fetched pages."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dewlake.operators.joins import lookup, stack
+from dewlake.operators.joins import salted_lookup, stack
 from dewlake.plans import extract
 from dewlake.session import run_together
+from dewlake.sources import scratch
 from dewlake.sources.warehouse import Warehouse
 from dewlake.streaming.runner import each_batch
 
 
-def _store_parts(warehouse: Warehouse, number: int, parsed: DataFrame, outputs: Mapping[str, DataFrame]) -> None:
-    """Write several tables that all derive from one micro-batch of pages, parsing those only once."""
-    parsed.persist()
-    try:
-        writes = (partial(warehouse.table(name).part(number).replace, rows) for name, rows in outputs.items())
-        run_together(warehouse.spark, *writes)
-    finally:
-        parsed.unpersist()
-
-
 def review_cards(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the review cards of every fetch to `live/review_cards`, and malformed ones to `live/malformed_cards`."""
 
     def store(cards: DataFrame, number: int) -> None:
         malformed = F.col("malformed")
         outputs = {"live/review_cards": cards.where(~malformed), "live/malformed_cards": cards.where(malformed)}
-        _store_parts(warehouse, number, cards, outputs)
+        cards.persist()
+        try:
+            writes = (partial(warehouse.table(name).part(number).replace, rows) for name, rows in outputs.items())
+            run_together(warehouse.spark, *writes)
+        finally:
+            cards.unpersist()
 
     return each_batch(extract.review_cards(extract.parse_pages(pages, "reviews")), warehouse, "review_cards", store)
 
@@ -39,23 +34,26 @@ def card_prices(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every pair of a product card and a price page of the same crawl and URL to `live/priced_cards`.
 
     Either page may come first, however late, so both sides are kept for good. They wait in tables and not in a
-    stream-stream join, which would pin each URL to one task: a join of tables splits a much-fetched URL, and skips the
-    rows of crawls older than any in the micro-batch. A pair is written with whichever half arrives last.
+    stream-stream join, which would pin each URL to one task: a join of tables splits a much-fetched URL. The tables
+    have a folder per day, and a micro-batch reads only its own days. A pair is written with whichever half comes last.
     """
     cards, prices = warehouse.table("live/cards"), warehouse.table("live/prices")
 
-    def pair(parsed: DataFrame, number: int) -> None:
-        arrivals = {
-            "live/cards": extract.product_cards(parsed).withColumnRenamed("seq", "listing_seq"),
-            "live/prices": extract.product_prices(parsed).withColumnRenamed("seq", "price_seq"),
-        }
-        dated = {name: rows.withColumn("crawl_day", F.to_date("batch_ts")) for name, rows in arrivals.items()}
-        _store_parts(warehouse, number, parsed, dated)
-        new_cards, new_prices = cards.part(number).read(), prices.part(number).read()
-        touched = F.col("crawl_day") >= stack([new_cards, new_prices]).agg(F.min("crawl_day")).scalar()
-        earlier_cards = cards.read(without_part=number).where(touched)
-        keys = ("crawl_day", "batch_ts", "product_url")
-        pairs = [lookup(new_cards, prices.read().where(touched), *keys), lookup(earlier_cards, new_prices, *keys)]
-        warehouse.table("live/priced_cards").part(number).replace(stack(pairs))
-
-    return each_batch(extract.parse_pages(pages, "listing", "product"), warehouse, "card_prices", pair)
+    def pair(arrivals: DataFrame, number: int) -> None:
+        with scratch.short_lived(warehouse.spark):
+            parsed, day = scratch.materialize(arrivals), F.to_date("batch_ts").alias("crawl_day")
+            days = [row.crawl_day for row in parsed.select(day).distinct().collect()]
+            halves = [
+                (cards, extract.product_cards(parsed).withColumnRenamed("seq", "listing_seq").select("*", day)),
+                (prices, extract.product_prices(parsed).withColumnRenamed("seq", "price_seq").select("*", day)),
+            ]
+            writes = (partial(table.replace_partitioned_part, number, rows, "crawl_day") for table, rows in halves)
+            run_together(warehouse.spark, *writes)
+        day_cards, day_prices = cards.read_partitions("crawl_day", days), prices.read_partitions("crawl_day", days)
+        is_new, keys = F.col("part") == number, ["crawl_day", "batch_ts", "product_url"]
+        pairs = [(day_cards.where(is_new), day_prices), (day_cards.where(~is_new), day_prices.where(is_new))]
+        joined = (salted_lookup(left, right.drop("part"), keys, "listing_seq") for left, right in pairs)
+        warehouse.table("live/priced_cards").part(number).replace(stack(joined))
+
+    parsed = extract.parse_pages(pages, "listing", "product", fields=["product_cards", "price"])
+    return each_batch(parsed, warehouse, "card_prices", pair)

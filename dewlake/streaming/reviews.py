@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewlake.functions.reviews import review_identity
-from dewlake.operators.joins import lookup
+from dewlake.operators.joins import salted_lookup
 from dewlake.plans import records
 from dewlake.plans.gold import shelved_reviews
 from dewlake.plans.silver import clean_review_fields, clean_reviews
-from dewlake.reports.products import TOP_PLACES, best_rated
+from dewlake.reports.products import TOP_PLACES
 from dewlake.reports.totals import tally, with_means
 from dewlake.session import run_together
-from dewlake.sources.scratch import materialize
+from dewlake.sources.scratch import materialize, short_lived
 from dewlake.sources.tables import conform_columns
 from dewlake.sources.warehouse import Warehouse
 from dewlake.streaming.dedup import drop_repeats
+from dewlake.streaming.leaderboard import Leaderboard
 from dewlake.streaming.runner import each_batch
 
 
@@ -27,14 +28,14 @@ def review_intake(scraped_reviews: DataFrame, bronze_products: DataFrame, wareho
     """Append each scraped review once to `live/reviews`, cleaned and with its product's id.
 
     Records without a stored product go to `live/rejected_reviews`. The lookup runs on the stored micro-batch, in
-    `live/received_reviews`, because Spark splits a much-reviewed product only in a join outside a stateful stream.
+    `live/received_reviews`, because a much-reviewed product can be split only in a join outside a stateful stream.
     """
     product_ids = materialize(records.ids_by_url(bronze_products, "product"))
 
     def store(new_records: DataFrame, number: int) -> None:
         received = warehouse.table("live/received_reviews").part(number)
         received.replace(new_records)
-        resolved = lookup(received.read(), product_ids, "product_url", how="left")
+        resolved = salted_lookup(received.read(), product_ids, "product_url", "seq", how="left")
         screened = resolved.withColumn("reason", records.lacks_parent("product"))
         cleaned = clean_review_fields(records.accepted(screened))
         run_together(
@@ -72,15 +73,17 @@ def top_products(
 ) -> DataStreamWriter:
     """Keep the `k` best-rated products of each category in `live/top_products`.
 
-    The state has the totals of every product, not just the leaders', because a mean can fall and let any other in.
+    The state has the totals of every product, because a mean can fall and let any other in. A micro-batch hands on
+    only those that it changed; see `leaderboard.Leaderboard`.
     """
-    leaderboard, categories = warehouse.swapped_table("live/top_products"), _categories_of(shelved_products)
+    board, categories = Leaderboard(warehouse, k), _categories_of(shelved_products)
 
-    def rank(totals: DataFrame, number: int) -> None:
-        leaderboard.replace(best_rated(with_means(totals).join(categories, "product_id"), k))
+    def rank(changed_totals: DataFrame, number: int) -> None:
+        with short_lived(warehouse.spark):
+            board.update(materialize(with_means(materialize(changed_totals)).join(categories, "product_id")))
 
     totals = tally(clean_reviews(bronze_reviews), "product_id")
-    return each_batch(totals, warehouse, "top_products", rank).outputMode("complete")
+    return each_batch(totals, warehouse, "top_products", rank).outputMode("update")
 
 
 def _categories_of(shelved_products: DataFrame) -> DataFrame:

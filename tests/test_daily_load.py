@@ -1,5 +1,7 @@
 """The daily load keeps ids, sets bad records aside, and survives being stopped or repeated."""
 
+from collections import Counter
+
 import pytest
 
 from dewlake import schemas
@@ -8,9 +10,10 @@ from dewlake.layer import Layer
 from dewlake.operators.integrity import IntegrityError
 from dewlake.plans import bronze, daily, gold, inserts, maintenance, silver
 from dewlake.queries.common import temporary_database
-from dewlake.sources.batches import Batches
+from dewlake.reports.quality import rejection_preview
+from dewlake.sources.batches import Batches, batch_name
 from dewlake.sources.inputs import read_bronze, read_pages
-from dewlake.sources.tables import Table
+from dewlake.sources.tables import SwappedTables, Table
 from dewlake.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, day, settings, table, values
 
@@ -36,6 +39,11 @@ def scraped(spark, days=(1, 2, 3)):
     )
 
 
+def pending_days(warehouse):
+    days = {batch_name(day(number)): number for number in (1, 2, 3)}
+    return [days[name] for name in bronze.pending_deliveries(warehouse, list(days))]
+
+
 def contents(warehouse, names=LOADED_TABLES):
     return {name: values(warehouse.table(name).read()) for name in names}
 
@@ -63,6 +71,15 @@ def test_rejected_records_are_kept_with_their_reason(loaded):
     }
 
 
+def test_a_preview_counts_what_the_load_sets_aside(spark, loaded):
+    set_aside = Counter(
+        (batch_ts, kind, reason)
+        for kind in schemas.LENGTH_LIMITS
+        for batch_ts, reason in values(loaded.table(f"rejected/{kind}").read(), "batch_ts", "reason")
+    )
+    assert {row[:3]: row.record_count for row in rejection_preview(scraped(spark)).collect()} == set_aside
+
+
 def test_finished_batches_are_not_written_again(spark, loaded, monkeypatch):
     monkeypatch.setattr(Table, "replace", lambda self, rows: pytest.fail(f"{self.path} was written"))
     assert bronze.load_scraped(loaded, scraped(spark)).count() == 9
@@ -81,7 +98,7 @@ def test_a_run_that_stops_halfway_through_a_write_is_resumed(spark, warehouse, l
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Table, "replace", stop_after_one_row)
         bronze.load_scraped(warehouse, scraped(spark))
-    assert bronze.pending_batches(warehouse, Batches(*scraped(spark))) == [day(3)]
+    assert pending_days(warehouse) == [3]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Jakarta"}):
         bronze.load_scraped(warehouse, scraped(spark))
     assert contents(warehouse) == contents(loaded)
@@ -89,10 +106,10 @@ def test_a_run_that_stops_halfway_through_a_write_is_resumed(spark, warehouse, l
 
 def test_no_batch_is_loaded_past_a_half_written_one(spark, warehouse):
     stopped = bronze.BatchLoad(warehouse, scraped(spark), day(2))
-    stopped.write(stopped.prepare_reviews(stopped.prepare_catalog()["product"]))
+    stopped.write(stopped.prepare_reviews(stopped.prepare_catalog()["product"]), day(2))
     with pytest.raises(IntegrityError, match="half written"):
         bronze.load_scraped(warehouse, scraped(spark, days=[3]))
-    assert bronze.pending_batches(warehouse, Batches(*scraped(spark))) == [day(2), day(1), day(3)]
+    assert pending_days(warehouse) == [2, 1, 3]
 
 
 def test_a_record_without_a_batch_is_refused(spark):
@@ -103,7 +120,7 @@ def test_a_record_without_a_batch_is_refused(spark):
 def test_a_pruned_copy_keeps_the_ids_and_finished_batches(spark, warehouse, loaded):
     maintenance.cascade_delete(loaded.layer("bronze"), "toner", warehouse)
     bronze.hand_over(loaded, warehouse)
-    assert bronze.pending_batches(warehouse, Batches(*scraped(spark))) == []
+    assert pending_days(warehouse) == []
     next_day = (rows.withColumn("batch_ts", time_literal(day(4))) for rows in scraped(spark, days=[2]))
     bronze.load_scraped(warehouse, Layer(*next_day))
     stored = warehouse.layer("bronze")
@@ -127,6 +144,43 @@ def test_reviews_delivered_after_their_batch_can_be_appended(spark, warehouse):
     inserts.append_reviews(warehouse, on_time.reviews.union(late).union(not_loaded_yet))
     assert values(warehouse.layer("bronze").reviews, "id", "seq") == [(1, 0), (2, 1), (3, 99)]
     assert warehouse.table("rejected/review").read().count() == 1
+    bronze.load_scraped(warehouse, on_time._replace(reviews=late))
+    assert values(warehouse.layer("bronze").reviews, "id", "seq") == [(1, 0), (2, 1), (3, 99)]
+
+
+def test_late_records_repair_their_batch(spark, warehouse, loaded):
+    whole = scraped(spark)
+    on_time = whole._replace(products=whole.products.where("seq != 7"), reviews=whole.reviews.where("seq != 0"))
+    bronze.load_scraped(warehouse, on_time)
+    counts = bronze.load_scraped(warehouse, whole)
+    assert_same_rows(counts.drop("table_rows"), bronze.load_counts(loaded).drop("table_rows"))
+    stored = warehouse.layer("bronze")
+    assert values(stored.products, "id", "product_url") == [(1, "gel"), (5, "new")]
+    assert values(stored.reviews, "id", "seq") == [(1, 1), (2, 4), (3, 5), (4, 0), (5, 6)]
+    rejected = [name for name in LOADED_TABLES if name.startswith("rejected/")]
+    assert contents(warehouse, rejected) == contents(loaded, rejected)
+
+
+@pytest.mark.parametrize("stop_at", [(Table, "catch_up"), (SwappedTables, "switch_to")])
+def test_a_refresh_by_batch_logs_each_change_once_across_a_stop(spark, warehouse, monkeypatch, stop_at):
+    original, database = getattr(*stop_at), temporary_database()
+
+    def stop_on_the_second_day(*arguments):
+        original(*arguments)
+        if len(bronze.finished_loads(warehouse)) == 2:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(*stop_at, stop_on_the_second_day)
+        daily.refresh_by_batch(warehouse, scraped(spark), database)
+    daily.refresh_by_batch(warehouse, scraped(spark), database)
+    log = warehouse.table("audit/fact_changes").read().selectExpr("day(batch_ts) AS day", "review_id", "change_kind")
+    assert values(log) == [
+        *((1, review, "inserted") for review in (1, 2)),
+        *((2, review, "deleted" if review < 3 else "inserted") for review in (1, 2, 3)),
+        *((3, review, "deleted" if review == 3 else "inserted") for review in (1, 2, 3, 4, 5)),
+    ]
+    assert values(gold.read_star(spark, database), "review_id") == [1, 2, 4, 5]
 
 
 def test_the_daily_load_continues_from_imported_tables_and_then_owns_the_catalogue(spark, warehouse):
@@ -194,22 +248,48 @@ def test_silver_reports_faults_and_gold_replaces_its_rows(spark, warehouse, smal
     assert values(gold.read_star(spark, database), "review_id") == [2]
 
 
-def test_cleaning_only_new_reviews_gives_the_same_tables_and_keeps_old_files(spark, warehouse, awkward_data):
-    source, database = read_bronze(spark, awkward_data), temporary_database()
-    texts = [warehouse.table("silver/review"), warehouse.table("gold/dim_review")]
+def test_a_failed_rebuild_leaves_the_earlier_star_readable(spark, warehouse, small_data, empty_data, monkeypatch):
+    database, replace = temporary_database(), Table.replace
+    silver.store(warehouse, silver.clean(read_bronze(spark, small_data)))
+    gold.rebuild_gold(warehouse, database)
+    earlier = gold.read_star(spark, database).collect()
+
+    def write_and_stop(self, rows):
+        replace(self, rows)
+        raise OSError("stopped")
+
+    silver.store(warehouse, silver.clean(read_bronze(spark, empty_data)))
+    monkeypatch.setattr(Table, "replace", write_and_stop)
+    with pytest.raises(OSError, match="stopped"):
+        gold.rebuild_gold(warehouse, database)
+    assert_same_rows(gold.read_star(spark, database), earlier)
+    assert warehouse.table("gold/fact_product_review").read().count() == len(earlier) > 0
+
+
+def test_cleaning_only_new_reviews_keeps_old_files_and_notices_a_changed_row(spark, warehouse, awkward_data):
+    source, database, raw = read_bronze(spark, awkward_data), temporary_database(), warehouse.table("bronze/review")
+    inserts.import_bronze(warehouse, category=source.categories, product=source.products)
+    reviews = source.reviews.selectExpr("*", "NULL AS seq", "NULL AS pos")
+    old, new = reviews.where("id < 900"), reviews.where("id >= 900")
     file_sets = []
-    for reviews in (source.reviews.where("id < 900"), source.reviews):
-        silver.rebuild_silver(warehouse, source._replace(reviews=reviews), new_reviews_only=True)
+    for part, rows in (("old", old), ("new", new), ("old", old.withColumn("review_text", old.reviewer_name))):
+        raw.part(part).replace(rows)
+        silver.update_silver(warehouse)
         gold.rebuild_gold(warehouse, database, new_reviews_only=True)
-        assert spark.table(f"{database}.dim_review").count() == reviews.count()
+        texts = [warehouse.table("silver/review"), warehouse.table("gold/dim_review")]
+        assert spark.table(f"{database}.dim_review").count() == raw.read().count()
         file_sets.append({path for stored in texts for path in stored.read().inputFiles()})
 
-    assert file_sets[0] < file_sets[1]
-    cleaned = silver.clean(source)
+    assert file_sets[0] < file_sets[1] and file_sets[1] & file_sets[2]
+    cleaned = silver.clean(warehouse.layer("bronze"))
     assert_same_rows(texts[0].read(), cleaned.reviews)
     assert_same_rows(texts[1].read(), gold.dim_review(cleaned.reviews))
     assert_same_rows(spark.table(f"{database}.fact_product_review"), gold.fact_product_review(cleaned))
 
+    raw.part("again").replace(old.limit(1))
+    with pytest.raises(IntegrityError, match="repeated ids"):
+        silver.update_silver(warehouse)
+
 
 def test_gold_needs_a_complete_silver_and_names_of_its_own(spark, warehouse, empty_data):
     database, other = temporary_database(), Warehouse.temporary(spark)

@@ -7,6 +7,7 @@ import pytest
 from dewlake.queries import all_queries, sql
 from dewlake.session import run_together
 from tests.helpers import assert_same_rows, duck, settings
+from tests.result_types import RESULT_TYPES
 
 STATED = [name for name in all_queries() if name in sql.names()]
 
@@ -17,7 +18,7 @@ def assert_matches_statement(spark, name, *data_dirs):
     def compare(data_dir):
         expected = duck(data_dir).sql(sql.statement(name))
         result = all_queries()[name](spark, data_dir)
-        assert result.columns == list(expected.columns)
+        assert result.dtypes == RESULT_TYPES[name] and result.columns == list(expected.columns)
         try:
             assert_same_rows(result, expected.fetchall())
         except AssertionError as mismatch:
@@ -36,3 +37,9 @@ def test_query_matches_its_statement(spark, data, awkward_data, empty_data, name
 def test_results_do_not_depend_on_broadcasts(spark, awkward_data, empty_data, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_statement(spark, name, awkward_data, empty_data)
+
+
+def test_the_other_queries_have_their_declared_types(spark, empty_data):
+    others = {name: query for name, query in all_queries().items() if name not in STATED}
+    results = run_together(spark, *(partial(query, spark, empty_data) for query in others.values()))
+    assert {name: rows.dtypes for name, rows in zip(others, results)} == {name: RESULT_TYPES[name] for name in others}

@@ -1,6 +1,7 @@
 """Streaming jobs end with the same table however their input is split, and across stops and crashes."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +16,9 @@ from dewlake.queries import crawl, sql, streams
 from dewlake.queries.common import silver_view
 from dewlake.sources.inputs import read_input
 from dewlake.sources.tables import Table
-from dewlake.streaming import catalog, pages, reviews, runner
-from tests.helpers import assert_same_rows, duck, values
+from dewlake.streaming import catalog, leaderboard, pages, reviews, runner
+from tests.helpers import arrow_table, assert_same_rows, day, duck, values
+from tests.pages import SITE, product_card, product_page
 
 
 @pytest.fixture
@@ -31,18 +33,21 @@ def feed(spark, awkward_data, tmp_path, monkeypatch):
         order = random.Random(5).sample(range(len(rows)), len(rows))
         landing = tmp_path / "landing"
         landing.mkdir()
-        replace = Table.replace
 
-        def write_and_crash(table, content):
-            replace(table, content)
-            if f"/{crash_after}/" in table.path:
-                raise OSError("stopped")
+        def crashing(write):
+            def write_and_crash(table, content):
+                write(table, content)
+                if f"/{crash_after}/" in table.path:
+                    raise OSError("stopped")
+
+            return write_and_crash
 
         for instalment in range(3):
             pq.write_table(rows.take(order[instalment::3]), landing / f"{instalment}.parquet")
             if crash_after and instalment == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                    patch.setattr(Table, "replace", write_and_crash)
+                    patch.setattr(Table, "replace", crashing(Table.replace))
+                    patch.setattr(Table, "append", crashing(Table.append))
                     runner.drain(spark, make_job(runner.watch_folder(spark, landing, name)))
             runner.drain(spark, make_job(runner.watch_folder(spark, landing, name)))
 
@@ -125,7 +130,52 @@ def test_top_products(spark, awkward_data, warehouse, feed):
 
 def test_latest_catalog(awkward_data, warehouse, feed):
     feed("scraped_products", lambda stream: catalog.latest_catalog(stream, warehouse), crash_after="catalog")
-    assert_same_rows(warehouse.swapped_table("live/catalog").read(), stated(awkward_data, "stream_latest_catalog"))
+    assert_same_rows(catalog.live_catalog(warehouse).read(), stated(awkward_data, "stream_latest_catalog"))
+
+
+def deliver(spark, landing, name, make_job, *rows):
+    landing.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), landing / f"{rows[0]['seq']}.parquet")
+    runner.drain(spark, make_job(runner.watch_folder(spark, landing, name)))
+
+
+def test_one_record_adds_one_row_to_the_catalogue_and_rewrites_no_file(spark, warehouse, tmp_path):
+    job, versions = partial(catalog.latest_catalog, warehouse=warehouse), catalog.live_catalog(warehouse).versions
+    listed = [{"seq": seq, "batch_ts": day(1 + seq // 500), "product_url": str(seq % 500)} for seq in range(501)]
+    deliver(spark, tmp_path / "landing", "scraped_products", job, *listed[:500])
+    before = set(versions.read().inputFiles())
+    deliver(spark, tmp_path / "landing", "scraped_products", job, listed[500])
+    assert before < set(versions.read().inputFiles()) and versions.read().count() == 501
+    assert values(catalog.live_catalog(warehouse).read(), "seq") == list(range(1, 501))
+
+
+def test_a_late_price_reads_no_other_crawl(spark, warehouse, tmp_path):
+    job, url = partial(pages.card_prices, warehouse=warehouse), f"{SITE}/gel"
+    listing = {"url": SITE, "page_kind": "listing", "html": product_card(url)}
+    listings = [listing | {"seq": number, "batch_ts": day(number)} for number in (1, 2)]
+    deliver(spark, tmp_path / "landing", "crawl_pages", job, *listings)
+    # The later crawl's files are corrupted on purpose, so that opening one would fail the job.
+    (other_crawl,) = tmp_path.glob("*/live/cards/crawl_day=2025-04-02/*/*.parquet")
+    other_crawl.write_text("not Parquet")
+    price = listings[0] | {"seq": 3, "parent_url": url, "page_kind": "product", "html": product_page("5")}
+    deliver(spark, tmp_path / "landing", "crawl_pages", job, price)
+    assert values(warehouse.table("live/priced_cards").read(), "listing_seq", "price") == [(1, "5")]
+
+
+def test_a_leaderboard_stays_exact_and_rarely_ranks_a_whole_category(spark, warehouse, monkeypatch):
+    rng, board, standings, rankings = random.Random(8), leaderboard.Leaderboard(warehouse, k=2, spare=3), {}, []
+    monkeypatch.setattr(leaderboard, "_latest", lambda rows: rankings.append(rows) or board.standings.resolve(rows))
+    changed = {product: float(rng.randint(1, 5)) for product in range(40)}
+    for count in range(1, 8):
+        rows = {product: (product % 2, product, mean, count) for product, mean in changed.items()}
+        standings |= rows
+        for _ in range(1 + (count == 3)):
+            board.update(spark.createDataFrame(list(rows.values()), board.standings.versions.schema).coalesce(1))
+        ranked = sorted(standings.values(), key=lambda row: (-row[2], -row[3], row[1]))
+        best = [row for category in (0, 1) for row in [row for row in ranked if row[0] == category][:2]]
+        assert [row[2] for row in values(board.leaders.read())] == [row[1] for row in best]
+        changed = {rng.randrange(40): float(rng.randint(1, 5)), best[0][1]: 1.0, best[1][1]: 2.0}
+    assert 1 <= len(rankings) <= 3
 
 
 @pytest.mark.parametrize("data_set", ["data", "empty_data"])

@@ -64,7 +64,7 @@ def test_stored_tables_are_neither_imported_over_nor_renumbered(warehouse, bronz
 
 
 def test_merging_batches_again_or_out_of_order_changes_no_value_and_no_id(warehouse, awkward_data, bronze, scraped):
-    catalog = warehouse.swapped_table("history/catalog")
+    catalog = maintenance.catalog_history(warehouse)
     maintenance.upsert_catalog(warehouse, bronze.products, in_batch(scraped.products, BATCHES[-1]))
     first_ids = set(values(catalog.read(), "product_url", "id"))
     maintenance.upsert_catalog(warehouse, bronze.products, scraped.products)
@@ -72,7 +72,18 @@ def test_merging_batches_again_or_out_of_order_changes_no_value_and_no_id(wareho
     assert first_ids <= set(values(catalog.read(), "product_url", "id"))
     assert catalog.read().select("id").distinct().count() == catalog.read().count()
     expected = duck(awkward_data).sql(f"SELECT * EXCLUDE (id) FROM ({sql.statement('catalog_upsert')})")
-    assert_same_rows(catalog.read().drop("id"), expected.fetchall())
+    assert_same_rows(catalog.read().drop("id", "seq"), expected.fetchall())
+
+
+def test_a_late_lower_seq_wins_and_leaves_the_other_files_in_place(spark, warehouse, bronze):
+    catalog, file_sets, prices = maintenance.catalog_history(warehouse), [], []
+    for seq in (5, 3, 4, 3):
+        record = {"seq": seq, "batch_ts": day(1), "product_url": "new", "price": str(seq)}
+        maintenance.upsert_catalog(warehouse, bronze.products, table(spark, "scraped_products", record))
+        file_sets.append(set(catalog.versions.read().inputFiles()))
+        prices += values(catalog.read().where("product_url = 'new'"), "price")
+    assert prices == ["5", "3", "3", "3"] and file_sets[0] < file_sets[1] == file_sets[3]
+    assert catalog.versions.read().count() == catalog.read().count() + 1
 
 
 def test_history_takes_the_rest_of_a_half_loaded_day_and_rewrites_no_file(warehouse, bronze):
