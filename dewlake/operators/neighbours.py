@@ -2,25 +2,29 @@
 
 Pairing up all items of every user is quadratic in the busiest user, so users are split in two. An *ordinary* user has
 at most `busy_above` items, and the pairs they give grow linearly with the data. The items of *busy* users are never
-paired up; three facts cover them exactly instead:
+paired up; four facts cover them exactly instead:
 
 1. Items with the same set of busy users form a *class*. Seen through busy users alone, the members of a class differ
    only in size, and smaller is more similar, so only a class's `k + 1` smallest members can win a place that way.
-2. Two sets that share two users also share one that is the busiest of neither (prefix filtering; Chaudhuri et al.,
-   2006). So classes need not meet at their busiest user, and one enormous account produces no pair at all.
-3. Among the candidates that share equally many busy users with a class, again only the `k + 1` smallest can win.
+2. Among the candidates that share equally many busy users with a class, again only the `k + 1` smallest can win.
+3. What two classes share is a subset of the users of each. A class with few busy users therefore lists those subsets,
+   and needs only the `k + 1` smallest classes that list the same one. That costs the same however many classes exist.
+4. Two sets that share two users also share one that is not the first's busiest (prefix filtering; Chaudhuri et al.,
+   2006). A class with too many subsets meets the others at those users, so one enormous account produces no pair.
 
 A candidate that these rules leave out is beaten by `k` that they keep, and every kept pair is then counted in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewlake.operators.groups import top_per_group
-from dewlake.operators.joins import lookup, stack
+from dewlake.operators.joins import lookup, shuffle_partitions, stack
 from dewlake.sources.scratch import materialize
 
 MIN_SHARED = 2
+_MAX_LISTED_USERS = 16
+_OTHER = ("b.class AS other_class", "b.item AS other", "b.size AS other_size")
 
 
 def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 128) -> DataFrame:
@@ -60,17 +64,20 @@ def _busy_sets(busy: DataFrame) -> DataFrame:
 
     The fingerprint is the XOR of the users' SHA-256 digests, so no item's users are ever gathered in one place.
     """
-    user_digest = F.sha2(F.col("user").cast("string"), 256)
-    halves = (F.bit_xor(F.conv(F.substring(user_digest, start, 15), 16, 10).cast("bigint")) for start in (1, 16))
     return materialize(
         busy.groupBy("item", "size").agg(
             F.count("*").alias("busy_users"),
             F.max_by("user", F.struct("load", "user")).alias("busiest"),
-            F.concat_ws(":", *halves).alias("class"),
+            F.concat_ws(":", *map(F.bit_xor, _user_digest())).alias("class"),
         )
     )
 
 
+def _user_digest() -> list[Column]:
+    digest = F.sha2(F.col("user").cast("string"), 256)
+    return [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 16)]
+
+
 def _busy_meetings(candidates: DataFrame, busy: DataFrame, busy_sets: DataFrame) -> DataFrame:
     """One row per candidate pair and busy user of both, found by walking the item that has fewer busy users."""
     counts = busy_sets.select("item", "busy_users")
@@ -91,39 +98,90 @@ def _stand_ins(busy: DataFrame, busy_sets: DataFrame, k: int) -> DataFrame:
     """The only pairs that can win a place without sharing an ordinary user, with `shared` left at 0."""
     members = busy_sets.where(F.col("busy_users") >= MIN_SHARED)
     smallest = materialize(top_per_group(members, ["class"], ["size", "item"], k + 1))
+    leaders = smallest.where(F.col("place") == 1).select("item", "class", "busiest")
+    listed = lookup(busy, leaders, "item")
+    listed = materialize(lookup(listed, listed.groupBy("user").agg(F.count("*").alias("classes")), "user"))
 
-    def smallest_per_overlap(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["class", "overlap"], ["other_size", "other"], k + 1)
+    # Each class goes the cheaper way: by its subsets, or by meeting every class of each user but its busiest.
+    meetings = F.sum(F.when(F.col("user") != F.col("busiest"), F.col("classes")))
+    is_narrow = (F.count("*") <= _MAX_LISTED_USERS) & (F.pow(F.lit(2), F.count("*")) <= meetings)
+    listed = materialize(lookup(listed, listed.groupBy("class").agg(is_narrow.alias("is_narrow")), "class"))
 
-    near_classes = smallest_per_overlap(_class_overlaps(busy, smallest.where(F.col("place") == 1)))
+    overlaps = stack([_subset_overlaps(_subsets(listed), k), _wide_overlaps(_wide_meetings(listed), listed)])
+    near_classes = _smallest_per_overlap(overlaps, k).drop("other", "other_size")
     contenders = smallest.select("class", "item", "size").toDF("other_class", "other", "other_size")
-    winners = smallest_per_overlap(lookup(near_classes.drop("other", "other_size"), contenders, "other_class"))
+    winners = _smallest_per_overlap(lookup(near_classes, contenders, "other_class"), k)
     return lookup(members, winners, "class").select("item", "size", "other", "other_size", F.lit(0).alias("shared"))
 
 
-def _class_overlaps(busy: DataFrame, leaders: DataFrame, block_rows: int = 256) -> DataFrame:
-    """The pairs of classes that share at least two busy users, each class standing in as its smallest item.
+def _smallest_per_overlap(rows: DataFrame, k: int) -> DataFrame:
+    place = F.dense_rank().over(Window.partitionBy("class", "overlap").orderBy("other_size", "other"))
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+
+
+def _subsets(listed: DataFrame) -> DataFrame:
+    """Every subset of two users or more of each narrow class, as its size `overlap` and a fingerprint in two halves."""
+
+    def subset(overlap: Column, low: Column, high: Column) -> Column:
+        return F.struct(overlap.alias("overlap"), low.alias("low"), high.alias("high"))
+
+    def with_and_without(subsets: Column, user: Column) -> Column:
+        def joined(others: Column) -> Column:
+            return subset(others["overlap"] + 1, *(others[half].bitwiseXOR(user[half]) for half in ("low", "high")))
+
+        return F.concat(subsets, F.transform(subsets, joined))
+
+    zero = F.lit(0).cast("bigint")
+    users = F.collect_list(subset(zero, *_user_digest())).alias("users")
+    narrow = listed.where("is_narrow").repartition(shuffle_partitions(listed), "class")
+    classes = narrow.groupBy("class", "item", "size").agg(users)
+    every = F.inline(F.aggregate("users", F.array(subset(zero, zero, zero)), with_and_without))
+    return classes.select("class", "item", "size", every).where(F.col("overlap") >= MIN_SHARED)
+
+
+def _subset_overlaps(subsets: DataFrame, k: int) -> DataFrame:
+    """For each subset of a narrow class, the smallest narrow classes that have it too, and so share at least that.
+
+    Similarity rises with `overlap / (size + other_size)`. A subset with `k + 1` holders therefore sets a bar for the
+    class, and a holder that stays under it with no greater overlap can win a place for none of the class's members.
+    """
+    holders = F.sort_array(F.collect_list(F.struct("size", "item", "class"))).alias("holders")
+    smallest = top_per_group(subsets, ["low", "high"], ["size", "item"], k + 1).groupBy("low", "high").agg(holders)
+
+    def closeness(holder: Column) -> Column:
+        return F.col("overlap") / (F.col("size") + holder["size"])
+
+    def may_win(holder: Column) -> Column:
+        return ~((closeness(holder) < F.col("bar.closeness")) & (F.col("overlap") <= F.col("bar.overlap")))
+
+    assured = F.coalesce(closeness(F.get("holders", k)), F.lit(0.0)).alias("closeness")
+    bar = F.max(F.struct(assured, "overlap")).over(Window.partitionBy("class"))
+    barred = lookup(subsets, smallest, "low", "high").withColumn("bar", bar)
+    met = barred.select("class", "overlap", F.explode(F.filter("holders", may_win)).alias("b"))
+    return met.selectExpr("class", "overlap", *_OTHER)
+
+
+def _wide_meetings(listed: DataFrame, block_rows: int = 256) -> DataFrame:
+    """One row for each wide class `a`, each user of it but its busiest, and each class `b` of that user.
 
-    Two classes meet at every shared user except one that is the busiest of both, which is counted by comparing names.
-    This is the one step that can grow faster than the data: when many very busy users overlap in many different ways.
-    Each user's meetings are therefore cut into blocks, which keeps them spread over the cluster.
+    This is the one step that can grow faster than the data: when dozens of very busy users share each item, in ever
+    different ways. Each user's meetings are therefore cut into blocks, which keeps them spread over the cluster.
     """
-    listed = lookup(busy, leaders.select("item", "class", "busiest"), "item")
-    lesser = F.col("user") != F.col("busiest")
-    blocks = listed.where(lesser).groupBy("user").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    listed = materialize(lookup(listed, blocks, "user"))
-
-    described = F.struct("class", "item", "size", "busiest")
-    dealt = listed.where(lesser).select("user", F.pmod(F.hash("class"), "blocks").alias("block"), described.alias("a"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    copied = listed.select("user", every_block, described.alias("b"), lesser.alias("b_is_dealt"))
-    partitions = int(busy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = dealt.repartition(partitions, "user", "block").join(copied, ["user", "block"])
-
-    # A class is not dealt at its busiest user, so the meetings that it has there are mirrored for it.
-    mirrored = F.when(~F.col("b_is_dealt"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    directed = met.select(F.inline(F.array(F.struct("a", "b"), mirrored))).dropna()
-    pair = ("a.class", "b.class AS other_class", "b.item AS other", "b.size AS other_size")
-    flat = directed.selectExpr(*pair, "int(a.busiest = b.busiest) AS same_busiest")
-    counted = flat.groupBy(*flat.columns).agg((F.count("*") + F.col("same_busiest")).alias("overlap"))
-    return counted.where(F.col("overlap") >= MIN_SHARED)
+    wide = listed.where(~F.col("is_narrow") & (F.col("user") != F.col("busiest")))
+    blocks = wide.groupBy("user").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    described = F.struct("class", "item", "size", "busiest", "is_narrow")
+    own_block, every_block = F.pmod(F.hash("class"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = lookup(wide, blocks, "user").select("user", own_block.alias("block"), described.alias("a"))
+    copied = lookup(listed, blocks, "user").select("user", every_block.alias("block"), described.alias("b"))
+    return dealt.repartition(shuffle_partitions(listed), "user", "block").join(copied, ["user", "block"])
+
+
+def _wide_overlaps(meetings: DataFrame, listed: DataFrame) -> DataFrame:
+    """The overlaps of wide classes with all others, seen from both sides."""
+    keys = {"user": F.col("a.busiest"), "class": F.col("b.class")}
+    counted = meetings.groupBy("a", "b").count().withColumns(keys)
+    at_busiest = lookup(counted, listed.select(*keys, F.lit(1).alias("also")), *keys, how="left")
+    mirrored = F.when(F.col("b.is_narrow"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    overlap = (F.col("count") + F.coalesce("also", F.lit(0))).alias("overlap")
+    directed = at_busiest.select(overlap, F.inline(F.array(F.struct("a", "b"), mirrored))).dropna()
+    return directed.where(F.col("overlap") >= MIN_SHARED).selectExpr("a.class", "overlap", *_OTHER)

@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from dewlake.operators import neighbours
 from dewlake.operators.components import connected_components, links_by_key
 from dewlake.operators.groups import first_per_key, last_per_key
 from dewlake.operators.integrity import repeated_keys
 from dewlake.operators.joins import salted_lookup
 from dewlake.operators.neighbours import nearest_neighbours
 from dewlake.operators.ordering import accumulate, assign_surrogate_ids, number_rows, with_previous_row
-from dewlake.sources.scratch import materialize
+from dewlake.sources import files
+from dewlake.sources.scratch import materialize, short_lived
 from tests.helpers import assert_same_rows, settings, values
 
 
@@ -55,6 +57,11 @@ def test_rows_are_numbered_without_gaps_however_keys_are_spread(spark, many_part
     assert values(numbered, "n", "key") == list(enumerate(sorted(keys), 2**40))
 
 
+def test_a_row_can_take_several_numbers(spark, many_partitions):
+    numbered = number_rows(spark.range(1, 200).repartition(3), ["id"], "n", start=5, taking=F.col("id"))
+    assert values(numbered, "id", "n") == [(n, 5 + n * (n - 1) // 2) for n in range(1, 200)]
+
+
 def test_only_chosen_rows_get_an_id(spark, many_partitions):
     rows = spark.range(9).toDF("seq")
     chosen = F.when(F.col("seq") != 4, F.col("seq") % 2 == 0)
@@ -103,6 +110,15 @@ def test_components_of_long_chains_hubs_and_random_links(spark, many_partitions,
     assert_same_rows(connected_components(links_by_key(rows, "member", "key")), expected)
 
 
+def test_components_are_found_in_small_chunks_and_leave_only_their_last_step(spark):
+    order = random.Random(5).sample(range(300), 300)
+    edges = [(max(pair), min(pair)) for pair in zip(order, order[1:])] + [(999, n) for n in range(500, 700)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}), short_lived(spark):
+        found = connected_components(spark.createDataFrame(edges, "node long, parent long"), chunk_edges=64)
+        assert values(found.groupBy("component", "size").count()) == [(0, 300, 300), (500, 201, 201)]
+        assert len(files.matching(spark, found.inputFiles()[0].rsplit("/", 2)[0], "*")) == 1
+
+
 def brute_force_neighbours(pairs, k):
     users, rows = defaultdict(set), []
     for user, item in pairs:
@@ -134,6 +150,27 @@ def test_neighbours_are_exact_when_busy_users_overlap_in_hundreds_of_ways(spark)
 def test_users_who_have_every_item_cause_no_quadratic_work(spark):
     items = 100_000
     pairs = spark.range(items).select(F.explode(F.lit(["a", "b", "c"])).alias("user"), F.col("id").alias("item"))
-    neighbours = nearest_neighbours(materialize(pairs), 2)
-    chosen = Counter(dict(neighbours.where("shared = 3 AND similarity = 1").groupBy("other").count().collect()))
+    found = nearest_neighbours(materialize(pairs), 2)
+    chosen = Counter(dict(found.where("shared = 3 AND similarity = 1").groupBy("other").count().collect()))
     assert chosen == {0: items - 1, 1: items - 1, 2: 2}
+
+
+def test_twice_the_items_of_many_busy_users_cost_far_less_than_four_times_the_work(spark, monkeypatch):
+    work = Counter()
+
+    def counting(step):
+        def run(*arguments):
+            rows = step(*arguments)
+            work[items] += rows.count()
+            return rows
+
+        return run
+
+    for name in ("_subsets", "_subset_overlaps", "_wide_meetings"):
+        monkeypatch.setattr(neighbours, name, counting(getattr(neighbours, name)))
+    for items in (1200, 600):
+        rng = random.Random(7)
+        pairs = [(f"user {user}", item) for user in range(24) for item in rng.sample(range(items), items * 3 // 10)]
+        found = nearest_neighbours(spark.createDataFrame(pairs, "user string, item bigint"), 5)
+    assert_same_rows(found, brute_force_neighbours(pairs, 5))
+    assert work[1200] < 3 * work[600], work
