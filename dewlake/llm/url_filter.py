@@ -43,8 +43,8 @@ class UrlList:
         ]
         fits, verdicts = [None] * len(hosts), [None] * len(hosts)
         for (row, key), flag in zip(asked, self.entries.look_up([key for _, key in asked]).tolist()):
-            if flag != ABSENT and len(key) > len(fits[row] or b""):
-                fits[row], verdicts[row] = key, _VERDICTS[flag]
+            if flag != ABSENT and len(key.decode()) > len(fits[row] or ""):
+                fits[row], verdicts[row] = key.decode(), _VERDICTS[flag]
         return fits, verdicts
 
     def _domains(self, host: bytes) -> list[bytes]:
