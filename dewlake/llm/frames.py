@@ -50,11 +50,12 @@ def keep_where(rows: DataFrame, struct: Column, condition: Callable[[Column], Co
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`materialize`, freeing the shuffle files of the computation at once, as some are as large as the corpus."""
+    """`materialize`. Unless the session says otherwise, the shuffle files go at once, as some rival the corpus."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
+    if conf.get(_FREE_SHUFFLES, None) is not None:
+        return materialize(rows)
     conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        conf.unset(_FREE_SHUFFLES)

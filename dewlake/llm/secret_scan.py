@@ -9,7 +9,7 @@ import string
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,10 @@ class SecretForest:
     trees: list[list[dict]]
     depth: int
 
+    @classmethod
+    def of(cls, fitted: RandomForestClassificationModel) -> "SecretForest":
+        return cls([_nodes(tree) for tree in fitted.toDebugString.split("  Tree ")[1:]], fitted.getMaxDepth())
+
     def score(self, features: Column) -> Column:
         node_type = "struct<feature: int, threshold: double, low: int, high: int, vote: int>"
         trees = F.from_json(F.lit(json.dumps(self.trees)), f"array<array<{node_type}>>")
@@ -79,17 +83,17 @@ def fit_secret_forest(
     """Learn from reviewed findings: a `value`, the text `before` and `after` it, its `path`, and `is_secret`.
 
     At most `max_findings` distinct ones are used. Those without a value or a label are ignored, and other nulls are
-    empty. With nothing to learn from, the forest takes every candidate for a secret.
+    empty. Unless both labels occur, the forest takes every candidate for a secret.
     """
     label = F.col("is_secret").cast("boolean").cast("double").alias("label")
     labelled = findings.select(*(F.col(name).cast("string") for name in _TEXTS), label)
     usable = materialize(labelled.dropna(subset=["value", "label"]).fillna("").distinct())
     examples = materialize(bounded_sample(usable, max_findings, *_TEXTS, "label").select("label", *_features()))
-    if examples.isEmpty():
+    if examples.select("label").distinct().count() < 2:
         return SecretForest([_nodes("Predict: 1")], 0)
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
-    forest = learner.fit(VectorAssembler(inputCols=examples.columns[1:], outputCol="features").transform(examples))
-    return SecretForest([_nodes(tree.toDebugString) for tree in forest.trees], depth)
+    assembler = VectorAssembler(inputCols=examples.columns[1:], outputCol="features")
+    return SecretForest.of(learner.fit(assembler.transform(examples)))
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
