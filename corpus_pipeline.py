@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines whose template recurs across documents, and the documents of which nothing is left."""
-    return drop_recurring_lines(docs, report=False).where(F.col("text").rlike(r"\S"))
+    cleaned = drop_recurring_lines(docs, report=False).where(F.col("text").rlike(r"\S"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
