@@ -57,7 +57,7 @@ class TemplateTree:
         """The leaf in which a line is voted on. A line too short to have a variable field needs none."""
         if len(tokens) <= self.fixed_places(len(tokens)):
             return None
-        return _digest(tokens[: self.leading_tokens], seed=len(tokens))
+        return _digest([b"%d" % len(tokens), *tokens[: self.leading_tokens]])
 
     def template(self, tokens: Sequence[bytes], votes: Sequence[int]) -> int:
         enough = sorted(votes)[-self.fixed_places(len(tokens))]
@@ -185,5 +185,5 @@ def _lines(texts: pa.Array) -> list[list[bytes]]:
     return [[] if text is None else text.split(b"\n") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _digest(tokens: Sequence[bytes], seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(b" ".join(tokens), seed) - 2**63
+def _digest(tokens: Sequence[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(tokens)) - 2**63
