@@ -4,4 +4,4 @@ Fetched pages become raw *bronze* tables, cleaned *silver* tables and a *gold* s
 streaming jobs build on those layers.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

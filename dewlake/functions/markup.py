@@ -25,8 +25,8 @@ _FRAME = frozenset(("html", "head", "body"))
 # Drawings and formulas follow XML rules, except within islands of HTML. Common HTML tags break out of them.
 _FOREIGN = frozenset(("svg", "math"))
 _ISLANDS = frozenset("desc foreignobject mi mn mo ms mtext title".split())
-_BREAKING_OUT = _HEADINGS.union(
-    _FORMATTING - {"a", "font"}, "blockquote br center dd div dl dt hr img li menu ol p pre span sub sup table ul".split()
+_BREAKING_OUT = (_HEADINGS | _FORMATTING - {"a", "font"}).union(
+    "blockquote br center dd div dl dt hr img li menu ol p pre span sub sup table ul".split()
 )
 _CELLS = frozenset("caption foreignobject object table td template th".split())
 _STRUCTURE = _BLOCKS | _CELLS | {"button", "tbody", "tfoot", "thead", "tr"}

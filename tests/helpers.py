@@ -33,10 +33,10 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
-def duck(data_dir):
-    """A DuckDB connection with the input tables of `data_dir` as views."""
+def duck(data_dir, *more_tables):
+    """A DuckDB connection with the input tables of `data_dir`, and `more_tables` there, as views."""
     connection = duckdb.connect()
-    for name in schemas.INPUTS:
+    for name in (*schemas.INPUTS, *more_tables):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return connection
 
