@@ -28,6 +28,7 @@ from dewlake.operators.joins import lookup, stack
 
 _ORDINARY_SHINGLES = 4096
 _COLUMNS_AT_ONCE = 8192
+_BROADCAST_IDS = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     worded = sketches.where(F.col("n_shingles") > 0)
 
     cells = stored(_cells(worded, sizes, likeness))
-    candidates = stored(texts.join(cells.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+    candidates = stored(_by_ids(texts, cells, "left_semi").distinct())
     links = _verify(_blocks(cells), candidates, likeness)
     links = stack([links, *_links_between_blocks(cells, links, candidates, likeness)])
     groups = connected_components(stack([links, links_by_key(worded, "doc_id", "digest")]))
@@ -106,10 +107,18 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of the lowest document of each group. Rows without an id cannot be told apart, and all stay."""
-    copies = stored(near_duplicate_groups(docs, likeness).where(~F.col("kept")).select("doc_id"))
-    wrapped = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    once = top_per_group(wrapped.dropna(subset="doc_id"), ["doc_id"], [F.xxhash64("row.text")], 1)
-    return once.join(copies, "doc_id", "left_anti").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    copies = near_duplicate_groups(docs, likeness).where(~F.col("kept")).select("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    repeats = _by_ids(rows, repeated.subtract(copies), "left_semi")
+    kept = [_by_ids(rows, copies.union(repeated), "left_anti"), top_per_group(repeats, ["doc_id"], ["row.text"], 1)]
+    return stack(kept).select("row.*").union(docs.where(F.col("doc_id").isNull()))
+
+
+def _by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on `doc_id`. Up to three million ids go to the texts; for more, the texts are shuffled."""
+    ids = stored(ids.select("doc_id").distinct())
+    return rows.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", how)
 
 
 def _cells(sketches: DataFrame, sizes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -155,7 +164,7 @@ def _links_between_blocks(cells: DataFrame, links: DataFrame, texts: DataFrame,
     members = lookup(dealt, known, "doc_id", how="left").withColumn("component", F.coalesce("component", "doc_id"))
     unsettled = stored(_in_divided_cells(members).drop("largest"))
 
-    in_question = texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
+    in_question = _by_ids(texts, unsettled, "left_semi")
     shingles = _held_keys(with_fields(in_question, from_texts(likeness.shingles, "keys array<long>")))
     holders = shingles.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     own = holders.where(F.col("doc_id") == F.col("last")).groupBy("doc_id").count()
