@@ -156,7 +156,7 @@ def _voters(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame
     leaves = shapes.groupBy("leaf").agg(F.count("*").alias("shapes"), F.sum("bytes").alias("total"))
     shared = leaves.where(F.col("shapes") > 1).select("leaf", (F.col("total") > tree.leaf_bytes).alias("is_large"))
     wanted = F.collect_list(F.struct("leaf", "shape", "is_large")).alias("wanted")
-    requests = lookup(shapes, shared, "leaf").groupBy("doc", "version").agg(wanted)
+    requests = salted_lookup(shapes, shared, "leaf", "shape").groupBy("doc", "version").agg(wanted)
     masked = from_texts(tree.read_wanted, "masked array<string>", "wanted.shape")
     fetched = with_fields(lookup(texts, requests, "doc", "version"), masked)
     rows = fetched.select(F.inline(F.arrays_zip("wanted", "masked")))
@@ -174,7 +174,7 @@ def _generalise(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = large.select("leaf", "shape", F.posexplode(F.split("text", " ")).alias("place", "token"))
     tallies = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("votes"))
     places = F.sort_array(F.collect_list(F.struct("place", "token", "votes"))).alias("places")
-    counted = lookup(tokens, tallies, "leaf", "place", "token").groupBy("shape").agg(places)
+    counted = salted_lookup(tokens, tallies, ["leaf", "place", "token"], "shape").groupBy("shape").agg(places)
     counted = counted.select("shape", "places.votes", F.array_join("places.token", " ").alias("text"))
     of_large_leaves = with_fields(counted, from_texts(tree.apply_votes, "template long", "votes"))
     both = stack([of_small_leaves, of_large_leaves.select("shape", "template")])

@@ -24,7 +24,7 @@ from dewlake.llm.frames import from_texts, stored, valid_text, with_fields
 from dewlake.llm.superminhash import band_keys, choose_bands, shingle_sets, signatures
 from dewlake.operators.components import connected_components, links_by_key
 from dewlake.operators.groups import top_per_group
-from dewlake.operators.joins import lookup, stack
+from dewlake.operators.joins import salted_lookup, stack
 
 _ORDINARY_SHINGLES = 4096
 _COLUMNS_AT_ONCE = 8192
@@ -129,7 +129,7 @@ def _cells(sketches: DataFrame, sizes: DataFrame, likeness: Likeness) -> DataFra
     weight = F.greatest(F.col("n_shingles") / _ORDINARY_SHINGLES, F.lit(1.0))
     weighed = stored(members.distinct().join(sizes, "doc_id").withColumn("weight", weight))
     blocks = weighed.groupBy("cell").agg(_blocks_for(F.col("weight"), likeness).alias("blocks"))
-    return lookup(weighed, blocks, "cell")
+    return salted_lookup(weighed, blocks, "cell", "doc_id")
 
 
 def _held_keys(rows: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _verify(dealt: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     def spanning_links(block: pa.Table) -> pa.Table:
         return likeness.spanning_links(block)
 
-    blocks = lookup(dealt, texts, "doc_id").groupBy("cell", "block")
+    blocks = salted_lookup(dealt, texts, "doc_id", "block").groupBy("cell", "block")
     return stored(blocks.applyInArrow(spanning_links, "node long, parent long"))
 
 
@@ -161,8 +161,8 @@ def _links_between_blocks(cells: DataFrame, links: DataFrame, texts: DataFrame,
     if dealt.isEmpty():
         return []
     known = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    members = lookup(dealt, known, "doc_id", how="left").withColumn("component", F.coalesce("component", "doc_id"))
-    unsettled = stored(_in_divided_cells(members).drop("largest"))
+    members = dealt.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    unsettled = _in_divided_cells(members, dealt).drop("largest")
 
     in_question = _by_ids(texts, unsettled, "left_semi")
     shingles = _held_keys(with_fields(in_question, from_texts(likeness.shingles, "keys array<long>")))
@@ -171,15 +171,15 @@ def _links_between_blocks(cells: DataFrame, links: DataFrame, texts: DataFrame,
     one_text = in_question.groupBy("doc_id").count().where(F.col("count") == 1).select("doc_id")
     counted = unsettled.join(own.join(one_text, "doc_id"), "doc_id", "left").fillna({"count": 0})
     hopeful = stored(counted.where(likeness.reaches(F.col("n_shingles") - F.col("count"), F.col("n_shingles"))))
-    return [_verify(_block_pairs(_in_divided_cells(hopeful), likeness), texts, likeness)]
+    return [_verify(_block_pairs(_in_divided_cells(hopeful, hopeful), likeness), texts, likeness)]
 
 
-def _in_divided_cells(members: DataFrame) -> DataFrame:
+def _in_divided_cells(members: DataFrame, hot_in: DataFrame) -> DataFrame:
     """The members of cells that span several components, with the `largest` of those."""
     parts = members.groupBy("cell", "component").agg(F.count("*").alias("members"))
     largest = F.max(F.struct("members", "component"))["component"].alias("largest")
     divided = parts.groupBy("cell").agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1)
-    return lookup(members, divided.drop("parts"), "cell")
+    return stored(salted_lookup(members, divided.drop("parts"), "cell", "doc_id", hot_in=hot_in))
 
 
 def _block_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -192,7 +192,7 @@ def _block_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     strays, mains, draw = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     others = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    paired = lookup(members, counts, "cell").withColumn("other", F.explode(others))
+    paired = salted_lookup(members, counts, "cell", "doc_id").withColumn("other", F.explode(others))
     block = F.least(own, "other") * (strays + mains) + F.greatest(own, "other")
     return paired.select("cell", "doc_id", block.alias("block"))
 
