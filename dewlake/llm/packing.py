@@ -23,7 +23,6 @@ from dewlake.llm.tokens import Encoder
 
 _PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary"
 _ID = np.dtype("<u4")
-_ENCODED_AT_ONCE = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -107,10 +106,11 @@ def pack_documents(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
-            for rows in text_slices(batch["text"], _ENCODED_AT_ONCE):
-                ids, bounds = encoder.encode(batch["text"][rows])
+            groups = [batch[rows] for rows in text_slices(batch["text"])]
+            for group, (ids, bounds) in zip(groups, encoder.encode([group["text"] for group in groups])):
                 ended = np.insert(ids.astype(_ID, copy=False), bounds[1:], end_id)
-                yield packer.cut(batch["doc_id"][rows], ended, bounds + np.arange(len(bounds)))
+                yield packer.cut(group["doc_id"], ended, bounds + np.arange(len(bounds)))
+        pa.default_memory_pool().release_unused()
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = key[0].as_py() << 32

@@ -3,6 +3,8 @@
 import json
 import os
 import string
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,17 +41,21 @@ class Encoder:
         parsed = json.loads(definition)
         self.token_bytes = _token_bytes(parsed) if _splits_at_words(parsed) else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between the texts. Null is empty."""
-        data, bounds = text_bytes(texts)
+    def encode(self, groups: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each group of texts, their ids end to end and the bounds between the texts. Null is empty.
+
+        All groups share one dictionary of fragments, while the working arrays hold one group at a time.
+        """
         if self.token_bytes is None:
-            encoded, firsts = self._encode_each(data, bounds), slice(None)
+            encoded = ((self._encode_each(*text_bytes(texts)), slice(None)) for texts in groups)
         else:
-            cuts = _fragment_bounds(data, bounds)
-            fragments = as_binaries(data, cuts).dictionary_encode()
-            encoded = self._encode_fragments(*text_bytes(fragments.dictionary)).take(fragments.indices)
-            firsts = np.searchsorted(cuts, bounds)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts].astype(np.int64)
+            fragments, firsts = zip(*map(_fragments, groups))
+            fragments = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
+            known = self._encode_fragments(*text_bytes(fragments.dictionary))
+            bounds = pairwise(bounds_of([own[-1] for own in firsts]))
+            encoded = zip((known.take(fragments.indices[start:end]) for start, end in bounds), firsts)
+        for lists, texts in encoded:
+            yield lists.values.to_numpy(), lists.offsets.to_numpy()[texts].astype(np.int64)
 
     def _encode_fragments(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """Fragments that start a word are strung together for the tokenizer, and parted again by their lengths."""
@@ -100,9 +106,12 @@ def _starts_word(data: bytes) -> np.ndarray:
     return starts
 
 
-def _fragment_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The fragments of all texts in order, and the bounds between the texts among them."""
+    data, bounds = text_bytes(texts)
     raw = data.tobytes()
-    cuts = _starts_word(raw)
-    cuts[1:-1] |= _flags(raw, _IS_LETTER)[:-1] & _flags(raw, _IS_MARK)[1:]
-    cuts[bounds] = True
-    return np.flatnonzero(cuts)
+    is_cut = _starts_word(raw)
+    is_cut[1:-1] |= _flags(raw, _IS_LETTER)[:-1] & _flags(raw, _IS_MARK)[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binaries(data, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds)
