@@ -40,9 +40,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     `chunk_edges` edges in memory, however large its partition is.
     """
     steps = Succession()
-    stars = steps.advance(_contract(edges, chunk_edges))
+    edges = steps.advance(edges.select("node", "parent"))
+    full_chunks = edges.coalesce(edges.count() // chunk_edges + 1)
+    stars = steps.advance(_contract(full_chunks, chunk_edges))
     while not _is_forest_of_stars(stars):
-        stars = steps.advance(_contract(_lift_children(stars), chunk_edges))
+        # Contracting first leaves a node at most one edge per chunk, so one with very many cannot flood the shuffle.
+        thinned = _contract(_lift_children(stars), chunk_edges)
+        stars = steps.advance(_contract(thinned.repartition("node").sortWithinPartitions("node"), chunk_edges))
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
     members = stack([salted_lookup(stars, sizes, "parent", "node"), sizes.withColumn("node", F.col("parent"))])
     return members.select("node", F.col("parent").alias("component"), "size")
@@ -63,10 +67,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    """Contract each task's edges, bring every node's edges together, and contract again.
-
-    The first pass leaves a node at most one edge per chunk, so a node with very many edges cannot flood the shuffle.
-    """
+    """Replace each chunk of a task's edges by stars that connect the same nodes."""
 
     def stars_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(chunk)
@@ -93,6 +94,4 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if chunk:
             yield stars_of(chunk)
 
-    edges = edges.select("node", "parent")
-    gathered = edges.mapInArrow(to_stars, edges.schema).repartition("node").sortWithinPartitions("node")
-    return gathered.mapInArrow(to_stars, edges.schema)
+    return edges.mapInArrow(to_stars, edges.schema)

@@ -61,7 +61,7 @@ def refresh_by_batch(warehouse: Warehouse, scraped: Layer, database: str = "gold
     log = warehouse.table("audit/fact_changes")
 
     def refresh() -> None:
-        due = [name for name in bronze.finished_loads(warehouse) if name not in log.notes("published_")]
+        due = sorted(set(bronze.finished_loads(warehouse)) - log.notes("published_"))
         if due:
             update_silver(warehouse)
             rebuild_gold(warehouse, database, True, partial(_log_changes, warehouse, log.part(due[-1]), due[-1]))

@@ -107,7 +107,7 @@ def test_components_of_long_chains_hubs_and_random_links(spark, many_partitions,
     members = [(label(node), key) for key, group in enumerate(groups) for node in group]
     rows = spark.createDataFrame([*members, (label(0), None), (label(5000), None)], ["member", "key"])
     expected = [(node, min(found), len(found)) for node, found in component.items() if len(found) > 1]
-    assert_same_rows(connected_components(links_by_key(rows, "member", "key")), expected)
+    assert_same_rows(connected_components(links_by_key(rows, "member", "key"), chunk_edges=500), expected)
 
 
 def test_components_are_found_in_small_chunks_and_leave_only_their_last_step(spark):
