@@ -257,10 +257,11 @@ class _Tree:
             del equals[:-_EQUAL_ACTIVE]
 
     def end(self, tag: str) -> None:
-        if self.open[-1].tag == tag and not self.carried:
+        if self.open[-1].tag == tag and not self.carried and tag not in _CELLS:
+            self.by_tag[tag].pop()
+            ended = self.open.pop()
             if tag in _FORMATTING:
-                self.hand_on(self.open[-1])
-            self.close(self.open[-1])
+                self.hand_on(ended)
         elif tag in _FORMATTING:
             self.end_formatting(tag)
         elif element := self.innermost(_HEADINGS if tag in _HEADINGS else (tag,), _END_FENCES.get(tag, _STRUCTURE)):

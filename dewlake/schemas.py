@@ -154,6 +154,7 @@ TABLES = {
     "bronze/category": BRONZE_CATEGORY,
     "bronze/product": columns(BRONZE_PRODUCT, _ORIGIN),
     "bronze/review": columns(BRONZE_REVIEW, _ORIGIN),
+    # An id belongs to a URL or, where there is none, to the `record` that it was issued for.
     "bronze/category_ids": columns(id=LONG, category_url=TEXT, record=TEXT),
     "bronze/product_ids": columns(id=LONG, product_url=TEXT, record=TEXT),
     "silver/category": SILVER_CATEGORY,
