@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from dewlake.llm.arrays import bounds_of, distinct, ranges
+from dewlake.llm.arrays import bounds_of, ranges
 
 SUBSTRING_BITS = 16
 _KEYS = 1 << SUBSTRING_BITS
@@ -39,28 +39,43 @@ class Quantiser:
 
 
 def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)).sum(axis=-1, dtype=np.int64)
+    words = zip(codes.view(np.uint64).T, code.view(np.uint64))
+    return sum(np.bitwise_count(column ^ word).astype(np.int32) for column, word in words)
+
+
+class SubstringTable:
+    """The rows that have each value of one substring."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.rows, self.sizes = np.argsort(keys, kind="stable"), np.bincount(keys, minlength=_KEYS)
+        self.starts, self.occupied = bounds_of(self.sizes), np.flatnonzero(self.sizes)
+
+    def probe(self, key: int, flips: np.ndarray, allowed: int) -> np.ndarray:
+        """The rows within `allowed` bits of `key`, by trying all those `flips` or the stored values, if fewer."""
+        if len(flips) < len(self.occupied):
+            keys = key ^ flips
+        else:
+            keys = self.occupied.compress(np.bitwise_count(self.occupied ^ key) <= allowed)
+        return self.rows[ranges(self.starts[keys], self.sizes[keys])]
 
 
 class MultiIndex:
-    """One table per substring, from each of its values to the rows that have it."""
+    """One table per substring of the codes."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self.codes = codes
-        self.tables = [(np.argsort(keys), bounds_of(np.bincount(keys, minlength=_KEYS))) for keys in codes.T]
+        self.codes, self.tables = codes, [SubstringTable(keys) for keys in codes.T]
         flipped_bits = np.bitwise_count(np.arange(_KEYS))
         self.flips, self.flips_within = np.argsort(flipped_bits, kind="stable"), np.cumsum(np.bincount(flipped_bits))
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from `code` in at most `radius` bits.
+        """The rows of all codes that differ from `code` in at most `radius` bits, ascending.
 
         The `radius + 1` bits that would put a code out of reach are shared out among the substrings. By the pigeonhole
         principle, a code within reach stays below that share in one of them, so only those values are looked up.
         """
-        found = []
-        for number, ((rows, bounds), key) in enumerate(zip(self.tables[: radius + 1], code.tolist())):
+        is_probed = np.zeros(len(self.codes), bool)
+        for number, (table, key) in enumerate(zip(self.tables[: radius + 1], code.tolist())):
             allowed = min((radius - number) // len(self.tables), SUBSTRING_BITS)
-            keys = key ^ self.flips[: self.flips_within[allowed]]
-            probed = rows[ranges(bounds[keys], bounds[keys + 1] - bounds[keys])]
-            found.append(probed[hamming(self.codes.take(probed, axis=0), code) <= radius])
-        return distinct(np.concatenate(found))
+            is_probed[table.probe(key, self.flips[: self.flips_within[allowed]], allowed)] = True
+        probed = np.flatnonzero(is_probed)
+        return probed[hamming(self.codes.take(probed, axis=0), code) <= radius]
