@@ -34,6 +34,10 @@ class Quantiser:
             pull = projected.T @ np.sign(projected @ rotation)
         return cls(centre, axes @ rotation)
 
+    @property
+    def bits(self) -> int:
+        return self.rotation.shape[1]
+
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         return np.packbits((vectors - self.centre) @ self.rotation > 0, axis=1).view(np.uint16)
 
@@ -43,6 +47,47 @@ def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     return sum(np.bitwise_count(column ^ word).astype(np.int32) for column, word in words)
 
 
+def pivot_gaps(codes: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The Hamming distance of every code, by row, from every pivot."""
+    return np.stack([hamming(codes, pivot) for pivot in pivots], axis=1)
+
+
+def learn_pivots(codes: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
+    """At most `count` codes around which `codes` gather: far-apart ones, each moved to its followers' majority bits."""
+    chosen, gaps = [0], hamming(codes, codes[0])
+    while len(chosen) < count and gaps.any():
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, hamming(codes, codes[chosen[-1]]))
+    pivots, signs = codes[chosen], 2.0 * np.unpackbits(codes.view(np.uint8), axis=1) - 1
+    for _ in range(rounds):
+        votes = np.zeros((len(pivots), signs.shape[1]))
+        np.add.at(votes, pivot_gaps(codes, pivots).argmin(axis=1), signs)
+        pivots = np.packbits(votes > 0, axis=1).view(np.uint16)
+    return pivots
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Codes grouped by their nearest pivot: how many each cell holds, and how far the farthest is from the pivot."""
+
+    pivots: np.ndarray
+    sizes: np.ndarray
+    reaches: np.ndarray
+
+    def route(self, codes: np.ndarray, radius: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each code, by row, the cells to visit and which of them are its *home*: the nearest that hold `rows`.
+
+        By the triangle inequality, any other cell has nothing within `radius` if its pivot is more than its reach and
+        the radius away, or more than twice the radius farther than the nearest pivot.
+        """
+        gaps = pivot_gaps(codes, self.pivots)
+        order = np.argsort(gaps, axis=1, kind="stable")
+        is_home, sizes = np.empty(gaps.shape, bool), self.sizes[order]
+        np.put_along_axis(is_home, order, sizes.cumsum(axis=1) - sizes < rows, axis=1)
+        is_near = gaps <= radius + np.minimum(self.reaches, gaps.min(axis=1, keepdims=True) + radius)
+        return (is_home | is_near) & (self.sizes > 0), is_home
+
+
 class SubstringTable:
     """The rows that have each value of one substring."""
 

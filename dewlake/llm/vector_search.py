@@ -1,24 +1,28 @@
 """Approximate nearest neighbours under Euclidean distance, by multi-index hashing of learned binary codes.
 
-Every vector is indexed. They are dealt by id into shards of bounded size, so equal vectors cannot crowd a task, and
-each block of queries visits each shard. There it retrieves every code within a Hamming radius and ranks those rows by
-their true distance. Only the `k` best of each shard are shuffled on. """
+Every vector is encoded once and stored in the *cell* of the pivot nearest to its code. A query is sent only to the
+cells that can hold a code within its Hamming radius, which loses none. A cell is dealt by id into shards of bounded
+size, so equal vectors cannot crowd a task, and its visitors into blocks. Where a block meets a shard, pigeonhole
+probing retrieves every code within the radius, and the `k` best rows by their true distance are shuffled on.
+"""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewlake.llm.frames import stored
+from dewlake.llm.arrays import as_binaries, as_lists, bounds_of, text_bytes
+from dewlake.llm.frames import stored, with_fields
 from dewlake.llm.learning import bounded_sample
-from dewlake.llm.multi_index import SUBSTRING_BITS, MultiIndex, Quantiser, hamming
+from dewlake.llm.multi_index import Cells, MultiIndex, Quantiser, hamming, learn_pivots, pivot_gaps
 from dewlake.operators.groups import top_per_group
 
 _TRIAL_QUERIES = 400
+_ROUTED_AT_ONCE = 1024
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -29,18 +33,78 @@ class HashModel:
     quantiser: Quantiser
     radius: int
     sample_recall: float
+    sample_codes: np.ndarray
 
-    def retriever(self, vectors: np.ndarray, k: int) -> Callable[[np.ndarray], np.ndarray]:
-        """Index a shard. Where the radius holds too few rows to give a query `k` others, it is widened."""
-        index = MultiIndex(self.quantiser.encode(vectors))
+    def search_shard(self, shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+        """Each query's `k` best rows of a shard. In its home, the radius is widened until it holds `k` others."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(shard) and len(block):
+            shard = shard.sort_by("vec_id")
+            ids, vectors, index = shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), MultiIndex(_codes(shard))
+            asking = block["vec_id"].to_numpy(), _matrix(block["embedding"]), _codes(block), block["home"].to_pylist()
+            for query_id, query, code, is_home in zip(*asking):
+                radius, needed = self.radius, min(k + 1, len(ids)) if is_home else 0
+                while len(rows := index.within(code, radius)) < needed:
+                    radius += len(code)
+                best, distances = _nearest(vectors, rows[ids[rows] != query_id], query, k)
+                found.append((np.full(len(best), query_id), ids[best], distances))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored `rows`, each with its `code` and `cell`, which any number of searches can share."""
+
+    rows: DataFrame
+    model: HashModel
+    cells: Cells
+    block_rows: int
+
+    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """Each query's `k` nearest rows found; see `nearest_neighbours`."""
+        model, visits = self.model, self.visits(queries, k)
+
+        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return model.search_shard(shard, block, k)
+
+        def parts(sizes: np.ndarray) -> Column:
+            return F.lit([math.ceil(size / self.block_rows) for size in sizes])[F.col("cell")]
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            one, every = F.pmod(F.xxhash64("vec_id"), counts[own]), F.sequence(F.lit(0), counts[other] - 1)
+            return rows.where(counts[other] > 0).withColumn(own, one.cast("int")).withColumn(other, F.explode(every))
+
+        (visitors,) = _per_cell(visits, len(self.cells.pivots), F.count("*"))
+        counts, meeting = {"shard": parts(self.cells.sizes), "block": parts(visitors)}, ("cell", "shard", "block")
+        shards, blocks = dealt(self.rows, "shard", "block"), dealt(visits, "block", "shard")
+        found = shards.groupBy(*meeting).cogroup(blocks.groupBy(*meeting)).applyInArrow(search_shard, _FOUND)
+        best = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def recall(self, queries: DataFrame, k: int = 10) -> float:
+        """The share of the true `k` nearest that `search` returns. A radius of all bits ranks every row for those."""
+        exact = replace(self, model=replace(self.model, radius=self.model.quantiser.bits)).search(queries, k)
+        compared = exact.select("query_id", "vec_id").join(self.search(queries, k), ["query_id", "vec_id"], "left")
+        return compared.agg(F.coalesce(F.avg(F.col("rank").isNotNull().cast("int")), F.lit(1.0))).first()[0]
+
+    def visits(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """One row for each query and `cell` that it must visit, and whether that is its `home`."""
+        cells, model = self.cells, self.model
+
+        def route(embeddings: pa.Array) -> pa.Array:
+            codes = model.quantiser.encode(_matrix(embeddings))
+            visited, is_home = cells.route(codes, model.radius, k + 1)
+            stops = pa.StructArray.from_arrays([visited.nonzero()[1], is_home[visited]], ["cell", "home"])
+            fields = {"code": _binaries(codes), "stops": as_lists(stops, bounds_of(visited.sum(axis=1)))}
+            return pa.record_batch(fields).to_struct_array()
 
-        def retrieve(query: np.ndarray) -> np.ndarray:
-            (code,), radius = self.quantiser.encode(query[None]), self.radius
-            while len(rows := index.within(code, radius)) < min(k + 1, len(vectors)):
-                radius += len(code)
-            return rows
+        @F.arrow_udf("code binary, stops array<struct<cell: long, home: boolean>>")
+        def routes(embeddings: pa.Array) -> pa.Array:
+            firsts = range(0, len(embeddings), _ROUTED_AT_ONCE)
+            return pa.concat_arrays([route(embeddings.slice(first, _ROUTED_AT_ONCE)) for first in firsts])
 
-        return retrieve
+        routed = stored(with_fields(_one_per_id(queries, model), routes("embedding")))
+        return routed.select("vec_id", "embedding", "code", F.inline("stops"))
 
 
 def fit_hash_model(
@@ -54,15 +118,32 @@ def fit_hash_model(
     rows = _usable(vectors)
     dimension = rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     drawn = bounded_sample(rows.where(F.size("embedding") == dimension), sample_rows, "vec_id").toArrow()
-    sample = np.unique(_matrix(drawn), axis=0) if len(drawn) else np.zeros((1, dimension))
+    sample = np.unique(_matrix(drawn["embedding"]), axis=0) if len(drawn) else np.zeros((1, dimension))
     quantiser = Quantiser.learn(sample, bits, seed)
     codes, numbers = quantiser.encode(sample), np.arange(len(sample))
     if len(sample) <= k + 1:
-        return HashModel(quantiser, codes.shape[1] * SUBSTRING_BITS, 1.0)
+        return HashModel(quantiser, bits, 1.0, codes)
     trials = np.random.default_rng(seed).permutation(len(sample))[:_TRIAL_QUERIES]
     gaps = [hamming(codes[_nearest(sample, numbers[numbers != row], sample[row], k)[0]], codes[row]) for row in trials]
     radius = int(np.quantile(gaps, recall, method="higher"))
-    return HashModel(quantiser, radius, float(np.mean(np.array(gaps) <= radius)))
+    return HashModel(quantiser, radius, float(np.mean(np.array(gaps) <= radius)), codes)
+
+
+def build_index(vectors: DataFrame, model: HashModel, block_rows: int = 16_384, max_cells: int = 1024) -> VectorIndex:
+    """Encode and store every usable row. There is a cell per `block_rows` rows; beyond `max_cells` they grow larger."""
+    pivots = learn_pivots(model.sample_codes, min(math.ceil(vectors.count() / block_rows), max_cells))
+    quantiser = model.quantiser
+
+    @F.arrow_udf("code binary, cell long, gap int")
+    def places(embeddings: pa.Array) -> pa.Array:
+        codes = quantiser.encode(_matrix(embeddings))
+        gaps = pivot_gaps(codes, pivots)
+        fields = {"code": _binaries(codes), "cell": gaps.argmin(axis=1), "gap": gaps.min(axis=1)}
+        return pa.record_batch(fields).to_struct_array()
+
+    rows = stored(with_fields(_one_per_id(vectors, model), places("embedding")))
+    cells = Cells(pivots, *_per_cell(rows, len(pivots), F.count("*"), F.max("gap")))
+    return VectorIndex(rows.drop("gap"), model, cells, block_rows)
 
 
 def nearest_neighbours(
@@ -73,22 +154,16 @@ def nearest_neighbours(
     Both tables have a `vec_id` and an `embedding`. A query never finds its own id, gets all rows if there are fewer
     than `k`, and ties go to the lower id. Rows take no part if their id is null, or their vector is null, zero, not of
     the model's dimension or has a null or non-finite component. Of rows that share an id, the least vector counts. A
-    task holds about `block_rows` vectors and as many queries. """
-    return _search(vectors, queries, len(model.quantiser.centre), model.retriever, k, block_rows)
+    task holds about `block_rows` vectors and as many queries.
+    """
+    return build_index(vectors, model, block_rows).search(queries, k)
 
 
 def measure_recall(
     vectors: DataFrame, queries: DataFrame, model: HashModel, k: int = 10, block_rows: int = 16_384
 ) -> float:
     """The share of the true `k` nearest neighbours, found by brute force, that `nearest_neighbours` returns."""
-
-    def everything(shard: np.ndarray, _: int) -> Callable[[np.ndarray], np.ndarray]:
-        return lambda _: np.arange(len(shard))
-
-    exact = _search(vectors, queries, len(model.quantiser.centre), everything, k, block_rows)
-    found = nearest_neighbours(vectors, queries, model, k, block_rows)
-    compared = exact.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
-    return compared.agg(F.coalesce(F.avg(F.col("rank").isNotNull().cast("int")), F.lit(1.0))).first()[0]
+    return build_index(vectors, model, block_rows).recall(queries, k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -97,37 +172,29 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(sound).select(F.col("vec_id").cast("long"), "embedding").dropna()
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, dimension: int, retriever: Callable, k: int, block_rows: int
-) -> DataFrame:
-    def dealt(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-        fitting = _usable(rows).where(F.size("embedding") == dimension)
-        once = stored(fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-        parts = max(math.ceil(once.count() / block_rows), 1)
-        return once.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(parts))), parts
+def _one_per_id(rows: DataFrame, model: HashModel) -> DataFrame:
+    fitting = _usable(rows).where(F.size("embedding") == len(model.quantiser.centre))
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _per_cell(rows: DataFrame, cells: int, *totals: Column) -> np.ndarray:
+    """For each of the `totals`, its value in every cell; 0 where a cell has no rows."""
+    values = np.zeros((len(totals), cells), np.int64)
+    for cell, *found in rows.groupBy("cell").agg(*totals).collect():
+        values[:, cell] = found
+    return values
+
+
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            shard = shard.sort_by("vec_id")
-            ids, held = shard["vec_id"].to_numpy(), _matrix(shard)
-            retrieve = retriever(held, k)
-            for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block)):
-                rows = retrieve(query)
-                best, distances = _nearest(held, rows[ids[rows] != query_id], query, k)
-                found.append((np.full(len(best), query_id), ids[best], distances))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    (vectors, shards), (queries, blocks) = dealt(vectors, "shard"), dealt(queries, "block")
-    vectors = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    meetings = vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
-    best = top_per_group(meetings.applyInArrow(search_shard, _FOUND), ["query_id"], ["score", "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+def _binaries(codes: np.ndarray) -> pa.Array:
+    return as_binaries(codes.ravel(), codes.shape[1] * np.arange(len(codes) + 1)).cast(pa.binary())
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)
+def _codes(rows: pa.Table) -> np.ndarray:
+    return text_bytes(rows["code"].combine_chunks())[0].view(np.uint16).reshape(len(rows), -1)
 
 
 def _nearest(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

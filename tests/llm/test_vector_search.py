@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from dewlake.llm import queries
-from dewlake.llm.multi_index import MultiIndex, Quantiser
-from dewlake.llm.vector_search import fit_hash_model, measure_recall, nearest_neighbours
+from dewlake.llm.multi_index import Cells, MultiIndex, Quantiser, hamming, learn_pivots, pivot_gaps
+from dewlake.llm.vector_search import build_index, fit_hash_model, measure_recall, nearest_neighbours
 from tests.helpers import values
 from tests.llm.corpus import read, with_clashing_columns
 
@@ -60,6 +60,42 @@ def test_recall_over_many_shards_with_a_third_of_the_vectors_equal(spark):
     assert measure_recall(rows, asking, model, block_rows=200) == pytest.approx(recall)
 
 
+@pytest.mark.parametrize("radius", [0, 5, 12, 30, 64])
+def test_routing_skips_no_cell_that_holds_a_code_within_the_radius(radius):
+    rng = np.random.default_rng(0)
+    bits = (rng.random((25, 64)) < 0.5)[rng.integers(25, size=2000)] ^ (rng.random((2000, 64)) < 0.08)
+    codes = np.packbits(bits, axis=1).view(np.uint16)
+    asking, codes = codes[:100], codes[100:]
+    pivots = learn_pivots(codes[:300], 40)
+    gaps = pivot_gaps(codes, pivots)
+    cell_of, reaches = gaps.argmin(axis=1), np.zeros(len(pivots), int)
+    np.maximum.at(reaches, cell_of, gaps.min(axis=1))
+    sizes = np.bincount(cell_of, minlength=len(pivots))
+    visited, is_home = Cells(pivots, sizes, reaches).route(asking, radius, 100)
+    assert all(own[cell_of[hamming(codes, code) <= radius]].all() for own, code in zip(visited, asking))
+    assert ((visited & is_home) @ sizes >= 100).all()
+
+
+def test_a_query_visits_no_more_cells_when_the_table_gains_clusters(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(48, 64)).repeat(100, axis=0) + 0.2 * rng.normal(size=(4800, 64))
+    vectors = vectors.astype(np.float32).astype(float)
+    for size in (1200, 4800):
+        rows = embeddings(spark, enumerate(vectors[:size].tolist()))
+        asking, index = rows.where("vec_id % 20 = 0"), build_index(rows, fit_hash_model(rows), block_rows=100)
+        assert index.rows.count() == size and len(index.cells.pivots) == size // 100
+        assert index.visits(asking).count() <= 1.5 * asking.count()
+    assert recall_against_brute_force(index.search(asking).collect(), vectors, range(0, 4800, 20)) >= 0.95
+
+
+def test_a_query_far_from_every_row_still_gets_its_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(8, 64)).repeat(15, axis=0) + 0.01 * rng.normal(size=(120, 64))
+    rows, stranger = embeddings(spark, enumerate(vectors.tolist())), embeddings(spark, [(-1, [1.0] * 64)])
+    found = nearest_neighbours(rows, stranger, fit_hash_model(rows), k=40, block_rows=10)
+    assert sorted(row.rank for row in found.collect()) == list(range(1, 41))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0])]
