@@ -5,9 +5,11 @@
    *cell*. Every candidate pair thus lies within a cell, but no pair is ever listed.
 3. A task verifies a cell on the full sets and returns a spanning forest of its links. A cell too large for one task is
    dealt into blocks, each with a copy of the lowest document, which settles a large group of near copies in one pass.
-4. If such a cell is still in several components, the rest is settled exactly. Members with too many shingles of their
-   own to resemble any other are ruled out, as those that merely share a passage are. Those left outside the largest
-   component are then compared with all others, two blocks at a time.
+4. If such a cell is still in several components, the rest is settled exactly. A new link can rest only on shingles that
+   several components hold, and their number limits the size of a member's partner: its *room*. This rules out members
+   that merely share a passage, copies with too many edits, and whole groups that are only somewhat alike.
+5. Members with less room than their own size meet the smaller ones that fit. Of the others, those outside the largest
+   component are compared with all, two blocks at a time.
 """
 
 from dataclasses import dataclass
@@ -29,6 +31,9 @@ from dewlake.operators.joins import salted_lookup, stack
 _ORDINARY_SHINGLES = 4096
 _COLUMNS_AT_ONCE = 8192
 _BROADCAST_IDS = 3_000_000
+# Ruling members out takes room from the others, so it is repeated. Whatever is left after that is compared.
+_SIEVINGS = 3
+_MEMBER = ("cell", "doc_id", "n_shingles", "weight", "component")
 
 
 @dataclass(frozen=True)
@@ -61,10 +66,17 @@ class Likeness:
         sets = shingle_sets(texts, self.shingle_words)
         return (as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(members) for members in sets])),)
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator(1_000_000)
+
     def reaches(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         """Whether `shared / union` is the similarity or more, in whole numbers so that a tie is exact."""
-        ratio = Fraction(self.similarity).limit_denominator(1_000_000)
-        return shared * ratio.denominator >= union * ratio.numerator
+        return shared * self.ratio.denominator >= union * self.ratio.numerator
+
+    def room(self, shared: Column, size: Column) -> Column:
+        """The largest set that can be linked with one of `size` shingles through at most `shared` of them."""
+        return F.floor(shared * self.ratio.denominator / self.ratio.numerator) + shared - size
 
     def spanning_links(self, block: pa.Table) -> pa.Table:
         """Compare the full sets of a block, and link each document to the lowest one that it is connected with."""
@@ -115,16 +127,16 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return stack(kept).select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-def _by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on `doc_id`. Up to three million ids go to the texts; for more, the texts are shuffled."""
-    ids = stored(ids.select("doc_id").distinct())
+def _by_ids(rows: DataFrame, ids: DataFrame, how: str, *numbers: str) -> DataFrame:
+    """Join `doc_id` and its `numbers`. Up to three million ids go to the texts; for more, those are shuffled."""
+    ids = stored(ids.select("doc_id", *numbers).distinct())
     return rows.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", how)
 
 
 def _cells(sketches: DataFrame, sizes: DataFrame, likeness: Likeness) -> DataFrame:
     """One row per `cell` and member, with the member's `weight` and the number of `blocks` that the cell needs."""
     distinct_sets = sketches.groupBy("digest", "keys").agg(F.min("doc_id").alias("doc_id"))
-    links = links_by_key(_held_keys(distinct_sets), "doc_id", "key")
+    links = links_by_key(distinct_sets.select("doc_id", F.explode("keys").alias("key")), "doc_id", "key")
     members = links.select(F.col("parent").alias("cell"), F.explode(F.array("node", "parent")).alias("doc_id"))
     weight = F.greatest(F.col("n_shingles") / _ORDINARY_SHINGLES, F.lit(1.0))
     weighed = stored(members.distinct().join(sizes, "doc_id").withColumn("weight", weight))
@@ -132,10 +144,6 @@ def _cells(sketches: DataFrame, sizes: DataFrame, likeness: Likeness) -> DataFra
     return salted_lookup(weighed, blocks, "cell", "doc_id")
 
 
-def _held_keys(rows: DataFrame) -> DataFrame:
-    return rows.select("doc_id", F.explode("keys").alias("key"))
-
-
 def _blocks_for(weight: Column, likeness: Likeness) -> Column:
     return F.ceil(F.sum(weight) / likeness.block_documents)
 
@@ -162,37 +170,65 @@ def _links_between_blocks(cells: DataFrame, links: DataFrame, texts: DataFrame,
         return []
     known = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     members = dealt.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    unsettled = _in_divided_cells(members, dealt).drop("largest")
-
-    in_question = _by_ids(texts, unsettled, "left_semi")
-    shingles = _held_keys(with_fields(in_question, from_texts(likeness.shingles, "keys array<long>")))
-    holders = shingles.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    own = holders.where(F.col("doc_id") == F.col("last")).groupBy("doc_id").count()
-    one_text = in_question.groupBy("doc_id").count().where(F.col("count") == 1).select("doc_id")
-    counted = unsettled.join(own.join(one_text, "doc_id"), "doc_id", "left").fillna({"count": 0})
-    hopeful = stored(counted.where(likeness.reaches(F.col("n_shingles") - F.col("count"), F.col("n_shingles"))))
-    return [_verify(_block_pairs(_in_divided_cells(hopeful, hopeful), likeness), texts, likeness)]
+    members, meetings = _in_divided_cells(members, dealt), []
+    for _ in range(_SIEVINGS):
+        hopeful = _with_room(members, texts, likeness)
+        meetings.append(_block_pairs(_unequal_partners(hopeful), F.col("is_cramped"), likeness, mutual=False))
+        members = _in_divided_cells(hopeful.where(~F.col("is_cramped")), hopeful)
+        if members.where(F.col("strays") > likeness.block_documents).isEmpty():
+            break
+    meetings.append(_block_pairs(members, F.col("component") != F.col("largest"), likeness, mutual=True))
+    apart = (blocks.withColumn("block", F.xxhash64("block", F.lit(number))) for number, blocks in enumerate(meetings))
+    return [_verify(stored(stack(apart)), texts, likeness)]
 
 
 def _in_divided_cells(members: DataFrame, hot_in: DataFrame) -> DataFrame:
-    """The members of cells that span several components, with the `largest` of those."""
+    """The members of cells that span several components, with the `largest` of those and the `strays` outside it."""
     parts = members.groupBy("cell", "component").agg(F.count("*").alias("members"))
     largest = F.max(F.struct("members", "component"))["component"].alias("largest")
-    divided = parts.groupBy("cell").agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1)
-    return stored(salted_lookup(members, divided.drop("parts"), "cell", "doc_id", hot_in=hot_in))
+    divided = parts.groupBy("cell").agg(largest, (F.sum("members") - F.max("members")).alias("strays"))
+    return stored(salted_lookup(members.select(*_MEMBER), divided.where("strays > 0"), "cell", "doc_id", hot_in=hot_in))
+
 
+def _with_room(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that may yet link with another component: their `size`, their `room`, and whether it is less.
 
-def _block_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Bring each block of strays, the members outside the largest component, together with every block of its cell."""
-    is_stray = F.col("component") != F.col("largest")
+    A document with several texts has no single size. It is given 0, which can only widen its choice of partners.
+    """
+    in_question = _by_ids(texts, members, "inner", "component")
+    sets = with_fields(in_question, from_texts(likeness.shingles, "keys array<long>"))
+    shingles = sets.select("doc_id", "component", F.explode("keys").alias("key"))
+    holders = shingles.groupBy("key").agg((F.min("component") != F.max("component")).alias("is_common"))
+    common = stored(holders.where("is_common").select("key"))
+    shared = salted_lookup(shingles, common, "key", "doc_id").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    versions = in_question.groupBy("doc_id").agg((F.count("*") == 1).alias("has_one_text"))
+
+    size = F.when(F.col("has_one_text"), F.col("n_shingles")).otherwise(0)
+    counted = members.join(shared.join(versions, "doc_id"), "doc_id").withColumn("size", size)
+    hopeful = counted.where(likeness.reaches(F.col("shared"), F.col("size")))
+    room = likeness.room(F.col("shared"), F.col("size"))
+    return stored(hopeful.select(*_MEMBER, "size", room.alias("room"), (room < F.col("size")).alias("is_cramped")))
+
+
+def _unequal_partners(members: DataFrame) -> DataFrame:
+    """The cramped members that might fit one that is not, and the reverse. Two cramped ones never fit each other."""
+    others = members.groupBy("cell", (~F.col("is_cramped")).alias("is_cramped"))
+    offers = others.agg(F.min("size").alias("least_size"), F.max("room").alias("most_room"))
+    offered = salted_lookup(members, offers, ["cell", "is_cramped"], "doc_id")
+    return stored(offered.where((F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room"))))
+
+
+def _block_pairs(members: DataFrame, is_stray: Column, likeness: Likeness, mutual: bool) -> DataFrame:
+    """Bring each block of a cell's strays together with each block of the rest, and if `mutual` of the strays too."""
     counts = members.groupBy("cell").agg(
         _blocks_for(F.when(is_stray, F.col("weight")), likeness).alias("stray_blocks"),
         _blocks_for(F.when(~is_stray, F.col("weight")), likeness).alias("main_blocks"),
     )
     strays, mains, draw = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-    others = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    paired = salted_lookup(members, counts, "cell", "doc_id").withColumn("other", F.explode(others))
+    of_a_stray = F.sequence(F.lit(0) if mutual else strays, strays + mains - 1)
+    others = F.when(is_stray, of_a_stray).otherwise(F.sequence(F.lit(0), strays - 1))
+    paired = salted_lookup(members, counts.dropna(), "cell", "doc_id").withColumn("other", F.explode(others))
     block = F.least(own, "other") * (strays + mains) + F.greatest(own, "other")
     return paired.select("cell", "doc_id", block.alias("block"))
 

@@ -77,9 +77,15 @@ def test_chains_crowds_and_borderline_pairs_however_small_the_blocks(spark, monk
         assert_same_rows(found.select(*RESULT), all_pairs(texts, percent))
 
 
-def test_large_groups_and_shared_passages_cost_linear_work(spark, monkeypatch):
-    dealt, verify = [], near_duplicates._verify
-    monkeypatch.setattr(near_duplicates, "_verify", lambda *given: dealt.append(given[0].count()) or verify(*given))
+@pytest.fixture
+def dealt(monkeypatch):
+    """The number of texts that each pass of verification is sent."""
+    counts, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", lambda *given: counts.append(given[0].count()) or verify(*given))
+    return counts
+
+
+def test_large_groups_and_shared_passages_cost_linear_work(spark, dealt):
     copy, passage = prose("copy", 100), prose("passage", 60)
     texts = [f"{copy} {n}" for n in range(3000)] + [f"{passage} {prose(n, 25)}" for n in range(3000)]
     groups = near_duplicate_groups(documents(spark, texts), Likeness(block_documents=64))
@@ -87,6 +93,29 @@ def test_large_groups_and_shared_passages_cost_linear_work(spark, monkeypatch):
     assert dealt[0] < 12 * len(texts) and dealt[1] == 0
 
 
+def test_crowds_just_under_the_threshold_are_not_compared_in_pairs(spark, dealt):
+    form, passage, original = prose("form", 90), prose("passage", 60), prose("original", 104)
+    editions = [f"{form} {prose(edition, 14)} {edition}{n}" for edition in "ab" for n in range(600)]
+    annotated = [f"{text} {prose(text, 40)}" for text in editions[::100]]
+    twins = [f"{passage} {prose(n, 25)} {twin}" for n in range(600) for twin in (n, -1 - n)]
+    reworded = [f"{original.rsplit(' ', 14)[0]} {prose(-1 - n, 14)}" for n in range(1000, 1600)]
+    docs = documents(spark, editions + annotated + twins + reworded)
+    groups = near_duplicate_groups(docs, Likeness(block_documents=64))
+    assert values(groups.where("kept"), "group_size") == [1] * 612 + [2] * 600 + [600] * 2
+    assert dealt[1] < 600
+
+
+def test_copies_of_unequal_length_and_ids_with_two_texts_lose_no_link(spark):
+    rng, words = random.Random(0), prose("cut", 90).split()
+    excerpts = [" ".join(words[rng.randrange(12) : rng.randint(50, 90)]) for _ in range(90)]
+    texts = [f"{excerpt} {prose(n, rng.randrange(20))}" for n, excerpt in enumerate(excerpts)]
+    texts += [prose("second", 400), f"{prose('second', 400)} end"]
+    labels = [component for _, _, component, _ in all_pairs(texts, 80)]
+    docs = documents(spark, list(zip([*range(90), 7, 90], texts)))
+    found = near_duplicate_groups(docs, Likeness(block_documents=1))
+    assert values(found, "doc_id", "component_id") == list(enumerate([*labels[:90], labels[7]]))
+
+
 def test_odd_texts(spark):
     long = prose("long", 200_000)
     texts = [None, "", " \n", None, "A b", "a\tB ", "a b c", "É", "é", "x " * 9, "x x x x x", long, f"{long} end"]
