@@ -37,11 +37,11 @@ def label_positions(weights: Weights, windows: np.ndarray) -> np.ndarray:
 
 
 def gradients(weights: Weights, windows: np.ndarray, classes: np.ndarray) -> Weights:
-    """Backpropagation through time of the mean cross-entropy of all positions, each labelled as its window is."""
+    """Backpropagation through time of the mean cross-entropy against `classes`, one per position or per window."""
     symbols, tape = _both_ways(windows), []
     states = _states(weights, symbols, tape)
     errors = _probabilities(weights, windows, states)
-    errors[:, classes, np.arange(len(classes))] -= windows != PADDING
+    errors[np.arange(len(windows))[:, None], classes, np.arange(windows.shape[1])] -= windows != PADDING
     errors /= np.count_nonzero(windows != PADDING)
     step_errors = np.stack([errors, errors[::-1]], axis=1).mT
     from_output = step_errors @ weights["output"].mT

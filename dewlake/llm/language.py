@@ -1,19 +1,22 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
 A text is read in consecutive windows, from its first byte to its last. The network gives every byte a probability for
-each language, and the text's probabilities are their means. Only a bounded training sample reaches the application;
-prediction runs where the texts are read, without a shuffle.
+each language. The text's probabilities are their means, and its spans the stretches in which one language leads. Only a
+bounded training sample reaches the application; prediction runs where the texts are read, without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewlake.llm import gru
-from dewlake.llm.arrays import owners_of, ranges, text_bytes
+from dewlake.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts, text_bytes
 from dewlake.llm.frames import from_texts, keep_where, valid_text, with_fields
 from dewlake.llm.learning import Weights, descend, lottery, odds
 from dewlake.operators.groups import top_per_group
@@ -24,6 +27,7 @@ MAX_LANGUAGES = 256
 _WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOWS = 96
+_SPLICED_SHARE = 0.25
 _EXCERPT_CHARACTERS = 256
 _LETTER = r"\p{L}"
 
@@ -33,19 +37,48 @@ class LanguageModel:
     languages: list[str]
     weights: Weights
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean probability of each language over all its bytes; zeros if it has none."""
-        data, bounds = text_bytes(texts)
+    def label(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some windows at a time: their texts, their first bytes, and probabilities by place, language and window."""
         counts = -(-np.diff(bounds) // _WINDOW_BYTES)
         owners = owners_of(counts)
         starts, ends = bounds[owners] + _WINDOW_BYTES * ranges(0, counts), bounds[owners + 1]
-        totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             labels = gru.label_positions(self.weights, _windows(data, starts[part], ends[part]))
-            np.add.at(totals, owners[part], labels.sum(axis=0).T)
+            yield owners[part], starts[part], labels
+
+    def pool(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the mean probability of each language over all its bytes; zeros if it has none."""
+        totals = np.zeros((len(texts), len(self.languages)))
+        for owners, _, labels in self.label(*text_bytes(texts)):
+            np.add.at(totals, owners, labels.sum(axis=0).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 0.5)
 
+    def spans(self, context_bytes: int, texts: pa.Array, has_letter: pa.Array) -> tuple:
+        """Give each word the language that leads around it, and join neighbours of the same language."""
+        data, bounds = text_bytes(pc.if_else(has_letter, texts, None))
+        if not self.languages or not len(data):
+            return ([[]] * len(texts),)
+        cuts = _word_cuts(data, bounds)
+        sums = np.zeros((len(cuts) + 1, len(self.languages)))
+        for _, starts, labels in self.label(data, bounds):
+            positions = starts + np.arange(_WINDOW_BYTES)[:, None]
+            np.add.at(sums, np.searchsorted(cuts, positions, "right"), labels.transpose(0, 2, 1))
+        before = sums.cumsum(axis=0)
+
+        text = np.searchsorted(bounds, cuts[:-1], "right") - 1
+        low = np.searchsorted(cuts, np.maximum(cuts[:-1] - context_bytes, bounds[text]))
+        high = np.searchsorted(cuts, np.minimum(cuts[1:] + context_bytes, bounds[text + 1]))
+        leader = (before[high] - before[low]).argmax(axis=1)
+        first = run_starts(text * len(self.languages) + leader)
+        last, text, leader = np.append(first[1:], len(leader)), text[first], leader[first]
+
+        characters = bounds_of(data & 0xC0 != 0x80)
+        start, end = (characters[cuts[words]] - characters[bounds[text]] for words in (first, last))
+        score = ((before[last, leader] - before[first, leader]) / (cuts[last] - cuts[first])).clip(0, 1)
+        fields = {"lang": pa.array(self.languages).take(leader), "start": start, "end": end, "score": score}
+        return (as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(text, np.arange(len(bounds)))),)
+
     def predict(self, texts: pa.Array, has_letter: pa.Array) -> tuple:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
@@ -79,7 +112,7 @@ def fit_language_model(
         classes = random.integers(len(languages), size=_TRAINING_WINDOWS)
         rows = firsts[classes] + random.integers(counts[classes])
         starts = random.integers(bounds[rows], np.maximum(bounds[rows], bounds[rows + 1] - _WINDOW_BYTES // 4) + 1)
-        return gru.gradients(weights, _windows(data, starts, bounds[rows + 1]), classes)
+        return gru.gradients(weights, *_spliced(_windows(data, starts, bounds[rows + 1]), classes, random))
 
     descend(weights, batch_gradients, steps, rate=0.04)
     return LanguageModel(languages.tolist(), weights)
@@ -94,6 +127,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _prediction(model))
 
 
+def language_spans(docs: DataFrame, model: LanguageModel, context_bytes: int = 96) -> DataFrame:
+    """Add to every row `lang_spans`, which cover its text without gaps and show where it changes language.
+
+    A span has its `lang`, `start` and `end` in characters from 0, and its bytes' mean probability as `score`. A word
+    belongs to the language that leads within `context_bytes` on either side, so much shorter insertions go with their
+    surroundings. A text that `identify_languages` calls `und` has no spans.
+    """
+    fields = "lang_spans array<struct<lang: string, start: long, end: long, score: double>>"
+    return with_fields(docs, from_texts(partial(model.spans, context_bytes), fields, F.col("text").rlike(_LETTER)))
+
+
 def keep_identified(
     docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
@@ -125,6 +169,21 @@ def _excerpts(usable: DataFrame, size: int) -> pa.Table:
     return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
+def _spliced(windows: np.ndarray, classes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Let some windows go on as their neighbour does, so that the network learns where a language changes."""
+    cuts = random.integers(round(_WINDOW_BYTES / _SPLICED_SHARE), size=len(classes))
+    is_foreign = (np.arange(_WINDOW_BYTES)[:, None] >= cuts) & (windows != gru.PADDING)
+    return tuple(np.where(is_foreign, np.roll(own, 1, axis=-1), own) for own in (windows, classes))
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a span may end: between texts, after a blank, and before the long characters of unspaced scripts."""
+    is_cut = np.append(data >= 0xE0, True)
+    is_cut[1:] |= data <= 0x20
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     positions = starts + np.arange(_WINDOW_BYTES)[:, None]
     return np.where(positions < ends, data.take(positions, mode="clip"), np.int16(gru.PADDING))
