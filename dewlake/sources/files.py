@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as Hadoop sees it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asked for piece by piece, the class would cost a search of the whole class path for each part of its name.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
