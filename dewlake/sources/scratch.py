@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,14 +59,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Succession:
-    """The steps of an iteration, of which only the latest takes up space."""
+    """The steps of an iteration, of which only the latest takes up space.
+
+    A step lives as long as the scratch folders of the block in which the succession began. It can therefore be computed
+    in a `short_lived` block of its own, and outlast that.
+    """
 
     def __init__(self) -> None:
         self._folder: str | None = None
+        self._origin = copy_context()
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """`materialize` the next step and free the one before, which can no longer be read."""
-        earlier, self._folder = self._folder, new_folder(rows.sparkSession)
+        earlier, self._folder = self._folder, self._origin.run(new_folder, rows.sparkSession)
         written = _write(rows, self._folder)
         if earlier:
             _free(rows.sparkSession, earlier)
