@@ -49,13 +49,13 @@ def keep_where(rows: DataFrame, struct: Column, condition: Callable[[Column], Co
     return rows.withColumn(name, struct).where(condition(F.col(name))).drop(name)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`materialize`. Unless the session says otherwise, the shuffle files go at once, as some rival the corpus."""
+def stored(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """`write` the rows. Unless the session says otherwise, the shuffle files go at once, as some rival the corpus."""
     conf = rows.sparkSession.conf
     if conf.get(_FREE_SHUFFLES, None) is not None:
-        return materialize(rows)
+        return write(rows)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write(rows)
     finally:
         conf.unset(_FREE_SHUFFLES)
