@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 
 `DATA_DIR` holds `documents.parquet` and `benchmark.parquet`. Each stage takes `(spark, docs, sf_dir)`, and what it
-returns is written as Parquet and read back as the next stage's `docs`.
+returns is written as Parquet and read back as the next stage's `docs`. All but the last hand on exactly the columns
+they were given, whatever their names and null or not. An empty table gives an empty result at every stage.
 """
 
 import argparse
@@ -20,31 +21,51 @@ from dewlake.llm.packing import pack_documents
 from dewlake.llm.queries import read_table
 from dewlake.llm.tokens import vocabulary_file
 from dewlake.session import build_session, spread
+from dewlake.sources.scratch import Succession, short_lived
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its own labels, and drop the texts that are not clearly in any of them."""
-    return keep_identified(spread(docs, "doc_id"), fit_language_model(docs))
+    """Learn the corpus's languages from its own labels, and drop the texts that are not clearly in any of them.
+
+    Each row is judged by its whole text alone, also one that is repeated or lacks an id or a label. A text that is null
+    or has no letter goes. Without any labelled text there is nothing to judge by, and every row stays.
+    """
+    model = fit_language_model(docs)
+    return keep_identified(spread(docs, "doc_id"), model) if model.languages else docs
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines whose template recurs across documents, and the documents of which nothing is left."""
+    """Drop lines whose template recurs across documents, and the documents of which nothing is left.
+
+    The lowest id keeps such a line. Null and blank texts go. Rows that share an id, or have none, count as one document
+    and are not merged. `n_chars` becomes the length of what is left.
+    """
     cleaned = drop_recurring_lines(docs, report=False).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a similarity of 0.8."""
+    """Keep the lowest id of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    Of rows that share an id, one stays. Rows without an id, and null or blank texts, are like no other and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark anywhere in their text.
+
+    Each row is judged alone, also one that is repeated or has no id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return the pieces of sequences of 1,024 tokens with their ids and a checksum of those."""
+    """Tokenize, and return the pieces of sequences of 1,024 tokens with their ids and a checksum of those.
+
+    Every row is packed, also one that is repeated or has no id. A null or empty text is just the end token, and a long
+    one spans several sequences.
+    """
     pieces = pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), end_id=0)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -59,10 +80,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in the folder `sf_dir`, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents in the folder `sf_dir`, and return the packed pieces.
+
+    Once a stage's output is written, its working tables and the output before it are freed. The shared folder so holds
+    at most two versions of the corpus at a time.
+    """
+    docs, outputs = read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+        with short_lived(spark):
+            docs = stored(stage(spark, docs, sf_dir), outputs.advance)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
