@@ -5,8 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from dewlake.sources.scratch import materialize
-from tests.llm.corpus import by_id, edited, read, with_clashing_columns
+from dewlake.sources import files
+from dewlake.sources.scratch import materialize, short_lived
+from tests.helpers import values
+from tests.llm.corpus import assert_own_columns_survive, by_id, edited, prose, read, with_clashing_columns
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write(folder, small_data, docs):
@@ -52,6 +56,40 @@ def test_planted_faults_go_at_their_own_stage(spark, small_data, tmp_path):
     assert by_id(current).keys() == before.keys() and len(before) > 0.8 * len(docs)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4, 5]),
+        ("line_dedup", [None, 3, 3, 4, 5]),
+        ("near_dedup", [None, 1, 2, 3, 5]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_a_stage_on_its_own_handles_odd_rows(spark, small_data, name, kept):
+    long_with_leak = f"{prose(2, 30_000)} {read(small_data, 'benchmark')[0]['text']}"
+    texts = [(1, None), (2, ""), *((n, prose(0, 40)) for n in (3, 3, 4)), (None, prose(1, 40)), (5, long_with_leak)]
+    rows = [(doc_id, text, "en" if doc_id == 3 else None, None, None) for doc_id, text in texts]
+    docs = materialize(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS)))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, small_data))
+    if name == "packing":
+        result = result.where("start = 0")
+        assert values(result.where("doc_id < 3"), "doc_tokens") == [1, 1]
+    else:
+        assert result.dtypes == docs.dtypes and set(values(result, "doc_id", "text")) <= set(texts)
+        assert_own_columns_survive(result)
+    assert values(result, "doc_id") == kept
+
+
+def test_an_unlabelled_corpus_is_packed_and_leaves_only_the_last_output_behind(spark, small_data, tmp_path):
+    data_dir = write(tmp_path, small_data, [{"doc_id": n, "text": prose(n, 30)} for n in range(3)])
+    with short_lived(spark):
+        pieces = corpus_pipeline.run(spark, data_dir)
+        assert values(pieces, "doc_id") == [0, 1, 2]
+        assert len(files.matching(spark, pieces.inputFiles()[0].rsplit("/", 2)[0], "*")) == 1
+    assert len(read(data_dir, "documents")) == 3
+
+
 @pytest.mark.parametrize("docs", [[], [{"doc_id": 1}]], ids=["no rows", "only nulls"])
 def test_a_corpus_without_text_gives_no_pieces(spark, small_data, tmp_path, docs):
     assert corpus_pipeline.run(spark, write(tmp_path, small_data, docs)).collect() == []
