@@ -1,9 +1,8 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of question and answer.
 
-Spark builds a BM25 index of the items. Its entries are overlapping stretches of an item's words, so that part of a long
-item is found too. Every passage of every document is a query, and retrieves all entries for which it reaches a share of
-the entry's own score. Passages are twice as long as entries and overlap by half, so no copy falls between two of them.
-BM25 ignores word order; a retrieved item counts only if the document also has its phrases.
+Spark builds a BM25 index of the items, whose terms are their phrases. The question and the answer are entries, and so
+are overlapping stretches of the whole item, so that part of a long one is found too. Every document is a query. An
+entry's threshold is the least that a copy which passes the check can score with it, so retrieval misses no leak.
 
 The corpus is never shuffled: the index goes to the tasks. A benchmark too large for that is split into several
 indexes, which share their statistics and take one pass over the corpus each.
@@ -11,7 +10,7 @@ indexes, which share their statistics and take one pass over the corpus each.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -36,19 +35,32 @@ _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, a
 class LeakRule:
     """When a document counts as holding an item. Case and punctuation are ignored throughout.
 
-    Some passage must score `min_score` of what an entry of `entry_words` words scores against itself. The overlap of
-    the question, or of the answer, is then the share of its words that lie in a phrase of `phrase_words` words that the
-    document has too. The item has leaked if either overlap is `min_overlap` and they span `min_words` words together,
-    or if the document has `run_words` of its words in a row. An item of fewer than `min_words` words cannot be told
-    from coincidence, and never counts. """
+    The overlap of the question, or of the answer, is the share of its words that lie in a phrase of `phrase_words`
+    words that the document has too. The item has leaked if either overlap is `min_overlap` and they span `min_words`
+    words together, or if the document has `run_words` of its words in a row. An item of fewer than `min_words` words
+    cannot be told from coincidence, and never counts.
+
+    A stretch in the index holds the phrases that start at `entry_words` words in a row. That bears on a leak's score,
+    the best share that the document reaches of a retrieved entry's own, but not on what has leaked.
+    """
 
-    min_score: float = 0.6
     entry_words: int = 16
     phrase_words: int = 4
     min_overlap: float = 0.7
     min_words: int = 7
     run_words: int = 13
 
+    @property
+    def term_words(self) -> int:
+        """The length of the indexed phrases, of which every leak shares one at least with its item."""
+        return max(min(self.phrase_words, self.run_words, math.ceil(self.min_words / 2)), 1)
+
+    def least_shared(self, lengths: np.ndarray, is_stretch: np.ndarray) -> np.ndarray:
+        """For entries of `lengths` terms, how many of them a document holds at least if it leaks by that entry."""
+        of_run = min(self.run_words - self.term_words, self.entry_words - _stride(self.entry_words)) + 1
+        covered = self.min_overlap * (lengths + self.term_words - 1)
+        return np.where(is_stretch, of_run, np.ceil(np.round(covered / self.term_words, 9)).clip(1))
+
     def verify(self, item: np.ndarray, question_words: int, phrases: Callable[[int], np.ndarray]) -> tuple | None:
         """The overlaps of question and answer if `item` has leaked. `phrases(n)` are the document's sorted n-grams."""
 
@@ -107,13 +119,16 @@ def item_words(items: DataFrame) -> DataFrame:
     )
 
 
-def bm25_postings(items: DataFrame, entry_words: int) -> DataFrame:
-    """The `impact` of each `term` of each entry (`key`, `stretch`): its share of the entry's BM25 score with itself."""
-    step, last = max(entry_words // 2, 1), F.greatest(F.size("words") - entry_words, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(step)), F.array(last))
-    stretches = F.transform(starts, lambda start: F.slice("words", start + 1, entry_words))
-    entries = items.select("key", F.posexplode(stretches).alias("stretch", "terms"))
-    entries = entries.withColumn("length", F.size("terms"))
+def bm25_postings(items: DataFrame, entry_words: int, column: str = "words", whole: Sequence[Column] = ()) -> DataFrame:
+    """The `impact` of each `term` of each entry (`key`, `stretch`): its share of the entry's BM25 score with itself.
+
+    An item's entries are the `whole` lists of terms, and after them the stretches of `column`.
+    """
+    last = F.greatest(F.size(column) - entry_words, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(_stride(entry_words))), F.array(last))
+    stretches = F.transform(starts, lambda start: F.slice(column, start + 1, entry_words))
+    entries = items.select("key", F.posexplode(F.concat(*map(F.array, whole), stretches)).alias("stretch", "terms"))
+    entries = entries.withColumn("length", F.size("terms")).where(F.col("length") > 0)
     total, mean_length = entries.agg(F.count("*"), F.avg("length")).first()
 
     terms = entries.select("key", "stretch", "length", F.explode("terms").alias("term"))
@@ -123,7 +138,40 @@ def bm25_postings(items: DataFrame, entry_words: int) -> DataFrame:
     damping = K1 * (1 - B + B * F.col("length") / (mean_length or 1))
     weight = rarity * F.col("repeats") * (K1 + 1) / (F.col("repeats") + damping)
     impact = weight / F.sum(weight).over(Window.partitionBy("key", "stretch"))
-    return lookup(counts, spread, "term").select("key", "stretch", "term", impact.alias("impact"))
+    return lookup(counts, spread, "term").select("key", "stretch", "term", "repeats", impact.alias("impact"))
+
+
+def _stride(entry_words: int) -> int:
+    return max(entry_words // 2, 1)
+
+
+def _phrase_postings(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The postings of each item's question, answer and stretches, and whether their entry `is_stretch`."""
+    asked, n = F.col("question_words").cast("int"), rule.term_words
+    answered = F.size("words") - asked
+    # A part of under `min_words` words leaks only along with the other, so the longer of the two stands for it.
+    parts = [
+        F.when(size >= F.least(other, F.lit(rule.min_words)), F.slice("phrases", start, size - n + 1))
+        for start, size, other in ((F.lit(1), asked, answered), (asked + 1, answered, asked))
+    ]
+
+    @F.arrow_udf("array<long>")
+    def phrases(lists: pa.Array) -> pa.Array:
+        terms, counts = _terms(lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy(), n)
+        return as_lists(terms, bounds_of(counts))
+
+    postings = bm25_postings(items.withColumn("phrases", phrases("words")), rule.entry_words, "phrases", parts)
+    return postings.withColumn("is_stretch", F.col("stretch") >= len(parts))
+
+
+def _thresholds(postings: pa.Table, entries: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """What each entry scores with a document that holds as few of its terms as a leak can, and only the lightest."""
+    repeats = postings["repeats"].to_numpy()
+    owners, shares = entries.repeat(repeats), (postings["impact"].to_numpy() / repeats).repeat(repeats)
+    order, lengths = np.lexsort((shares, owners)), np.bincount(owners)
+    is_stretch = np.bincount(entries, postings["is_stretch"].to_numpy()) > 0
+    counted = ranges(0, lengths) < rule.least_shared(lengths, is_stretch).repeat(lengths)
+    return np.bincount(owners[order], shares[order] * counted)
 
 
 def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rule: LeakRule, index_words: int) -> DataFrame:
@@ -135,29 +183,27 @@ def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rule: LeakRule, in
 def _searches(items: DataFrame, rule: LeakRule, index_words: int) -> Iterator[Column]:
     """For each part of the benchmark, a column of the leaks from that part."""
     items = stored(item_words(items).where(F.size("words") >= rule.min_words))
-    postings = stored(bm25_postings(items, rule.entry_words))
+    postings = stored(_phrase_postings(items, rule))
     parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / index_words)
     for part in range(parts):
         in_part = F.pmod("key", F.lit(parts)) == part
         own_items, own = items.where(in_part).toArrow().sort_by("key"), postings.where(in_part).toArrow()
         rows = np.searchsorted(own_items["key"].to_numpy(), own["key"].to_numpy())
         places, entries = np.unique(rows << 32 | own["stretch"].to_numpy(), return_inverse=True)
-        index = BlockMaxIndex(own["term"].to_numpy(), entries, own["impact"].to_numpy(), rule.min_score)
+        thresholds = _thresholds(own, entries, rule)
+        index = BlockMaxIndex(own["term"].to_numpy(), entries, own["impact"].to_numpy(), thresholds)
         yield from_texts(partial(_read_leaks, rule, index, own_items, places >> 32), f"leaks {_LEAKS}")["leaks"]
 
 
 def _read_leaks(rule: LeakRule, index: BlockMaxIndex, items: pa.Table, item_of: np.ndarray, texts: pa.Array) -> tuple:
     words = plain_words(texts)
-    terms = index.term_numbers(words.hashes.view(np.int64))
-    counts, known = np.diff(words.bounds), terms >= 0
-    # Each word lies in two passages; the first and the last passage of a text are of half the length.
-    passage_counts = counts // rule.entry_words + 2
-    earlier = ranges(bounds_of(passage_counts)[:-1] * rule.entry_words, counts)[known] // rule.entry_words
-    text_of = owners_of(passage_counts)
+    hashes, counts = _terms(words.hashes, np.diff(words.bounds), rule.term_words)
+    terms = index.term_numbers(hashes)
+    known = terms >= 0
 
     retrieved = defaultdict(lambda: defaultdict(float))
-    for passage, entry, score in index.search(np.concatenate([earlier, earlier + 1]), np.tile(terms[known], 2)):
-        scores, row = retrieved[text_of[passage]], item_of[entry]
+    for text, entry, score in index.search(owners_of(counts)[known], terms[known]):
+        scores, row = retrieved[text], item_of[entry]
         scores[row] = max(scores[row], min(score, 1.0))
 
     leaks = [[] for _ in range(len(texts))]
@@ -170,5 +216,11 @@ def _read_leaks(rule: LeakRule, index: BlockMaxIndex, items: pa.Table, item_of:
     return (leaks,)
 
 
+def _terms(words: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `n`-word phrases of texts of `sizes` words that are laid end to end, and how many each text has."""
+    counts = np.maximum(sizes - n + 1, 0)
+    return ngram_hashes(words, n)[ranges(bounds_of(sizes)[:-1], counts)].view(np.int64), counts
+
+
 def _phrases(words: np.ndarray, n: int) -> np.ndarray:
     return distinct(ngram_hashes(words, n))

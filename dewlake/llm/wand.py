@@ -2,12 +2,13 @@
 
 Blocks are fixed ranges of entry numbers, as in Dimopoulos, Nepomnyachiy and Suel (2013). The block maxima of a whole
 batch of queries can then be summed at once to find the few live blocks, and WAND's cursors walk only those. Nothing
-is approximated: a search returns exactly the entries whose score reaches the threshold.
+is approximated: a search returns exactly the entries whose score reaches their threshold.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,16 @@ _ROUNDING = 1e-9
 class BlockMaxIndex:
     """Postings `(term, entry, impact)`. A query scores, with an entry, the impacts of the distinct terms they share.
 
-    Entries are numbered from 0, and the impacts of each sum to 1 at most.
+    Entries are numbered from 0, and the impacts of each sum to 1 at most. There is one `threshold`, or one per entry.
     """
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: float) -> None:
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: float | np.ndarray
+    ) -> None:
         order = np.lexsort((entries, terms))
         terms, self.entries, self.impacts = terms[order], entries[order], impacts[order]
-        self.threshold = threshold - _ROUNDING
+        self.thresholds = np.broadcast_to(threshold, self.entries.max(initial=-1) + 1) - _ROUNDING
+        self.block_thresholds = np.minimum.reduceat(self.thresholds, np.arange(0, len(self.thresholds), _BLOCK_ENTRIES))
         self.vocabulary = pd.Index(terms[run_starts(terms)])
         self.list_bounds = np.append(run_starts(terms), len(terms))
         self.blocks = int(self.entries.max(initial=0)) // _BLOCK_ENTRIES + 1
@@ -37,11 +41,14 @@ class BlockMaxIndex:
         cells = owners_of(np.diff(self.list_bounds)) * self.blocks + self.entries // _BLOCK_ENTRIES
         firsts = run_starts(cells)
         self.block_maxima = np.maximum.reduceat(self.impacts, firsts).repeat(np.diff(firsts, append=len(cells)))
+        cell_terms, cell_blocks = np.divmod(cells[firsts], self.blocks)
+        self.block_terms = cell_terms[np.argsort(cell_blocks)].astype(np.int32)
+        self.block_bounds = bounds_of(np.bincount(cell_blocks))
 
-        # Common words lie in every block but add little. When blocks are screened, the lightest terms of each entry are
+        # Common terms lie in every block but add little. When blocks are screened, the lightest terms of each entry are
         # taken as present without a look, so that the work follows the number of rare matches and not the index's size.
-        self.taken_as_present = threshold / 3
-        heavy = self._lighter_impacts() > self.taken_as_present
+        self.taken_as_present = self.block_thresholds / 3
+        heavy = self._lighter_impacts() > self.taken_as_present[self.entries // _BLOCK_ENTRIES]
         firsts = run_starts(cells[heavy])
         screened_terms, self.screen_blocks = np.divmod(cells[heavy][firsts], self.blocks)
         self.screen_maxima = np.ceil(np.maximum.reduceat(self.impacts[heavy], firsts) * _STEPS).astype(np.int64)
@@ -58,9 +65,11 @@ class BlockMaxIndex:
         starts = run_starts(queries)
         cuts = starts[run_starts(bounds_of(sizes)[starts] // _MAXIMA_AT_ONCE)].tolist()
         for part in map(slice, cuts, [*cuts[1:], len(queries)]):
-            for query, block in self._live_blocks(queries[part], terms[part], sizes[part]):
-                own_terms = terms[slice(*np.searchsorted(queries, (query, query + 1)))].tolist()
-                yield from ((query, entry, score) for entry, score in self._walk(own_terms, block))
+            for query, live in groupby(self._live_blocks(queries[part], terms[part], sizes[part]), itemgetter(0)):
+                asked = set(terms[slice(*np.searchsorted(queries, (query, query + 1)))].tolist())
+                for _, block in live:
+                    held = self.block_terms[self.block_bounds[block] : self.block_bounds[block + 1]].tolist()
+                    yield from ((query, entry, score) for entry, score in self._walk(asked.intersection(held), block))
 
     def _lighter_impacts(self) -> np.ndarray:
         """For each posting, the sum of its own impact and the lighter ones of its entry."""
@@ -75,10 +84,12 @@ class BlockMaxIndex:
         pairs = (queries * self.blocks).repeat(sizes) + self.screen_blocks[at]
         packed = np.sort(pairs << 16 | self.screen_maxima[at])
         firsts = run_starts(packed >> 16)
-        live = np.add.reduceat(packed & 0xFFFF, firsts) >= (self.threshold - self.taken_as_present) * _STEPS
+        blocks = (packed[firsts] >> 16) % self.blocks
+        needed = self.block_thresholds[blocks] - self.taken_as_present[blocks]
+        live = np.add.reduceat(packed & 0xFFFF, firsts) >= needed * _STEPS
         return (divmod(pair, self.blocks) for pair in (packed[firsts[live]] >> 16).tolist())
 
-    def _walk(self, terms: list[int], block: int) -> Iterator[tuple[int, float]]:
+    def _walk(self, terms: set[int], block: int) -> Iterator[tuple[int, float]]:
         """WAND within one block. The pivot is the first entry at which the block maxima of the cursors suffice."""
         entries, bounds = memoryview(self.entries), memoryview(self.list_bounds)
         impacts, maxima = memoryview(self.impacts), memoryview(self.block_maxima)
@@ -87,12 +98,12 @@ class BlockMaxIndex:
         while True:
             moved = ((bisect_left(entries, target, at, end), end) for _, at, end in cursors)
             cursors = sorted((entries[at], at, end) for at, end in moved if at < end and entries[at] < block_end)
-            pivot = bisect_left(list(accumulate(maxima[at] for _, at, _ in cursors)), self.threshold)
+            pivot = bisect_left(list(accumulate(maxima[at] for _, at, _ in cursors)), self.block_thresholds[block])
             if pivot == len(cursors):
                 return
             target = cursors[pivot][0]
             if cursors[0][0] == target:
                 score = sum(impacts[at] for entry, at, _ in cursors if entry == target)
-                if score >= self.threshold:
+                if score >= self.thresholds[target]:
                     yield target, score
                 target += 1

@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dewlake.llm import queries, wand
-from dewlake.llm.decontamination import bm25_postings, drop_contaminated, find_leaks, item_words
+from dewlake.llm.decontamination import LeakRule, bm25_postings, drop_contaminated, find_leaks, item_words
+from dewlake.llm.words import ngram_hashes, plain_words
 from tests.helpers import values
 from tests.llm.corpus import (
     assert_own_columns_survive,
@@ -78,6 +81,40 @@ def test_question_and_answer_are_verified_apart(spark):
     assert [[leak[2:] for leak in found[n].leaks] for n in range(3)] == [[(1, 1)], [(1, 0)], []]
 
 
+def test_a_short_question_alone_is_a_leak(spark):
+    question = prose("short question", 8)
+    items = spark.createDataFrame([(1, question, prose("its answer", 8))], ["item_id", "question", "answer"])
+    docs = documents(spark, [f"{prose(1, 40)} {question} {prose(2, 40)}", prose(3, 80)])
+    assert values(drop_contaminated(docs, items), "doc_id") == [1]
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(entry_words=5, phrase_words=3, min_words=4, run_words=9)])
+def test_retrieval_finds_what_verifying_every_item_finds(spark, rule):
+    sizes = [(8, 8), (4, 3), (3, 4), (6, 1), (1, 6), (0, 9), (7, 0), (10, 30), (45, 44), (2, 1)]
+    items = [(prose(f"q {n}", asked), prose(f"a {n}", answered)) for n, (asked, answered) in enumerate(sizes)]
+    items += [("la " * 9, "la di " * 12), *((f"{items[0][0]} {prose(n, 3)}", prose(-n, 5)) for n in range(1, 4))]
+    texts = []
+    for question, answer in items:
+        words = f"{question} {answer}".split()
+        texts += [question, answer, f"{answer} {prose('gap', 70)} {question}"]
+        texts += [f"{prose(at, at % 9)} {' '.join(words[at : at + n])}" for at in range(len(words)) for n in (12, 13)]
+        for step in (4, 5, 6):
+            pieces = [" ".join(words[at : at + 4]) for at in range(0, len(words), step)]
+            texts.append(f" {prose('gap', 40)} ".join(pieces))
+
+    def verified(words):
+        phrases = cache(lambda n: np.unique(ngram_hashes(words, n)))
+        long_enough = [n for n in range(len(items)) if len(wanted.of(n)) >= rule.min_words]
+        return [n for n in long_enough if rule.verify(wanted.of(n), len(items[n][0].split()), phrases)]
+
+    wanted, held = plain_words(pa.array([" ".join(item) for item in items])), plain_words(pa.array(texts))
+    expected = [verified(held.of(n)) for n in range(len(texts))]
+    table = spark.createDataFrame([(n, *item) for n, item in enumerate(items)], ["item_id", "question", "answer"])
+    found = by_id(find_leaks(documents(spark, texts), table, rule))
+    assert any(expected) and not all(expected)
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(len(texts))] == expected
+
+
 def test_odd_rows(spark):
     item = prose("item", 30)
     items = benchmark(spark, (1, item), (1, item), (None, item), (2, None), (3, ""), (4, "the"))
