@@ -33,25 +33,32 @@ class TemplateTree:
     """How lines become templates.
 
     Lines with one template have the same number of tokens and the same first `leading_tokens`. They also agree in a
-    share `similarity` of their places, and in `min_fixed_tokens` at least, so that short sentences do not merge by
-    chance. A leaf of over `leaf_bytes` is counted by many tasks instead of one, with the same result.
+    share `similarity` of their places, and in `min_fixed_tokens` at least, so that sentences do not merge by chance.
+    A line of no more tokens than that is short. It may vary in one place all the same, if `short_line_factor` times the
+    usual number of documents share the template. A leaf of over `leaf_bytes` is counted by many tasks instead of one,
+    with the same result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_fixed_tokens: int = 4
     leaf_bytes: int = 1 << 20
+    short_line_factor: int = 10
 
     def tokens(self, line: bytes) -> list[bytes]:
-        """A line's tokens with numbers masked. A line that is mostly numbers is data, and keeps them."""
+        """A line's tokens with numbers masked. A line of mostly numbers and no word is data, and keeps them."""
         tokens = line.split()
         if len(line.translate(None, _DIGITS)) == len(line):
             return tokens
         masked = [WILDCARD if _HAS_DIGIT.search(token) else token for token in tokens]
-        return masked if 2 * masked.count(WILDCARD) <= len(masked) else tokens
+        return masked if 2 * masked.count(WILDCARD) <= len(masked) or any(map(_has_letter, masked)) else tokens
+
+    def is_short(self, tokens: list[bytes]) -> bool:
+        return len(tokens) <= self.min_fixed_tokens
 
     def fixed_places(self, count: int) -> int:
-        return max(math.ceil(round(self.similarity * count, 9)), self.min_fixed_tokens, self.leading_tokens)
+        least = min(self.min_fixed_tokens, count - 1)
+        return max(math.ceil(round(self.similarity * count, 9)), least, self.leading_tokens)
 
     def leaf(self, tokens: list[bytes]) -> int | None:
         """The leaf in which a line is voted on. A line too short to have a variable field needs none."""
@@ -64,11 +71,11 @@ class TemplateTree:
         return _digest([token if count >= enough else WILDCARD for token, count in zip(tokens, votes)])
 
     def read_shapes(self, texts: pa.Array) -> tuple:
-        """Each text's distinct shapes, with their leaf and size."""
+        """Each text's distinct shapes, with their leaf, their size and whether they are short."""
 
         def shapes(lines: list[bytes]) -> list[tuple]:
             parsed = {_digest(tokens): (tokens, len(line)) for line in lines if (tokens := self.tokens(line))}
-            return [(shape, self.leaf(tokens), size) for shape, (tokens, size) in parsed.items()]
+            return [(shape, self.leaf(tokens), size, self.is_short(tokens)) for shape, (tokens, size) in parsed.items()]
 
         return ([shapes(lines) for lines in _lines(texts)],)
 
@@ -127,13 +134,14 @@ def drop_recurring_lines(
     keyed = docs.withColumns({doc: F.coalesce(F.col("doc_id").cast("long"), last_id), version: F.xxhash64("text")})
     texts = keyed.select(F.col(doc).alias("doc"), F.col(version).alias("version"), "text")
 
-    shapes = from_texts(tree.read_shapes, "shapes array<struct<shape: long, leaf: long, bytes: int>>")
+    shapes = from_texts(tree.read_shapes, "shapes array<struct<shape: long, leaf: long, bytes: int, is_short: boolean>>")
     lines = stored(with_fields(texts, shapes).select("doc", "version", F.inline("shapes")))
     templates = stored(_generalise(_voters(lines, texts, tree), tree))
     parsed = salted_lookup(lines, templates, "shape", "version", how="left")
-    parsed = stored(parsed.select("doc", "version", "shape", F.coalesce("template", "shape").alias("template")))
-    usage = parsed.groupBy("template").agg(F.count_distinct("doc").alias("documents"), F.min("doc").alias("first"))
-    recurring = stored(usage.where(F.col("documents") >= min_documents).drop("documents"))
+    template = F.coalesce("template", "shape").alias("template")
+    parsed = stored(parsed.select("doc", "version", "shape", "is_short", template))
+    parsed = _settle_short_lines(parsed, min_documents * tree.short_line_factor)
+    recurring = _recurring(parsed, min_documents)
 
     repeats = salted_lookup(parsed, recurring, "template", "version")
     per_text = (
@@ -181,6 +189,24 @@ def _generalise(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     return both.where(F.col("shape") != F.col("template"))
 
 
+def _recurring(parsed: DataFrame, min_documents: int) -> DataFrame:
+    """Each `template` that occurs in `min_documents` documents or more, and the `first` of them."""
+    usage = parsed.groupBy("template").agg(F.count_distinct("doc").alias("documents"), F.min("doc").alias("first"))
+    return stored(usage.where(F.col("documents") >= min_documents).drop("documents"))
+
+
+def _settle_short_lines(parsed: DataFrame, min_documents: int) -> DataFrame:
+    """All lines. A short one whose `template` occurs in fewer than `min_documents` documents is its own template."""
+    short, keys = parsed.where("is_short"), ["doc", "version", "shape"]
+    marked = salted_lookup(short, _recurring(short, min_documents), "template", "version", how="left")
+    template = F.when(F.col("first").isNull(), F.col("shape")).otherwise(F.col("template")).alias("template")
+    return stack([parsed.where(~F.col("is_short")).select(*keys, "template"), stored(marked.select(*keys, template))])
+
+
+def _has_letter(token: bytes) -> bool:
+    return any(map(str.isalpha, token.decode(errors="replace")))
+
+
 def _lines(texts: pa.Array) -> list[list[bytes]]:
     return [[] if text is None else text.split(b"\n") for text in texts.cast(pa.large_binary()).to_pylist()]
 

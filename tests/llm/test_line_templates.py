@@ -19,18 +19,24 @@ def plain_loops(texts, min_documents=5):
     def shape(line):
         tokens = re.findall(r"\S+", line, re.ASCII)
         masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
-        return tuple(masked if masked.count("<*>") <= len(tokens) / 2 else tokens)
+        has_word = any(letter.isalpha() for letter in "".join(masked))
+        return tuple(masked if has_word or masked.count("<*>") <= len(tokens) / 2 else tokens)
 
-    def template(own):
-        fixed = max(math.ceil(len(own) * 3 / 5), 4)
+    def voted(own):
+        fixed = {3: 2, 4: 3}.get(len(own), max(math.ceil(len(own) * 3 / 5), 4))
         votes = [sum(other[at] == token for other in leaves[len(own), own[:2]]) for at, token in enumerate(own)]
         least = min(sorted(votes, reverse=True)[:fixed], default=0)
         return tuple(token if count >= least else "<*>" for token, count in zip(own, votes))
 
-    leaves, holders = defaultdict(set), defaultdict(set)
+    def template(own):
+        return voted(own) if len(own) > 4 or len(voters[voted(own)]) >= 10 * min_documents else own
+
+    leaves, voters, holders = defaultdict(set), defaultdict(set), defaultdict(set)
     lines = [(doc, shape(line)) for doc, text in texts for line in text.split("\n")]
     for _, own in lines:
         leaves[len(own), own[:2]].add(own)
+    for doc, own in lines:
+        voters[voted(own)].add(doc)
     for doc, own in lines:
         holders[template(own)].add(doc)
 
@@ -67,6 +73,22 @@ def test_crowded_leaves_give_the_same_result_in_one_task_or_many(spark, leaf_byt
         assert_same_rows(cleaned, plain_loops(texts))
 
 
+def test_one_fixed_word_among_numbers_makes_a_template(spark):
+    # The stamps and log lines are made up for the test.
+    rows = [f"{n} {n * n} 7 €" for n in range(5)]
+    stamps = [f"Updated 2024-03-1{n} 12:3{n}\n2024-03-01 12:00:0{n} INFO worker-{n} 200 1{n}ms" for n in range(5)]
+    docs = documents(spark, [f"{stamp}\n{row}" for stamp, row in zip(stamps, rows)])
+    assert values(drop_recurring_lines(docs, keep_first=False), "text") == rows
+
+
+def test_short_lines_share_a_template_only_in_many_documents(spark):
+    # The bylines are made up for the test.
+    common = [line.format(prose(n, 1)) for n in range(50) for line in ("Posted by {}", "Reply to {} here")]
+    rare = [f"We like {prose(n, 1)}" for n in range(44)]
+    cleaned = by_id(drop_recurring_lines(documents(spark, common + rare + ["We like cookies"] * 5), keep_first=False))
+    assert [cleaned[n].text for n in range(149)] == [""] * 100 + rare + [""] * 5
+
+
 def test_lines_of_different_lengths_never_share_a_leaf():
     starts = [[b"The", bytes([first, second])] for first in range(97, 123) for second in range(97, 123)]
     starts += [[word.encode(), b"the"] for word in set(prose(0, 600).split())]
