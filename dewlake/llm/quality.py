@@ -6,7 +6,6 @@ which an average over the whole text would hide. Scoring reads every passage and
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from dewlake.llm import attention
 from dewlake.llm.arrays import as_binaries, as_lists, bounds_of, owners_of, ranges, run_starts, scramble, text_bytes
-from dewlake.llm.frames import from_texts, with_fields
-from dewlake.llm.learning import Weights, bounded_sample, descend
+from dewlake.llm.frames import from_texts, stored, with_fields
+from dewlake.llm.learning import Weights, bounded_sample, descend, lottery
 from dewlake.llm.words import STRIDE, ngram_hashes, spaced_words
 
 PASSAGE_WORDS = 64
@@ -25,6 +24,7 @@ _WORD_BUCKETS = 128
 _WORD_LENGTHS = 16
 _FEATURES = 256 + _WORD_BUCKETS + _WORD_LENGTHS + 4
 _TRAINING_BAGS = 64
+_PASSAGES_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -43,16 +43,17 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 4000,
-    max_passages: int = 24,
+    total_passages: int = 96_000,
     units: int = 32,
     steps: int = 400,
     seed: int = 0,
 ) -> QualityModel:
     """Learn `labels.quality` (1 is good, 0 is bad) from the texts of the documents with the same `doc_id`.
 
-    The training sample holds at most `max_documents` documents, and of each at most `max_passages` evenly spaced
-    passages: 78 MB at the defaults. Null ids and other labels are ignored, and a document labelled several times gets
-    their mean. With nothing to learn from, the model scores every text 0.5.
+    The training sample holds whole documents: at most `max_documents`, with `total_passages` passages between them,
+    which is 78 MB at the defaults. They are drawn in a random order, and one that no longer fits is passed over.
+    Null ids and other labels are ignored, and a document labelled several times gets their mean. With nothing to learn
+    from, the model scores every text 0.5.
     """
     targets = (
         labels.select("doc_id", F.col("quality").cast("float"))
@@ -62,9 +63,9 @@ def fit_quality_model(
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(targets, max_documents, "doc_id")), "doc_id")
-    one_each = chosen.groupBy("doc_id", "target").agg(F.max("text").alias("text"))
-    bags = from_texts(partial(_training_bags, max_passages), "features binary")["features"]
-    sample = one_each.select("doc_id", "target", bags.alias("bag")).toArrow().sort_by("doc_id")
+    one_each = stored(chosen.groupBy("doc_id", "target").agg(F.max("text").alias("text")))
+    bag = from_texts(_training_bags, "features binary")["features"].alias("bag")
+    sample = _fitting(one_each, total_passages).select("doc_id", "target", bag).toArrow().sort_by("doc_id")
 
     random = np.random.default_rng(seed)
     weights = attention.initial_weights(random, _FEATURES, units)
@@ -76,11 +77,17 @@ def fit_quality_model(
     middles = features[bounds[:-1] + sizes // 2].astype(np.float32)
     centre, scale = middles.mean(axis=0), middles.std(axis=0) + 0.1
 
-    def batch_gradients() -> Weights:
-        drawn = random.integers(len(sizes), size=_TRAINING_BAGS)
+    def part_gradients(drawn: np.ndarray) -> Weights:
         passages = (features[ranges(bounds[drawn], sizes[drawn])] - centre) / scale
         passages += 0.5 * random.standard_normal(passages.shape, np.float32)
-        return attention.gradients(weights, passages, sizes[drawn], wanted[drawn])
+        means = attention.gradients(weights, passages, sizes[drawn], wanted[drawn])
+        return {name: mean * (len(drawn) / _TRAINING_BAGS) for name, mean in means.items()}
+
+    def batch_gradients() -> Weights:
+        drawn = random.integers(len(sizes), size=_TRAINING_BAGS)
+        cuts = run_starts(bounds_of(sizes[drawn])[:-1] // _PASSAGES_AT_ONCE)[1:]
+        parts = [part_gradients(part) for part in np.split(drawn, cuts)]
+        return {name: sum(part[name] for part in parts) for name in weights}
 
     descend(weights, batch_gradients, steps, rate=0.005, decay=0.3)
     return QualityModel(weights, centre, scale)
@@ -103,7 +110,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     (data, text_bounds), words = text_bytes(texts), spaced_words(texts)
     word_counts = np.diff(words.bounds)
-    sizes = np.maximum(-(-word_counts // PASSAGE_WORDS), 1)
+    sizes = _passage_counts(word_counts)
     firsts, total = bounds_of(sizes)[:-1], sizes.sum()
     text, place = owners_of(word_counts), ranges(0, word_counts)
     passage = firsts[text] + place // PASSAGE_WORDS
@@ -139,9 +146,22 @@ def _seen_before(hashes: np.ndarray, scopes: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _training_bags(max_passages: int, texts: pa.Array) -> tuple:
+def _passage_counts(word_counts: np.ndarray) -> np.ndarray:
+    return np.maximum(-(-word_counts // PASSAGE_WORDS), 1)
+
+
+def _fitting(docs: DataFrame, room: int) -> DataFrame:
+    """Of a bounded number of documents, those that fit whole into `room` passages when drawn by lottery."""
+    passages = from_texts(lambda texts: (_passage_counts(np.diff(spaced_words(texts).bounds)),), "size long")["size"]
+    passed_over = []
+    for _, doc_id, size in sorted(docs.select(lottery("doc_id"), "doc_id", passages).collect()):
+        if size <= room:
+            room -= size
+        else:
+            passed_over.append(doc_id)
+    return docs.where(~F.col("doc_id").isin(passed_over))
+
+
+def _training_bags(texts: pa.Array) -> tuple:
     features, sizes = passage_features(texts)
-    kept = np.minimum(sizes, max_passages)
-    text = owners_of(kept)
-    rows = bounds_of(sizes)[text] + ranges(0, kept) * sizes[text] // kept[text]
-    return (as_binaries(features[rows].astype(np.float16), bounds_of(kept) * _FEATURES),)
+    return (as_binaries(features.astype(np.float16), bounds_of(sizes) * _FEATURES),)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dewlake.llm import queries
+from dewlake.llm import attention, queries
 from dewlake.llm.quality import PASSAGE_WORDS, fit_quality_model, passage_features, score_quality
 from tests.helpers import values
 from tests.llm.corpus import assert_own_columns_survive, by_id, documents, prose, read, with_clashing_columns
@@ -37,6 +37,29 @@ def test_attention_points_at_the_one_bad_passage(spark, model):
     assert all(sum(row.attention) == pytest.approx(1, abs=1e-4) for row in scored.values())
 
 
+def test_one_bad_passage_in_a_long_document_is_learned_from(spark):
+    texts = [document(n, n % 48 if n % 2 else None, passages=48) for n in range(120)]
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(120)], LABELS)
+    taught = fit_quality_model(documents(spark, texts), labels)
+    unseen = [document(f"new {n}", 5 * n if n % 2 else None, passages=48) for n in range(10)]
+    scored = by_id(score_quality(documents(spark, unseen), taught))
+    assert [scored[n].score > 0.5 for n in range(10)] == [True, False] * 5
+
+
+def test_a_small_sample_has_fewer_documents_and_all_their_passages(spark, monkeypatch):
+    seen, gradients = set(), attention.gradients
+
+    def recorded(weights, features, sizes, labels):
+        seen.update(sizes.tolist())
+        return gradients(weights, features, sizes, labels)
+
+    monkeypatch.setattr(attention, "gradients", recorded)
+    sizes = [30, 31, 32, 33, 34, 101]
+    docs = documents(spark, [document(n, passages=n) for n in sizes])
+    fit_quality_model(docs, spark.createDataFrame([(n, n % 2) for n in range(6)], LABELS), total_passages=100, steps=3)
+    assert len(seen) == 3 and seen <= set(sizes) and sum(seen) <= 100
+
+
 def test_features_do_not_depend_on_the_texts_around():
     texts = ["a b a b a b", "b a b", None, "  ", "b", "b b " * 100, prose(0, 130), ""]
     together, sizes = passage_features(pa.array(texts))
