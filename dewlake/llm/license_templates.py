@@ -1,5 +1,7 @@
-"""The wording by which common licenses are recognised: their standard texts and headers, and one-line notices."""
+"""The wording by which common licenses are recognised: their whole texts, openings and headers, and one-line notices."""
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -42,6 +44,53 @@ purpose, commercial or non-commercial, and by any means."""
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} General Public
 License as published by the Free Software Foundation, either version {version} of the License"""
 
+_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_UNLICENSE_TERMS = f"""{_UNLICENSE} In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+{_AS_IS.format(parties="AUTHORS")}"""
+
+_UNLICENSE_LINK = "For more information, please refer to <https://unlicense.org>"
+
+# The licenses in the folder `license_texts`, and their required words. The Affero license repeats nearly all of the
+# GPL 3.0 but its preamble, so words of that preamble tell the two apart.
+_LONG_LICENSES = {
+    "Apache-2.0": "Apache 2.0 perpetual",
+    "CC0-1.0": "CC0 Affirmer",
+    "GPL-2.0": "GNU 2 interactively",
+    "GPL-3.0": "GNU 3 abuse threatened",
+    "LGPL-2.1": "GNU Lesser 2.1 threat",
+    "LGPL-3.0": "GNU Lesser 3 subclass",
+    "MPL-2.0": "Mozilla 2.0 steward",
+}
+_END_OF_TERMS = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|(?=Exhibit A - )")
+
+
+def _whole_texts(name: str) -> list[str]:
+    """A license as published and, if it has an appendix, without that, as it is often copied."""
+    text = (files(__package__) / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+    return sorted({text, _END_OF_TERMS.split(text)[0]})
+
+
 # The GNU licenses: SPDX name, the word that marks the kind, and the version as it is written.
 _GNU_LICENSES = [
     ("GPL-2.0", "", "2"),
@@ -90,6 +139,13 @@ _WORDINGS = [
         for name, kind, version in _GNU_LICENSES
     ),
     *(Template(name, f"under {title}", title) for name, title in _COMMONS_LICENSES),
+    Template("MIT", f"{_MIT} {_AS_IS.format(parties='AUTHORS OR COPYRIGHT HOLDERS')}", "hereby sublicense"),
+    Template("ISC", f"{_ISC} {_ISC_DISCLAIMER}", "hereby fee appear"),
+    Template("BSD-2-Clause", f"{_BSD} {_BSD_DISCLAIMER}", "Redistributions reproduce"),
+    Template("BSD-3-Clause", f"{_BSD} {_NO_ENDORSEMENT} {_BSD_DISCLAIMER}", "Redistributions endorse"),
+    Template("Unlicense", _UNLICENSE_TERMS, "unencumbered"),
+    Template("Unlicense", f"{_UNLICENSE_TERMS} {_UNLICENSE_LINK}", "unencumbered"),
+    *(Template(name, text, required) for name, required in _LONG_LICENSES.items() for text in _whole_texts(name)),
 ]
 
 TEMPLATES = (

@@ -1,5 +1,6 @@
 """Patience alignment, and the licenses that it finds."""
 
+from importlib.resources import files
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -71,6 +72,40 @@ def test_notices_and_look_alikes(text, found):
     assert names(text) == found
 
 
+def published(name):
+    return (files("dewlake.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def assert_found_whole(name, wording):
+    before, after = f"{prose(1, 300)}\n", f"\n{prose(2, 300)}"
+    ((match,),) = SCANNER.read(pa.array([before + wording + after]))[1]
+    left_out = wording[: match.start - len(before)] + wording[match.end - len(before) :]
+    assert (match.license, match.coverage) == (name, 1) and not any(map(str.isalnum, left_out))
+    assert len(before) <= match.start and match.end <= len(before + wording)
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"])
+def test_a_complete_license_file_is_found_with_its_whole_span(name):
+    assert_found_whole(name, published(name))
+
+
+def test_the_apache_terms_are_found_without_their_appendix():
+    assert_found_whole("Apache-2.0", published("Apache-2.0").partition("APPENDIX")[0])
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"])
+def test_a_short_license_is_found_with_its_disclaimer(name):
+    wording = max((template.text for template in TEMPLATES if template.license == name), key=len)
+    assert "IN NO EVENT" in wording
+    assert_found_whole(name, wording)
+
+
+def test_a_license_that_borrows_the_gpl_terms_keeps_its_own_name():
+    # Made up for the test: the terms of the GPL without its preamble, under the Affero name.
+    terms = published("GPL-3.0").partition("TERMS AND CONDITIONS")[2].replace("GNU General", "GNU Affero General")
+    assert names(f"GNU AFFERO GENERAL PUBLIC LICENSE Version 3 {terms}") == ["AGPL-3.0"]
+
+
 def test_own_templates_must_require_their_own_words():
     own = LicenseScanner([Template("Maison", "Usage réservé à la maison", "réservé")], 0.8)
     assert own.read(pa.array(["USAGE RÉSERVÉ À LA MAISON"]))[0] == [["Maison"]]
