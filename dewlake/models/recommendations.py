@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewlake.functions.times import time_literal
 from dewlake.operators.groups import top_per_group
 from dewlake.operators.joins import salted_lookup, stack
+from dewlake.operators.neighbours import nearest_neighbours
 from dewlake.operators.ordering import number_rows
 from dewlake.reports.history import has_reviewer
 from dewlake.sources.scratch import materialize
@@ -17,7 +18,6 @@ SMOOTHING = 5
 # Shares are added as whole millionths, so that the order of the terms never changes how a tie breaks.
 _WHOLE = 1_000_000
 _RANKS_PER_ROW = 4096
-_PRODUCTS_PER_TRAIL = 4096
 
 
 def _reviewed_before(silver_products: DataFrame, bronze_reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -29,47 +29,27 @@ def _reviewed_before(silver_products: DataFrame, bronze_reviews: DataFrame, cuto
     return salted_lookup(pairs, known, "item", "user", how="left_semi", hot_in=earlier)
 
 
-def _companions(seen: DataFrame, users: DataFrame, chart: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """Each item's `neighbours` closest companions, with the number of reviewers in whose trails they are `shared`.
-
-    A reviewer's products in order of time are a trail, on which each meets only the next `reach`. The meetings so grow
-    in proportion to the reviews, whoever wrote them. A huge account is dealt into several trails.
-    """
-    trail = F.pmod(F.hash("item"), F.ceil(F.col("products") / _PRODUCTS_PER_TRAIL))
-    ahead = Window.partitionBy("user", trail).orderBy("since", F.hash("user", "item"), "item").rowsBetween(1, reach)
-    walked = salted_lookup(seen, users, "user", "item").withColumn("ahead", F.collect_list("item").over(ahead))
-    both_ways = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    meetings = walked.select("item", F.explode("ahead").alias("other")).select(F.inline(both_ways))
-    met = materialize(meetings.groupBy("item", "other").agg(F.count("*").alias("shared")).where(F.col("shared") > 1))
-    sizes = chart.select("item", "audience")
-    sized = salted_lookup(met, sizes.toDF("item", "size"), "item", "other")
-    sized = salted_lookup(sized, sizes.toDF("other", "other_size"), "other", "item", hot_in=met)
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    return top_per_group(sized, ["item"], [similarity.desc(), F.desc("shared"), "other"], neighbours)
-
-
 def product_recommendations(
     silver_products: DataFrame,
     bronze_reviews: DataFrame,
     cutoff: date,
     k: int = 10,
     neighbours: int = 20,
-    reach: int = 10,
 ) -> DataFrame:
     """The `k` best products that each reviewer has not reviewed, learned from the loads before `cutoff`.
 
     This is an item-based nearest-neighbour model. A product's score is the share of all reviewers who reviewed it,
     plus, for each of the reviewer's products that has it among its `neighbours`, the share of that product's reviewers
-    who did so within `reach` products of it. Every product so has a score, and the top `k` are exact without scoring
-    them all: one that no neighbour vouches for can only win on popularity, so it is among the most popular `k` plus as
-    many as the reviewer has had. """
+    who did so. Neighbours are exact, over all products of all reviewers. Every product so has a score, and the top `k`
+    are exact without scoring them all: one that no neighbour vouches for can only win on popularity, so it is among the
+    most popular `k` plus as many as the reviewer has had. """
     seen = materialize(_reviewed_before(silver_products, bronze_reviews, cutoff))
     users = seen.groupBy("user").agg(F.count("*").alias("products"))
     audiences = seen.groupBy("item").agg(F.count("*").alias("audience"))
     chart = number_rows(audiences, [F.desc("audience"), "item"], "rank")
 
     evidence = F.floor(_WHOLE * F.col("shared") / (F.col("size") + SMOOTHING)).alias("evidence")
-    vouching = _companions(seen, users, chart, reach, neighbours).select("item", "other", "other_size", evidence)
+    vouching = nearest_neighbours(seen, neighbours).select("item", "other", "other_size", evidence)
     vouched = salted_lookup(seen, vouching, "item", "user").select("user", "other", "other_size", "evidence")
     ranks = _ranks_up_to_depth(users.withColumn("depth", F.col("products") + k))
     offers = [

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dewlake.models import classifiers, topics
+from dewlake.models import classifiers, recommendations, topics
 from dewlake.queries import models, sql
 from dewlake.queries.common import silver_view
 from dewlake.reports.totals import rated_products
@@ -123,6 +123,18 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
         assert hits > 1.25 * popular_hits
 
 
+@pytest.mark.parametrize("between", [30, 5000])
+def test_products_far_apart_in_an_account_vouch_for_each_other(spark, between):
+    # The accounts are made up for the test. Two of them share only their first and their last product.
+    first, middle, last = (datetime(2025, 1, day) for day in (1, 2, 3))
+    rows = [("a", 0, first), ("b", 0, first), ("c", 0, first), ("a", 1, last), ("b", 1, last)]
+    rows += [("ab"[n % 2], 2 + n, middle) for n in range(2 * between)]
+    reviews = spark.createDataFrame(rows, "reviewer_name string, product_id long, created_at timestamp_ntz")
+    offered = recommendations.product_recommendations(spark.range(2 + 2 * between), reviews, CUTOFF.date(), k=1)
+    (best,) = offered.where("reviewer_name = 'c'").collect()
+    assert best.product_id == 1 and best.score == pytest.approx(2 / (3 + recommendations.SMOOTHING) + 2 / 3)
+
+
 @pytest.mark.parametrize("data_set", ["small_data", "data", "large_data"])
 def test_segments_are_tight_and_settled(spark, request, data_set):
     data_dir = request.getfixturevalue(data_set)
