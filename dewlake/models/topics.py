@@ -1,16 +1,14 @@
 """The themes that reviews talk about, found by latent Dirichlet allocation, and each category's mix of them."""
 
-from functools import partial
-
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewlake.functions.reviews import REVIEW_KEY
 from dewlake.functions.text import words
 from dewlake.layer import Layer
+from dewlake.models import lda
 from dewlake.plans.gold import shelved_products
 from dewlake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from dewlake.session import run_together, spread
@@ -41,10 +39,9 @@ def review_topics(silver: Layer, topics: int = 10, features: int = 1 << 15) -> D
     uses = uses.withColumn("term", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
     uses = uses.withColumn("feature", F.when(F.col("word").isNotNull(), F.pmod(F.hash("term"), F.lit(features))))
 
-    vectors = _documents(uses, features)
-    model = _fit(vectors.sortWithinPartitions("product_id"), topics)
-    mix = vector_to_array("topicDistribution")
-    mixes = model.transform(vectors).withColumn("mix", F.when(F.array_max(mix) > 0, mix))
+    documents = _documents(uses, features)
+    model = lda.fit(documents, features, topics)
+    mixes = model.with_mix(documents)
     main_topic = F.expr("array_position(mix, array_max(mix)) - 1").alias("main")
     shares = (
         mixes.select("category_id", "weight", main_topic, F.posexplode_outer("mix").alias("topic", "part"))
@@ -56,7 +53,7 @@ def review_topics(silver: Layer, topics: int = 10, features: int = 1 << 15) -> D
 
 
 def _documents(uses: DataFrame, features: int) -> DataFrame:
-    """Each product's weighted `features`. Counts enter by their logarithm, so that no product claims several topics."""
+    """Each product's `terms` and `weights`. Counts enter by their logarithm, so no product claims several topics."""
     counts = uses.groupBy("product_id", "category_id", "feature").agg(
         F.min("term").alias("term"), F.sum("count").alias("n")
     )
@@ -65,28 +62,18 @@ def _documents(uses: DataFrame, features: int) -> DataFrame:
     listed = counts.groupBy("product_id", "category_id").agg(terms, F.sum("n").alias("weight"))
     hashed = HashingTF(inputCol="terms", outputCol="counts", numFeatures=features).transform(listed)
     hashed = spread(materialize(hashed.drop("terms")), "product_id")
-    return IDF(inputCol="counts", outputCol="features").fit(hashed).transform(hashed)
-
-
-def _fit(vectors: DataFrame, topics: int, steps: int = 15, starts: int = 2) -> LDAModel:
-    """The likelier of several models, since a single start often merges two themes and splits another.
-
-    Every step reads all documents and all but replaces the model, and the starts are compared on all documents.
-    """
-    settings = {"k": topics, "maxIter": steps, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
-
-    def attempt(seed: int) -> tuple[float, LDAModel]:
-        model = LDA(seed=seed, **settings).fit(vectors)
-        return model.logLikelihood(vectors), model
-
-    attempts = run_together(vectors.sparkSession, *(partial(attempt, seed) for seed in range(starts)))
-    return max(attempts, key=lambda scored: scored[0])[1]
+    weighted = IDF(inputCol="counts", outputCol="features").fit(hashed).transform(hashed)
+    sparse = F.unwrap_udt("features")
+    parts = sparse["indices"].alias("terms"), sparse["values"].alias("weights")
+    return materialize(weighted.select("category_id", "weight", *parts))
 
 
-def _labels(model: LDAModel, uses: DataFrame) -> DataFrame:
+def _labels(model: lda.TopicModel, uses: DataFrame) -> DataFrame:
     """Each topic's `top_terms`: its heaviest features, each spelled as its most used word."""
     totals = uses.groupBy("feature", "word").agg(F.sum("count").alias("n"))
     spellings = totals.groupBy("feature").agg(F.max_by("word", F.struct("n", "word")).alias("word"))
-    leading = model.describeTopics(LABEL_WORDS).select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    heaviest = np.argsort(-model.topics.T, kind="stable")[:, :LABEL_WORDS]
+    places = [(*at, int(feature)) for at, feature in np.ndenumerate(heaviest)]
+    leading = uses.sparkSession.createDataFrame(places, "topic int, place int, feature int")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return leading.join(spellings, "feature").groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
