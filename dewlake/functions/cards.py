@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dewlake.functions.markup import Element, parse
 
@@ -33,6 +34,8 @@ PROFILE_LINK = "card-profile-wrapper"
 FULL_STAR = "icon-ic_big_star_full"
 INFORMATION = "information-wrapper"
 
+_PORTION_BYTES = 1 << 20
+
 
 def _first_text(elements: Iterable[Element]) -> str | None:
     return next((element.text() for element in elements), None)
@@ -109,7 +112,10 @@ READERS = {
 
 
 def read_batches(content_type: pa.StructType, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's `html` by its `content`, reading only the fields of `content_type` that its kind has."""
+    """Replace each page's `html` by its `content`, reading only the fields of `content_type` that its kind has.
+
+    Records take far more memory as Python objects than in Arrow, so they are handed on a portion of pages at a time.
+    """
     wanted = [(field.name, *READERS[field.name]) for field in content_type]
 
     def read(kind: str, url: str, html: pa.StringScalar) -> dict:
@@ -117,5 +123,17 @@ def read_batches(content_type: pa.StructType, batches: Iterable[pa.RecordBatch])
         return {name: reader(page, url) for name, own_kind, reader in wanted if own_kind == kind}
 
     for batch in batches:
-        content = list(map(read, batch["page_kind"].to_pylist(), batch["url"].to_pylist(), batch["html"]))
-        yield batch.drop_columns(["html"]).append_column("content", pa.array(content, content_type))
+        for pages in _portions(batch):
+            kinds, urls = pages["page_kind"].to_pylist(), pages["url"].to_pylist()
+            content = pa.array(list(map(read, kinds, urls, pages["html"])), content_type)
+            yield pages.drop_columns(["html"]).append_column("content", content)
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of whole pages with about `_PORTION_BYTES` of markup."""
+    first = size = 0
+    for end, length in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+        size += length or 0
+        if size >= _PORTION_BYTES or end == len(batch):
+            yield batch[first:end]
+            first, size = end, 0
