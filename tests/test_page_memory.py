@@ -36,3 +36,16 @@ def test_a_larger_batch_of_pages_needs_no_more_python_objects():
         assert parsed["seq"].to_pylist() == list(range(count))
         assert {page["review_cards"][0]["review_text"] for page in parsed["content"].to_pylist()} == {LONG_REVIEW}
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_pages_of_every_kind_keep_their_own_content_across_portions():
+    markup = {
+        "landing": pages.landing(("Toner", "/toner")),
+        "listing": pages.product_card("/gel"),
+        "product": pages.product_page("Rp. 5"),
+        "reviews": pages.review_card({"review_text": LONG_REVIEW}) * 60,
+    }
+    crawl = [row | {"page_kind": kind, "html": markup[kind]} for row, kind in zip(fetches(4), markup)]
+    alone = [next(read([row]))["content"][0].as_py() for row in crawl]
+    assert len(alone[-1]["review_cards"]) == 60
+    assert [portion["content"].to_pylist() for portion in read(crawl * 3)] == [alone] * 3
