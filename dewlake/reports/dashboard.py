@@ -14,6 +14,7 @@ from dewlake.operators.joins import stack
 from dewlake.plans.gold import wide_reviews
 from dewlake.reports import products
 from dewlake.reports.totals import MEASURES, avg_rating, review_totals, summed, with_means
+from dewlake.session import deal_out
 from dewlake.sources.scratch import materialize
 
 # The filters that pick from a list, with the values that cleaning can produce for each.
@@ -88,8 +89,10 @@ def filter_cube(silver: Layer) -> DataFrame:
 
     Distinct counts do not add up, so each product's rows are copied to the 16 settings they match. That happens where
     the product's rows already lie together (a few hundred at most), so the copies collapse again without a shuffle.
+    The number of tasks follows that of the copies, so a larger history makes more tasks and not larger ones.
     """
-    settings = review_totals(silver, *CHOICE_FILTERS).repartition("product_id")
+    copies = silver.reviews.count() * 2 ** len(CHOICE_FILTERS)
+    settings = deal_out(review_totals(silver, *CHOICE_FILTERS), copies, "product_id")
     for name in CHOICE_FILTERS:
         settings = settings.withColumn(name, F.explode(F.array(name, F.lit(NO_CHOICE))))
     per_product = settings.groupBy("product_id", "category_id", *CHOICE_FILTERS).agg(*summed())

@@ -1,5 +1,6 @@
 """Starting a session, and keeping all its cores busy."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
@@ -17,6 +18,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ROWS_PER_TASK = 1_000_000
 _ACTIONS_AT_ONCE = 8
 
 
@@ -41,6 +43,15 @@ def spread(stored: DataFrame, unique_key: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() > cores else stored.repartition(cores, unique_key)
 
 
+def deal_out(rows: DataFrame, workload: int, *keys: str) -> DataFrame:
+    """`rows` partitioned by `keys` for a step that holds `workload` rows in all, about `ROWS_PER_TASK` in each task.
+
+    Spark sizes tasks by the compressed bytes that they read, which says little where each row turns into many.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(workload / ROWS_PER_TASK)), *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

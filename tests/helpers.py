@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -68,6 +69,13 @@ def settings(spark, overrides):
                 spark.conf.set(key, value)
 
 
+def dealt_partitions(rows, *keys):
+    """The number of partitions into which the plan of a DataFrame explicitly deals rows by `keys`."""
+    columns = ", ".join(rf"{key}#\w+" for key in keys)
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return int(re.search(rf"RepartitionByExpression \[{columns}\], (\d+)", plan)[1])
+
+
 def _order(row):
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 

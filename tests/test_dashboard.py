@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
+from dewlake import session
 from dewlake.layer import Layer
 from dewlake.plans.silver import clean
 from dewlake.queries import dashboard, sql
 from dewlake.reports import products
-from dewlake.reports.dashboard import BREAKDOWNS, ReviewFilter
-from tests.helpers import assert_same_rows, duck, table, values
+from dewlake.reports.dashboard import BREAKDOWNS, ReviewFilter, filter_cube
+from tests.helpers import assert_same_rows, dealt_partitions, duck, table, values
 
 
 @pytest.mark.parametrize(
@@ -44,3 +45,17 @@ def test_a_mean_of_exactly_the_threshold_is_not_high_and_prices_compare_as_numbe
     assert values(products.cheapest_high_rated_per_category(silver), "product_id") == [2]
     assert values(products.cheapest_high_rated_per_category(silver, threshold=4.9), "product_id") == [3]
     assert values(products.top_products_per_category(silver, k=2), "place", "product_id") == [(1, 4), (2, 3)]
+
+
+def test_more_reviews_give_the_filter_cube_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 16)
+    cores = spark.sparkContext.defaultParallelism
+    for count in (2 * cores, 4 * cores):
+        bronze = Layer(
+            table(spark, "bronze_category", {"id": 1}),
+            table(spark, "bronze_product", *({"id": n, "category_id": 1, "price": f"Rp. {n}"} for n in (1, 2))),
+            table(spark, "bronze_review", *({"id": n, "product_id": 1 + n % 2, "rating": 4} for n in range(count))),
+        )
+        cube = filter_cube(clean(bronze))
+        assert dealt_partitions(cube, "product_id") == count
+        assert values(cube, "total_reviews", "total_products", "total_categories") == [(count, 2, 1)] * 16
