@@ -49,3 +49,8 @@ def test_pages_of_every_kind_keep_their_own_content_across_portions():
     alone = [next(read([row]))["content"][0].as_py() for row in crawl]
     assert len(alone[-1]["review_cards"]) == 60
     assert [portion["content"].to_pylist() for portion in read(crawl * 3)] == [alone] * 3
+
+
+def test_failed_fetches_between_and_after_portions_all_stay():
+    rows = [row | {"html": html} for row, html in zip(fetches(6), [LONG_REVIEW * 60, None, ""] * 2)]
+    assert [portion["seq"].to_pylist() for portion in read(rows)] == [[0], [1, 2, 3], [4, 5]]
