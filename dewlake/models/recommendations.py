@@ -11,6 +11,7 @@ from dewlake.operators.joins import salted_lookup, stack
 from dewlake.operators.neighbours import nearest_neighbours
 from dewlake.operators.ordering import number_rows
 from dewlake.reports.history import has_reviewer
+from dewlake.session import deal_out
 from dewlake.sources.scratch import materialize
 
 # Imaginary further reviewers of each product, which keep a rarely reviewed one from vouching too loudly.
@@ -57,12 +58,15 @@ def product_recommendations(
         salted_lookup(ranks, chart, "rank", "user").drop("rank"),
         seen.withColumn("had", F.lit(True)),
     ]
-    summed = stack(offers).groupBy("user", "item").agg(
+    # Few offers repeat, so adding them up in the tasks that make them would only hold them all in memory there.
+    reviewers, pairs = users.agg(F.count("*"), F.coalesce(F.sum("products"), F.lit(0))).first()
+    dealt = deal_out(stack(offers), pairs * (neighbours + 2) + reviewers * k, "user", "item")
+    summed = dealt.groupBy("user", "item").agg(
         F.coalesce(F.sum("evidence"), F.lit(0)).alias("evidence"),
         F.max("audience").alias("audience"),
         F.count("had").alias("had"),
     )
-    score = F.col("evidence") / _WHOLE + F.col("audience") / users.agg(F.count("*")).scalar()
+    score = F.col("evidence") / _WHOLE + F.col("audience") / reviewers
     scored = summed.where(F.col("had") == 0).withColumn("score", score)
     best = top_per_group(scored, ["user"], [F.desc("score"), "item"], k)
     return best.select("user", "place", "item", "score").toDF("reviewer_name", "place", "product_id", "score")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dewlake.operators.groups import top_per_group
 from dewlake.operators.joins import lookup, shuffle_partitions, stack
+from dewlake.session import deal_out
 from dewlake.sources.scratch import materialize
 
 MIN_SHARED = 2
@@ -39,6 +40,7 @@ def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 128) -> DataF
     edges = materialize(lookup(lookup(pairs, sizes, "item"), loads, "user"))
     ordinary, busy = edges.where(F.col("load") <= busy_above), edges.where(F.col("load") > busy_above)
 
+    ordinary = deal_out(ordinary, ordinary.agg(F.sum("load")).first()[0] or 0, "user")
     partners = ordinary.select("user", F.col("item").alias("other"), F.col("size").alias("other_size"))
     meetings = ordinary.join(partners, "user").select("item", "size", "other", "other_size", F.lit(1).alias("shared"))
     if busy.isEmpty():

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dewlake import session
 from dewlake.models import classifiers, recommendations, topics
 from dewlake.queries import models, sql
 from dewlake.queries.common import silver_view
 from dewlake.reports.totals import rated_products
 from dewlake.sources.inputs import read_input
-from tests.helpers import assert_same_rows, duck, table, values
+from tests.helpers import assert_same_rows, dealt_partitions, duck, table, values
 
 CUTOFF = datetime(2025, 3, 10)
 
@@ -199,3 +200,14 @@ def test_unsupervised_models_cope_with_awkward_rows(spark, awkward_data, query):
 )
 def test_empty_tables_give_empty_results(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
+
+
+def test_recommendations_deal_their_offers_into_tasks_of_bounded_size(spark, monkeypatch):
+    columns = "string(id % 40) AS reviewer_name", "id % 25 AS product_id", "date'2025-01-01' AS created_at"
+    inputs = spark.range(25), spark.range(120).selectExpr(*columns), models.TRAINING_CUTOFF
+    expected = recommendations.product_recommendations(*inputs).collect()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    found = recommendations.product_recommendations(*inputs)
+    assert dealt_partitions(found, "user", "item") >= 120 * 20 / 100
+    assert len(expected) == 40 * 10
+    assert_same_rows(found, expected)
