@@ -1,6 +1,7 @@
 """Where the site shows each value: the selectors for one page, applied to Arrow batches inside Spark tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -118,14 +119,14 @@ def read_batches(content_type: pa.StructType, batches: Iterable[pa.RecordBatch])
     """
     wanted = [(field.name, *READERS[field.name]) for field in content_type]
 
-    def read(kind: str, url: str, html: pa.StringScalar) -> dict:
-        page = parse(html.as_py())
+    def read(kind: str, url: str, html: pa.StringScalar, seen: dict) -> dict:
+        page = parse(html.as_py(), seen)
         return {name: reader(page, url) for name, own_kind, reader in wanted if own_kind == kind}
 
     for batch in batches:
         for pages in _portions(batch):
             kinds, urls = pages["page_kind"].to_pylist(), pages["url"].to_pylist()
-            content = pa.array(list(map(read, kinds, urls, pages["html"])), content_type)
+            content = pa.array(list(map(read, kinds, urls, pages["html"], repeat({}))), content_type)
             yield pages.drop_columns(["html"]).append_column("content", content)
 
 
