@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dewlake.llm.arrays import as_binaries, bounds_of, owners_of, ranges, text_bytes, text_slices
 from dewlake.llm.frames import valid_text
+from dewlake.llm.memory import release_memory
 from dewlake.llm.tokens import Encoder
 
 _PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary"
@@ -106,11 +107,13 @@ def pack_documents(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
+            release_memory()
             groups = [batch[rows] for rows in text_slices(batch["text"])]
             for group, (ids, bounds) in zip(groups, encoder.encode([group["text"] for group in groups])):
                 ended = np.insert(ids.astype(_ID, copy=False), bounds[1:], end_id)
                 yield packer.cut(group["doc_id"], ended, bounds + np.arange(len(bounds)))
-        pa.default_memory_pool().release_unused()
+        del encoder
+        release_memory()
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = key[0].as_py() << 32

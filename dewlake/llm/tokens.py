@@ -4,7 +4,6 @@ import json
 import os
 import string
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -50,10 +49,11 @@ class Encoder:
             encoded = ((self._encode_each(*text_bytes(texts)), slice(None)) for texts in groups)
         else:
             fragments, firsts = zip(*map(_fragments, groups))
-            fragments = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
-            known = self._encode_fragments(*text_bytes(fragments.dictionary))
-            bounds = pairwise(bounds_of([own[-1] for own in firsts]))
-            encoded = zip((known.take(fragments.indices[start:end]) for start, end in bounds), firsts)
+            shared = pa.concat_arrays([own.dictionary for own in fragments]).dictionary_encode()
+            known = self._encode_fragments(*text_bytes(shared.dictionary))
+            starts = bounds_of([len(own.dictionary) for own in fragments])
+            places = (shared.indices[start:].take(own.indices) for start, own in zip(starts, fragments))
+            encoded = zip(map(known.take, places), firsts)
         for lists, texts in encoded:
             yield lists.values.to_numpy(), lists.offsets.to_numpy()[texts].astype(np.int64)
 
@@ -106,12 +106,12 @@ def _starts_word(data: bytes) -> np.ndarray:
     return starts
 
 
-def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The fragments of all texts in order, and the bounds between the texts among them."""
+def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The fragments of all texts in order, each distinct one stored once, and the bounds between the texts among them."""
     data, bounds = text_bytes(texts)
     raw = data.tobytes()
     is_cut = _starts_word(raw)
     is_cut[1:-1] |= _flags(raw, _IS_LETTER)[:-1] & _flags(raw, _IS_MARK)[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return as_binaries(data, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds)
+    return as_binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
