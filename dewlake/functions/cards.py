@@ -36,6 +36,7 @@ FULL_STAR = "icon-ic_big_star_full"
 INFORMATION = "information-wrapper"
 
 _PORTION_BYTES = 1 << 20
+_PIECES_AT_ONCE = 1000
 
 
 def _first_text(elements: Iterable[Element]) -> str | None:
@@ -112,6 +113,27 @@ READERS = {
 }
 
 
+def read_pieces(content_type: pa.StructType, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`read_batches` for pages that arrive as a row per `piece` of markup, and then one with the rest, as `page`."""
+    return read_batches(content_type, _whole_pages(batches))
+
+
+def _whole_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each short run of pieces the pages that end in it, wherever they began."""
+    runs = (batch.slice(first, _PIECES_AT_ONCE) for batch in batches for first in range(0, len(batch), _PIECES_AT_ONCE))
+    begun = []
+    for run in runs:
+        ended = []
+        for piece in run["piece"].to_pylist():
+            if piece is None:
+                ended.append("".join(begun))
+                begun.clear()
+            else:
+                begun.append(piece)
+        pages = pa.RecordBatch.from_struct_array(run["page"].drop_null())
+        yield pages.append_column("html", pa.array(ended, pa.large_string()))
+
+
 def read_batches(content_type: pa.StructType, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page's `html` by its `content`, reading only the fields of `content_type` that its kind has.
 

@@ -30,6 +30,7 @@ REQUIRED_REVIEW_FIELDS = (
     "purchase_point",
     "review_date",
 )
+_PIECE_CHARACTERS = 256
 
 
 def parse_pages(pages: DataFrame, *kinds: str, fields: Sequence[str] = (), **carried: Column) -> DataFrame:
@@ -44,10 +45,22 @@ def parse_pages(pages: DataFrame, *kinds: str, fields: Sequence[str] = (), **car
     chosen = chosen.select("seq", "batch_ts", "url", "page_kind", "parent_url", "page_no", "html", *extra)
     content = StructType([PAGE_CONTENT[name] for name in fields or PAGE_CONTENT.names])
     schema = columns(chosen.drop("html").schema, content=content)
-    parsed = chosen.mapInArrow(partial(cards.read_batches, to_arrow_type(content)), schema)
+    parsed = _in_pieces(chosen).mapInArrow(partial(cards.read_pieces, to_arrow_type(content)), schema)
     return parsed.select("*", "content.*").drop("content")
 
 
+def _in_pieces(pages: DataFrame) -> DataFrame:
+    """Each page as a row per short `piece` of its markup, and then a row with only its other columns, as `page`.
+
+    Spark hands Python 10,000 rows at once, which are a few megabytes of pieces however large the pages. Its settings
+    for smaller batches would bind the whole session. Nothing may reorder these rows before they are read.
+    """
+    pieces = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(f"(?s).{{1,{_PIECE_CHARACTERS}}}"), 0)
+    others = pages.drop("html").columns
+    rows = pages.select(F.struct(*others).alias("page"), F.explode(F.array_append(pieces, None)).alias("piece"))
+    return rows.withColumn("page", F.when(F.col("piece").isNull(), F.col("page")))
+
+
 def of_kind(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.where(F.col("page_kind") == kind)
 

@@ -3,12 +3,15 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dewlake.functions import cards
+from dewlake.plans import daily, extract
 from dewlake.schemas import PAGE_CONTENT
 from tests import pages
-from tests.helpers import arrow_table, day
+from tests.helpers import arrow_table, day, settings, table, values
 
 # A review made up for the tests.
 LONG_REVIEW = "soft" * 5000
@@ -54,3 +57,38 @@ def test_pages_of_every_kind_keep_their_own_content_across_portions():
 def test_failed_fetches_between_and_after_portions_all_stay():
     rows = [row | {"html": html} for row, html in zip(fetches(6), [LONG_REVIEW * 60, None, ""] * 2)]
     assert [portion["seq"].to_pylist() for portion in read(rows)] == [[0], [1, 2, 3], [4, 5]]
+
+
+@pytest.fixture
+def batch_sizes(spark, monkeypatch):
+    """Collects the bytes of every batch that Spark hands to a `mapInArrow` function."""
+    sizes, frame = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def weigh(batch):
+        sizes.add((batch.nbytes,))
+        return batch
+
+    def map_weighed(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_weighed)
+    return sizes
+
+
+def test_the_daily_ingest_hands_python_a_few_megabytes_at_a_time(spark, warehouse, batch_sizes):
+    daily.ingest_pages(warehouse, table(spark, "crawl_pages", *fetches(1000)).coalesce(1))
+    received = extract.review_cards(warehouse.table("received/pages").read())
+    assert values(received, "seq", "review_text") == [(seq, LONG_REVIEW) for seq in range(1000)]
+    assert max(batch_sizes.value) < 4_000_000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_a_page_is_read_whole_wherever_a_batch_ends(spark, batch_rows):
+    # Prices made up for the test, with characters of every width at every offset.
+    prices = ["x" * shift + "é肌🧴&\n\u2028z" * 300 for shift in range(20)]
+    markup = map(pages.product_page, prices)
+    rows = [row | {"page_kind": "product", "html": html} for row, html in zip(fetches(22), [None, *markup, ""])]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        parsed = values(extract.parse_pages(table(spark, "crawl_pages", *rows).coalesce(1)), "seq", "url", "price")
+    assert parsed == [(row["seq"], row["url"], price) for row, price in zip(rows, [None, *prices, None])]
