@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from dewlake.functions import cards
 from dewlake.plans import daily, extract
+from dewlake.reports.crawl import crawl_health
 from dewlake.schemas import PAGE_CONTENT
 from tests import pages
 from tests.helpers import arrow_table, day, settings, table, values
@@ -92,3 +93,12 @@ def test_a_page_is_read_whole_wherever_a_batch_ends(spark, batch_rows):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         parsed = values(extract.parse_pages(table(spark, "crawl_pages", *rows).coalesce(1)), "seq", "url", "price")
     assert parsed == [(row["seq"], row["url"], price) for row, price in zip(rows, [None, *prices, None])]
+
+
+def test_crawl_health_counts_every_fetch_from_a_few_megabytes_at_a_time(spark, batch_sizes):
+    rows = fetches(1200)
+    for row, html in zip(rows[::6], [None, "", "<p>No reviews yet.", '<div class="review-card">'] * 50):
+        row["html"] = html
+    health = crawl_health(table(spark, "crawl_pages", *rows).coalesce(1))
+    assert values(health) == [(day(1), "reviews", 1200, 1200, 100, 50, 1050, 50)]
+    assert max(batch_sizes.value) < 4_000_000
