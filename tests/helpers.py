@@ -69,6 +69,18 @@ def settings(spark, overrides):
                 spark.conf.set(key, value)
 
 
+def counting_reads(rows):
+    """The same DataFrame, and an accumulator of how many of its rows all jobs together have read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 def dealt_partitions(rows, *keys):
     """The number of partitions into which the plan of a DataFrame explicitly deals rows by `keys`."""
     columns = ", ".join(rf"{key}#\w+" for key in keys)
