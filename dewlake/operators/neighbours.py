@@ -33,32 +33,61 @@ def nearest_neighbours(pairs: DataFrame, k: int, busy_above: int = 128) -> DataF
 
     Returns `item`, `place`, `other`, `shared`, `similarity`, and the two items' numbers of users as `size` and
     `other_size`. Ties go to more shared users, then to the lower `other`. `busy_above` steers the cost only and never
-    changes the result. `pairs` is read three times, so materialize it.
+    changes the result. `pairs` is read several times, so materialize it.
     """
     sizes = pairs.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_SHARED)
-    loads = pairs.groupBy("user").agg(F.count("*").alias("load")).where(F.col("load") > 1)
-    edges = materialize(lookup(lookup(pairs, sizes, "item"), loads, "user"))
-    ordinary, busy = edges.where(F.col("load") <= busy_above), edges.where(F.col("load") > busy_above)
-
-    ordinary = deal_out(ordinary, ordinary.agg(F.sum("load")).first()[0] or 0, "user")
-    partners = ordinary.select("user", F.col("item").alias("other"), F.col("size").alias("other_size"))
-    meetings = ordinary.join(partners, "user").select("item", "size", "other", "other_size", F.lit(1).alias("shared"))
-    if busy.isEmpty():
+    edges = pairs.select("user", "item").where(F.col("user").isNotNull() & F.col("item").isNotNull())
+    baskets = materialize(_baskets(edges, busy_above))
+    ordinary, busy_users = baskets.where(F.col("load") <= busy_above), baskets.where(F.col("load") > busy_above)
+
+    ordinary = deal_out(ordinary, ordinary.agg(F.sum(F.col("load") * F.col("load"))).first()[0] or 0, "user")
+    visits = ordinary.select(F.explode("items").alias("item"), "items")
+    meetings = visits.select("item", F.explode("items").alias("other"), F.lit(1).alias("shared"))
+    if busy_users.isEmpty():
         overlaps = _sum_shared(meetings)
     else:
+        busy = _busy_edges(edges, busy_users, sizes)
         busy_sets = _busy_sets(busy)
         candidates = materialize(_sum_shared(stack([meetings, _stand_ins(busy, busy_sets, k)])))
         overlaps = _sum_shared(stack([candidates, _busy_meetings(candidates, busy, busy_sets)]))
 
+    directed = _from_both_sides(overlaps.where(F.col("shared") >= MIN_SHARED), sizes)
     either = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = overlaps.where(F.col("shared") >= MIN_SHARED).withColumn("similarity", F.col("shared") / either)
+    scored = directed.withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), "other"], k)
     return best.select("item", "place", "other", "shared", "similarity", "size", "other_size")
 
 
+def _baskets(edges: DataFrame, busy_above: int) -> DataFrame:
+    """The `items` of each user who has several, and their number as `load`.
+
+    One item past `busy_above` is enough to tell that a user is busy, so no more are gathered here. `_busy_edges` has
+    all items of such users.
+    """
+    first = top_per_group(edges, ["user"], ["item"], busy_above + 1)
+    baskets = first.groupBy("user").agg(F.collect_list("item").alias("items"), F.count("*").alias("load"))
+    return baskets.where(F.col("load") > 1)
+
+
+def _busy_edges(edges: DataFrame, busy_users: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `edges` of busy users, with each item's `size` and each user's whole `load`."""
+    busy = lookup(edges, materialize(busy_users.select("user")), "user", how="left_semi")
+    loads = busy.groupBy("user").agg(F.count("*").alias("load"))
+    return materialize(lookup(lookup(busy, sizes, "item"), loads, "user"))
+
+
 def _sum_shared(meetings: DataFrame) -> DataFrame:
-    different = meetings.where(F.col("item") != F.col("other"))
-    return different.groupBy("item", "size", "other", "other_size").agg(F.sum("shared").alias("shared"))
+    """Each pair once, lower item first. This is the largest shuffle, so it carries nothing but the two and a count."""
+    ascending = meetings.where(F.col("item") < F.col("other"))
+    return ascending.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+
+
+def _from_both_sides(overlaps: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each pair in both directions, with the `size` and `other_size` of its items."""
+    sized = lookup(lookup(overlaps, sizes, "item"), sizes.toDF("other", "other_size"), "other")
+    opposites = {"item": "other", "size": "other_size", "other": "item", "other_size": "size"}
+    mirrored = F.struct(*(F.col(opposite).alias(name) for name, opposite in opposites.items()))
+    return sized.select("shared", F.inline(F.array(F.struct(*opposites), mirrored)))
 
 
 def _busy_sets(busy: DataFrame) -> DataFrame:
@@ -91,8 +120,10 @@ def _busy_meetings(candidates: DataFrame, busy: DataFrame, busy_sets: DataFrame)
             "probed": F.when(item_has_fewer, F.col("other")).otherwise(F.col("item")),
         }
     )
-    walk = lookup(oriented, busy.select(F.col("item").alias("walked"), "user"), "walked")
-    met = lookup(walk, busy.select(F.col("item").alias("probed"), "user"), "probed", "user", how="left_semi")
+    # These rows compress so well that Spark would broadcast them, though they grow with the data.
+    edges = busy.select("item", "user").hint("merge")
+    walk = lookup(oriented, edges.toDF("walked", "user"), "walked")
+    met = lookup(walk, edges.toDF("probed", "user"), "probed", "user", how="left_semi")
     return met.withColumn("shared", F.lit(1)).select(*candidates.columns)
 
 
@@ -113,7 +144,8 @@ def _stand_ins(busy: DataFrame, busy_sets: DataFrame, k: int) -> DataFrame:
     near_classes = _smallest_per_overlap(overlaps, k).drop("other", "other_size")
     contenders = smallest.select("class", "item", "size").toDF("other_class", "other", "other_size")
     winners = _smallest_per_overlap(lookup(near_classes, contenders, "other_class"), k)
-    return lookup(members, winners, "class").select("item", "size", "other", "other_size", F.lit(0).alias("shared"))
+    ascending = F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
+    return lookup(members, winners, "class").select(*ascending, F.lit(0).alias("shared"))
 
 
 def _smallest_per_overlap(rows: DataFrame, k: int) -> DataFrame:

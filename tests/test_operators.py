@@ -147,6 +147,32 @@ def test_neighbours_are_exact_when_busy_users_overlap_in_hundreds_of_ways(spark)
     assert_same_rows(found, brute_force_neighbours(pairs, 5))
 
 
+def test_each_pair_of_items_is_counted_once_and_without_its_sizes(spark, monkeypatch):
+    counted, sum_shared = [], neighbours._sum_shared
+
+    def recorded(meetings):
+        counted.append(sum_shared(meetings))
+        return counted[-1]
+
+    monkeypatch.setattr(neighbours, "_sum_shared", recorded)
+    pairs = [(user, item) for user in "ab" for item in (1, 2, 3)]
+    found = nearest_neighbours(spark.createDataFrame(pairs, "user string, item bigint"), 2)
+    assert_same_rows(found, brute_force_neighbours(pairs, 2))
+    assert [values(rows) for rows in counted] == [[(1, 2, 2), (1, 3, 2), (2, 3, 2)]]
+
+
+@pytest.mark.parametrize("busy_above", [2, 128])
+def test_null_users_count_towards_size_but_are_not_shared_and_null_items_have_no_neighbours(spark, busy_above):
+    pairs = [(user, item) for user in ("a", "b", None) for item in (1, 2, None)] + [("a", 3), ("c", 1)]
+    found = nearest_neighbours(spark.createDataFrame(pairs, "user string, item bigint"), 3, busy_above)
+    assert values(found) == [(1, 1, 2, 2, 0.4, 4, 3), (2, 1, 1, 2, 0.4, 3, 4)]
+
+
+@pytest.mark.parametrize("pairs", [[], [("a", item) for item in range(5)]], ids=["no pairs", "one busy user"])
+def test_items_that_share_no_users_have_no_neighbours(spark, pairs):
+    assert nearest_neighbours(spark.createDataFrame(pairs, "user string, item bigint"), 3, 2).collect() == []
+
+
 def test_users_who_have_every_item_cause_no_quadratic_work(spark):
     items = 100_000
     pairs = spark.range(items).select(F.explode(F.lit(["a", "b", "c"])).alias("user"), F.col("id").alias("item"))
