incremental_gold_refresh: read each fact table twice per batch

Symptom: Refreshing five batches read 13,888,964 rows, of which 2,527,140 came from the old and new fact tables.
Evidence: The event log shows three scans of each fact table per batch: the old one for its last review id, its checksums and its changed rows, the new one for its checksums, its changed rows and its new rows.
Fix: Changed and new rows are picked in one scan, and the refresh passes on the last review id that the silver update has just found instead of searching the old fact for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1380 -> 1101 s, shuffle 3.35 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.71 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3954 -> 3160 s, shuffle 24.06 -> 18.22 GB, spill 0.00 -> 0.00 GB, read 25.49 -> 21.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1280 -> 1064 s, shuffle 3.27 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.60 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -9,7 +9,7 @@ from dewlake.layer import Layer
 from dewlake.operators.joins import salted_lookup
 from dewlake.plans import bronze
 from dewlake.plans.extract import parse_pages
-from dewlake.plans.gold import fact_changes, rebuild_gold
+from dewlake.plans.gold import fact_changes, last_review_id, rebuild_gold
 from dewlake.plans.scrape import scrape
 from dewlake.plans.silver import rebuild_silver, update_silver
 from dewlake.session import run_together
@@ -58,13 +58,18 @@ def refresh_by_batch(warehouse: Warehouse, scraped: Layer, database: str = "gold
     A batch's changes are logged before its star is published and never again, so a restart neither loses nor repeats
     them. Loads that reached bronze by another way are logged together, under the newest of them.
     """
-    log = warehouse.table("audit/fact_changes")
+    log, last_id = warehouse.table("audit/fact_changes"), None
 
     def refresh() -> None:
+        nonlocal last_id
         due = sorted(set(bronze.finished_loads(warehouse)) - log.notes("published_"))
         if due:
-            update_silver(warehouse)
-            rebuild_gold(warehouse, database, True, partial(_log_changes, warehouse, log.part(due[-1]), due[-1]))
+            if last_id is None:
+                last_id = last_review_id(warehouse.table("gold/fact_product_review").read())
+            log_changes = partial(_log_changes, warehouse, log.part(due[-1]), due[-1], last_id)
+            last_cleaned_id = update_silver(warehouse)
+            rebuild_gold(warehouse, database, True, log_changes)
+            last_id = max(last_id, last_cleaned_id)
         for name in due:
             log.part(due[-1]).note(f"published_{name}")
 
@@ -72,11 +77,13 @@ def refresh_by_batch(warehouse: Warehouse, scraped: Layer, database: str = "gold
     bronze.load_scraped(warehouse, scraped, after_each=refresh)
 
 
-def _log_changes(warehouse: Warehouse, entry: Table, delivery: str, old_fact: DataFrame, new_fact: DataFrame) -> None:
+def _log_changes(
+    warehouse: Warehouse, entry: Table, delivery: str, last_id: int, old_fact: DataFrame, new_fact: DataFrame
+) -> None:
     if entry.is_finished():
         return
     with scratch.short_lived(warehouse.spark):
-        changes = stored = scratch.materialize(fact_changes(old_fact, new_fact))
+        changes = stored = scratch.materialize(fact_changes(old_fact, new_fact, last_id))
         for kind in bronze.CHILD_KINDS:
             urls = bronze.issued_ids(warehouse, kind).withColumnRenamed("id", f"{kind}_id")
             changes = salted_lookup(changes, urls, f"{kind}_id", "review_id", how="left", hot_in=stored)

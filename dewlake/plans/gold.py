@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dewlake import schemas
 from dewlake.layer import KINDS, Layer
 from dewlake.operators.joins import salted_lookup, stack
+from dewlake.operators.ordering import highest_id
 from dewlake.plans.silver import by_date, read_silver
 from dewlake.session import run_together
 from dewlake.sources.scratch import materialize
@@ -127,23 +128,28 @@ def _publish(warehouse: Warehouse, database: str) -> None:
     run_together(spark, *(partial(table.publish, f"{database}.{name}") for name, table in tables.items()))
 
 
-def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def last_review_id(fact: DataFrame) -> int:
+    return highest_id(fact.select(F.col("review_id").alias("id")))
+
+
+def fact_changes(old: DataFrame, new: DataFrame, last_id: int | None = None) -> DataFrame:
     """The fact rows that were `inserted`, `deleted` or `moved` to another category, as `change_kind` says.
 
-    A checksum per product shows where earlier reviews changed, and only those products are compared row by row.
+    A checksum per product shows where the reviews up to `last_id` changed. Only those products, and all later reviews,
+    are compared row by row. `last_id` steers the cost only; unless it is given, `old` is read once more to find it.
     """
-    last_id = old.agg(F.max("review_id")).first()[0]
-    is_earlier = (F.col("review_id") <= F.lit(last_id)).eqNullSafe(True)
+    is_earlier = (F.col("review_id") <= (last_review_id(old) if last_id is None else last_id)).eqNullSafe(True)
     difference = F.bit_xor(F.xxhash64("review_id", "category_id")).alias("difference")
-    checksums = stack([old, new.where(is_earlier)]).groupBy("product_id").agg(difference)
+    checksums = stack([old, new]).where(is_earlier).groupBy("product_id").agg(difference)
     touched = materialize(checksums.where(F.col("difference") != 0).select("product_id"))
-    before = salted_lookup(old, touched, "product_id", "review_id", how="left_semi")
-    after = salted_lookup(new.where(is_earlier), touched, "product_id", "review_id", how="left_semi")
+    touched = touched.withColumn("is_touched", F.lit(True))
 
-    def as_struct(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("review_id", F.struct(*schemas.FACT.names).alias(name))
+    def compared(rows: DataFrame, name: str) -> DataFrame:
+        marked = salted_lookup(rows, touched, "product_id", "review_id", how="left")
+        chosen = marked.where(F.col("is_touched") | ~is_earlier)
+        return chosen.select("review_id", F.struct(*schemas.FACT.names).alias(name))
 
-    both = as_struct(before, "old").join(as_struct(stack([after, new.where(~is_earlier)]), "new"), "review_id", "full")
+    both = compared(old, "old").join(compared(new, "new"), "review_id", "full")
     kind = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
     kind = kind.when(F.col("old.category_id") != F.col("new.category_id"), "moved")
     changes = both.select(kind.alias("change_kind"), F.coalesce("new", "old").alias("row"))

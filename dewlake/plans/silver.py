@@ -118,11 +118,13 @@ def rebuild_silver(warehouse: Warehouse, bronze: Layer) -> None:
     warehouse.table("audit/silver_findings").replace(findings(silver, _overlong("review", silver.reviews)))
 
 
-def update_silver(warehouse: Warehouse) -> None:
+def update_silver(warehouse: Warehouse) -> int:
     """Like `rebuild_silver` from stored bronze, but clean and check only the loads of reviews that are new or changed.
 
     A silver review depends on its bronze row alone, so the tables are the same as long as no cleaning rule changed.
     Of the other reviews only `product_id` is read, since a new catalogue can make any of them an orphan.
+
+    Returns the highest review id of the loads that it cleaned, or 0 if there were none.
     """
     bronze, raw, history = warehouse.layer("bronze"), warehouse.table("bronze/review"), warehouse.table("silver/review")
     low, high = raw.read_parts(history.lagging_parts(raw)).agg(F.min("id"), F.max("id")).first()
@@ -132,6 +134,7 @@ def update_silver(warehouse: Warehouse) -> None:
     overlong = warehouse.table("audit/overlong_reviews")
     overlong.catch_up(history, partial(_overlong, "review"))
     warehouse.table("audit/silver_findings").replace(findings(read_silver(warehouse), overlong.read()))
+    return high or 0
 
 
 def by_date(rows: DataFrame) -> DataFrame:
